@@ -1,0 +1,105 @@
+"""The document assistant: find passages for questions, and answer from the reports' own statements."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions import markup
+from fleetfolio.functions.arrays import let
+from fleetfolio.functions.models import TextModel
+from fleetfolio.functions.text import words
+from fleetfolio.operators.chunking import chunk_documents
+from fleetfolio.operators.contents import elements_of
+from fleetfolio.operators.embedding import HASHING, Embedder, hashing_embedder, with_embedding
+from fleetfolio.operators.relational import computed_once, greatest_per_key
+from fleetfolio.operators.report_tables import CITATION, body_rows
+from fleetfolio.operators.similarity import Search, nearest
+
+NOT_FOUND = "The reports do not contain an answer to this question."
+INSTRUCTION = "Answer the question from the evidence alone. Keep its exact values and its citation."
+
+# Words that shape a question but do not say what it is about.
+STOP_WORDS = """
+    a about an and any are at by did do does for from give has have how in is it its list me of on or report
+    reports say show tell that the their to was were what when where which who why with
+""".split()
+
+# Whole reports have many more words than chunks, so they get more room.
+REPORT_EMBEDDER = hashing_embedder(1024)
+
+
+def cited_passages(
+    documents: DataFrame, questions: DataFrame, k: int = 3, min_score: float = 0.2, embedder: Embedder = HASHING
+) -> DataFrame:
+    """Each question's best chunks, cited by certification id and model number. The corpus is not shuffled."""
+    chunks = chunk_documents(documents, *CITATION).withColumnRenamed("chunk_to_retrieve", "passage")
+    search = Search("question_id", ("file_path", "chunk_position"), k, ("passage", *CITATION), min_score)
+    return nearest(with_embedding(questions, "question", embedder), with_embedding(chunks, embedder=embedder), search)
+
+
+def answers(
+    documents: DataFrame, questions: DataFrame, model: TextModel | None = None, reports_read: int = 16, min_coverage: float = 0.75
+) -> DataFrame:
+    """One answer per question, quoting table rows and sentences of one report, or saying that there is none.
+
+    The most similar reports are read in full. A statement is evidence if, together with the name of
+    its report's equipment, it has at least the share ``min_coverage`` of the question's terms. A
+    ``model``, if given, rewords the answers that were found.
+    """
+    equipment = F.concat_ws(" ", "manufacturer", "equipment_type")
+    reports = documents.withColumns({"equipment": equipment, "paragraphs": elements_of("text")["content"]})
+    reports = reports.withColumn("embedding", REPORT_EMBEDDER(markup.without_tags(F.col("document_text"), " ")))
+    topic = F.array_except(words("question"), F.lit(STOP_WORDS))
+    asked = questions.withColumn("embedding", REPORT_EMBEDDER(F.array_join(topic, " ")))
+    search = Search("question_id", ("file_path",), reports_read, (*CITATION, "equipment", "table_contents", "paragraphs"))
+
+    wanted = questions.select("question_id", _stems(topic).alias("terms"))
+    read = computed_once(nearest(asked, reports, search).join(wanted, "question_id"), "best", _best_statements())
+    supported = read.select("question_id", "rank", "file_path", *CITATION, "equipment", "best.*")
+    best = greatest_per_key(supported.where(F.col("coverage") >= min_coverage), ["question_id"], ["coverage", -F.col("rank")])
+
+    source = F.concat_ws(", ", F.coalesce("certification_id", "file_path"), F.concat(F.lit("model "), "model_number"))
+    quoted = F.concat(F.lit("The report on the "), "equipment", F.lit(" ("), source, F.lit(") states: "), F.array_join("evidence", " "))
+    worded = model(F.concat(F.lit(f"{INSTRUCTION}\nQuestion: "), "question", F.lit("\nEvidence: "), quoted)) if model else quoted
+    return questions.join(best, "question_id", "left").select(
+        "question_id",
+        F.isnotnull("evidence").alias("found"),
+        F.coalesce(worded, quoted, F.lit(NOT_FOUND)).alias("answer"),
+        "file_path",
+        *CITATION,
+        "evidence",
+    )
+
+
+def _statements() -> Column:
+    """A report's table rows, each cell named by its header, and its sentences."""
+
+    def spelt_out(row: Column) -> Column:
+        named = F.zip_with(row["headers"], row["cells"], lambda header, cell: F.when(cell != "", F.concat_ws(": ", header, cell)))
+        return F.concat(F.array_join(named, "; "), F.lit("."))
+
+    sentences = F.split(F.array_join("paragraphs", "\n"), r"\n|(?<=[.!?]) (?=\p{Lu})")
+    return F.array_distinct(F.concat(F.transform(body_rows(), spelt_out), sentences))
+
+
+def _best_statements() -> Column:
+    """The report's statements that have the most of the question's ``terms``, and the share they cover."""
+    beyond_identity = F.array_except("terms", _stems(words(F.concat_ws(" ", "equipment", *CITATION))))
+
+    def best_for(sought: Column) -> Column:
+        def scored(statement: Column) -> Column:
+            hits = F.array_size(F.array_intersect(sought, _stems(words(statement))))
+            return F.struct(hits.alias("hits"), statement.alias("text"))
+
+        def best_of(statements: Column, most: Column) -> Column:
+            coverage = 1 - F.try_divide(F.array_size(sought) - most, F.array_size("terms"))
+            evidence = F.filter(statements, lambda statement: statement["hits"] == most)["text"]
+            return F.when(most > 0, F.struct(coverage.alias("coverage"), evidence.alias("evidence")))
+
+        return let(F.transform(_statements(), scored), lambda found: let(F.array_max(found["hits"]), lambda most: best_of(found, most)))
+
+    return let(beyond_identity, best_for)
+
+
+def _stems(terms: Column) -> Column:
+    """The different terms without a plural or past-tense ending."""
+    return F.array_distinct(F.transform(terms, lambda term: F.regexp_replace(term, r"(?<=\p{L}{3})(e?s|ed?)\z", "")))

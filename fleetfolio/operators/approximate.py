@@ -1,0 +1,178 @@
+"""Approximate nearest neighbours: vectors are sorted into cells, and a query visits only the nearest cells.
+
+Cells come from residual quantization (Chen, Guan and Wang, 2010). A few codebooks of at most 256
+centres each name millions of cells, so the model that tasks carry stays small however large the
+index is. How many cells to visit is not guessed but measured, against an exact search for a few
+queries. Scores are always true cosines.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.vectors import from_matrix, squared_distances, to_matrix, unit_rows
+from fleetfolio.operators.clustering import fit_centres, least_draws, seed_vectors
+from fleetfolio.operators.relational import lookup_join
+from fleetfolio.operators.similarity import Search, nearest, nearest_within
+from fleetfolio.session import checkpointed
+
+# A group of at most this many vectors is one cell, and is searched exactly.
+CELL_ROWS = 4096
+CODEBOOK_SIZE = 256
+SEEDS_PER_CENTRE = 64
+TRIAL_QUERIES = 128
+MIN_PROBES = 4
+NO_CELL = -1
+
+
+@dataclass(frozen=True)
+class Quantizer:
+    """Each codebook refines what the earlier ones leave over. A cell is one centre from each."""
+
+    codebooks: tuple[np.ndarray, ...] = ()
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, row_count: int, cells: int) -> "Quantizer":
+        levels = math.ceil(math.log(cells, CODEBOOK_SIZE))
+        size = math.ceil(cells ** (1 / levels))
+        residuals = unit_rows(seed_vectors(vectors, size * SEEDS_PER_CENTRE, row_count)).astype(np.float32)
+        codebooks = []
+        for _ in range(levels):
+            codebooks.append(fit_centres(residuals, size))
+            residuals = residuals - codebooks[-1][squared_distances(residuals, codebooks[-1]).argmin(axis=1)]
+        return cls(tuple(codebooks))
+
+    def nearest_cells(self, vectors: np.ndarray, cell_counts: np.ndarray, probes: int) -> np.ndarray:
+        """Each vector's ``probes`` nearest cells among about ``cell_counts`` of them, padded with ``NO_CELL``."""
+        found = np.full((len(vectors), probes), NO_CELL)
+        step = max(1, 8192 // probes)
+        for count in np.unique(cell_counts):
+            rows = np.flatnonzero(cell_counts == count)
+            for block in np.split(rows, range(step, len(rows), step)):
+                cells = self._beam_search(unit_rows(vectors[block]), count, probes)
+                found[block, : cells.shape[1]] = cells
+        return found
+
+    def probed_cells(self, probes: int) -> Column:
+        """``nearest_cells`` as an array column, for rows with an ``embedding`` and their group's ``cell_count``."""
+
+        def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for vectors, counts in batches:
+                yield from_matrix(self.nearest_cells(to_matrix(vectors), counts.to_numpy(), probes))
+
+        cells = F.arrow_udf(route, "array<long>").asNondeterministic()("embedding", "cell_count")
+        return F.array_remove(cells, NO_CELL)
+
+    def _beam_search(self, vectors: np.ndarray, cell_count: int, probes: int) -> np.ndarray:
+        """A group that needs fewer cells than the largest uses fewer codebooks, and part of the last."""
+        residuals, cells = vectors[:, None, :], np.zeros((len(vectors), 1), np.int64)
+        rows = np.arange(len(vectors))[:, None]
+        for codebook in self.codebooks:
+            centres = codebook[:cell_count]
+            distances = squared_distances(residuals.reshape(-1, vectors.shape[1]), centres).reshape(len(vectors), -1)
+            best = np.argpartition(distances, min(probes, distances.shape[1]) - 1, axis=1)[:, :probes]
+            parent, centre = np.divmod(best, len(centres))
+            cells = cells[rows, parent] * len(centres) + centre
+            cell_count = math.ceil(cell_count / len(centres))
+            if cell_count == 1:
+                break
+            residuals = residuals[rows, parent] - centres[centre]
+        return cells
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Candidates with their ``cell``. With ``within``, each group of candidates has cells of its own."""
+
+    candidates: DataFrame
+    quantizer: Quantizer
+    cell_count: int
+    within: tuple[str, ...] = ()
+    group_cells: DataFrame | None = None
+
+    @classmethod
+    def build(cls, candidates: DataFrame, within: tuple[str, ...] = (), cell_rows: int = CELL_ROWS) -> "CellIndex":
+        """Sort candidates into cells. They must have a direction, and should be stored or checkpointed."""
+        rows = F.count("*")
+        cells = F.when(rows > cell_rows, F.ceil(F.greatest(F.sqrt(rows) / 3, rows / cell_rows))).otherwise(1)
+        groups = checkpointed(candidates.groupBy(*within).agg(rows.alias("rows"), cells.alias("cell_count")))
+        row_count, cell_count = groups.agg(F.sum("rows"), F.max("cell_count")).first()
+        index = cls(candidates, Quantizer(), cell_count or 1, within, groups.drop("rows") if within else None)
+        if index.cell_count == 1:
+            return index
+        quantizer = Quantizer.fit(candidates, row_count, cell_count)
+        placed = index._with_cell_count(candidates).withColumn("cell", quantizer.probed_cells(1)[0])
+        return replace(index, candidates=checkpointed(placed.drop("cell_count")), quantizer=quantizer)
+
+    def exact_search(self, queries: DataFrame, search: Search) -> DataFrame:
+        if self.within:
+            return nearest_within(queries, self.candidates, search, list(self.within))
+        return nearest(queries, self.candidates, search)
+
+    def probes_for(self, queries: DataFrame, search: Search, recall: float) -> int:
+        """How many cells queries like these must visit to find the share ``recall`` of their true neighbours."""
+        if self.cell_count <= MIN_PROBES:
+            return MIN_PROBES
+        split = self._with_cell_count(search.queries(queries, *self.within)).where("cell_count > 1")
+        trials = least_draws(split.withColumn("draw", F.xxhash64(search.query_key)), TRIAL_QUERIES, queries.count())
+        answers = self.exact_search(queries.sparkSession.createDataFrame(trials), replace(search, carried=("cell",)))
+        true_cells = answers.select(search.query_key, "cell").collect()
+        vectors, counts = to_matrix(trials["embedding"]), trials["cell_count"].to_numpy()
+        probes = MIN_PROBES
+        while probes < self.cell_count:
+            cells = self.quantizer.nearest_cells(vectors, counts, probes)
+            visited = dict(zip(trials[search.query_key].to_pylist(), cells))
+            if sum(cell in visited[key] for key, cell in true_cells) >= recall * len(true_cells):
+                break
+            probes = math.ceil(probes * 1.2)
+        return probes
+
+    def search(self, queries: DataFrame, search: Search, probes: int) -> DataFrame:
+        """The best candidates in each query's nearest cells. A query that finds too few there is answered exactly."""
+        if self.cell_count <= probes:
+            return self.exact_search(queries, search)
+        usable = self._with_cell_count(search.queries(queries, *self.within))
+        routed = checkpointed(usable.withColumn("cells", self.quantizer.probed_cells(probes)))
+        visits = routed.withColumn("cell", F.explode("cells"))
+        found = checkpointed(nearest_within(visits, self.candidates, search, [*self.within, "cell"]))
+        complete = found.where(F.col("rank") == search.k).select(search.query_key)
+        short = routed.join(complete, search.query_key, "left_anti")
+        if short.isEmpty():
+            return found
+        return found.join(complete, search.query_key, "left_semi").unionByName(self.exact_search(short, search))
+
+    def _with_cell_count(self, rows: DataFrame) -> DataFrame:
+        if self.within:
+            return lookup_join(rows, self.group_cells, self.within, "inner")
+        return rows.withColumn("cell_count", F.lit(self.cell_count))
+
+
+def approximate_nearest(
+    queries: DataFrame,
+    candidates: DataFrame,
+    search: Search,
+    recall: float = 0.92,
+    within: tuple[str, ...] = (),
+    cell_rows: int = CELL_ROWS,
+) -> DataFrame:
+    """Build a cell index, tune it to find about the share ``recall`` of the true neighbours, and search it."""
+    distinct = checkpointed(without_surplus_copies(search.candidates(candidates, *within), search, within))
+    index = CellIndex.build(distinct, within, cell_rows)
+    return index.search(queries, search, index.probes_for(queries, search, recall))
+
+
+def without_surplus_copies(candidates: DataFrame, search: Search, within: tuple[str, ...] = ()) -> DataFrame:
+    """Leave out copies of a vector that no query can need, so that they never crowd one cell.
+
+    A query takes at most ``k`` copies and refuses at most one owner, so the copies of ``k + 1``
+    owners give it the same scores as all of them. Spark applies the limit before the shuffle too.
+    """
+    alike = [*within, *(search.prefix or ())[1:], F.xxhash64("embedding"), F.hash("embedding")]
+    owner = search.other[1:] if search.other else search.candidate_key
+    owners = F.dense_rank().over(Window.partitionBy(*alike).orderBy(*owner))
+    return candidates.withColumn("_owners", owners).where(F.col("_owners") <= search.k + 1).drop("_owners")

@@ -1,0 +1,98 @@
+"""The asset view: each inventory row with its site, certificates and supplier contracts."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.status import expiry_status, inspection_status
+from fleetfolio.operators.relational import greatest_per_key, lookup_join
+
+# A certificate covers a product line, because model numbers differ between revisions.
+PRODUCT_LINE = ("manufacturer", "equipment_type")
+
+# The governing certificate or contract is the greatest by these columns.
+CERTIFICATE_ORDER = ("certification_id", "file_path")
+CONTRACT_ORDER = ("end_date", "contract_id", "annual_value_usd", "contract_status", "contract_type", "sla_response_hours")
+
+# Source columns that the view shows under another name.
+INVENTORY_NAMES = {"model_number": "inventory_model_number", "ip_rating": "inventory_ip_rating"}
+CERTIFICATE_NAMES = {
+    "model_number": "certified_model_number",
+    "ip_rating": "certified_ip_rating",
+    "file_name": "certification_document",
+}
+CONTRACT_NAMES = {"annual_value_usd": "contract_annual_value_usd"}
+
+# The published columns of the asset view, in order.
+ASSET_VIEW_COLUMNS = """
+    asset_id serial_number inventory_model_number equipment_type equipment_type_code manufacturer
+    facility_id facility_name city state_province country region facility_type
+    operational_status install_location voltage_rating inventory_ip_rating purchase_date purchase_price_usd
+    warranty_expiration last_inspection_date next_inspection_due warranty_status inspection_status
+    certification_id certification_status safety_rating certified_ip_rating material_type weight_kg
+    operating_temp_min_c operating_temp_max_c compliance_standards certified_model_number
+    certification_document has_certification
+    contract_id contract_type contract_status sla_response_hours contract_annual_value_usd
+""".split()
+
+
+def governing_certificates(certificates: DataFrame) -> DataFrame:
+    """One certificate per product line: the one with the greatest id, then the greatest path."""
+    return greatest_per_key(certificates, PRODUCT_LINE, CERTIFICATE_ORDER)
+
+
+def governing_contracts(contracts: DataFrame) -> DataFrame:
+    """One contract per manufacturer: the one that ends last."""
+    return greatest_per_key(contracts, ["manufacturer"], CONTRACT_ORDER)
+
+
+def join_facilities(assets: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Add each asset's site. Assets at unknown sites are dropped."""
+    return lookup_join(assets, facilities, ["facility_id"], "inner")
+
+
+def join_certificates(assets: DataFrame, certificates: DataFrame) -> DataFrame:
+    """One row per asset and certificate of its product line; assets without one are kept."""
+    shown = certificates.withColumnsRenamed(CERTIFICATE_NAMES)
+    added = [name for name in shown.columns if name in ASSET_VIEW_COLUMNS and name not in assets.columns]
+    joined = lookup_join(assets, shown.selectExpr(*PRODUCT_LINE, *added), PRODUCT_LINE)
+    return joined.withColumn("has_certification", F.isnotnull("certification_id"))
+
+
+def join_contracts(assets: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row per asset and contract with its manufacturer, expired or not; assets without one are kept."""
+    return lookup_join(assets, contracts.withColumnsRenamed(CONTRACT_NAMES), ["manufacturer"])
+
+
+def asset_view(
+    inventory: DataFrame, facilities: DataFrame, certificates: DataFrame, contracts: DataFrame, as_of: date
+) -> DataFrame:
+    """One row per inventory row, site row, matching certificate and matching contract.
+
+    Nothing is deduplicated, so an asset with several certificates or contracts appears several
+    times. Pass ``governing_certificates`` and ``governing_contracts`` for a view that can be summed.
+    """
+    return (
+        inventory.withColumnsRenamed(INVENTORY_NAMES)
+        .withColumn("warranty_status", expiry_status(F.col("warranty_expiration"), as_of))
+        .withColumn("inspection_status", inspection_status(F.col("next_inspection_due"), as_of))
+        .transform(join_facilities, facilities)
+        .transform(join_certificates, certificates)
+        .transform(join_contracts, contracts)
+        .selectExpr(*ASSET_VIEW_COLUMNS)
+    )
+
+
+def contract_statuses(contracts: DataFrame, as_of: date) -> DataFrame:
+    """Each contract's status on ``as_of`` beside the stored one, and whether the stored one is stale."""
+    current = expiry_status(F.col("end_date"), as_of)
+    return contracts.select(
+        "contract_id",
+        "manufacturer",
+        "end_date",
+        F.datediff("end_date", F.lit(as_of)).alias("days_left"),
+        F.col("contract_status").alias("stored_status"),
+        current.alias("current_status"),
+        (~current.eqNullSafe(F.col("contract_status"))).alias("stale"),
+    )

@@ -1,0 +1,85 @@
+"""The catalog of reports and their extracted fields, and the tables derived from it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.arrays import let
+from fleetfolio.functions.json_text import complete_json, json_string
+from fleetfolio.operators.extraction import Extractor, LabelExtractor
+from fleetfolio.operators.field_sets import CERTIFICATE, FieldSet
+from fleetfolio.operators.relational import computed_once
+
+DOCUMENT_COLUMNS = ("file_path", "file_name", "document_text", "num_pages", "num_tables", "num_figures")
+EQUIPMENT_IDENTITY = ("equipment_name", "model_number", "manufacturer")
+
+
+def join_fields(rows: DataFrame, certificates: DataFrame, fields: Sequence[str] = CERTIFICATE.names) -> DataFrame:
+    """Add to rows about a report the fields that were decoded for it elsewhere, null without any."""
+    return rows.join(certificates.selectExpr("file_path", *fields), "file_path", "left")
+
+
+def catalog(documents: DataFrame, field_set: FieldSet, *carried: str) -> DataFrame:
+    """One row per document with its text, size and fields."""
+    return documents.selectExpr(*DOCUMENT_COLUMNS, *field_set.names, *carried)
+
+
+def table_entries(documents: DataFrame, *carried: str) -> DataFrame:
+    """One row per table of each document, with its position and source."""
+    return _entries(documents, "table_contents", "table_index", "table_html", carried)
+
+
+def figure_entries(documents: DataFrame, *carried: str) -> DataFrame:
+    """One row per figure of each document, with its position and description."""
+    return _entries(documents, "figure_descriptions", "figure_index", "figure_description", carried)
+
+
+def compliance_standards(certificates: DataFrame) -> DataFrame:
+    """One row per model and standard that it must meet, with the number of reports that say so."""
+    standards = F.array_remove(F.array_distinct(F.transform(_listed(F.col("compliance_standards")), _trim)), "")
+    named = certificates.where("model_number IS NOT NULL").withColumn("standard", F.explode(standards))
+    return named.groupBy("manufacturer", "model_number", "standard").agg(
+        F.count("*").alias("reports"), F.max("certification_id").alias("certification_id")
+    )
+
+
+def extraction_agreement(
+    documents: DataFrame, extracted: DataFrame, field_set: FieldSet = CERTIFICATE, reader: Extractor | None = None
+) -> DataFrame:
+    """Per field, how often a model's ``extracted`` value agrees with the one printed in the document.
+
+    The printed values are read before the join, so no text is shuffled.
+    """
+
+    def tally(name: str) -> str:
+        ours, theirs = f"`{name}`", f"printed.`{name}`"
+        outcomes = {
+            "agree": f"{ours} = {theirs}",
+            "differ": f"{ours} != {theirs}",
+            "only_extracted": f"{ours} IS NOT NULL AND {theirs} IS NULL",
+            "only_printed": f"{ours} IS NULL AND {theirs} IS NOT NULL",
+            "neither": f"{ours} IS NULL AND {theirs} IS NULL",
+        }
+        counts = ", ".join(f"count_if({condition}) AS {outcome}" for outcome, condition in outcomes.items())
+        return f"struct('{name}' AS field, {counts})"
+
+    printed = computed_once(documents, "printed", (reader or LabelExtractor())(F.col("document_text"), field_set))
+    both = join_fields(printed.select("file_path", "printed"), extracted, field_set.names)
+    tallies = F.array(*[F.expr(tally(name)) for name in field_set.names])
+    return both.agg(tallies.alias("fields")).select(F.inline("fields"))
+
+
+def _entries(documents: DataFrame, source: str, index: str, entry: str, carried: Sequence[str]) -> DataFrame:
+    entries = documents.select("*", F.posexplode(source).alias(index, entry))
+    return entries.selectExpr("file_path", index, "file_name", entry, *carried)
+
+
+def _listed(text: Column) -> Column:
+    """The entries of a JSON list of strings, or else the text's comma-separated parts."""
+    strings = F.transform(complete_json(text, "array<variant>"), json_string)
+    return let(strings, lambda found: F.when(F.forall(found, F.isnotnull), found).otherwise(F.split(text, ",")))
+
+
+def _trim(text: Column) -> Column:
+    return F.trim(text)

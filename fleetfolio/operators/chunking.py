@@ -1,0 +1,96 @@
+"""Search chunks: cut them from parsed documents, or take them from a chunking service's results."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.arrays import count_below, let, running_total
+from fleetfolio.functions.json_text import complete_json
+from fleetfolio.functions.text import windows
+from fleetfolio.operators.contents import ELEMENT_SEPARATOR, ELEMENTS, document_text, document_title
+from fleetfolio.operators.quality import passing_rows
+from fleetfolio.operators.relational import computed_once, greatest_per_key
+
+# What a chunk must satisfy to be searchable.
+CHUNK_RULES = {"chunk_id_not_null": "chunk_id IS NOT NULL", "chunk_to_embed_not_empty": "chunk_to_embed != ''"}
+
+# Of several chunks with one id, the greatest in this order is the current one.
+CHUNK_PRECEDENCE = ("file_modified_at", "file_path", "entry_index")
+
+# The values that make a chunk count as changed.
+CHUNK_CONTENT = ("chunk_position", "chunk_to_retrieve", "chunk_to_embed", "chunk_pages", "source_uri")
+
+PREPARED_TYPE = """struct<document: struct<source_uri: string, contents: array<struct<
+    chunk_id: string, chunk_position: string, chunk_to_retrieve: string, chunk_to_embed: string,
+    pages: array<int>>>>>"""
+
+
+def chunk_documents(parsed: DataFrame, *carried: str, size: int = 1000, overlap: int = 100) -> DataFrame:
+    """Cut each readable document's text into overlapping chunks, without a shuffle.
+
+    The text to embed starts with the document's title, so that a passage keeps its context. An id
+    depends only on path and position, so it survives reruns and edits.
+    """
+    gap = len(ELEMENT_SEPARATOR)
+    written = F.expr(f"filter({ELEMENTS}, e -> e.content IS NOT NULL)")
+    layout = F.struct(
+        windows(document_text(), size, overlap).alias("stretches"),
+        running_total(F.transform(written, lambda element: F.length(element["content"]) + gap)).alias("next_starts"),
+        F.transform(written, lambda element: F.when(element["content"] != "", element["page"])).alias("pages"),
+    )
+
+    def chunks(document: Column) -> Column:
+        def with_pages(stretch: Column, position: Column) -> Column:
+            start = position * (size - overlap)
+            last = count_below(document["next_starts"], start + size)
+            first = count_below(document["next_starts"], start + gap + 1)
+            pages = let(first, lambda skipped: F.slice(document["pages"], skipped + 1, last - skipped + 1))
+            return F.struct(stretch.alias("text"), F.sort_array(F.array_distinct(F.array_compact(pages))).alias("pages"))
+
+        return F.transform(document["stretches"], with_pages)
+
+    titled = parsed.where(F.isnull("parsed.error_status")).withColumn("_title", document_title())
+    return titled.select("*", F.posexplode(let(layout, chunks)).alias("chunk_position", "_chunk")).select(
+        "file_path",
+        "chunk_position",
+        F.sha2(F.concat_ws("#", "file_path", "chunk_position"), 256).alias("chunk_id"),
+        F.col("_chunk.text").alias("chunk_to_retrieve"),
+        F.concat_ws("\n", "_title", "_chunk.text").alias("chunk_to_embed"),
+        F.col("_chunk.pages").alias("chunk_pages"),
+        *carried,
+    )
+
+
+def prepared_entries(prepared: DataFrame) -> DataFrame:
+    """One unchecked row per entry in a chunking service's results; unreadable results give none.
+
+    A position that is not an integer fails the job, because the service has then changed its format.
+    """
+    documents = computed_once(prepared, "document", complete_json("prepared_doc", PREPARED_TYPE)["document"])
+    entries = documents.select("*", "document.source_uri").select(
+        "*", F.posexplode("document.contents").alias("entry_index", "entry")
+    )
+    position = F.col("entry.chunk_position")
+    refusal = F.raise_error(F.concat(F.lit("Chunk position is not an integer: "), position))
+    return entries.select(
+        "entry.chunk_id",
+        F.coalesce(position.try_cast("int"), F.when(position.isNotNull(), refusal)).alias("chunk_position"),
+        "entry.chunk_to_retrieve",
+        "entry.chunk_to_embed",
+        F.col("entry.pages").alias("chunk_pages"),
+        "source_uri",
+        "file_path",
+        "file_modified_at",
+        "file_size_bytes",
+        "entry_index",
+    )
+
+
+def checked_chunks(prepared: DataFrame) -> DataFrame:
+    """The searchable chunks of all versions and deliveries."""
+    return passing_rows(prepared_entries(prepared), CHUNK_RULES)
+
+
+def current_chunks(prepared: DataFrame) -> DataFrame:
+    """The searchable chunks of each file's newest version, one per id. Older versions are never decoded."""
+    newest = greatest_per_key(prepared, ["file_path"], ["file_modified_at"])
+    return greatest_per_key(checked_chunks(newest), ["chunk_id"], CHUNK_PRECEDENCE)

@@ -1,0 +1,134 @@
+"""k-means over an ``embedding`` column, with results that do not depend on row order or partitioning.
+
+A small set of vectors, chosen by hash, supplies the starting centres. Lloyd's passes over the whole
+table then move them until the grouping has settled.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.vectors import squared_distances, to_matrix
+from fleetfolio.operators.matrix_sums import sum_matrices
+
+SEEDS_PER_CLUSTER = 256
+MAX_SEEDS = 32_768
+SEED_PASSES = 25
+MAX_PASSES = 100
+
+
+@dataclass(frozen=True)
+class Clusters:
+    """A vector belongs to the cluster of its nearest ``anchor``; ``centres`` are the means of the members."""
+
+    anchors: np.ndarray
+    centres: np.ndarray
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``embedding`` by ``cluster_id`` and the ``distance`` to that cluster's centre."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points = to_matrix(batch["embedding"])
+                own = _nearest(points, self.anchors)
+                distance = np.linalg.norm(points - self.centres[own], axis=1).round(9)
+                labelled = batch.drop_columns(["embedding"]).append_column("cluster_id", pa.array(own, pa.int32()))
+                yield labelled.append_column("distance", pa.array(distance))
+
+        placed = vectors.drop("embedding").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+        return vectors.mapInArrow(place, placed.schema)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The centres, for storing beside the index."""
+        return spark.createDataFrame(list(enumerate(self.centres.tolist())), "cluster_id int, centre array<double>")
+
+
+def fit_clusters(vectors: DataFrame, k: int, tolerance: float = 0.015) -> Clusters:
+    """``k`` clusters, or one per different vector if that is fewer; none is empty.
+
+    Stops once at most the share ``tolerance`` of the vectors is nearer to another centre than to its
+    own. ``vectors`` are read once per pass, so they should be stored or checkpointed.
+    """
+    vectors = vectors.select("embedding")
+    seeds = seed_vectors(vectors, max(k, min(k * SEEDS_PER_CLUSTER, MAX_SEEDS)), vectors.count())
+    if len(seeds) == 0:
+        return Clusters(seeds, seeds)
+    anchors = fit_centres(seeds, k)
+    sums, sizes, _ = _lloyd_pass(vectors, anchors, anchors)
+    for _ in range(MAX_PASSES):
+        centres = sums / sizes
+        sums, sizes, moved = _lloyd_pass(vectors, centres, anchors)
+        if moved <= tolerance * sizes.sum():
+            return Clusters(anchors, centres)
+        anchors = centres
+        if not sizes.all():
+            anchors = _occupy(centres, seeds)[0]
+            sums, sizes, _ = _lloyd_pass(vectors, anchors, anchors)
+    return Clusters(anchors, sums / sizes)
+
+
+def seed_vectors(vectors: DataFrame, wanted: int, row_count: int) -> np.ndarray:
+    """The ``wanted`` different vectors with the least hashes, or all of them if there are fewer."""
+    different = vectors.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
+    return to_matrix(least_draws(different, wanted, row_count)["embedding"])
+
+
+def least_draws(rows: DataFrame, wanted: int, row_count: int) -> pa.Table:
+    """The ``wanted`` rows with the least ``draw``, a 64-bit hash, in that order.
+
+    A filter keeps about twice as many, since a bare limit would collect ``wanted`` rows from every
+    task. It is widened if copies leave too few.
+    """
+    share = 2 * wanted / max(row_count, 1)
+    while True:
+        drawn = rows if share >= 1 else rows.where(F.col("draw") < int((share - 0.5) * 2**64))
+        least = drawn.orderBy("draw").limit(wanted).toArrow()
+        if least.num_rows == wanted or share >= 1:
+            return least
+        share *= 16
+
+
+def fit_centres(seeds: np.ndarray, k: int) -> np.ndarray:
+    """k-means of a small matrix of different vectors in random order, starting from its first rows."""
+    centres, own = _occupy(seeds[:k], seeds)
+    for _ in range(SEED_PASSES):
+        members = (own == np.arange(len(centres))[:, None]).astype(seeds.dtype)
+        earlier = own
+        centres, own = _occupy(members @ seeds / np.maximum(members.sum(axis=1, keepdims=True), 1), seeds)
+        if np.array_equal(own, earlier):
+            break
+    return centres
+
+
+def _occupy(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move centres without members onto the worst-served points. Returns them and each point's cluster."""
+    centres = centres.copy()
+    for _ in range(len(centres) + 1):
+        distances = squared_distances(points, centres)
+        own = distances.argmin(axis=1)
+        empty = np.flatnonzero(np.bincount(own, minlength=len(centres)) == 0)
+        if len(empty) == 0:
+            break
+        centres[empty[0]] = points[distances.min(axis=1).argmax()]
+    return centres, own
+
+
+def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sums and sizes of the clusters around ``centres``, and how many vectors ``earlier`` placed elsewhere."""
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        points = to_matrix(batch["embedding"])
+        own = _nearest(points, centres)
+        members = (own == np.arange(len(centres))[:, None]).astype(float)
+        return np.column_stack([members @ points, members.sum(axis=1), members @ (own != _nearest(points, earlier))])
+
+    totals = sum_matrices(vectors, tally, (len(centres), centres.shape[1] + 2))
+    return totals[:, :-2], totals[:, -2:-1], int(totals[:, -1].sum())
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(points, centres).argmin(axis=1)

@@ -1,0 +1,55 @@
+"""What a parsed document holds: its text, title, element counts, tables and figure descriptions."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ELEMENTS = "parsed.document.elements"
+ELEMENT_SEPARATOR = "\n\n"
+
+
+def document_text() -> Column:
+    """The content of all elements, table sources included, joined by blank lines; empty without any."""
+    return F.concat_ws(ELEMENT_SEPARATOR, f"{ELEMENTS}.content")
+
+
+def document_title() -> Column:
+    """The first title that is not empty."""
+    return F.expr(f"get(filter({ELEMENTS}, e -> e.type = 'title' AND e.content != ''), 0).content")
+
+
+def elements_of(element_type: str) -> Column:
+    return F.filter(ELEMENTS, lambda element: element["type"] == element_type)
+
+
+def readable_contents(parsed: DataFrame) -> DataFrame:
+    """Drop the files with a parse error, and add to the others what their trees hold.
+
+    Whatever is counted or listed from a missing list is null rather than 0 or empty.
+    """
+    tables, figures = elements_of("table"), elements_of("figure")
+    return parsed.where(F.isnull("parsed.error_status")).withColumns(
+        {
+            "file_name": F.col("parsed.metadata.file_metadata.file_name"),
+            "parse_version": F.col("parsed.metadata.version"),
+            "document_text": document_text(),
+            "num_pages": F.array_size("parsed.document.pages"),
+            "num_tables": F.array_size(tables),
+            "num_figures": F.array_size(figures),
+            "num_text_blocks": F.array_size(elements_of("text")),
+            "table_contents": tables["content"],
+            "figure_descriptions": figures["description"],
+        }
+    )
+
+
+def document_outlines(parsed: DataFrame, *carried: str) -> DataFrame:
+    """Size, title and text of every document; all are null for one that failed."""
+    failed = F.isnotnull("parsed.error_status")
+    return parsed.select(
+        *carried,
+        failed.alias("failed"),
+        F.array_size("parsed.document.pages").alias("num_pages"),
+        F.array_size(ELEMENTS).alias("num_elements"),
+        document_title().alias("title"),
+        F.when(~failed, document_text()).alias("document_text"),
+    )

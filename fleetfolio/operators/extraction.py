@@ -1,0 +1,146 @@
+"""Read typed fields from document text, by label rules or by asking a language model.
+
+An *extractor* is any function from a text column and a field set to a struct column of those fields.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions import markup
+from fleetfolio.functions.arrays import let, value_under
+from fleetfolio.functions.json_text import complete_json, json_number
+from fleetfolio.functions.models import TextModel
+from fleetfolio.functions.text import ascii_lower, number_in
+from fleetfolio.operators.field_sets import CERTIFICATE, DocumentField, FieldSet
+from fleetfolio.operators.relational import computed_once
+
+type Extractor = Callable[[Column, FieldSet], Column]
+
+# How many code points of a document go into one prompt. ``None`` in its place means the whole text.
+PROMPT_LIMIT = 8000
+
+
+def excerpt(text: Column, limit: int | None = PROMPT_LIMIT) -> Column:
+    return text if limit is None else text.substr(1, limit)
+
+
+def prompt_heading(field_set: FieldSet) -> str:
+    """The instruction, examples and field list that precede the document in a prompt."""
+    lines = [
+        f"You are reading this {field_set.document_kind} for a database.",
+        "Answer with one bare JSON object and nothing around it. Write null for a field that is not found.",
+        *[f"Example {field.name}: {' | '.join(field.examples)}" for field in field_set.fields if field.examples],
+        "The object has these keys:",
+        *[f"- {field.name} ({'number' if field.number_layout else 'text'})" for field in field_set.fields],
+    ]
+    return "\n".join(lines) + "\n\nThe text follows.\n"
+
+
+def prompt(text: Column, field_set: FieldSet, limit: int | None = PROMPT_LIMIT) -> Column:
+    """The prompt for a text; null for null text."""
+    return F.concat(F.lit(prompt_heading(field_set)), excerpt(text, limit))
+
+
+def prompt_rows(documents: DataFrame, *field_sets: FieldSet, limit: int = PROMPT_LIMIT) -> DataFrame:
+    """One prompt per document and field set, and whether the document was too long for it."""
+    text = F.col("document_text")
+    shown = documents.select("file_path", excerpt(text, limit).alias("excerpt"), (F.length(text) > limit).alias("truncated"))
+    prompts = [
+        F.struct(F.lit(each.name).alias("field_set"), prompt(F.col("excerpt"), each, None).alias("prompt"))
+        for each in field_sets
+    ]
+    return shown.select("*", F.inline(F.array(*prompts))).select("file_path", "field_set", "excerpt", "truncated", "prompt")
+
+
+def labelled_fields(text: Column, field_set: FieldSet) -> Column:
+    """The fields that the text prints in two-cell table rows of label and value.
+
+    Label case does not matter and a label's first row counts. Empty values are null, and so are
+    numbers that do not follow their field's layout.
+    """
+
+    def label_and_value(cells: Column) -> Column:
+        return F.struct(ascii_lower(cells[0]).alias("label"), F.nullif(cells[1], F.lit("")).alias("value"))
+
+    def read(printed: Column, field: DocumentField) -> Column:
+        value = value_under(printed["label"], printed["value"], field.label.lower())
+        return (number_in(value, field.number_layout) if field.number_layout else value).alias(field.name)
+
+    rows = F.transform(markup.inner_html(text, "tr"), lambda row: markup.inner_html(row, "td|th"))
+    pairs = F.filter(rows, lambda cells: F.array_size(cells) == 2)
+    cleaned = F.transform(pairs, lambda cells: F.transform(cells, markup.plain_text))
+    return let(
+        F.transform(cleaned, label_and_value),
+        lambda printed: F.struct(*[read(printed, field) for field in field_set.fields]),
+    )
+
+
+def reply_fields(reply: Column, field_set: FieldSet) -> Column:
+    """The fields in a model's reply, or null if the reply is not one complete JSON object.
+
+    A value of the wrong kind costs only its own field: a numeric field becomes null, and a text
+    field takes the value's JSON text.
+    """
+
+    def typed(found: Column) -> Column:
+        values = [
+            (json_number(found[field.name]) if field.number_layout else found[field.name]).alias(field.name)
+            for field in field_set.fields
+        ]
+        return F.when(found.isNotNull(), F.struct(*values))
+
+    members = [f"`{field.name}`: {'variant' if field.number_layout else 'string'}" for field in field_set.fields]
+    return let(complete_json(reply, f"struct<{', '.join(members)}>"), typed)
+
+
+def offline_model(field_set: FieldSet) -> TextModel:
+    """A deterministic stand-in for a language model, which answers a prompt from its labelled rows."""
+    return lambda asked: F.when(
+        asked.isNotNull(), F.to_json(labelled_fields(asked, field_set), {"ignoreNullFields": "false"})
+    )
+
+
+@dataclass(frozen=True)
+class LabelExtractor:
+    """The default extractor. It gives what the offline model would, without the detour through JSON."""
+
+    limit: int | None = PROMPT_LIMIT
+
+    def __call__(self, text: Column, field_set: FieldSet) -> Column:
+        return labelled_fields(excerpt(text, self.limit), field_set)
+
+
+@dataclass(frozen=True)
+class ModelExtractor:
+    """Prompts a model once per document and decodes its reply."""
+
+    model: TextModel
+    limit: int | None = PROMPT_LIMIT
+
+    def __call__(self, text: Column, field_set: FieldSet) -> Column:
+        return reply_fields(self.model(prompt(text, field_set, self.limit)), field_set)
+
+
+def with_fields(documents: DataFrame, field_set: FieldSet = CERTIFICATE, extractor: Extractor | None = None) -> DataFrame:
+    """Add one column per field, read from ``document_text``."""
+    fields = (extractor or LabelExtractor())(F.col("document_text"), field_set)
+    return computed_once(documents, "_fields", fields).selectExpr(*documents.columns, "_fields.*")
+
+
+def model_replies(
+    documents: DataFrame, field_set: FieldSet = CERTIFICATE, model: TextModel | None = None, limit: int | None = PROMPT_LIMIT
+) -> DataFrame:
+    """Ask the model once per document that has a text, and keep its reply unchanged."""
+    shown = computed_once(documents, "excerpt", excerpt(F.col("document_text"), limit)).where("excerpt IS NOT NULL")
+    reply = (model or offline_model(field_set))(prompt(F.col("excerpt"), field_set, None))
+    return shown.select("file_path", F.length("excerpt").alias("excerpt_length"), reply.alias("reply"))
+
+
+def decode_replies(replies: DataFrame, field_set: FieldSet = CERTIFICATE) -> DataFrame:
+    """One row of typed fields per stored reply. Unreadable replies are kept and marked ``malformed``."""
+    decoded = computed_once(replies, "_fields", reply_fields(F.col("reply"), field_set))
+    carried = [name for name in ("file_path", "file_name") if name in replies.columns]
+    return decoded.selectExpr(*carried, "_fields IS NULL AS malformed", "_fields.*")

@@ -1,0 +1,62 @@
+"""The fields to read from documents. One definition drives the prompt, the reply's schema and the label rules."""
+
+from dataclasses import dataclass
+
+from fleetfolio.functions.text import NUMBER
+
+
+@dataclass(frozen=True)
+class DocumentField:
+    """A field, and the label it is printed under.
+
+    ``number_layout`` makes it numeric: a pattern for the whole printed value, with the number as group 1.
+    """
+
+    name: str
+    label: str
+    number_layout: str | None = None
+    examples: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class FieldSet:
+    name: str
+    document_kind: str
+    fields: tuple[DocumentField, ...]
+
+    @property
+    def names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+
+CERTIFICATE = FieldSet(
+    "certificate",
+    "equipment certification report",
+    (
+        DocumentField("equipment_name", "Equipment Type"),
+        DocumentField("model_number", "Model Number"),
+        DocumentField("manufacturer", "Manufacturer"),
+        DocumentField("equipment_type", "Equipment Type"),
+        DocumentField("certification_id", "Certification ID"),
+        DocumentField("certification_status", "Certification Status"),
+        DocumentField("safety_rating", "Safety Standard"),
+        DocumentField("material_type", "Material (Primary)"),
+        DocumentField("weight_kg", "Weight", f"({NUMBER}) kg"),
+        DocumentField("voltage_rating", "Voltage Rating"),
+        DocumentField("ip_rating", "IP Rating"),
+        DocumentField("operating_temp_min_c", "Operating Temp Range", f"({NUMBER})°C to {NUMBER}°C"),
+        DocumentField("operating_temp_max_c", "Operating Temp Range", f"{NUMBER}°C to ({NUMBER})°C"),
+        DocumentField("compliance_standards", "Compliance Standards"),
+    ),
+)
+
+COMPONENT = FieldSet(
+    "component",
+    "component data sheet",
+    (
+        DocumentField("model_number", "Model Number", examples=("LRX-2040-A1", "CPB-771")),
+        DocumentField("rated_voltage", "Rated Voltage", examples=("24V DC", "400V AC")),
+        DocumentField("rated_watts", "Rated Watts", examples=("75W", "1,500W")),
+        DocumentField("components", "Components", examples=("contactor, fuse holder, cooling fan",)),
+    ),
+)

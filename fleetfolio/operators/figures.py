@@ -1,0 +1,55 @@
+"""Describe the drawings in reports, so that they can be searched and reviewed out of context."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.arrays import let, running_total
+from fleetfolio.functions.models import TextModel
+from fleetfolio.operators.contents import ELEMENTS, document_title, elements_of
+
+INSTRUCTION = "Rewrite these notes on a technical drawing as one descriptive sentence. Add no facts.\n"
+
+
+def figure_descriptions(documents: DataFrame, model: TextModel | None = None) -> DataFrame:
+    """One self-contained description per figure, from its caption, its section and its report's equipment.
+
+    ``documents`` carry a tree and certificate fields. A figure without a caption is described by its
+    context alone. A ``model``, if given, turns these notes into the description.
+    """
+    figures = documents.withColumn("title", document_title()).select(
+        "*", F.posexplode(_figures_in_sections()).alias("figure_index", "figure")
+    )
+    equipment = F.nullif(F.concat_ws(" ", "manufacturer", "equipment_type", "model_number"), F.lit(""))
+    subject = F.nullif(F.regexp_replace("figure.caption", r"(?i)\Afig(ure|\.) ?\d+[.:]? ?|\.\z", ""), F.lit(""))
+    notes = F.concat_ws(
+        " ",
+        F.concat(F.coalesce(subject, F.lit("Drawing without a caption")), F.lit(".")),
+        _sentence("It shows the ", equipment),
+        _sentence("It is on page ", F.col("figure.page")),
+        _sentence("Section: ", F.col("figure.section")),
+        _sentence("Report: ", F.col("title")),
+    )
+    description = model(F.concat(F.lit(INSTRUCTION), notes)) if model else notes
+    return figures.select("file_path", "figure_index", "figure.*", "model_number", description.alias("description"))
+
+
+def _figures_in_sections() -> Column:
+    """Each figure's page and caption, and the last section header before it."""
+    outline = F.struct(
+        elements_of("section_header")["content"].alias("headers"),
+        running_total(F.expr(f"transform({ELEMENTS}, e -> IF(e.type = 'section_header', 1, 0))")).alias("seen"),
+    )
+
+    def figures(sections: Column) -> Column:
+        def placed(element: Column, index: Column) -> Column:
+            section = F.get(sections["headers"], F.get(sections["seen"], index) - 1).alias("section")
+            figure = F.struct(element["page"].alias("page"), section, element["description"].alias("caption"))
+            return F.when(element["type"] == "figure", figure)
+
+        return F.array_compact(F.transform(ELEMENTS, placed))
+
+    return let(outline, figures)
+
+
+def _sentence(opening: str, value: Column) -> Column:
+    return F.concat(F.lit(opening), value.cast("string"), F.lit("."))

@@ -1,0 +1,140 @@
+"""The fleet's metric models. Measures count rows of the asset views, so they weight by asset."""
+
+from dataclasses import replace
+
+from fleetfolio.functions import exact
+from fleetfolio.operators.metrics import Field, MetricModel
+
+
+def _dimension(column: str, comment: str) -> Field:
+    return Field(column, column, comment)
+
+
+def _assets_where(name: str, column: str, value: str) -> Field:
+    return Field(name, f"COUNT_IF({column} = '{value}')", f"Assets whose {column} is {value}")
+
+
+def _assets_at_risk(name: str, level: str) -> Field:
+    return Field(name, f"COUNT_IF(startswith(risk_level, '{level}'))", f"Assets whose risk level is {level}")
+
+
+def _orders(name: str, comment: str, column: str | None = None) -> Field:
+    return Field(name, f"SUM({column or name})", comment)
+
+
+def _total(column: str, places: int, comment: str) -> Field:
+    return Field(column, exact.total(column, places), comment)
+
+
+def _from_work_orders(*fields: Field) -> tuple[Field, ...]:
+    return tuple(replace(field, joined=True) for field in fields)
+
+
+ASSET_DIMENSIONS = (
+    _dimension("equipment_type", "Kind of equipment"),
+    _dimension("manufacturer", "Maker, as spelt in the inventory"),
+    _dimension("voltage_rating", "Rated voltage in the inventory"),
+    _dimension("certification_status", "Outcome of the certification"),
+    _dimension("certified_ip_rating", "Ingress protection on the certificate"),
+    _dimension("safety_rating", "Safety standard that was assessed"),
+    _dimension("material_type", "Main material on the certificate"),
+    _dimension("compliance_standards", "Standards listed on the certificate"),
+    _dimension("facility_name", "Site where the asset is installed"),
+    _dimension("city", "City of the site"),
+    _dimension("region", "Region of the site"),
+    _dimension("facility_type", "Kind of site"),
+    _dimension("operational_status", "Whether the asset is in service"),
+    _dimension("warranty_status", "Expired, expiring within 90 days, or active"),
+    _dimension("inspection_status", "Overdue, due within 30 days, or current"),
+    _dimension("contract_status", "Stored status of the supplier contract"),
+)
+MAINTENANCE_DIMENSIONS = _from_work_orders(_dimension("risk_level", "The most serious risk that applies"))
+
+COUNTS = (
+    Field("total_assets", "COUNT(*)", "All assets"),
+    _assets_where("active_assets", "operational_status", "Active"),
+    _assets_where("assets_under_maintenance", "operational_status", "Under Maintenance"),
+    _assets_where("decommissioned_assets", "operational_status", "Decommissioned"),
+)
+CERTIFICATION = (
+    Field("certified_assets", "COUNT_IF(has_certification)", "Assets with a certification id"),
+    Field("uncertified_assets", "COUNT_IF(NOT has_certification)", "Assets without a certification id"),
+    _assets_where("certification_pass_count", "certification_status", "PASS"),
+    _assets_where("conditional_certification_count", "certification_status", "CONDITIONAL"),
+    Field(
+        "certification_pass_rate",
+        exact.percentage("COUNT_IF(certification_status = 'PASS')", "COUNT_IF(has_certification)"),
+        "Passes per 100 certified assets; above 100 where a status was read without an id",
+    ),
+)
+FINANCIAL = (
+    Field("total_purchase_value_usd", exact.total("purchase_price_usd", 2), "Sum of purchase prices"),
+    Field("avg_purchase_price_usd", exact.mean("purchase_price_usd", 2), "Mean purchase price"),
+    Field(
+        "total_contract_value_usd",
+        exact.from_hundredths(f"SUM(DISTINCT {exact.hundredths('contract_annual_value_usd')})", 2),
+        "Sum of the different annual contract values; contracts of equal value count once",
+        distinct=True,
+    ),
+)
+DEADLINES = (
+    _assets_where("expired_warranties", "warranty_status", "Expired"),
+    _assets_where("warranties_expiring_soon", "warranty_status", "Expiring Soon"),
+    _assets_where("overdue_inspections", "inspection_status", "Overdue"),
+    _assets_where("inspections_due_soon", "inspection_status", "Due Soon"),
+)
+SPECIFICATIONS = (
+    Field("average_weight_kg", exact.decimal_mean(exact.reading("weight_kg"), 1), "Mean certified weight"),
+    Field(
+        "avg_operating_temp_range_c",
+        exact.decimal_mean(f"{exact.reading('operating_temp_max_c')} - {exact.reading('operating_temp_min_c')}", 1),
+        "Mean width of the certified temperature range",
+    ),
+)
+CARDINALITIES = (
+    Field("distinct_facilities", "COUNT(DISTINCT facility_name)", "Different site names", distinct=True),
+    Field("distinct_manufacturers", "COUNT(DISTINCT manufacturer)", "Different maker spellings", distinct=True),
+)
+WORK_ORDERS = _from_work_orders(
+    _orders("total_work_orders", "Work orders in any state"),
+    _orders("open_work_orders", "Work orders that are open or in progress"),
+    _orders("completed_work_orders", "Work orders that are done"),
+    _orders("emergency_repairs", "Work orders for breakdowns"),
+    _orders("corrective_repairs", "Work orders for planned repairs"),
+    _orders("preventive_maintenance_count", "Work orders for routine upkeep"),
+)
+COSTS = _from_work_orders(
+    _total("total_maintenance_cost_usd", 2, "Labor and parts"),
+    Field("avg_maintenance_cost_per_asset_usd", exact.mean("total_maintenance_cost_usd", 2), "Mean labor and parts"),
+    _total("total_parts_cost_usd", 2, "Parts alone"),
+    _total("total_labor_hours", 1, "Hours worked"),
+    Field(
+        "avg_labor_hours_per_work_order",
+        exact.mean("avg_labor_hours_per_wo", 1),
+        "Mean of the assets' own means; an asset without work orders counts as 0",
+    ),
+    _total("total_downtime_hours", 1, "Hours out of service"),
+)
+RISKS = _from_work_orders(
+    _assets_at_risk("high_risk_assets", "HIGH RISK"),
+    _assets_at_risk("medium_risk_assets", "MEDIUM RISK"),
+    _assets_at_risk("elevated_risk_assets", "ELEVATED"),
+    _orders("critical_priority_work_orders", "Work orders of critical priority", "critical_priority_count"),
+    _orders("high_priority_work_orders", "Work orders of high priority", "high_priority_count"),
+)
+
+ASSET_MEASURES = COUNTS + CERTIFICATION + FINANCIAL + DEADLINES + SPECIFICATIONS + CARDINALITIES
+
+# Every asset once, with its governing certificate and contract and its work orders.
+EQUIPMENT_METRICS = MetricModel(
+    name="equipment_metrics",
+    source="governed_assets",
+    joined_view="asset_model",
+    dimensions=ASSET_DIMENSIONS + MAINTENANCE_DIMENSIONS,
+    measures=ASSET_MEASURES + WORK_ORDERS + COSTS + RISKS,
+)
+
+# The asset view alone, where an asset counts once per matching certificate and contract.
+ASSET_VIEW_METRICS = MetricModel(
+    name="asset_view_metrics", source="asset_view", dimensions=ASSET_DIMENSIONS, measures=ASSET_MEASURES
+)

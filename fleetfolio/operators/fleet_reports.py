@@ -1,0 +1,142 @@
+"""Audits and studies of the fleet that do not fit the metric model."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions import exact
+from fleetfolio.functions.status import CONDITIONAL, PASS
+from fleetfolio.operators.assets import PRODUCT_LINE, join_facilities
+from fleetfolio.operators.relational import lookup_join, union_all
+
+# A sketch with 2**14 registers has a standard error of 0.8%.
+SKETCH_BITS = 14
+PERCENTILE_ACCURACY = 10_000
+
+
+def view_fanout(inventory: DataFrame, facilities: DataFrame, certificates: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Product lines whose rows multiply in the asset view, found from counts without building the view."""
+    assets = join_facilities(inventory, facilities).groupBy(*PRODUCT_LINE).agg(F.count("*").alias("asset_rows"))
+    certified = certificates.groupBy(*PRODUCT_LINE).agg(F.count("*").alias("certificates"))
+    agreed = contracts.groupBy("manufacturer").agg(F.count("*").alias("contracts"))
+    return (
+        assets.transform(lookup_join, certified, PRODUCT_LINE)
+        .transform(lookup_join, agreed, ["manufacturer"])
+        .fillna(0)
+        .where("certificates > 1 OR contracts > 1")
+        .withColumn("view_rows", F.expr("asset_rows * greatest(certificates, 1) * greatest(contracts, 1)"))
+    )
+
+
+def certification_gaps(assets: DataFrame) -> DataFrame:
+    """Per product line, the assets without a certification id, their sites and their value."""
+    return (
+        assets.where("NOT has_certification")
+        .groupBy(*PRODUCT_LINE)
+        .agg(
+            F.count("*").alias("uncertified_assets"),
+            F.count_if(F.col("operational_status") == "Active").alias("active_assets"),
+            F.count_distinct("facility_id").alias("facilities"),
+            F.expr(exact.total("purchase_price_usd", 2)).alias("purchase_value_usd"),
+        )
+    )
+
+
+def overdue_certified(assets: DataFrame, as_of: date) -> DataFrame:
+    """Assets with a passing certificate whose inspection was due before ``as_of``."""
+    overdue = assets.where((F.col("certification_status") == PASS) & (F.col("next_inspection_due") < as_of))
+    return overdue.select(
+        "asset_id",
+        "facility_id",
+        "facility_name",
+        *PRODUCT_LINE,
+        "operational_status",
+        "certification_id",
+        "next_inspection_due",
+        F.datediff(F.lit(as_of), "next_inspection_due").alias("days_overdue"),
+    ).distinct()
+
+
+def high_risk(maintenance: DataFrame) -> DataFrame:
+    """Assets of a maintenance view that have both a conditional certificate and open work."""
+    at_risk = maintenance.where((F.col("certification_status") == CONDITIONAL) & (F.col("open_work_orders") > 0))
+    work = ["open_work_orders", "next_scheduled_wo", "total_maintenance_cost_usd"]
+    return at_risk.select("asset_id", "facility_name", *PRODUCT_LINE, "certification_id", *work).distinct()
+
+
+def with_ip_rating(assets: DataFrame, rating: str) -> DataFrame:
+    """Assets that have exactly this ingress protection rating in the inventory or on a certificate."""
+    ratings = ["inventory_ip_rating", "certified_ip_rating"]
+    rated = assets.where(F.array_contains(F.array(*ratings), rating))
+    return rated.select("asset_id", "facility_name", *PRODUCT_LINE, *ratings, "certification_id").distinct()
+
+
+def maintenance_by_certification(assets: DataFrame) -> DataFrame:
+    """Per equipment type, the work orders of passing and conditional assets and how the two correlate.
+
+    The correlation comes from exact sums, so it is null precisely when either side is constant.
+    """
+    observations = assets.where(F.col("certification_status").isin(PASS, CONDITIONAL)).select(
+        "equipment_type",
+        (F.col("certification_status") == CONDITIONAL).alias("conditional"),
+        F.col("total_work_orders").cast("decimal(14,0)").alias("orders"),
+    )
+    conditional, orders = F.col("conditional"), F.col("orders")
+    count_pass, count_conditional = F.count_if(~conditional), F.count_if(conditional)
+    sum_pass, sum_conditional = F.sum(F.when(~conditional, orders)), F.sum(F.when(conditional, orders))
+    covariation = (sum_conditional * count_pass - sum_pass * count_conditional).cast("double")
+    variation = (F.count("*") * F.sum(orders * orders) - F.sum(orders) * F.sum(orders)).cast("double")
+    return observations.groupBy("equipment_type").agg(
+        count_pass.alias("pass_assets"),
+        count_conditional.alias("conditional_assets"),
+        F.try_divide(sum_pass.cast("double"), count_pass).alias("pass_mean_orders"),
+        F.try_divide(sum_conditional.cast("double"), count_conditional).alias("conditional_mean_orders"),
+        F.round(F.try_divide(covariation, F.sqrt(variation * count_pass * count_conditional)), 9).alias("correlation"),
+    )
+
+
+def corrected_metrics(assets: DataFrame, work_orders: DataFrame, by: str = "region") -> DataFrame:
+    """Contract value per contract, labor per work order and pass rate per report.
+
+    The metric model's own versions count equal amounts once, average averages and weight by asset.
+    ``assets`` must carry one governing certificate and contract each.
+    """
+    labor = work_orders.groupBy("asset_id").agg(
+        F.sum(F.expr(exact.hundredths("labor_hours"))).alias("labor"), F.count("labor_hours").alias("orders")
+    )
+    members = lookup_join(assets.select(by, "asset_id").distinct(), labor, ["asset_id"])
+    contracts = assets.dropDuplicates([by, "manufacturer", "contract_id", "contract_annual_value_usd"])
+    reports = assets.where("has_certification").dropDuplicates(
+        [by, *PRODUCT_LINE, "certification_id", "certification_status"]
+    )
+    parts = [
+        members.groupBy(by).agg(
+            F.count("*").alias("distinct_assets"),
+            F.expr(exact.ratio("SUM(labor)", "100 * SUM(orders)", 1)).alias("labor_hours_per_order"),
+        ),
+        contracts.groupBy(by).agg(F.expr(exact.total("contract_annual_value_usd", 2)).alias("contract_value_usd")),
+        reports.groupBy(by).agg(
+            F.expr(exact.percentage(f"COUNT_IF(certification_status = '{PASS}')", "COUNT(*)")).alias("report_pass_rate")
+        ),
+    ]
+    measures = ["distinct_assets", "contract_value_usd", "labor_hours_per_order", "report_pass_rate"]
+    return union_all(parts).groupBy(by).agg(*[F.max(name).alias(name) for name in measures])
+
+
+def sketched_metrics(assets: DataFrame, by: str = "equipment_type") -> DataFrame:
+    """Estimated distinct counts and cost percentiles. Only fixed-size sketches are shuffled."""
+
+    def about_distinct(name: str) -> Column:
+        # Sketches ignore empty text, so they are given hashes.
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+
+    costs = F.percentile_approx("total_maintenance_cost_usd", [0.5, 0.95], PERCENTILE_ACCURACY)
+    return assets.groupBy(by).agg(
+        F.count("*").alias("total_assets"),
+        about_distinct("manufacturer").alias("distinct_manufacturers"),
+        about_distinct("inventory_model_number").alias("distinct_models"),
+        costs[0].alias("median_cost_usd"),
+        costs[1].alias("p95_cost_usd"),
+    )

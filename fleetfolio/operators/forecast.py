@@ -1,0 +1,68 @@
+"""Forecast emergency repairs from each asset's age and its own and its type's recent work orders."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.operators.maintenance import IS_CORRECTIVE, IS_EMERGENCY
+from fleetfolio.operators.relational import lookup_join
+from fleetfolio.session import checkpointed
+
+DAYS_PER_YEAR = 365
+
+# A newer asset's rates are taken over this many days, so that a single early order is not a high rate.
+MIN_EXPOSURE_DAYS = 90
+
+# The kinds of order whose yearly rates are features.
+ORDER_KINDS = {"orders": "true", "emergencies": IS_EMERGENCY, "corrections": IS_CORRECTIVE}
+
+
+def emergency_forecast(
+    inventory: DataFrame, work_orders: DataFrame, cutoff: datetime, horizon_days: int = 180, history_days: int = 365
+) -> DataFrame:
+    """Per asset bought before ``cutoff``, the ``probability`` of an emergency repair within the horizon.
+
+    A logistic regression learns from the fleet as it stood one horizon earlier, whose outcomes are
+    known by the cutoff. No order created at or after the cutoff is read.
+    """
+    earlier = cutoff - timedelta(horizon_days)
+    moments = {"then": earlier, "now": cutoff}
+    known = work_orders.where(_created_within(cutoff, horizon_days + history_days))
+    counts = known.groupBy("asset_id").agg(
+        *[_order_counts(moment, history_days).alias(name) for name, moment in moments.items()],
+        F.max(_created_within(cutoff, horizon_days) & F.expr(IS_EMERGENCY)).alias("broke_down"),
+    )
+    assets = inventory.groupBy("asset_id").agg(F.min("purchase_date").alias("bought"), F.min("equipment_type").alias("kind"))
+    fleet = checkpointed(assets.join(counts, "asset_id", "left").fillna({"broke_down": False, "kind": ""}))
+    then, now = (_with_features(fleet, name, moment, history_days) for name, moment in moments.items())
+
+    examples = checkpointed(then.select("features", F.col("broke_down").cast("double").alias("label")))
+    size, breakdowns = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    if breakdowns in (0, size):
+        return now.select("asset_id", F.lit((breakdowns + 1) / (size + 2)).alias("probability"))
+    model = LogisticRegression(regParam=1 / size, tol=1e-5).fit(examples)
+    return model.transform(now).select("asset_id", F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability"))
+
+
+def _with_features(fleet: DataFrame, counts: str, moment: datetime, history_days: int) -> DataFrame:
+    """The assets that had been bought by ``moment``, with their features at that time."""
+    age = F.datediff(F.lit(moment.astimezone(UTC).date()), "bought")
+    exposure = F.greatest(F.least(age, F.lit(history_days)), F.lit(MIN_EXPOSURE_DAYS)) / DAYS_PER_YEAR
+    # Logarithms keep a catch-all asset with thousands of orders from dominating the fit.
+    rates = {kind: F.log1p(F.zeroifnull(F.col(counts)[kind]) / exposure) for kind in ORDER_KINDS}
+    rated = fleet.where(age > 0).withColumns(rates)
+    peers = rated.groupBy("kind").agg(F.avg("emergencies").alias("peer_emergencies"))
+    features = array_to_vector(F.array(*rates, "peer_emergencies", F.log1p(age / DAYS_PER_YEAR)))
+    return lookup_join(rated, peers, ["kind"]).withColumn("features", features)
+
+
+def _order_counts(moment: datetime, days: int) -> Column:
+    recent = _created_within(moment, days)
+    return F.struct(*[F.count_if(recent & F.expr(condition)).alias(kind) for kind, condition in ORDER_KINDS.items()])
+
+
+def _created_within(end: datetime, days: int) -> Column:
+    return (F.col("created_at") >= end - timedelta(days)) & (F.col("created_at") < end)

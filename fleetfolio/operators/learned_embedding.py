@@ -1,0 +1,113 @@
+"""Learn an embedding model from a corpus by latent semantic analysis.
+
+The main directions of the corpus's tf-idf matrix are found by randomized subspace iteration (Halko,
+Martinsson and Tropp, 2011), one scan of the texts per pass. The model is one vector per term, so
+its size is set by the vocabulary and not by the corpus.
+"""
+
+import hashlib
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.vectors import from_matrix, to_matrix, unit_rows
+from fleetfolio.operators.embedding import Embedder, token_occurrences
+from fleetfolio.operators.matrix_sums import sum_matrices
+
+SPARE_DIRECTIONS = 16
+TEXTS_PER_STEP = 256
+
+# Counted once for every text, so that its count is the size of the corpus.
+_EVERY_TEXT = ""
+
+
+@dataclass(frozen=True)
+class TermModel:
+    """A text's vector is the sum of the vectors of its different known terms, scaled to length 1."""
+
+    terms: dict[str, int]
+    vectors: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: DataFrame, dimension: int) -> "TermModel":
+        stored = table.toArrow().sort_by("term")
+        return cls(_numbered(stored["term"]), to_matrix(stored["vector"]).reshape(-1, dimension))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        terms = pa.array(list(self.terms), pa.string())
+        return spark.createDataFrame(pa.table({"term": terms, "vector": from_matrix(self.vectors)}))
+
+    def embed(self, texts: Sequence[str]) -> np.ndarray:
+        rows, terms = _known_terms(texts, self.terms)
+        sums = np.zeros((len(texts), self.vectors.shape[1]))
+        if len(rows):
+            nonempty, starts = np.unique(rows, return_index=True)
+            sums[nonempty] = np.add.reduceat(self.vectors[terms], starts)
+        return unit_rows(sums).round(9)
+
+    def embedder(self) -> Embedder:
+        """The model for use on a column or in an index, named after its weights."""
+        name = f"learned-terms-{hashlib.sha256(self.vectors.tobytes()).hexdigest()[:12]}"
+        return Embedder(name, self.vectors.shape[1], lambda: self.embed, TEXTS_PER_STEP)
+
+
+def learn_term_model(
+    rows: DataFrame, text: str = "chunk_to_embed", dimension: int = 64, vocabulary_size: int = 32_768, passes: int = 2
+) -> TermModel:
+    """Learn vectors for the terms that occur in the most texts. ``rows`` should be stored or checkpointed."""
+    texts = rows.select(F.col(text).alias("text")).dropna()
+    terms, rarity = _vocabulary(texts, vocabulary_size)
+    vectors = np.zeros((len(terms), dimension))
+    if terms:
+        directions = np.random.default_rng(0).standard_normal((len(terms), dimension + SPARE_DIRECTIONS))
+        for _ in range(passes):
+            directions = np.linalg.svd(_amplify(texts, terms, rarity, directions), full_matrices=False).U
+        vectors[:, : min(dimension, len(terms))] = rarity[:, None] * directions[:, :dimension]
+    return TermModel(terms, vectors)
+
+
+def _vocabulary(texts: DataFrame, size: int) -> tuple[dict[str, int], np.ndarray]:
+    """The most widespread terms, and the inverse document frequency of each."""
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, columns, tokens = token_occurrences(batch["text"].to_pylist())
+            yield pa.record_batch({"term": [*tokens, _EVERY_TEXT], "texts": [*np.bincount(columns), batch.num_rows]})
+
+    counts = texts.mapInArrow(count_terms, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    widespread = counts.orderBy(F.desc("texts"), "term").limit(size + 1).toArrow().sort_by("term")
+    spread = widespread["texts"].to_numpy()
+    return _numbered(widespread["term"][1:]), np.log((1 + spread[:1]) / spread[1:])
+
+
+def _amplify(texts: DataFrame, terms: dict[str, int], rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Multiply ``directions`` by the corpus's term covariance, which is never formed itself."""
+
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros_like(directions)
+        for some in batched(batch["text"].to_pylist(), TEXTS_PER_STEP):
+            rows, found = _known_terms(some, terms)
+            present, columns = np.unique(found, return_inverse=True)
+            weights = np.zeros((len(some), len(present)))
+            weights[rows, columns] = rarity[found]
+            weights = unit_rows(weights)
+            total[present] += weights.T @ (weights @ directions[present])
+        return total
+
+    return sum_matrices(texts, contribution, directions.shape)
+
+
+def _known_terms(texts: Sequence[str], terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the term number of each occurrence of a known term."""
+    rows, columns, tokens = token_occurrences(texts)
+    numbers = np.array([terms.get(token, -1) for token in tokens], dtype=int)[columns]
+    return rows[numbers >= 0], numbers[numbers >= 0]
+
+
+def _numbered(terms: pa.ChunkedArray) -> dict[str, int]:
+    return {term: number for number, term in enumerate(terms.to_pylist())}

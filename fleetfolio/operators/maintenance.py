@@ -1,0 +1,113 @@
+"""Work-order history per asset, and the cost and risk that follow from it.
+
+A summary is made in two steps. *Tallies* are unrounded and can be combined with the tallies of
+further orders, which lets a stream keep them current; ``summarise_tallies`` rounds them once.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions import exact
+from fleetfolio.functions.status import maintenance_cost, risk_level
+from fleetfolio.operators.relational import greatest_per_key, lookup_join
+
+IS_OPEN = "status IN ('Open', 'In Progress')"
+IS_EMERGENCY = "work_order_type = 'Emergency Repair'"
+IS_CORRECTIVE = "work_order_type = 'Corrective Repair'"
+
+# The counts of a summary, and the orders that each takes in.
+COUNTED_ORDERS = {
+    "total_work_orders": "true",
+    "completed_work_orders": "status = 'Completed'",
+    "open_work_orders": IS_OPEN,
+    "emergency_repairs": IS_EMERGENCY,
+    "corrective_repairs": IS_CORRECTIVE,
+    "preventive_maintenance_count": "work_order_type = 'Preventive Maintenance'",
+    "critical_priority_count": "priority = 'Critical'",
+    "high_priority_count": "priority = 'High'",
+}
+
+# Each tally is an aggregate function and what a single order contributes to it.
+TALLIES = {
+    **{name: ("SUM", f"IF({condition}, 1, 0)") for name, condition in COUNTED_ORDERS.items()},
+    "orders_with_labor": ("SUM", "IF(labor_hours IS NULL, 0, 1)"),
+    "labor": ("SUM", exact.hundredths("labor_hours")),
+    "parts": ("SUM", exact.hundredths("parts_cost_usd")),
+    "downtime": ("SUM", exact.hundredths("downtime_hours")),
+    "last_completed_wo": ("MAX", "IF(status = 'Completed', completed_date, NULL)"),
+    "next_scheduled_wo": ("MIN", "IF(status = 'Open', scheduled_date, NULL)"),
+}
+
+ROUNDED_AMOUNTS = {
+    "total_labor_hours": exact.from_hundredths("labor", 1),
+    "total_parts_cost_usd": exact.from_hundredths("parts", 2),
+    "total_downtime_hours": exact.from_hundredths("downtime", 1),
+    "avg_labor_hours_per_wo": exact.ratio("labor", "100 * orders_with_labor", 1),
+}
+
+# The published columns of the summary and of the maintenance view, in order.
+SUMMARY_COLUMNS = """
+    total_work_orders completed_work_orders open_work_orders emergency_repairs corrective_repairs
+    preventive_maintenance_count total_labor_hours total_parts_cost_usd total_downtime_hours
+    avg_labor_hours_per_wo last_completed_wo next_scheduled_wo critical_priority_count high_priority_count
+""".split()
+MAINTENANCE_VIEW_COLUMNS = f"""
+    asset_id model_number equipment_type manufacturer serial_number operational_status facility_name city region
+    {" ".join(SUMMARY_COLUMNS)} total_maintenance_cost_usd
+    certification_id certification_status safety_rating compliance_standards risk_level
+    last_inspection_date next_inspection_due inspection_status contract_status sla_response_hours
+""".split()
+
+# The states of an order, from least to furthest advanced.
+STATUS_PROGRESSION = ["Open", "In Progress", "Cancelled", "Completed"]
+
+
+def order_tallies(work_orders: DataFrame) -> DataFrame:
+    """Each order as a tally of its own."""
+    return work_orders.selectExpr("asset_id", *[f"{value} AS {name}" for name, (_, value) in TALLIES.items()])
+
+
+def combine_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per asset. Tasks add up their own rows first, so a catch-all asset is no hot spot."""
+    combined = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in TALLIES.items()]
+    return tallies.groupBy("asset_id").agg(*combined)
+
+
+def summarise_tallies(tallies: DataFrame) -> DataFrame:
+    amounts = {name: f"COALESCE({amount}, 0) AS {name}" for name, amount in ROUNDED_AMOUNTS.items()}
+    return tallies.selectExpr("asset_id", *[amounts.get(name, name) for name in SUMMARY_COLUMNS])
+
+
+def work_order_summary(work_orders: DataFrame) -> DataFrame:
+    """Counts, labor, parts, downtime, recency and priority per asset. Repeated rows all count."""
+    return summarise_tallies(combine_tallies(order_tallies(work_orders)))
+
+
+def with_maintenance_cost(summaries: DataFrame, hourly_rate: float = 85) -> DataFrame:
+    """Add the cost of the hours and parts as they are shown, that is, after rounding."""
+    cost = maintenance_cost(F.col("total_labor_hours"), F.col("total_parts_cost_usd"), hourly_rate)
+    return summaries.withColumn("total_maintenance_cost_usd", cost)
+
+
+def with_maintenance(assets: DataFrame, summary: DataFrame, as_of: date, hourly_rate: float = 85) -> DataFrame:
+    """Extend each asset-view row, one to one, with its work-order summary, cost and risk level."""
+    return (
+        lookup_join(assets, summary.selectExpr("asset_id", *SUMMARY_COLUMNS), ["asset_id"])
+        .selectExpr(*assets.columns, "inventory_model_number AS model_number", *SUMMARY_COLUMNS)
+        .fillna(0, [*COUNTED_ORDERS, *ROUNDED_AMOUNTS])
+        .transform(with_maintenance_cost, hourly_rate)
+        .withColumn("risk_level", risk_level(as_of))
+    )
+
+
+def maintenance_view(assets: DataFrame, summary: DataFrame, as_of: date) -> DataFrame:
+    """One row of maintenance history, cost and risk for each row of an asset view."""
+    return with_maintenance(assets, summary, as_of).selectExpr(*MAINTENANCE_VIEW_COLUMNS)
+
+
+def current_orders(work_orders: DataFrame) -> DataFrame:
+    """One row per order: the furthest advanced of its deliveries, and of those the greatest."""
+    progress = F.zeroifnull(F.array_position(F.lit(STATUS_PROGRESSION), F.col("status")))
+    return greatest_per_key(work_orders, ["work_order_id"], [progress, *work_orders.columns])

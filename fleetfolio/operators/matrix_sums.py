@@ -1,0 +1,33 @@
+"""The step that iterative learners share: add up one fixed-size matrix over a whole table."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.vectors import from_matrix, to_matrix
+
+
+def sum_matrices(rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of each batch's ``contribution``.
+
+    Tasks add up their own batches and a shuffle adds up the tasks line by line, so only one matrix
+    is collected however many tasks there are.
+    """
+
+    def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(contribution, batches), np.zeros(shape))
+        lines = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"line": lines, "values": from_matrix(total[lines])})
+
+    parts = rows.mapInArrow(partition_sum, "line long, values array<double>")
+    line_sum = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
+    summed = parts.groupBy("line").agg(line_sum.alias("values")).toArrow()
+    matrix = np.zeros(shape)
+    if summed.num_rows:
+        matrix[summed["line"].to_numpy()] = to_matrix(summed["values"])
+    return matrix

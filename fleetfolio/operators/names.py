@@ -1,0 +1,126 @@
+"""Reconcile manufacturer spellings by edit distance, without comparing every name with every other.
+
+Names are compared in their *plain form*: letters and digits only, lower-cased, accents kept. Each
+form gets signatures that any close form is bound to share, and only those are joined.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.operators.components import connected_components
+from fleetfolio.operators.relational import lookup_join, union_all
+from fleetfolio.session import checkpointed
+
+# Deletion variants grow with a power of the length, so longer forms are matched by their segments.
+LONGEST_SHORT_FORM = 48
+
+
+def plain_form(name: Column | str) -> Column:
+    return F.lower(F.regexp_replace(name, r"[^\p{L}\p{Nd}]+", ""))
+
+
+def spellings(sources: Sequence[DataFrame], column: str = "manufacturer") -> DataFrame:
+    """Each different non-null name with its number of ``mentions`` and its plain ``form``."""
+    names = union_all([source.select(column) for source in sources]).dropna()
+    return names.groupBy(column).agg(F.count("*").alias("mentions")).withColumn("form", plain_form(column))
+
+
+def suggest_manufacturers(inventory: DataFrame, certificates: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each inventory spelling that no certificate has, the closest certified spelling, if any.
+
+    Ties go to the spelling with the most certificates, then to the smallest.
+    """
+    certified = checkpointed(spellings([certificates]))
+    unmatched = checkpointed(spellings([inventory]).join(certified, "manufacturer", "left_anti"))
+    preferred = certified.groupBy("form").agg(F.min(_preference()).alias("choice"))
+    close = close_forms(unmatched.select("form").distinct(), preferred, max_distance)
+    best = close.groupBy("form").agg(F.min(F.struct("distance", "choice")).alias("best"))
+    return lookup_join(unmatched, best, ["form"]).selectExpr(
+        "manufacturer", "mentions AS inventory_rows", "best.choice.manufacturer AS matched_manufacturer", "best.distance"
+    )
+
+
+def close_forms(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
+    """Each wanted ``form`` with the rows of ``known`` whose non-empty form is close, and the ``distance``.
+
+    A pair is listed once for each signature it shares.
+    """
+
+    def signed(forms: DataFrame, slack: int) -> DataFrame:
+        # Each form becomes hundreds of rows, so the forms are spread out first.
+        spread = forms.where("form != ''").repartition(forms.sparkSession.sparkContext.defaultParallelism, "form")
+        return spread.withColumn("signature", F.explode(_signatures(F.col("form"), max_distance, slack)))
+
+    offered = signed(known, 0).withColumnRenamed("form", "known_form")
+    pairs = lookup_join(signed(wanted, max_distance), offered.hint("shuffle_hash"), ["signature"], "inner")
+    return pairs.withColumn("distance", F.levenshtein("form", "known_form", max_distance)).where("distance >= 0")
+
+
+def name_groups(sources: Sequence[DataFrame]) -> DataFrame:
+    """Group the spellings that a chain of single edits connects, under the group's most mentioned one."""
+    names = checkpointed(spellings(sources))
+    forms = names.where("form != ''").select("form").distinct()
+    components = connected_components(_single_edit_links(forms)).withColumnRenamed("node", "form")
+    # A name without a plain form has no letter or digit, so as a group key it cannot equal any form.
+    group = F.expr("coalesce(component, nullif(form, ''), manufacturer)")
+    grouped = lookup_join(names, components, ["form"]).withColumn("group", group)
+    groups = grouped.groupBy("group").agg(
+        F.min(_preference())["manufacturer"].alias("canonical_name"), F.count("*").alias("group_size")
+    )
+    return lookup_join(grouped, groups, ["group"]).select("manufacturer", "mentions", "canonical_name", "group_size")
+
+
+def _single_edit_links(forms: DataFrame) -> DataFrame:
+    """Edges that connect all forms one edit apart, though fewer than the pairs.
+
+    A pattern has a wildcard in place of one character or between two. All forms that share a
+    pattern are within one edit of each other, so linking each to the least of them is enough.
+    """
+    places = forms.selectExpr("form", "explode(sequence(1, length(form) + 1)) AS place")
+    covered = places.selectExpr("form", "place", "explode(array(0, 1)) AS covered")
+    patterns = covered.selectExpr("form", "unhex(md5(overlay(form, '*', place, covered))) AS pattern")
+    shared = patterns.groupBy("pattern").agg(F.min("form").alias("least"), F.max("form").alias("greatest"))
+    return lookup_join(patterns, shared.where("least != greatest"), ["pattern"], "inner").select("form", "least")
+
+
+def _signatures(form: Column, edits: int, slack: int) -> Column:
+    """Hashes that a form shares with any form within ``edits`` of it.
+
+    The known form's length decides which kind a pair uses. A wanted form does not know that length,
+    so it passes a ``slack`` and covers every length and shift within it.
+    """
+    length = F.length(form)
+    short = F.when(length - slack <= LONGEST_SHORT_FORM, _deletion_hashes(form, edits))
+    long = F.when(length + slack > LONGEST_SHORT_FORM, _segment_hashes(form, edits, slack))
+    return F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
+
+
+def _deletion_hashes(form: Column, edits: int, start: Column | None = None) -> Column:
+    """Two close forms become equal once each loses up to ``edits`` characters."""
+    places = F.sequence(F.lit(1) if start is None else start, F.length(form) + 1)
+    if edits == 0:
+        return F.array(F.xxhash64(form))
+    shorter = F.transform(places, lambda place: _deletion_hashes(F.overlay(form, F.lit(""), place, 1), edits - 1, place))
+    return F.flatten(shorter)
+
+
+def _segment_hashes(form: Column, edits: int, slack: int) -> Column:
+    """Of a form's ``edits + 1`` segments, one is untouched by the edits and has only been shifted."""
+    offsets = F.sequence(F.lit(-slack), F.lit(slack))
+
+    def for_length(length: Column) -> Column:
+        width = F.floor(length / (edits + 1)).cast("int")
+
+        def shifted(segment: Column) -> Column:
+            return F.transform(offsets, lambda shift: F.xxhash64(length, segment, form.substr(segment * width + shift + 1, width)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), shifted))
+
+    return F.flatten(F.transform(offsets, lambda offset: for_length(F.length(form) + offset)))
+
+
+def _preference() -> Column:
+    """Sorts the most mentioned spelling first, then the smallest."""
+    return F.struct((-F.col("mentions")).alias("rarity"), "manufacturer")

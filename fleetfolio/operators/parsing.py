@@ -1,0 +1,137 @@
+"""Turn file bytes, or a parsing service's JSON, into one typed tree of pages and elements per file.
+
+A *parser* is any function from the content and path columns to a column of ``TREE_TYPE``. A file that
+cannot be read gets an ``error_status`` and never fails the job. Nothing here shuffles, so it all
+works on streams as well as tables.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions import markup
+from fleetfolio.functions.arrays import let
+from fleetfolio.functions.json_text import complete_json, json_string
+from fleetfolio.functions.text import ascii_lower, file_name
+from fleetfolio.operators.relational import computed_once
+
+type Parser = Callable[[Column, Column], Column]
+
+DOCUMENT_TYPE = """struct<
+    pages: array<struct<page: int>>,
+    elements: array<struct<type: string, page: int, content: string, description: string>>>"""
+METADATA_TYPE = "struct<version: string, file_metadata: struct<file_name: string>>"
+ERROR_TYPE = "struct<reason: string, message: string>"
+TREE_TYPE = f"struct<document: {DOCUMENT_TYPE}, metadata: {METADATA_TYPE}, error_status: {ERROR_TYPE}>"
+
+# HTML blocks, and the element types they stand for.
+ELEMENT_TYPES = {"h1": "title", "h2": "section_header", "p": "text", "table": "table", "figure": "figure"}
+
+
+@dataclass(frozen=True)
+class LayoutParser:
+    """Reads files that hold their layout as UTF-8 HTML, with one ``section`` per page.
+
+    A table keeps its source as content, a figure's text becomes its description, and other blocks
+    are reduced to plain text.
+    """
+
+    element_types: Mapping[str, str] = field(default_factory=ELEMENT_TYPES.copy)
+    describe_figures: bool = True
+    version: str = "layout-1"
+
+    def __call__(self, content: Column, path: Column) -> Column:
+        text = content.cast("string")
+        fault = F.when(~F.is_valid_utf8(text).eqNullSafe(True), parse_error("invalid_utf8")).when(
+            ~text.rlike(r"</html>\s*+\z"), parse_error("incomplete_html")
+        )
+        return self.tree(text, path, fault)
+
+    def tree(self, text: Column, path: Column, fault: Column) -> Column:
+        """The tree of HTML text, or one without a document where ``fault`` is not null."""
+        metadata = F.struct(F.lit(self.version), F.struct(file_name(path)))
+
+        def build(file: Column) -> Column:
+            return F.struct(F.when(file["fault"].isNull(), self._document(file["text"])), metadata, file["fault"])
+
+        return let(F.struct(text.alias("text"), fault.alias("fault")), build).cast(TREE_TYPE)
+
+    def _document(self, text: Column) -> Column:
+        def from_sections(sections: Column) -> Column:
+            numbers = F.transform(sections, lambda _, page: F.when(page > 0, F.struct(page)))
+            return F.struct(F.array_compact(numbers), F.flatten(F.transform(sections, self._elements)))
+
+        return let(F.split(markup.without_hidden(text), markup.start_tag("section")), from_sections)
+
+    def _elements(self, section: Column, page: Column) -> Column:
+        types = F.create_map(*[F.lit(word) for pair in self.element_types.items() for word in pair])
+
+        def element(block: Column) -> Column:
+            def of_type(kind: Column) -> Column:
+                text = markup.plain_text(block)
+                content = F.when(kind == "table", block).when(kind != "figure", text)
+                description = F.when((kind == "figure") & self.describe_figures, F.nullif(text, F.lit("")))
+                return F.struct(kind, page, content, description)
+
+            return let(F.try_element_at(types, ascii_lower(F.regexp_extract(block, r"<(\w+)", 1))), of_type)
+
+        return F.transform(markup.elements(section, "|".join(self.element_types)), element)
+
+
+def parse_files(
+    files: DataFrame, parser: Parser | None = None, content: str = "file_content", path: str = "file_path"
+) -> DataFrame:
+    """Add each file's tree as ``parsed``."""
+    return computed_once(files, "parsed", (parser or LayoutParser())(F.col(content), F.col(path)))
+
+
+def decode_trees(rows: DataFrame, column: str = "parsed_doc") -> DataFrame:
+    """Replace a parsing service's JSON text by its tree, ``parsed``.
+
+    Text that is not a JSON object fails as ``invalid_json``. The service's own error, which is a
+    string or a list of page errors, fails as ``error_status`` even if it is empty.
+    """
+
+    def tree(found: Column) -> Column:
+        reported = found["error_status"]
+        message = F.coalesce(json_string(reported), F.try_variant_get(reported, "$[0].error_message", "string"))
+        error = F.when(found.isNull(), parse_error("invalid_json")).when(
+            reported.isNotNull() & ~F.is_variant_null(reported), parse_error("error_status", message)
+        )
+        return F.struct(found["document"], found["metadata"], error).cast(TREE_TYPE)
+
+    service_type = f"struct<document: {DOCUMENT_TYPE}, metadata: {METADATA_TYPE}, error_status: variant>"
+    return computed_once(rows, "parsed", let(complete_json(column, service_type), tree)).drop(column)
+
+
+def element_rows(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per element in reading order; a failed file gives one row, with index -1."""
+    failed = F.isnotnull("parsed.error_status").alias("failed")
+    elements = F.posexplode_outer("parsed.document.elements").alias("element_index", "element")
+    return (
+        parsed.select("file_path", *carried, failed, elements)
+        .where("failed OR element_index IS NOT NULL")
+        .selectExpr(
+            "file_path",
+            "coalesce(element_index, -1) AS element_index",
+            "failed",
+            "element.type AS element_type",
+            "element.page",
+            "element.content",
+            "element.description",
+            *carried,
+        )
+    )
+
+
+def failed_files(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The files that could not be parsed, with the reason and any message."""
+    failed = parsed.where(F.isnotnull("parsed.error_status"))
+    return failed.select("file_path", "parsed.error_status.*", *carried)
+
+
+def parse_error(reason: str, message: Column | None = None) -> Column:
+    """A value for a tree's ``error_status``."""
+    return F.struct(F.lit(reason), F.lit(message)).cast(ERROR_TYPE)

@@ -1,0 +1,80 @@
+"""Parse files by what their bytes are rather than by their suffix, and salvage damaged ones."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.decoders import Decoder, available_decoders
+from fleetfolio.operators.parsing import LayoutParser, element_rows, parse_error, parse_files
+
+# Binary formats, and the bytes that their files start with.
+SIGNATURES = {
+    "pdf": (b"%PDF-",),
+    "docx": (b"PK\x03\x04",),
+    "doc": (b"\xd0\xcf\x11\xe0",),
+    "image": (b"\x89PNG", b"\xff\xd8\xff", b"II*\x00", b"MM\x00*"),
+}
+
+
+def file_format(content: Column) -> Column:
+    """One of the binary formats, ``html``, ``cut_off_html``, ``empty`` or ``unknown``."""
+    text = F.make_valid_utf8(content.cast("string"))
+    textual = (
+        F.when(F.length(content) == 0, "empty")
+        .when(text.rlike(r"(?i)</html>\s*+\z"), "html")
+        .when(text.rlike(r"\A\x{FEFF}?\s*<"), "cut_off_html")
+    )
+    return F.coalesce(_binary_format(content), textual, F.lit("unknown"))
+
+
+@dataclass(frozen=True)
+class RecoveringParser:
+    """A parser that hands binary formats to ``decoders`` and reads the complete blocks of damaged HTML.
+
+    Only files that have a decoder cross into Python. Add an OCR engine as the decoder for ``image``
+    or ``pdf``. A decoder that raises fails its own file only.
+    """
+
+    decoders: Mapping[str, Decoder] = field(default_factory=available_decoders)
+    layout: LayoutParser = field(default_factory=LayoutParser)
+
+    def __call__(self, content: Column, path: Column) -> Column:
+        kind = _binary_format(content)
+        decodable = kind.isin(*self.decoders)
+        decoded = self._decode(kind, F.when(decodable, content))
+        source = F.when(kind.isNull(), F.make_valid_utf8(content.cast("string"))).otherwise(decoded["html"])
+        fault = (
+            F.when(~decodable, parse_error("no_decoder", kind))
+            .when(decoded["problem"].isNotNull(), parse_error("decoder_failed", decoded["problem"]))
+            .when(~source.contains("<").eqNullSafe(True), parse_error("no_layout"))
+        )
+        return self.layout.tree(source, path, fault)
+
+    def _decode(self, kind: Column, content: Column) -> Column:
+        decoders = dict(self.decoders)
+
+        def attempt(name: str, data: bytes | None) -> dict:
+            try:
+                return {} if data is None else {"html": decoders[name](data)}
+            except Exception as problem:
+                return {"problem": f"{type(problem).__name__}: {problem}"}
+
+        def decode(names: pa.Array, files: pa.Array) -> pa.Array:
+            outcomes = list(map(attempt, names.to_pylist(), files.to_pylist()))
+            return pa.array(outcomes, pa.struct({"html": pa.string(), "problem": pa.string()}))
+
+        return F.arrow_udf(decode, "struct<html: string, problem: string>")(kind, content)
+
+
+def recovered_elements(files: DataFrame, *carried: str, parser: RecoveringParser | None = None) -> DataFrame:
+    """The elements of every file in reading order, with its format and, if it failed, the reason."""
+    parsed = parse_files(files.withColumn("format", file_format(F.col("file_content"))), parser or RecoveringParser())
+    return element_rows(parsed.withColumn("reason", F.col("parsed.error_status.reason")), "format", "reason", *carried)
+
+
+def _binary_format(content: Column) -> Column:
+    marks = [(name, F.lit(mark)) for name, starts in SIGNATURES.items() for mark in starts]
+    return F.coalesce(*[F.when(F.startswith(content, mark), name) for name, mark in marks])

@@ -1,0 +1,198 @@
+"""Query the HTML tables inside reports: cells, tolerances, materials, test results and dates.
+
+All tables of a report sit in its row, so whatever concerns one report is computed without a shuffle.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.functions import exact, markup
+from fleetfolio.functions.arrays import let, value_under
+from fleetfolio.functions.dates import iso_date
+from fleetfolio.functions.status import CONDITIONAL, PASS
+from fleetfolio.functions.text import NUMBER, UNSIGNED_NUMBER, ascii_lower, number_in
+from fleetfolio.operators.assets import PRODUCT_LINE
+from fleetfolio.operators.catalog import join_fields
+from fleetfolio.operators.relational import computed_once, greatest_per_key, lookup_join
+
+ROW_KEY = ("file_path", "table_index", "row_index")
+CITATION = ("certification_id", "model_number")
+TEST_SUMMARY = ("tests_run", "tests_passed", "tests_failed", "pass_rate", "failed_tests")
+
+# The tables of a report: our column names, and the headers they are printed under.
+COVER_HEADERS = {"label": "Field", "value": "Value"}
+TOLERANCE_HEADERS = {
+    "feature": "Feature",
+    "tolerance_type": "Tolerance Type",
+    "symbol": "Symbol",
+    "tolerance_text": "Value",
+    "datum_ref": "Datum Ref",
+    "status": "Status",
+}
+MATERIAL_HEADERS = {
+    "component": "Component",
+    "material": "Material",
+    "grade": "Grade/Spec",
+    "thickness": "Thickness (mm)",
+    "hardness": "Hardness",
+}
+TEST_HEADERS = {"test_name": "Test Name", "measured": "Measured Value", "threshold": "Threshold", "result": "Result"}
+
+
+def body_rows(required_headers: Sequence[str] = ()) -> Column:
+    """Position, header cells and own cells of the rows below the first, in tables with these headers."""
+
+    def cells_of(row: Column) -> Column:
+        return F.transform(markup.inner_html(row, "td|th"), markup.plain_text)
+
+    def body(rows: Column, table_index: Column) -> Column:
+        def under(headers: Column) -> Column:
+            def numbered(row: Column, row_index: Column) -> Column:
+                position = [table_index.alias("table_index"), row_index.alias("row_index")]
+                return F.struct(*position, headers.alias("headers"), cells_of(row).alias("cells"))
+
+            wanted = _all([F.array_contains(headers, header) for header in required_headers])
+            return F.when(wanted, F.transform(F.slice(rows, 2, F.array_size(rows)), numbered))
+
+        return let(cells_of(F.get(rows, 0)), under)
+
+    tables = F.transform("table_contents", lambda table: markup.inner_html(table, "tr"))
+    return F.flatten(F.array_compact(F.transform(tables, body)))
+
+
+def cells(documents: DataFrame) -> DataFrame:
+    """One row per body cell, with the header above it; null if the header row is shorter."""
+    rows = documents.select("file_path", F.inline(body_rows()))
+    return rows.select("*", F.posexplode("cells").alias("column_index", "value")).selectExpr(
+        *ROW_KEY, "column_index", "get(headers, column_index) AS header", "value"
+    )
+
+
+def records(headers: Mapping[str, str], *required: str) -> Column:
+    """A report's body rows that have the ``required`` cells, as structs with the keys of ``headers``.
+
+    Headers match exactly and the leftmost counts. Tables without the required headers are not read.
+    """
+
+    def record(row: Column) -> Column:
+        named = [value_under(row["headers"], row["cells"], header).alias(name) for name, header in headers.items()]
+        return F.struct(row["table_index"].alias("table_index"), row["row_index"].alias("row_index"), *named)
+
+    rows = F.transform(body_rows([headers[name] for name in required]), record)
+    return F.filter(rows, lambda row: _all([row[name].isNotNull() for name in required]))
+
+
+def tolerances(documents: DataFrame, certificates: DataFrame, feature: str) -> DataFrame:
+    """The tolerances of all features whose name contains ``feature``, in any case, with citations."""
+    rows = documents.select("file_path", F.inline(records(TOLERANCE_HEADERS, "feature")))
+    wanted = rows.where(ascii_lower("feature").contains(ascii_lower(F.lit(feature))))
+    millimetres = number_in("tolerance_text", f"±({UNSIGNED_NUMBER}) mm").alias("tolerance_mm")
+    return join_fields(wanted, certificates, CITATION).select(
+        *ROW_KEY, *CITATION, "feature", "tolerance_type", "symbol", "tolerance_text", millimetres, "datum_ref", "status"
+    )
+
+
+def materials(documents: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Material, grade, thickness and hardness of every component, with citations."""
+    rows = documents.select("file_path", F.inline(records(MATERIAL_HEADERS, "component", "material")))
+    millimetres = number_in("thickness", f"({UNSIGNED_NUMBER})").alias("thickness_mm")
+    return join_fields(rows, certificates, CITATION).select(
+        *ROW_KEY, *CITATION, "component", "material", "grade", millimetres, "hardness"
+    )
+
+
+def required_thresholds(documents: DataFrame) -> DataFrame:
+    """Per test and threshold: the reports that run it, how often it fails, and the range of readings."""
+    tests = documents.select("file_path", F.inline(records(TEST_HEADERS, "test_name")))
+    reading = number_in("measured", f"({NUMBER})(?: .*)?")
+    return tests.groupBy("test_name", "threshold").agg(
+        F.count_distinct("file_path").alias("reports"),
+        F.count("*").alias("tests_run"),
+        F.count_if(_failed(F.col("result"))).alias("tests_failed"),
+        F.min(reading).alias("min_reading"),
+        F.max(reading).alias("max_reading"),
+    )
+
+
+def with_test_summary(documents: DataFrame) -> DataFrame:
+    """Add the tests run, passed and failed, all null for a report without tests.
+
+    Only the printed result counts; it is never derived from the reading and its threshold.
+    """
+
+    def outcome(tests: Column) -> Column:
+        failed = F.array_sort(F.filter(tests, lambda test: _failed(test["result"]))["test_name"])
+        return F.when(F.array_size(tests) > 0, F.struct(F.array_size(tests).cast("long").alias("run"), failed.alias("failed")))
+
+    return (
+        computed_once(documents, "_tests", let(records(TEST_HEADERS, "test_name"), outcome))
+        .withColumn("tests_run", F.col("_tests.run"))
+        .withColumn("tests_failed", F.array_size("_tests.failed").cast("long"))
+        .withColumn("tests_passed", F.expr("tests_run - tests_failed"))
+        .withColumn("pass_rate", F.expr(exact.percentage("tests_passed", "tests_run")))
+        .withColumn("failed_tests", F.col("_tests.failed"))
+        .drop("_tests")
+    )
+
+
+def with_report_date(documents: DataFrame) -> DataFrame:
+    """Add the first date printed on the cover, as text and, if it is a valid ISO date, typed."""
+    dated = F.filter(records(COVER_HEADERS, "label"), lambda row: ascii_lower(row["label"]) == "report date")
+    printed = computed_once(documents, "report_date_text", F.get(dated, 0)["value"])
+    return printed.withColumn("report_date", iso_date("report_date_text"))
+
+
+def conditional_failures(documents: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Per manufacturer, the conditional certificates and the different tests they failed."""
+    reports = _conditional(with_test_summary(documents), certificates)
+    failures = reports.select("manufacturer", "certification_id", F.posexplode_outer("failed_tests").alias("nth", "test"))
+    return failures.groupBy("manufacturer").agg(
+        F.count_if(F.zeroifnull("nth") == 0).alias("conditional_reports"),
+        F.sort_array(F.collect_set("certification_id")).alias("certification_ids"),
+        F.count("test").alias("tests_failed"),
+        F.sort_array(F.collect_set("test")).alias("failed_tests"),
+    )
+
+
+def latest_tests(documents: DataFrame, certificates: DataFrame) -> DataFrame:
+    """The test summary of each equipment type's most recently dated report."""
+    dated = with_test_summary(with_report_date(documents).where("report_date IS NOT NULL"))
+    typed = join_fields(dated, certificates, ["equipment_type", *CITATION]).where("equipment_type IS NOT NULL")
+    reports = typed.select("equipment_type", "file_path", "report_date", *CITATION, *TEST_SUMMARY)
+    return greatest_per_key(reports, ["equipment_type"], ["report_date", "file_path"])
+
+
+def corrective_actions(
+    documents: DataFrame, certificates: DataFrame, inventory: DataFrame, as_of: date, days_allowed: int = 90
+) -> DataFrame:
+    """Per conditional certificate, the deadline for corrective action, the failed tests and the assets affected."""
+    reports = _conditional(with_test_summary(with_report_date(documents)), certificates)
+    installed = inventory.groupBy(*PRODUCT_LINE).agg(F.count_distinct("asset_id").alias("affected_assets"))
+    due = F.date_add("report_date", days_allowed)
+    return lookup_join(reports, installed, PRODUCT_LINE).select(
+        "file_path",
+        "certification_id",
+        *PRODUCT_LINE,
+        due.alias("due_date"),
+        (due < as_of).alias("overdue"),
+        F.coalesce("failed_tests", F.array()).alias("failed_tests"),
+        F.zeroifnull("affected_assets").alias("affected_assets"),
+    )
+
+
+def _conditional(documents: DataFrame, certificates: DataFrame) -> DataFrame:
+    conditional = certificates.where(F.col("certification_status") == CONDITIONAL)
+    return documents.join(conditional.select("file_path", "certification_id", *PRODUCT_LINE), "file_path")
+
+
+def _failed(result: Column) -> Column:
+    return ~result.eqNullSafe(PASS)
+
+
+def _all(conditions: list[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))

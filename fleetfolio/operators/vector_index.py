@@ -1,0 +1,111 @@
+"""A vector index: a keyed table that mirrors a source table and adds the embedding of one text column."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
+from fleetfolio.operators.relational import greatest_per_key, table_changes
+from fleetfolio.sources.keyed_table import DELETED, KeyedTable
+from fleetfolio.sources.warehouse import Warehouse
+
+INDEX_SUFFIX = "_vs_index"
+
+
+@dataclass(frozen=True)
+class IndexSpec:
+    """What an index was built from and with."""
+
+    source: str
+    key: str
+    text_column: str
+    model: str
+    dimension: int
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    table: KeyedTable
+    spec: IndexSpec
+    embedder: Embedder
+
+    def read(self) -> DataFrame:
+        """The source's columns and ``embedding``, one row per key."""
+        return self.table.read()
+
+    def sync(self, rows: DataFrame) -> None:
+        """Make the index mirror ``rows``, the whole source with each key once. Only differences are written."""
+        key = self.spec.key
+        self._apply(table_changes(self.read(), rows, key, rows.drop(key).columns))
+
+    def upsert(self, rows: DataFrame, precedence: Sequence[str], batch: int | None = None) -> None:
+        """Insert or update, never delete. Of a key's rows, stored or new, the greatest by ``precedence`` stays."""
+        key = self.spec.key
+        arrived = greatest_per_key(rows, [key], precedence).select(key, F.struct(*rows.drop(key).columns).alias("new"))
+        compared = dict.fromkeys([*precedence, self.spec.text_column, "embedding"])
+        stored = self.read().select(key, F.struct(*compared).alias("old"))
+        old, new = (F.struct(*[F.col(side)[name].alias(name) for name in precedence]) for side in ("old", "new"))
+        # An outer join cannot broadcast the side it keeps, so a semi-join first narrows the index to the batch.
+        touched = stored.join(arrived.select(key), key, "left_semi")
+        self._apply(arrived.join(touched, key, "left").where(F.isnull("old") | (new > old)), batch)
+
+    def _apply(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Write changes given as ``old`` and ``new`` rows, embedding only the texts that differ."""
+        if (self.embedder.name, self.embedder.dimension) != (self.spec.model, self.spec.dimension):
+            raise ValueError(f"The index holds vectors of {self.spec.model}, not of {self.embedder.name}")
+        old_text, new_text = (F.col(side)[self.spec.text_column] for side in ("old", "new"))
+        same_text = old_text.eqNullSafe(new_text)
+        embedded = changes.withColumn("fresh", self.embedder(F.when(~same_text, new_text)))
+        embedding = F.when(same_text, F.col("old.embedding")).otherwise(F.col("fresh")).alias("embedding")
+        self.table.upsert(embedded.select(self.spec.key, "new.*", embedding, F.isnull("new").alias(DELETED)), batch)
+
+
+def get_or_create_index(
+    warehouse: Warehouse,
+    source: str,
+    rows: DataFrame,
+    name: str | None = None,
+    key: str = "chunk_id",
+    text_column: str = "chunk_to_embed",
+    embedder: Embedder = HASHING,
+) -> VectorIndex:
+    """The index of the table called ``source``. An existing index is returned unchanged.
+
+    A new one is filled from ``rows``, which hold each key once, or starts empty if they are a stream.
+    """
+    name = name or source + INDEX_SUFFIX
+    table = KeyedTable(warehouse, name)
+    if not table.exists():
+        spec = asdict(IndexSpec(source, key, text_column, embedder.name, embedder.dimension))
+        embedded = with_embedding(rows, text_column, embedder)
+        if rows.isStreaming:
+            table.create_if_missing(embedded.schema, [key], spec)
+        else:
+            table.create(embedded, [key], spec)
+    return get_index(warehouse, name, embedder)
+
+
+def get_index(warehouse: Warehouse, name: str, embedder: Embedder = HASHING) -> VectorIndex:
+    """An existing index; a missing one raises ``TableNotFound``. Only writing needs the right embedder."""
+    table = KeyedTable(warehouse, name)
+    return VectorIndex(table, IndexSpec(**table.describe()["properties"]), embedder)
+
+
+def drop_index(warehouse: Warehouse, name: str) -> None:
+    """Drop the index if it exists."""
+    KeyedTable(warehouse, name).drop()
+
+
+def sync_report(before: DataFrame, after: DataFrame, key: str = "chunk_id", text: str = "chunk_to_embed") -> DataFrame:
+    """The rows of a synced index and the removed keys, with the ``action`` that the sync took on each."""
+    earlier = before.select(key, F.struct(text).alias("old"))
+    both = after.withColumn("present", F.lit(True)).join(earlier, key, "full")
+    action = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("present"), "removed")
+        .when(F.col("old")[text].eqNullSafe(F.col(text)), "kept")
+        .otherwise("reembedded")
+    )
+    return both.select(key, action.alias("action"), *after.drop(key).columns)
