@@ -3,7 +3,7 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +39,13 @@ def emergency_forecast(
     fleet = checkpointed(assets.join(counts, "asset_id", "left").fillna({"broke_down": False, "kind": ""}))
     then, now = (_with_features(fleet, name, moment, history_days) for name, moment in moments.items())
 
-    examples = checkpointed(then.select("features", F.col("broke_down").cast("double").alias("label")))
+    examples = checkpointed(then.select(array_to_vector(F.col("features")).alias("features"), F.col("broke_down").cast("double").alias("label")))
     size, breakdowns = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if breakdowns in (0, size):
         return now.select("asset_id", F.lit((breakdowns + 1) / (size + 2)).alias("probability"))
     model = LogisticRegression(regParam=1 / size, tol=1e-5).fit(examples)
-    return model.transform(now).select("asset_id", F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability"))
+    log_odds = sum((F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), model.intercept)
+    return now.select("asset_id", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
 
 
 def _with_features(fleet: DataFrame, counts: str, moment: datetime, history_days: int) -> DataFrame:
@@ -55,7 +56,7 @@ def _with_features(fleet: DataFrame, counts: str, moment: datetime, history_days
     rates = {kind: F.log1p(F.zeroifnull(F.col(counts)[kind]) / exposure) for kind in ORDER_KINDS}
     rated = fleet.where(age > 0).withColumns(rates)
     peers = rated.groupBy("kind").agg(F.avg("emergencies").alias("peer_emergencies"))
-    features = array_to_vector(F.array(*rates, "peer_emergencies", F.log1p(age / DAYS_PER_YEAR)))
+    features = F.array(*rates, "peer_emergencies", F.log1p(age / DAYS_PER_YEAR))
     return lookup_join(rated, peers, ["kind"]).withColumn("features", features)
 
 

@@ -1,7 +1,7 @@
 """The intermediate datasets that many queries start from. All are lazy."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +37,10 @@ def landed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_contents(parse_files(landed_report_files(spark, data_dir)))
 
 
-def library_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current chunks of the prepared library."""
-    return current_chunks(read_table(spark, data_dir, "prepared_documents"))
+def library_chunks(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:
+    """The chunks of the prepared library that are current, or that were just ``before`` a moment."""
+    prepared = read_table(spark, data_dir, "prepared_documents")
+    return current_chunks(prepared.where(prepared.file_modified_at < before) if before else prepared)
 
 
 def packed_files(data_dir: str, table: str) -> PackedFiles:

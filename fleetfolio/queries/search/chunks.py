@@ -3,14 +3,13 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetfolio.operators import chunking
 from fleetfolio.operators.contents import document_outlines
 from fleetfolio.operators.quality import rule_report
 from fleetfolio.operators.relational import table_changes
 from fleetfolio.plans.search import refresh_chunks
-from fleetfolio.queries.inputs import archived_reports, packed_files
+from fleetfolio.queries.inputs import archived_reports, library_chunks, packed_files
 from fleetfolio.sources.files import LIBRARY_NAMES
 from fleetfolio.sources.tables import read_table, stream_table
 from fleetfolio.sources.warehouse import Warehouse
@@ -53,13 +52,7 @@ def chunk_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_changes(spark: SparkSession, data_dir: str, *, since: datetime = LAST_SYNC) -> DataFrame:
     """The chunks that file versions from ``since`` onwards have inserted, updated or deleted."""
-    old, new = chunk_states(spark, data_dir, since)
+    old, new = library_chunks(spark, data_dir, before=since), library_chunks(spark, data_dir)
     return table_changes(old, new, "chunk_id", chunking.CHUNK_CONTENT).selectExpr(
         "chunk_id", "change_type", "old.chunk_to_embed AS old_text", "new.chunk_to_embed AS new_text"
     )
-
-
-def chunk_states(spark: SparkSession, data_dir: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """The chunks that were current just before ``moment``, and those that are current now."""
-    prepared = read_table(spark, data_dir, "prepared_documents")
-    return chunking.current_chunks(prepared.where(F.col("file_modified_at") < moment)), chunking.current_chunks(prepared)

@@ -12,7 +12,7 @@ from fleetfolio.operators.learned_embedding import learn_term_model
 from fleetfolio.operators.vector_index import INDEX_SUFFIX, get_or_create_index, sync_report
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.inputs import library_chunks, packed_files
-from fleetfolio.queries.search.chunks import LAST_SYNC, chunk_states
+from fleetfolio.queries.search.chunks import LAST_SYNC
 from fleetfolio.session import checkpointed
 from fleetfolio.sources.tables import read_table, stream_table
 from fleetfolio.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def index_sync(
 
     A missing index is first built from the chunks that were current at ``built_at``.
     """
-    earlier, current = chunk_states(spark, data_dir, built_at)
+    earlier, current = library_chunks(spark, data_dir, before=built_at), library_chunks(spark, data_dir)
     index = get_or_create_index(Warehouse.at(spark, output), CHUNK_TABLE, earlier, embedder=embedder)
     before = index.read()
     index.sync(current)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, pass the library your own session instead."""
     defaults = {
+        "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

@@ -1,17 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import os
 import uuid
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetfolio.operators.embedding import HASHING, Embedder
+from fleetfolio.operators.extraction import decode_replies
+from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.sources.schemas import SCHEMAS
 
 
@@ -40,7 +48,61 @@ def land(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     """Deliver rows of an input table as one more Parquet file."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), target / f"{uuid.uuid4()}.parquet")
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), target / "_arriving")
+    (target / "_arriving").rename(target / f"{uuid.uuid4()}.parquet")
+
+
+def page(*blocks: str) -> str:
+    """A one-page document."""
+    return f"<html><section>{''.join(blocks)}</section></html>"
+
+
+def html_table(*rows: Sequence[str]) -> str:
+    lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return f"<table>{''.join(f'<tr>{line}</tr>' for line in lines)}</table>"
+
+
+def cover(values: dict[str, str]) -> str:
+    return html_table(["Field", "Value"], *values.items())
+
+
+def files(spark: SparkSession, contents: dict[str, str | bytes]) -> DataFrame:
+    return table(spark, "report_files", [{"file_path": path, "file_content": data} for path, data in contents.items()])
+
+
+def reports(spark: SparkSession, contents: dict[str, str]) -> DataFrame:
+    return CERTIFICATE_JOB.read(files(spark, contents))
+
+
+def certificates(spark: SparkSession, fields: Sequence[dict]) -> DataFrame:
+    replies = [{"file_path": f"/{number}.pdf", "reply": json.dumps(reply)} for number, reply in enumerate(fields)]
+    return decode_replies(table(spark, "extraction_replies", replies))
+
+
+def prepared(path: str, version: int, *chunks: tuple[str | None, str | None]) -> dict:
+    """A chunking service's result for one version of a file, from pairs of chunk id and text."""
+    document = {"contents": [{"chunk_id": key, "chunk_to_embed": text} for key, text in chunks]}
+    modified = datetime(2026, 1, version, tzinfo=UTC)
+    return {"file_path": path, "file_modified_at": modified, "prepared_doc": json.dumps({"document": document})}
+
+
+def counting_embedder(spark: SparkSession) -> tuple[Embedder, Accumulator]:
+    """The default model, and a count of the texts that it has been given."""
+    count = spark.sparkContext.accumulator(0)
+
+    def embed(texts):
+        count.add(len(texts))
+        return HASHING.load()(texts)
+
+    return replace(HASHING, load=lambda: embed), count
+
+
+def failing_embedder() -> Embedder:
+    def load():
+        raise ConnectionError("the model is down")
+
+    return replace(HASHING, load=load)
 
 
 def records(rows: DataFrame) -> list[dict]:
