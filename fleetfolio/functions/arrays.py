@@ -20,12 +20,12 @@ def value_under(names: Column, values: Column, name: str) -> Column:
 
 
 def running_total(counts: Column) -> Column:
-    """Inclusive prefix sums of integers, by doubling strides, so long arrays cost n log n."""
+    """Inclusive prefix sums of integers or flags, by doubling strides, so long arrays cost n log n."""
 
     def add_earlier(sums: Column, stride: Column) -> Column:
         return F.transform(sums, lambda own, index: own + F.zeroifnull(F.get(sums, index - stride)))
 
-    return F.aggregate(_strides(counts), counts.cast("array<int>"), add_earlier)
+    return let(counts.cast("array<int>"), lambda numbers: F.aggregate(_strides(numbers), numbers, add_earlier))
 
 
 def count_below(ascending: Column, limit: Column) -> Column:

@@ -13,17 +13,19 @@ def hundredths(amount: str) -> str:
 
 def from_hundredths(count: str, places: int) -> str:
     """A whole number of hundredths as a double with ``places`` decimals."""
-    return f"ROUND({count}, {places - 2}) / 100"
+    return f"({count}) / 100" if places == 2 else ratio(count, "100", places)
 
 
 def ratio(numerator: str, denominator: str, places: int) -> str:
-    """The quotient of two exact numbers to ``places`` decimals; null if the denominator is 0.
+    """The quotient of two whole numbers to ``places`` decimals; null if the denominator is 0.
 
-    The quotient is cut off one digit further on and rounded from there. Dividing decimals instead
-    would round twice, which moves values just below a half.
+    It is worked out in whole numbers, because dividing decimals and then rounding would round twice.
+    Only the remainder is scaled up, so a large numerator cannot overflow.
     """
-    scale = 10 ** (places + 1)
-    return f"ROUND(({numerator}) * {scale}BD DIV NULLIF({denominator}, 0), -1) / {scale}"
+    scale, top, bottom = 10**places, f"({numerator})", f"({denominator})"
+    half = f"IF({top} < 0, -{bottom}, {bottom})"
+    fraction = f"({top} % {bottom} * {2 * scale} + {half}) DIV (2 * {bottom})"
+    return f"IF({bottom} = 0, NULL, ({top} DIV {bottom} * {scale} + {fraction}) / {scale})"
 
 
 def percentage(part: str, whole: str) -> str:
@@ -41,11 +43,7 @@ def mean(amount: str, places: int) -> str:
     return ratio(f"SUM({hundredths(amount)})", f"100 * COUNT({amount})", places)
 
 
-def reading(value: str) -> str:
-    """A number taken from a document, which may have more than two decimals, as an exact decimal."""
-    return f"TRY_CAST({value} AS DECIMAL(23, 8))"
-
-
-def decimal_mean(value: str, places: int) -> str:
-    """The mean of a decimal; null without values."""
-    return ratio(f"SUM({value})", f"COUNT({value})", places)
+def fine_mean(reading: str, places: int) -> str:
+    """The mean of a number taken from a document, exact for up to eight decimals; null without values."""
+    units = f"CAST(TRY_CAST(RINT(({reading}) * 1e8) AS BIGINT) AS DECIMAL(20, 0))"
+    return ratio(f"SUM({units})", f"100000000BD * COUNT({units})", places)

@@ -7,46 +7,77 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What follows a tag's name up to its closing bracket, which may also occur in a quoted attribute.
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
-_HIDDEN = r"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-_ANY_TAG = rf"<[/!?]?[a-z]{_TAG_REST}"
+from fleetfolio.functions.text import ascii_lower
+
+# Every pattern starts with a literal bracket and then moves from one bracket to the next without
+# backtracking, which keeps the scan linear and is several times faster than a lazy wildcard.
+_TEXT = "(?>[^<]*)"
+_NAME_END = r"(?=[\s/>])"
+_TAG_END = r"""(?>>|(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>)"""
+_HIDDEN = rf"(?>!--.*?(?:-->|\z)|s(?:cript{_NAME_END}.*?(?:</script\s*>|\z)|tyle{_NAME_END}.*?(?:</style\s*>|\z)))"
 _ENTITY = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,8});"
 
 # The named entities of HTML 4 and XML, and the characters they stand for.
 _NAMED = {f"&{name};": html.unescape(f"&{name};") for name in ("amp", "lt", "gt", "apos", *html.entities.entitydefs)}
 
 
-def start_tag(names: str) -> str:
-    """A pattern for the start tag of any of the ``|``-separated names; group 1 is the name."""
-    return rf"(?is)<({names})(?=[\s/>]){_TAG_REST}"
+def is_complete(source: Column) -> Column:
+    """Whether the source ends in ``</html>``, white space aside. Only its last tag is scanned."""
+    return source.contains("<") & F.substring_index(source, "<", -1).rlike(r"\A/html>\s*\z")
 
 
-def elements(source: Column, names: str) -> Column:
-    """The source of each element with one of the names, start tag through end tag."""
-    return F.regexp_extract_all(source, F.lit(_element(names)), 0)
+def blocks(source: Column, names: str, marker: str) -> Column:
+    """In one scan, the source of each element with one of the ``|``-separated names, and each ``marker`` start tag.
+
+    Comments, scripts and styles are listed whole as well, so that nothing inside them is.
+    """
+    pattern = f"(?is)<(?:{_element(names)}|{marker}{_NAME_END}{_TAG_END}|{_HIDDEN})"
+    return F.regexp_extract_all(source, F.lit(pattern), 0)
+
+
+def tag_name(element: Column) -> Column:
+    """The lower-case name of the tag that the source starts with."""
+    return ascii_lower(F.regexp_extract(element.substr(2, 16), r"\w*", 0))
 
 
 def inner_html(source: Column, names: str) -> Column:
     """The source between the start and end tag of each element with one of the names."""
-    return F.regexp_extract_all(source, F.lit(_element(names)), 2)
+    return F.regexp_extract_all(source, F.lit(f"(?is)<{_element(names)}"), 2)
+
+
+def first_inner_html(source: Column, names: str) -> Column:
+    """The first entry of ``inner_html``, or empty text, without scanning further."""
+    return F.regexp_extract(source, f"(?is)<{_element(names)}", 2)
+
+
+def two_cell_rows(source: Column) -> Column:
+    """The source of each table row that has exactly two cells."""
+    between_cells = f"{_TEXT}(?:<(?!(?:t[dhr]|/tr){_NAME_END}){_TEXT})*+"
+    pattern = rf"(?is)<tr{_NAME_END}{between_cells}(?:<t[dh]{between_cells}){{2}}</tr\s*>"
+    return F.regexp_extract_all(source, F.lit(pattern), 0)
+
+
+def row_cells(row: Column) -> Column:
+    """The plain text of each cell of a table row."""
+    return F.transform(inner_html(row, "t[dh]"), plain_text)
 
 
 def without_hidden(source: Column) -> Column:
     """The source without its comments, scripts and styles."""
-    return F.regexp_replace(source, f"(?is){_HIDDEN}", "")
+    suspect = source.contains("<!") | source.contains("<s") | source.contains("<S")
+    return F.when(suspect, F.regexp_replace(source, f"(?is)<{_HIDDEN}", "")).otherwise(source)
 
 
 def without_tags(source: Column, replacement: str = "") -> Column:
     """The source without any markup. Entities stay as they are."""
-    return F.regexp_replace(source, f"(?is)(?=<)(?:{_HIDDEN}|{_ANY_TAG})", replacement)
+    return F.regexp_replace(source, f"(?is)<(?:{_HIDDEN}|[/!?]?[a-z]++{_TAG_END})", replacement)
 
 
 def plain_text(source: Column) -> Column:
     """What a reader sees: no tags, entities decoded, and single spaces for runs of ASCII white space."""
     text = F.when(source.contains("<"), without_tags(source)).otherwise(source)
     decoded = F.when(source.contains("&"), decode_entities(text)).otherwise(text)
-    return F.trim(F.regexp_replace(decoded, r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(decoded, r"\s(?:\s+|(?<! ))", " "))
 
 
 def decode_entities(text: Column) -> Column:
@@ -59,12 +90,13 @@ def decode_entities(text: Column) -> Column:
         entity = F.when(piece.startswith("&#"), _character(F.coalesce(hexadecimal, decimal)))
         return F.coalesce(entity.when(piece.startswith("&"), F.try_element_at(named, piece)), piece)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"[^&]++|{_ENTITY}|&"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"[^&]+|{_ENTITY}|&"), 0)
     return F.array_join(F.transform(pieces, decode), "")
 
 
 def _element(names: str) -> str:
-    return rf"{start_tag(names)}((?:[^<]++|<(?!/\1\s*>))*+)</\1\s*>"
+    """A pattern for an element after its first bracket. Group 1 is its name and group 2 what it holds."""
+    return rf"({names}){_NAME_END}{_TAG_END}({_TEXT}(?:<(?:{_HIDDEN}|(?!/\1\s*>)){_TEXT})*+)</\1\s*>"
 
 
 def _character(code_point: Column) -> Column:

@@ -1,11 +1,12 @@
 """Business rules that label a single asset or contract as of a given day."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetfolio.functions import exact
+
 PASS = "PASS"
 CONDITIONAL = "CONDITIONAL"
 
@@ -32,10 +33,10 @@ def inspection_status(due_date: Column, as_of: date, notice_days: int = 30) -> C
     return deadline_band(due_date, as_of, notice_days, ("Overdue", "Due Soon", "Current"))
 
 
-def maintenance_cost(labor_hours: Column, parts_usd: Column, hourly_rate: float = 85) -> Column:
-    """Labor at the hourly rate plus parts, to the cent. Missing inputs count as 0."""
-    hours, parts = (F.zeroifnull(amount).cast("decimal(20,2)") for amount in (labor_hours, parts_usd))
-    return F.round(hours * Decimal(str(hourly_rate)) + parts, 2).cast("double")
+def maintenance_cost(labor_hours: str, parts_usd: str, hourly_rate: float = 85) -> Column:
+    """Labor at the hourly rate plus parts, to the cent, from the named columns. Nulls count as 0."""
+    hours, parts = (exact.hundredths(f"COALESCE({amount}, 0)") for amount in (labor_hours, parts_usd))
+    return F.expr(exact.ratio(f"{hours} * {round(hourly_rate * 100)} + {parts} * 100", "10000", 2))
 
 
 def risk_level(as_of: date, emergency_limit: int = 3) -> Column:

@@ -73,12 +73,12 @@ def answers(
 def _statements() -> Column:
     """A report's table rows, each cell named by its header, and its sentences."""
 
-    def spelt_out(row: Column) -> Column:
-        named = F.zip_with(row["headers"], row["cells"], lambda header, cell: F.when(cell != "", F.concat_ws(": ", header, cell)))
+    def spelt_out(_table: Column, _row: Column, headers: Column, cells: Column) -> Column:
+        named = F.zip_with(headers, cells, lambda header, cell: F.when(cell != "", F.concat_ws(": ", header, cell)))
         return F.concat(F.array_join(named, "; "), F.lit("."))
 
     sentences = F.split(F.array_join("paragraphs", "\n"), r"\n|(?<=[.!?]) (?=\p{Lu})")
-    return F.array_distinct(F.concat(F.transform(body_rows(), spelt_out), sentences))
+    return F.array_distinct(F.concat(body_rows(spelt_out), sentences))
 
 
 def _best_statements() -> Column:

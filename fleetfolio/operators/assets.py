@@ -1,5 +1,6 @@
 """The asset view: each inventory row with its site, certificates and supplier contracts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,12 +40,12 @@ ASSET_VIEW_COLUMNS = """
 
 def governing_certificates(certificates: DataFrame) -> DataFrame:
     """One certificate per product line: the one with the greatest id, then the greatest path."""
-    return greatest_per_key(certificates, PRODUCT_LINE, CERTIFICATE_ORDER)
+    return _governing(certificates, PRODUCT_LINE, CERTIFICATE_ORDER)
 
 
 def governing_contracts(contracts: DataFrame) -> DataFrame:
     """One contract per manufacturer: the one that ends last."""
-    return greatest_per_key(contracts, ["manufacturer"], CONTRACT_ORDER)
+    return _governing(contracts, ["manufacturer"], CONTRACT_ORDER)
 
 
 def join_facilities(assets: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -96,3 +97,9 @@ def contract_statuses(contracts: DataFrame, as_of: date) -> DataFrame:
         current.alias("current_status"),
         (~current.eqNullSafe(F.col("contract_status"))).alias("stale"),
     )
+
+
+def _governing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # Dropping duplicates removes nothing here. It proves to the optimizer that the keys are unique,
+    # which lets it leave out the whole lookup when a query uses none of its columns.
+    return greatest_per_key(rows, keys, order).dropDuplicates(list(keys))

@@ -29,37 +29,38 @@ def daily_cost(usage: DataFrame, prices: DataFrame, workload_id: str, as_of: dat
 
 
 def price_periods(prices: DataFrame) -> DataFrame:
-    """Cut each item's price list into periods that do not overlap, with the price in force in each.
+    """Cut all of time into periods for each item, with the price in force in each, or null.
 
-    Where listed prices overlap, the one that started last applies, and of those the highest.
+    A null bound is open. Where listed prices overlap, the one that started last applies, and of
+    those the highest. The work depends only on how often an item's price has changed.
     """
-    changes = prices.select(*PRICED_ITEM, F.explode(F.array("price_start_time", "price_end_time")).alias("valid_from"))
-    next_change = F.lead("valid_from").over(Window.partitionBy(*PRICED_ITEM).orderBy("valid_from"))
-    periods = changes.dropna().distinct().withColumn("valid_until", next_change)
-    in_force = periods.join(prices, list(PRICED_ITEM)).where(_during("valid_from", "price_start_time", "price_end_time"))
-    price = F.max(F.struct("price_start_time", "pricing.default"))["default"]
-    return in_force.groupBy(*PRICED_ITEM, "valid_from", "valid_until").agg(price.alias("price"))
+    listed = prices.groupBy(*PRICED_ITEM, "price_start_time", "price_end_time").agg(F.max("pricing.default").alias("price"))
+    bounds = F.explode(F.array(F.lit(None), "price_start_time", "price_end_time")).alias("valid_from")
+    next_bound = F.lead("valid_from").over(Window.partitionBy(*PRICED_ITEM).orderBy("valid_from"))
+    periods = listed.select(*PRICED_ITEM, bounds).distinct().withColumn("valid_until", next_bound)
+    in_force = F.when(_during("valid_from", "price_start_time", "price_end_time"), F.struct("price_start_time", "price"))
+    return (
+        periods.join(listed, list(PRICED_ITEM))
+        .groupBy(*PRICED_ITEM, "valid_from", "valid_until")
+        .agg(F.max(in_force)["price"].alias("price"))
+    )
 
 
 def monthly_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Every workload's cost per month and SKU at the prices in force when the usage began.
 
-    An item's price history travels as one short list, so each usage row is joined exactly once.
+    Each usage row falls into exactly one price period, so none needs to be ranked or deduplicated.
     """
-    period = F.struct("valid_from", "valid_until", "price")
-    histories = price_periods(prices).groupBy(*PRICED_ITEM).agg(F.collect_list(period).alias("history"))
-    in_force = F.filter("history", lambda entry: _during("usage_start_time", entry["valid_from"], entry["valid_until"]))
     return (
-        lookup_join(usage, histories, PRICED_ITEM)
-        .withColumn("price", F.get(in_force, 0)["price"])
+        lookup_join(usage, price_periods(prices), PRICED_ITEM)
+        .where(_during("usage_start_time", "valid_from", "valid_until"))
         .groupBy(F.col(WORKLOAD).alias("workload_id"), F.trunc("usage_date", "month").alias("usage_month"), "sku_name")
         .agg(_total_quantity(), _total_cost().alias("cost_usd"), F.count_if(F.isnull("price")).alias("unpriced_rows"))
     )
 
 
-def _during(instant: str, start: Column | str, end: Column | str) -> Column:
-    start, end = (F.col(bound) if isinstance(bound, str) else bound for bound in (start, end))
-    return (start <= F.col(instant)) & (end.isNull() | (F.col(instant) < end))
+def _during(instant: str, start: str, end: str) -> Column:
+    return F.expr(f"({start} IS NULL OR {start} <= {instant}) AND ({end} IS NULL OR {instant} < {end})")
 
 
 def _total_quantity() -> Column:

@@ -77,7 +77,7 @@ def _entries(documents: DataFrame, source: str, index: str, entry: str, carried:
 
 def _listed(text: Column) -> Column:
     """The entries of a JSON list of strings, or else the text's comma-separated parts."""
-    strings = F.transform(complete_json(text, "array<variant>"), json_string)
+    strings = F.transform(F.when(text.contains("["), complete_json(text, "array<variant>")), json_string)
     return let(strings, lambda found: F.when(F.forall(found, F.isnotnull), found).otherwise(F.split(text, ",")))
 
 

@@ -62,20 +62,15 @@ def labelled_fields(text: Column, field_set: FieldSet) -> Column:
     numbers that do not follow their field's layout.
     """
 
-    def label_and_value(cells: Column) -> Column:
-        return F.struct(ascii_lower(cells[0]).alias("label"), F.nullif(cells[1], F.lit("")).alias("value"))
-
-    def read(printed: Column, field: DocumentField) -> Column:
-        value = value_under(printed["label"], printed["value"], field.label.lower())
-        return (number_in(value, field.number_layout) if field.number_layout else value).alias(field.name)
-
-    rows = F.transform(markup.inner_html(text, "tr"), lambda row: markup.inner_html(row, "td|th"))
-    pairs = F.filter(rows, lambda cells: F.array_size(cells) == 2)
-    cleaned = F.transform(pairs, lambda cells: F.transform(cells, markup.plain_text))
-    return let(
-        F.transform(cleaned, label_and_value),
-        lambda printed: F.struct(*[read(printed, field) for field in field_set.fields]),
-    )
+    def from_rows(rows: Column) -> Column:
+        labels = F.transform(rows, lambda cells: ascii_lower(cells[0]))
+        return let(labels, lambda names: F.struct(*[read(names, rows, field) for field in field_set.fields]))
+
+    def read(labels: Column, rows: Column, field: DocumentField) -> Column:
+        value = value_under(labels, rows, field.label.lower())[1]
+        return (number_in(value, field.number_layout) if field.number_layout else F.nullif(value, F.lit(""))).alias(field.name)
+
+    return let(F.transform(markup.two_cell_rows(text), markup.row_cells), from_rows)
 
 
 def reply_fields(reply: Column, field_set: FieldSet) -> Column:

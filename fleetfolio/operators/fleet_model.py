@@ -84,10 +84,10 @@ DEADLINES = (
     _assets_where("inspections_due_soon", "inspection_status", "Due Soon"),
 )
 SPECIFICATIONS = (
-    Field("average_weight_kg", exact.decimal_mean(exact.reading("weight_kg"), 1), "Mean certified weight"),
+    Field("average_weight_kg", exact.fine_mean("weight_kg", 1), "Mean certified weight"),
     Field(
         "avg_operating_temp_range_c",
-        exact.decimal_mean(f"{exact.reading('operating_temp_max_c')} - {exact.reading('operating_temp_min_c')}", 1),
+        exact.fine_mean("operating_temp_max_c - operating_temp_min_c", 1),
         "Mean width of the certified temperature range",
     ),
 )

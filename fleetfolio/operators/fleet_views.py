@@ -1,0 +1,51 @@
+"""The views that the fleet's metric models are defined over."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from fleetfolio.operators import assets, maintenance
+
+
+@dataclass(frozen=True)
+class FleetViews:
+    """Lazy views over the operational feeds, which ``feed`` returns by name, and a table of certificates.
+
+    Calling the object looks a view up by name, which is what a metric model needs.
+    """
+
+    feed: Callable[[str], DataFrame]
+    certificates: DataFrame
+    as_of: date
+
+    def __call__(self, name: str) -> DataFrame:
+        views = {view.__name__: view for view in (self.asset_view, self.governed_assets, self.asset_model)}
+        return views[name]()
+
+    def asset_view(self, one_certificate: bool = False, one_contract: bool = False) -> DataFrame:
+        """Assets with all their certificates and contracts, or with only the governing one of either."""
+        contracts = self.feed("manufacturer_contracts")
+        return assets.asset_view(
+            self.feed("equipment_inventory"),
+            self.feed("facilities"),
+            assets.governing_certificates(self.certificates) if one_certificate else self.certificates,
+            assets.governing_contracts(contracts) if one_contract else contracts,
+            self.as_of,
+        )
+
+    def governed_assets(self) -> DataFrame:
+        """One row per inventory row and site row. Spark drops the lookups that a query does not use."""
+        return self.asset_view(one_certificate=True, one_contract=True)
+
+    def asset_model(self) -> DataFrame:
+        """The governed assets with their maintenance history, cost and risk."""
+        return maintenance.with_maintenance(self.governed_assets(), self._work_order_summary(), self.as_of)
+
+    def maintenance_view(self, asset_view: DataFrame) -> DataFrame:
+        """Maintenance history, cost and risk for each row of an asset view."""
+        return maintenance.maintenance_view(asset_view, self._work_order_summary(), self.as_of)
+
+    def _work_order_summary(self) -> DataFrame:
+        return maintenance.work_order_summary(self.feed("work_orders"))

@@ -87,7 +87,7 @@ def work_order_summary(work_orders: DataFrame) -> DataFrame:
 
 def with_maintenance_cost(summaries: DataFrame, hourly_rate: float = 85) -> DataFrame:
     """Add the cost of the hours and parts as they are shown, that is, after rounding."""
-    cost = maintenance_cost(F.col("total_labor_hours"), F.col("total_parts_cost_usd"), hourly_rate)
+    cost = maintenance_cost("total_labor_hours", "total_parts_cost_usd", hourly_rate)
     return summaries.withColumn("total_maintenance_cost_usd", cost)
 
 

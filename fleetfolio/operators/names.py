@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.operators.components import connected_components
 from fleetfolio.operators.relational import lookup_join, union_all
-from fleetfolio.session import checkpointed
+from fleetfolio.session import checkpointed, shuffle_partitions
 
 # Deletion variants grow with a power of the length, so longer forms are matched by their segments.
 LONGEST_SHORT_FORM = 48
@@ -49,12 +49,12 @@ def close_forms(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataF
     """
 
     def signed(forms: DataFrame, slack: int) -> DataFrame:
-        # Each form becomes hundreds of rows, so the forms are spread out first.
-        spread = forms.where("form != ''").repartition(forms.sparkSession.sparkContext.defaultParallelism, "form")
-        return spread.withColumn("signature", F.explode(_signatures(F.col("form"), max_distance, slack)))
+        signature = F.explode(_signatures(F.col("form"), max_distance, slack))
+        return _spread(forms.where("form != ''")).withColumn("signature", signature)
 
     offered = signed(known, 0).withColumnRenamed("form", "known_form")
-    pairs = lookup_join(signed(wanted, max_distance), offered.hint("shuffle_hash"), ["signature"], "inner")
+    # Spark's size estimate overlooks how many signatures a form has, so broadcasting is ruled out.
+    pairs = lookup_join(signed(wanted, max_distance), offered.hint("merge"), ["signature"], "inner")
     return pairs.withColumn("distance", F.levenshtein("form", "known_form", max_distance)).where("distance >= 0")
 
 
@@ -76,13 +76,14 @@ def _single_edit_links(forms: DataFrame) -> DataFrame:
     """Edges that connect all forms one edit apart, though fewer than the pairs.
 
     A pattern has a wildcard in place of one character or between two. All forms that share a
-    pattern are within one edit of each other, so linking each to the least of them is enough.
+    pattern are within one edit of each other, so linking each to the least of them is enough. An
+    unshared pattern gives an edge to null, which connects nothing.
     """
-    places = forms.selectExpr("form", "explode(sequence(1, length(form) + 1)) AS place")
+    places = _spread(forms).selectExpr("form", "explode(sequence(1, length(form) + 1)) AS place")
     covered = places.selectExpr("form", "place", "explode(array(0, 1)) AS covered")
     patterns = covered.selectExpr("form", "unhex(md5(overlay(form, '*', place, covered))) AS pattern")
     shared = patterns.groupBy("pattern").agg(F.min("form").alias("least"), F.max("form").alias("greatest"))
-    return lookup_join(patterns, shared.where("least != greatest"), ["pattern"], "inner").select("form", "least")
+    return lookup_join(patterns, shared.where("least != greatest"), ["pattern"]).select("form", "least")
 
 
 def _signatures(form: Column, edits: int, slack: int) -> Column:
@@ -121,6 +122,12 @@ def _segment_hashes(form: Column, edits: int, slack: int) -> Column:
     return F.flatten(F.transform(offsets, lambda offset: for_length(F.length(form) + offset)))
 
 
+def _spread(forms: DataFrame) -> DataFrame:
+    """Each form is about to become many rows, so even a small table of them should use every core."""
+    spark = forms.sparkSession
+    return forms.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def _preference() -> Column:
     """Sorts the most mentioned spelling first, then the smallest."""
     return F.struct((-F.col("mentions")).alias("rarity"), "manufacturer")

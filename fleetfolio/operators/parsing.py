@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions import markup
-from fleetfolio.functions.arrays import let
+from fleetfolio.functions.arrays import let, running_total
 from fleetfolio.functions.json_text import complete_json, json_string
-from fleetfolio.functions.text import ascii_lower, file_name
+from fleetfolio.functions.text import file_name
 from fleetfolio.operators.relational import computed_once
 
 type Parser = Callable[[Column, Column], Column]
@@ -28,6 +28,7 @@ TREE_TYPE = f"struct<document: {DOCUMENT_TYPE}, metadata: {METADATA_TYPE}, error
 
 # HTML blocks, and the element types they stand for.
 ELEMENT_TYPES = {"h1": "title", "h2": "section_header", "p": "text", "table": "table", "figure": "figure"}
+PAGE_TAG = "section"
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,8 @@ class LayoutParser:
 
     def __call__(self, content: Column, path: Column) -> Column:
         text = content.cast("string")
-        fault = F.when(~F.is_valid_utf8(text).eqNullSafe(True), parse_error("invalid_utf8")).when(
-            ~text.rlike(r"</html>\s*+\z"), parse_error("incomplete_html")
-        )
+        valid = F.is_valid_utf8(text).eqNullSafe(True)
+        fault = F.when(~valid, parse_error("invalid_utf8")).when(~markup.is_complete(text), parse_error("incomplete_html"))
         return self.tree(text, path, fault)
 
     def tree(self, text: Column, path: Column, fault: Column) -> Column:
@@ -59,25 +59,26 @@ class LayoutParser:
         return let(F.struct(text.alias("text"), fault.alias("fault")), build).cast(TREE_TYPE)
 
     def _document(self, text: Column) -> Column:
-        def from_sections(sections: Column) -> Column:
-            numbers = F.transform(sections, lambda _, page: F.when(page > 0, F.struct(page)))
-            return F.struct(F.array_compact(numbers), F.flatten(F.transform(sections, self._elements)))
+        kinds = F.create_map(*[F.lit(word) for pair in {**self.element_types, PAGE_TAG: PAGE_TAG}.items() for word in pair])
 
-        return let(F.split(markup.without_hidden(text), markup.start_tag("section")), from_sections)
+        def classified(block: Column) -> Column:
+            return F.struct(F.try_element_at(kinds, markup.tag_name(block)).alias("kind"), block.alias("source"))
 
-    def _elements(self, section: Column, page: Column) -> Column:
-        types = F.create_map(*[F.lit(word) for pair in self.element_types.items() for word in pair])
+        def from_blocks(blocks: Column) -> Column:
+            def on_pages(pages: Column) -> Column:
+                elements = F.zip_with(blocks, pages, lambda block, page: self._element(block["kind"], block["source"], page))
+                numbers = F.arrays_zip(F.array_remove(F.array_distinct(pages), 0))
+                return F.struct(numbers, F.array_compact(elements))
 
-        def element(block: Column) -> Column:
-            def of_type(kind: Column) -> Column:
-                text = markup.plain_text(block)
-                content = F.when(kind == "table", block).when(kind != "figure", text)
-                description = F.when((kind == "figure") & self.describe_figures, F.nullif(text, F.lit("")))
-                return F.struct(kind, page, content, description)
+            return let(running_total(F.transform(blocks["kind"], lambda kind: kind.eqNullSafe(PAGE_TAG))), on_pages)
 
-            return let(F.try_element_at(types, ascii_lower(F.regexp_extract(block, r"<(\w+)", 1))), of_type)
+        return let(F.transform(markup.blocks(text, "|".join(self.element_types), PAGE_TAG), classified), from_blocks)
 
-        return F.transform(markup.elements(section, "|".join(self.element_types)), element)
+    def _element(self, kind: Column, source: Column, page: Column) -> Column:
+        text = markup.plain_text(source)
+        content = F.when(kind == "table", markup.without_hidden(source)).when(kind != "figure", text)
+        description = F.when((kind == "figure") & self.describe_figures, F.nullif(text, F.lit("")))
+        return F.when(kind != PAGE_TAG, F.struct(kind, page, content, description))
 
 
 def parse_files(
@@ -88,7 +89,7 @@ def parse_files(
 
 
 def decode_trees(rows: DataFrame, column: str = "parsed_doc") -> DataFrame:
-    """Replace a parsing service's JSON text by its tree, ``parsed``.
+    """Replace a parsing service's JSON, given as text or variant, by its tree, ``parsed``.
 
     Text that is not a JSON object fails as ``invalid_json``. The service's own error, which is a
     string or a list of page errors, fails as ``error_status`` even if it is empty.
@@ -102,8 +103,9 @@ def decode_trees(rows: DataFrame, column: str = "parsed_doc") -> DataFrame:
         )
         return F.struct(found["document"], found["metadata"], error).cast(TREE_TYPE)
 
+    text = F.to_json(column) if dict(rows.dtypes)[column] == "variant" else column
     service_type = f"struct<document: {DOCUMENT_TYPE}, metadata: {METADATA_TYPE}, error_status: variant>"
-    return computed_once(rows, "parsed", let(complete_json(column, service_type), tree)).drop(column)
+    return computed_once(rows, "parsed", let(complete_json(text, service_type), tree)).drop(column)
 
 
 def element_rows(parsed: DataFrame, *carried: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,11 +24,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``, with null least and text by code point.
 
-    Each task reduces its own rows first, so at most one row per key and task is shuffled.
+    Spark plans this as a group limit on both sides of the shuffle, so each task sends at most one row per key.
     """
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_winner"))
-    return winners.selectExpr(*[f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns])
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

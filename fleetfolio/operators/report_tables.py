@@ -3,7 +3,7 @@
 All tables of a report sit in its row, so whatever concerns one report is computed without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -44,47 +44,48 @@ MATERIAL_HEADERS = {
 TEST_HEADERS = {"test_name": "Test Name", "measured": "Measured Value", "threshold": "Threshold", "result": "Result"}
 
 
-def body_rows(required_headers: Sequence[str] = ()) -> Column:
-    """Position, header cells and own cells of the rows below the first, in tables with these headers."""
+def body_rows(shape: Callable[[Column, Column, Column, Column], Column], required_headers: Sequence[str] = ()) -> Column:
+    """``shape(table_index, row_index, headers, cells)`` of each row below a table's first, as one array.
 
-    def cells_of(row: Column) -> Column:
-        return F.transform(markup.inner_html(row, "td|th"), markup.plain_text)
+    A table without the required headers is not read beyond its first row.
+    """
 
-    def body(rows: Column, table_index: Column) -> Column:
+    def body(table: Column, table_index: Column) -> Column:
         def under(headers: Column) -> Column:
-            def numbered(row: Column, row_index: Column) -> Column:
-                position = [table_index.alias("table_index"), row_index.alias("row_index")]
-                return F.struct(*position, headers.alias("headers"), cells_of(row).alias("cells"))
-
+            rows = F.transform(F.slice(markup.inner_html(table, "tr"), 2, F.octet_length(table)), markup.row_cells)
             wanted = _all([F.array_contains(headers, header) for header in required_headers])
-            return F.when(wanted, F.transform(F.slice(rows, 2, F.array_size(rows)), numbered))
+            return F.when(wanted, F.transform(rows, lambda own, row_index: shape(table_index, row_index, headers, own)))
 
-        return let(cells_of(F.get(rows, 0)), under)
+        return let(markup.row_cells(markup.first_inner_html(table, "tr")), under)
 
-    tables = F.transform("table_contents", lambda table: markup.inner_html(table, "tr"))
-    return F.flatten(F.array_compact(F.transform(tables, body)))
+    return F.flatten(F.array_compact(F.transform("table_contents", body)))
 
 
 def cells(documents: DataFrame) -> DataFrame:
     """One row per body cell, with the header above it; null if the header row is shorter."""
-    rows = documents.select("file_path", F.inline(body_rows()))
-    return rows.select("*", F.posexplode("cells").alias("column_index", "value")).selectExpr(
-        *ROW_KEY, "column_index", "get(headers, column_index) AS header", "value"
+    tables = documents.select("file_path", F.posexplode("table_contents").alias("table_index", "source"))
+    return (
+        computed_once(tables, "grid", F.transform(markup.inner_html(F.col("source"), "tr"), markup.row_cells))
+        .selectExpr("file_path", "table_index", "get(grid, 0) AS headers", "slice(grid, 2, array_size(grid)) AS body")
+        .selectExpr("*", "posexplode(body) AS (row_index, cells)")
+        .selectExpr("*", "posexplode(cells) AS (column_index, value)")
+        .selectExpr(*ROW_KEY, "column_index", "get(headers, column_index) AS header", "value")
     )
 
 
 def records(headers: Mapping[str, str], *required: str) -> Column:
     """A report's body rows that have the ``required`` cells, as structs with the keys of ``headers``.
 
-    Headers match exactly and the leftmost counts. Tables without the required headers are not read.
+    Headers match exactly, and of equal ones the leftmost counts.
     """
 
-    def record(row: Column) -> Column:
-        named = [value_under(row["headers"], row["cells"], header).alias(name) for name, header in headers.items()]
-        return F.struct(row["table_index"].alias("table_index"), row["row_index"].alias("row_index"), *named)
+    def record(table_index: Column, row_index: Column, printed: Column, own: Column) -> Column:
+        values = {name: value_under(printed, own, header) for name, header in headers.items()}
+        named = {"table_index": table_index, "row_index": row_index, **values}
+        complete = _all([values[name].isNotNull() for name in required])
+        return F.when(complete, F.struct(*[value.alias(name) for name, value in named.items()]))
 
-    rows = F.transform(body_rows([headers[name] for name in required]), record)
-    return F.filter(rows, lambda row: _all([row[name].isNotNull() for name in required]))
+    return F.array_compact(body_rows(record, [headers[name] for name in required]))
 
 
 def tolerances(documents: DataFrame, certificates: DataFrame, feature: str) -> DataFrame:

@@ -106,7 +106,8 @@ def nearest_within(
         for name, side in (("query_tiles", queries), ("candidate_tiles", candidates))
     )
     grid = across.join(down, within)
-    queries, candidates = (lookup_join(side, grid, within, "inner") for side in (queries, candidates))
+    # An outer join never broadcasts the vectors. Rows of a group that has only one side get no tile.
+    queries, candidates = (lookup_join(side, grid, within) for side in (queries, candidates))
     return _ranked(_tiled_matches(queries, candidates, search, within, F.col("query_tiles"), F.col("candidate_tiles")), search)
 
 

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetfolio.functions.markup import without_tags
 from fleetfolio.functions.text import words, words_and_pairs
 from fleetfolio.operators.relational import lookup_join
 
@@ -27,8 +28,10 @@ DEFAULT_ROUTE = "documents"
 def learn_rules(examples: DataFrame, text: str, targets: Sequence[str]) -> DataFrame:
     """One rule (``target``, ``cue``, ``label``, ``reliability``) per label column and recurring cue."""
     labels = F.array(*[F.struct(F.lit(name).alias("target"), F.col(name).alias("label")) for name in targets])
-    seen = examples.select(labels.alias("labels"), _cue(text)).select("cue", F.inline("labels")).dropna()
-    tallies = seen.groupBy("cue", "target", "label").count()
+    # Counting whole combinations of labels first keeps the cues from being repeated for every target.
+    seen = examples.select(*targets, _cue(text)).groupBy("cue", *targets).count()
+    by_target = seen.select("cue", "count", F.inline(labels)).dropna()
+    tallies = by_target.groupBy("cue", "target", "label").agg(F.sum("count").alias("count"))
     cues = tallies.groupBy("cue", "target").agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("texts"))
     recurring = cues.where((F.col("texts") > 1) | (F.col("cue") == ANY_TEXT))
     reliability = _wilson_lower_bound(F.col("top.count"), F.col("texts"))
@@ -38,8 +41,9 @@ def learn_rules(examples: DataFrame, text: str, targets: Sequence[str]) -> DataF
 def apply_rules(rules: DataFrame, rows: DataFrame, keys: Sequence[str], text: str, targets: Sequence[str]) -> DataFrame:
     """One row per key with a label for each target; null only for a target that had no examples."""
     matched = lookup_join(rows.select(*keys, _cue(text)), rules, ["cue"])
+    by_label = matched.groupBy(*keys, "target", "label").agg(F.max("reliability").alias("reliability"))
     strongest = [F.max(F.when(F.col("target") == name, F.struct("reliability", "label")))["label"].alias(name) for name in targets]
-    return matched.groupBy(*keys).agg(*strongest)
+    return by_label.groupBy(*keys).agg(*strongest)
 
 
 def route_questions(questions: DataFrame, trained_until: datetime) -> DataFrame:
@@ -53,7 +57,8 @@ def route_questions(questions: DataFrame, trained_until: datetime) -> DataFrame:
 
 
 def _cue(text: str) -> Column:
-    return F.explode(F.array_append(words_and_pairs(F.coalesce(text, F.lit(""))), ANY_TEXT)).alias("cue")
+    readable = without_tags(F.coalesce(text, F.lit("")), " ")
+    return F.explode(F.array_append(words_and_pairs(readable), ANY_TEXT)).alias("cue")
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
 from fleetfolio.operators.relational import greatest_per_key, table_changes
+from fleetfolio.operators.similarity import Search, nearest
 from fleetfolio.sources.keyed_table import DELETED, KeyedTable
 from fleetfolio.sources.warehouse import Warehouse
 
@@ -35,6 +36,10 @@ class VectorIndex:
         """The source's columns and ``embedding``, one row per key."""
         return self.table.read()
 
+    def search(self, questions: DataFrame, text: str, search: Search) -> DataFrame:
+        """The exact nearest rows for the ``text`` column of each question."""
+        return nearest(with_embedding(questions, text, self._own_embedder()), self.read(), search)
+
     def sync(self, rows: DataFrame) -> None:
         """Make the index mirror ``rows``, the whole source with each key once. Only differences are written."""
         key = self.spec.key
@@ -51,13 +56,16 @@ class VectorIndex:
         touched = stored.join(arrived.select(key), key, "left_semi")
         self._apply(arrived.join(touched, key, "left").where(F.isnull("old") | (new > old)), batch)
 
-    def _apply(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Write changes given as ``old`` and ``new`` rows, embedding only the texts that differ."""
+    def _own_embedder(self) -> Embedder:
         if (self.embedder.name, self.embedder.dimension) != (self.spec.model, self.spec.dimension):
             raise ValueError(f"The index holds vectors of {self.spec.model}, not of {self.embedder.name}")
+        return self.embedder
+
+    def _apply(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Write changes given as ``old`` and ``new`` rows, embedding only the texts that differ."""
         old_text, new_text = (F.col(side)[self.spec.text_column] for side in ("old", "new"))
         same_text = old_text.eqNullSafe(new_text)
-        embedded = changes.withColumn("fresh", self.embedder(F.when(~same_text, new_text)))
+        embedded = changes.withColumn("fresh", self._own_embedder()(F.when(~same_text, new_text)))
         embedding = F.when(same_text, F.col("old.embedding")).otherwise(F.col("fresh")).alias("embedding")
         self.table.upsert(embedded.select(self.spec.key, "new.*", embedding, F.isnull("new").alias(DELETED)), batch)
 
@@ -88,7 +96,7 @@ def get_or_create_index(
 
 
 def get_index(warehouse: Warehouse, name: str, embedder: Embedder = HASHING) -> VectorIndex:
-    """An existing index; a missing one raises ``TableNotFound``. Only writing needs the right embedder."""
+    """An existing index; a missing one raises ``TableNotFound``. Only ``read`` works with another embedder."""
     table = KeyedTable(warehouse, name)
     return VectorIndex(table, IndexSpec(**table.describe()["properties"]), embedder)
 

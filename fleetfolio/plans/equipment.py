@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetfolio.operators.assets import asset_view
-from fleetfolio.operators.maintenance import maintenance_view, work_order_summary
+from fleetfolio.operators.fleet_views import FleetViews
 from fleetfolio.plans.documents import CERTIFICATE_JOB, DocumentJob
 from fleetfolio.session import run_together
 from fleetfolio.sources.files import FileSource
@@ -29,7 +28,12 @@ def refresh_equipment(
     )
     stored = {name: table.read() for name, table in arrivals["feeds"].items()} | arrivals["documents"]
     readable = stored[job.readable_table]
-    assets = asset_view(stored["equipment_inventory"], stored["facilities"], readable, stored["manufacturer_contracts"], as_of)
-    stored |= warehouse.replace_all(job.derived_tables(readable) | {"asset_view": assets})
-    maintenance = maintenance_view(stored["asset_view"], work_order_summary(stored["work_orders"]), as_of)
-    return stored | {"maintenance_view": warehouse.replace("maintenance_view", maintenance)}
+    views = FleetViews(stored.__getitem__, readable, as_of)
+    assets = views.asset_view()
+    derived = job.derived_tables(readable) | {"asset_view": assets, "maintenance_view": views.maintenance_view(assets)}
+    return stored | warehouse.replace_all(derived)
+
+
+def refreshed_views(warehouse: Warehouse, as_of: date, job: DocumentJob = CERTIFICATE_JOB) -> FleetViews:
+    """The metric models' views over what ``refresh_equipment`` has stored."""
+    return FleetViews(warehouse.read, warehouse.read(job.catalog_table), as_of)

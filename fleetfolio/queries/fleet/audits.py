@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.operators import fleet_reports, names
-from fleetfolio.queries.inputs import FleetViews, certificates
+from fleetfolio.queries.inputs import certificates, fleet_views
 from fleetfolio.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def view_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certification_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product lines that are installed without a certificate, and how much is at stake."""
-    return fleet_reports.certification_gaps(FleetViews(spark, data_dir).governed_assets())
+    return fleet_reports.certification_gaps(fleet_views(spark, data_dir).governed_assets())
 
 
 def fuzzy_manufacturer_match(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:

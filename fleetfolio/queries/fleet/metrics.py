@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.operators import fleet_model, fleet_reports
 from fleetfolio.operators.fleet_model import ASSET_VIEW_METRICS, EQUIPMENT_METRICS
+from fleetfolio.operators.fleet_views import FleetViews
 from fleetfolio.operators.metrics import Field, MetricModel
 from fleetfolio.queries import REPORTING_DATE
-from fleetfolio.queries.inputs import FleetViews
+from fleetfolio.queries.inputs import fleet_views
 from fleetfolio.sources.tables import read_table
 from fleetfolio.sources.warehouse import Warehouse
 
@@ -26,74 +27,74 @@ DRILL_MEASURES = (
 
 def equipment_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
     """Publish the full metric model, and evaluate its 37 measures by each of its 17 dimensions."""
-    return _published(EQUIPMENT_METRICS, Warehouse.at(spark, output)).by_each(FleetViews(spark, data_dir, as_of))
+    return _published(EQUIPMENT_METRICS, Warehouse.at(spark, output)).by_each(fleet_views(spark, data_dir, as_of))
 
 
 def standalone_equipment_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
     """Publish the model that needs no work orders, and evaluate its 20 measures by its 16 dimensions."""
-    return _published(ASSET_VIEW_METRICS, Warehouse.at(spark, output)).by_each(FleetViews(spark, data_dir, as_of))
+    return _published(ASSET_VIEW_METRICS, Warehouse.at(spark, output)).by_each(fleet_views(spark, data_dir, as_of))
 
 
 def asset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets in each operational state, by region and kind of site."""
-    return _family(FleetViews(spark, data_dir), fleet_model.COUNTS, "region", "facility_type")
+    return _family(fleet_views(spark, data_dir), fleet_model.COUNTS, "region", "facility_type")
 
 
 def certification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certification coverage, outcomes and pass rate, by manufacturer."""
-    return _family(FleetViews(spark, data_dir), fleet_model.CERTIFICATION, "manufacturer")
+    return _family(fleet_views(spark, data_dir), fleet_model.CERTIFICATION, "manufacturer")
 
 
 def financial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase and contract value, by region and contract status."""
-    return _family(FleetViews(spark, data_dir), fleet_model.FINANCIAL, "region", "contract_status")
+    return _family(fleet_views(spark, data_dir), fleet_model.FINANCIAL, "region", "contract_status")
 
 
 def deadline_metrics(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Warranties and inspections that are past or near their date, by site."""
-    return _family(FleetViews(spark, data_dir, as_of), fleet_model.DEADLINES, "facility_name")
+    return _family(fleet_views(spark, data_dir, as_of), fleet_model.DEADLINES, "facility_name")
 
 
 def specification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean certified weight and temperature range, by equipment type and material."""
-    return _family(FleetViews(spark, data_dir), fleet_model.SPECIFICATIONS, "equipment_type", "material_type")
+    return _family(fleet_views(spark, data_dir), fleet_model.SPECIFICATIONS, "equipment_type", "material_type")
 
 
 def cardinality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact numbers of sites and manufacturers, by equipment type and voltage."""
-    return _family(FleetViews(spark, data_dir), fleet_model.CARDINALITIES, "equipment_type", "voltage_rating")
+    return _family(fleet_views(spark, data_dir), fleet_model.CARDINALITIES, "equipment_type", "voltage_rating")
 
 
 def work_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work orders of each state and kind, by equipment type and operational status."""
-    return _family(FleetViews(spark, data_dir), fleet_model.WORK_ORDERS, "equipment_type", "operational_status")
+    return _family(fleet_views(spark, data_dir), fleet_model.WORK_ORDERS, "equipment_type", "operational_status")
 
 
 def cost_downtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance cost, labor and downtime, by manufacturer and equipment type."""
-    return _family(FleetViews(spark, data_dir), fleet_model.COSTS, "manufacturer", "equipment_type")
+    return _family(fleet_views(spark, data_dir), fleet_model.COSTS, "manufacturer", "equipment_type")
 
 
 def risk_metrics(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Assets at each risk level and urgent work orders, by region and city."""
-    return _family(FleetViews(spark, data_dir, as_of), fleet_model.RISKS, "region", "city")
+    return _family(fleet_views(spark, data_dir, as_of), fleet_model.RISKS, "region", "city")
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str, *, operational_status: str = "Active") -> DataFrame:
     """Key measures of the assets in one state, from the grand total down to region, site and type."""
     where = {"operational_status": operational_status}
-    return EQUIPMENT_METRICS.rollup(FleetViews(spark, data_dir), DRILL_PATH, DRILL_MEASURES, where)
+    return EQUIPMENT_METRICS.rollup(fleet_views(spark, data_dir), DRILL_PATH, DRILL_MEASURES, where)
 
 
 def corrected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract value per contract, labor per work order and pass rate per report, by region."""
-    assets = FleetViews(spark, data_dir).governed_assets()
+    assets = fleet_views(spark, data_dir).governed_assets()
     return fleet_reports.corrected_metrics(assets, read_table(spark, data_dir, "work_orders"))
 
 
 def approximate_fleet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts and cost percentiles by equipment type, for very large fleets."""
-    return fleet_reports.sketched_metrics(FleetViews(spark, data_dir).asset_model())
+    return fleet_reports.sketched_metrics(fleet_views(spark, data_dir).asset_model())
 
 
 def _family(views: FleetViews, measures: Sequence[Field], *by: str) -> DataFrame:

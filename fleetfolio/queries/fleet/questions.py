@@ -1,39 +1,47 @@
 """The questions that fleet managers ask most."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetfolio.operators import fleet_reports
+from fleetfolio.operators.extraction import with_fields
 from fleetfolio.operators.fleet_model import EQUIPMENT_METRICS
+from fleetfolio.operators.fleet_views import FleetViews
 from fleetfolio.operators.forecast import emergency_forecast
-from fleetfolio.operators.maintenance import maintenance_view
 from fleetfolio.queries import REPORTING_DATE
-from fleetfolio.queries.inputs import FleetViews
+from fleetfolio.queries.inputs import fleet_views, landed_reports
 from fleetfolio.sources.tables import read_table
 
 FORECAST_CUTOFF = datetime(2025, 8, 1, tzinfo=UTC)
+PASS_RATE = ("total_assets", "certified_assets", "certification_pass_count", "certification_pass_rate")
 
 
 def pass_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certification pass rate of each equipment type, with the counts behind it."""
-    measures = ["total_assets", "certified_assets", "certification_pass_count", "certification_pass_rate"]
-    return EQUIPMENT_METRICS.query(FleetViews(spark, data_dir), ["equipment_type"], measures)
+    return EQUIPMENT_METRICS.query(fleet_views(spark, data_dir), ["equipment_type"], PASS_RATE)
+
+
+def landed_pass_rate_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pass rate of each manufacturer, with the certificates read from the bytes of the landed reports."""
+    views = FleetViews(partial(read_table, spark, data_dir), with_fields(landed_reports(spark, data_dir)), REPORTING_DATE)
+    return EQUIPMENT_METRICS.query(views, ["manufacturer"], PASS_RATE)
 
 
 def below_full_pass(spark: SparkSession, data_dir: str, *, equipment_type: str = "Brake Chopper Module") -> DataFrame:
     """The manufacturers of one equipment type whose assets do not all pass."""
     measures = ["certified_assets", "conditional_certification_count", "certification_pass_rate"]
     where = {"equipment_type": equipment_type}
-    rates = EQUIPMENT_METRICS.query(FleetViews(spark, data_dir), ["manufacturer"], measures, where)
+    rates = EQUIPMENT_METRICS.query(fleet_views(spark, data_dir), ["manufacturer"], measures, where)
     return rates.where("certification_pass_rate < 100")
 
 
 def cost_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """What maintenance has cost at each site."""
     measures = ["total_assets", "total_maintenance_cost_usd"]
-    return EQUIPMENT_METRICS.query(FleetViews(spark, data_dir), ["facility_name"], measures)
+    return EQUIPMENT_METRICS.query(fleet_views(spark, data_dir), ["facility_name"], measures)
 
 
 def assets_at_facility(
@@ -45,7 +53,7 @@ def assets_at_facility(
     equipment_type: str = "Soft Start Cabinet",
 ) -> DataFrame:
     """One site's assets by certification status, in all and for one product line."""
-    on_site = FleetViews(spark, data_dir).governed_assets().where(F.col("facility_id") == facility_id)
+    on_site = fleet_views(spark, data_dir).governed_assets().where(F.col("facility_id") == facility_id)
     selected = (F.col("manufacturer") == manufacturer) & (F.col("equipment_type") == equipment_type)
     counts = [F.count("*").alias("total_assets"), F.count_if(selected).alias("selected_assets")]
     return on_site.groupBy("certification_status").agg(*counts)
@@ -54,31 +62,30 @@ def assets_at_facility(
 def widest_temp_range(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """The equipment types with the widest mean certified temperature range."""
     width = "avg_operating_temp_range_c"
-    ranges = EQUIPMENT_METRICS.query(FleetViews(spark, data_dir), ["equipment_type"], [width]).dropna(subset=[width])
+    ranges = EQUIPMENT_METRICS.query(fleet_views(spark, data_dir), ["equipment_type"], [width]).dropna(subset=[width])
     order = [F.desc(width), "equipment_type"]
     return ranges.orderBy(*order).limit(top).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def high_risk_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets that have open work orders and any conditional certificate."""
-    views = FleetViews(spark, data_dir)
-    assets = views.asset_view(one_contract=True)
-    return fleet_reports.high_risk(maintenance_view(assets, views.work_order_summary(), views.as_of))
+    views = fleet_views(spark, data_dir)
+    return fleet_reports.high_risk(views.maintenance_view(views.asset_view(one_contract=True)))
 
 
 def assets_with_rating(spark: SparkSession, data_dir: str, *, rating: str = "IP67") -> DataFrame:
     """Assets with one ingress protection rating, by the inventory or by any certificate."""
-    return fleet_reports.with_ip_rating(FleetViews(spark, data_dir).asset_view(one_contract=True), rating)
+    return fleet_reports.with_ip_rating(fleet_views(spark, data_dir).asset_view(one_contract=True), rating)
 
 
 def overdue_certified_assets(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Assets whose certificate passes but whose inspection is overdue."""
-    return fleet_reports.overdue_certified(FleetViews(spark, data_dir, as_of).governed_assets(), as_of)
+    return fleet_reports.overdue_certified(fleet_views(spark, data_dir, as_of).governed_assets(), as_of)
 
 
 def maintenance_by_certification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether conditionally certified assets need more work than passing ones, by equipment type."""
-    return fleet_reports.maintenance_by_certification(FleetViews(spark, data_dir).asset_model())
+    return fleet_reports.maintenance_by_certification(fleet_views(spark, data_dir).asset_model())
 
 
 def emergency_repair_forecast(spark: SparkSession, data_dir: str, *, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:

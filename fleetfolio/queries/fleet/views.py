@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfolio.operators import maintenance
 from fleetfolio.operators.assets import contract_statuses
-from fleetfolio.operators.maintenance import maintenance_view
 from fleetfolio.plans.equipment import refresh_equipment
 from fleetfolio.queries import REPORTING_DATE
-from fleetfolio.queries.inputs import FleetViews, feed_paths, packed_files
+from fleetfolio.queries.inputs import feed_paths, fleet_views, packed_files
 from fleetfolio.sources.tables import read_table
 from fleetfolio.sources.warehouse import Warehouse
 
@@ -21,24 +21,23 @@ def equipment_refresh(spark: SparkSession, data_dir: str, *, output: str | None
 
 def equipment_360(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
     """Store every asset with its site, deadlines and each matching certificate and contract."""
-    return Warehouse.at(spark, output).replace("asset_view", FleetViews(spark, data_dir, as_of).asset_view())
+    return Warehouse.at(spark, output).replace("asset_view", fleet_views(spark, data_dir, as_of).asset_view())
 
 
 def work_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's work orders as counts, hours, parts, downtime and dates."""
-    return FleetViews(spark, data_dir).work_order_summary()
+    return maintenance.work_order_summary(read_table(spark, data_dir, "work_orders"))
 
 
 def maintenance_insights(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
     """Store the maintenance history, cost and risk level of every row of the asset view."""
-    views = FleetViews(spark, data_dir, as_of)
-    rows = maintenance_view(views.asset_view(), views.work_order_summary(), as_of)
-    return Warehouse.at(spark, output).replace("maintenance_view", rows)
+    views = fleet_views(spark, data_dir, as_of)
+    return Warehouse.at(spark, output).replace("maintenance_view", views.maintenance_view(views.asset_view()))
 
 
 def asset_model(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Both views side by side with one certificate and contract per asset, so that rows can be summed."""
-    return FleetViews(spark, data_dir, as_of).asset_model()
+    return fleet_views(spark, data_dir, as_of).asset_model()
 
 
 def contract_status_refresh(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -1,14 +1,14 @@
 """The intermediate datasets that many queries start from. All are lazy."""
 
-from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators import assets, maintenance
 from fleetfolio.operators.chunking import current_chunks
 from fleetfolio.operators.contents import readable_contents
 from fleetfolio.operators.extraction import decode_replies
+from fleetfolio.operators.fleet_views import FleetViews
 from fleetfolio.operators.parsing import decode_trees, parse_files
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.queries import REPORTING_DATE
@@ -55,39 +55,6 @@ def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in FEEDS}
 
 
-@dataclass(frozen=True)
-class FleetViews:
-    """The views that the fleet's metric models name. Calling it looks one up by name."""
-
-    spark: SparkSession
-    data_dir: str
-    as_of: date = REPORTING_DATE
-
-    def __call__(self, name: str) -> DataFrame:
-        views = {"asset_view": self.asset_view, "governed_assets": self.governed_assets, "asset_model": self.asset_model}
-        return views[name]()
-
-    def asset_view(self, one_certificate: bool = False, one_contract: bool = False) -> DataFrame:
-        """Assets with all their certificates and contracts, or with only the governing one of either."""
-        certified, contracts = certificates(self.spark, self.data_dir), self._table("manufacturer_contracts")
-        return assets.asset_view(
-            self._table("equipment_inventory"),
-            self._table("facilities"),
-            assets.governing_certificates(certified) if one_certificate else certified,
-            assets.governing_contracts(contracts) if one_contract else contracts,
-            self.as_of,
-        )
-
-    def governed_assets(self) -> DataFrame:
-        """One row per inventory row and site row. Spark drops the lookups that a query does not use."""
-        return self.asset_view(one_certificate=True, one_contract=True)
-
-    def work_order_summary(self) -> DataFrame:
-        return maintenance.work_order_summary(self._table("work_orders"))
-
-    def asset_model(self) -> DataFrame:
-        """The governed assets with their maintenance history, cost and risk."""
-        return maintenance.with_maintenance(self.governed_assets(), self.work_order_summary(), self.as_of)
-
-    def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+def fleet_views(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> FleetViews:
+    """The fleet's views over the input feeds and the archive's certificates."""
+    return FleetViews(partial(read_table, spark, data_dir), certificates(spark, data_dir), as_of)

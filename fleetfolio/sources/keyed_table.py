@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetfolio.operators.relational import greatest_per_key, with_keys_in, without_keys_in
+from fleetfolio.session import cached
 from fleetfolio.sources.folders import Location
 from fleetfolio.sources.warehouse import Warehouse
 
@@ -74,11 +75,12 @@ class KeyedTable:
         self._publish(version + 1, state if batch is None else {**state, "batch": batch})
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Upsert ``combine`` of ``rows`` and the stored rows with their keys; it must leave one row per key."""
+        """Like ``upsert``, but ``combine`` makes one row of each new row and the stored row with its key."""
         state = self.describe()
-        if state["folders"]:
-            rows = rows.unionByName(with_keys_in(self._current(state), rows, state["keys"]))
-        self.upsert(combine(rows), batch)
+        if not state["folders"]:
+            return self.upsert(rows, batch)
+        with cached(rows):
+            return self.upsert(combine(rows.unionByName(with_keys_in(self._current(state), rows, state["keys"]))), batch)
 
     def _current(self, state: dict) -> DataFrame:
         rows = self._scan(state, state["folders"][:1])
@@ -102,7 +104,9 @@ class KeyedTable:
 
     def _scan(self, state: dict, folders: list[dict]) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add(DELETED, "boolean").add(VERSION, "long")
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder['name']}" for folder in folders])
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder['name']}" for folder in folders])
+        # A limit of 0 tells the optimizer that the table is empty, so joins with it disappear.
+        return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame, state: dict, version: int) -> dict:
         name = f"rows-{version}-{uuid.uuid4().hex}"

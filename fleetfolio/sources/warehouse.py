@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetfolio.session import new_work_folder, run_together
+from fleetfolio.session import new_work_folder, run_together, shuffle_partitions
 from fleetfolio.sources.tables import fill_cores, stream_parquet
 from fleetfolio.streaming.triggers import run_available
 
@@ -49,6 +49,9 @@ class Warehouse:
             raise ValueError(f"{name!r} is not a table name")
         return f"{self.root}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table and return them as read back."""
         rows.write.mode("overwrite").parquet(self.path(name))
@@ -64,7 +67,7 @@ class Warehouse:
         Parquet statistics then let a lookup skip all other files. By default there is one file per
         shuffle partition.
         """
-        files = files or max(2, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        files = files or max(2, shuffle_partitions(self.spark))
         return self.replace(name, rows.repartitionByRange(files, by).sortWithinPartitions(by))
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> AppendedTable:

@@ -27,10 +27,7 @@ def feed_table(
 
     def write_once(rows: DataFrame, batch: int) -> None:
         if batch > table.describe()["batch"]:
-            try:
-                write(rows.persist(), batch)
-            finally:
-                rows.unpersist()
+            write(rows, batch)
 
     progress = f"{table.path}/_progress/{table.describe()['id']}"
     return run_stream(stream.writeStream.foreachBatch(write_once).option("checkpointLocation", progress), mode, interval)

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.chunking import CHUNK_RULES, chunk_documents, current_chunks, prepared_entries
+from fleetfolio.operators.chunking import CHUNK_RULES, chunk_documents, current_chunks
 from fleetfolio.operators.embedding import Embedder, with_embedding
 from fleetfolio.operators.parsing import decode_trees, parse_files
 from fleetfolio.operators.quality import enforce_rules, rule_report
