@@ -25,7 +25,10 @@ def docx_to_html(content: bytes) -> str:
     pages = [""]
     for block in body:
         if block.tag == f"{_WORD}tbl":
-            rows = ["".join(_tag("td", _text(cell)) for cell in row.findall(f"{_WORD}tc")) for row in block.findall(f"{_WORD}tr")]
+            rows = [
+                "".join(_tag("td", _text(cell)) for cell in row.findall(f"{_WORD}tc"))
+                for row in block.findall(f"{_WORD}tr")
+            ]
             pages[-1] += _tag("table", "".join(_tag("tr", row) for row in rows))
         elif text := _text(block):
             pages[-1] += _tag(_paragraph_tag(block), text)

@@ -13,7 +13,7 @@ from fleetfolio.functions.text import ascii_lower
 # backtracking, which keeps the scan linear and is several times faster than a lazy wildcard.
 _TEXT = "(?>[^<]*)"
 _NAME_END = r"(?=[\s/>])"
-_TAG_END = r"""(?>>|(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>)"""
+_TAG_END = r"""(?>>|(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>)"""
 _HIDDEN = rf"(?>!--.*?(?:-->|\z)|s(?:cript{_NAME_END}.*?(?:</script\s*>|\z)|tyle{_NAME_END}.*?(?:</style\s*>|\z)))"
 _ENTITY = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,8});"
 
@@ -95,8 +95,13 @@ def decode_entities(text: Column) -> Column:
 
 
 def _element(names: str) -> str:
-    """A pattern for an element after its first bracket. Group 1 is its name and group 2 what it holds."""
-    return rf"({names}){_NAME_END}{_TAG_END}({_TEXT}(?:<(?:{_HIDDEN}|(?!/\1\s*>)){_TEXT})*+)</\1\s*>"
+    """A pattern for an element after its first bracket. Group 1 is its name and group 2 what it holds.
+
+    An element that was left open ends where the next of its kind starts, so that broken markup
+    cannot make the scan quadratic.
+    """
+    inside = rf"{_TEXT}(?:<(?:{_HIDDEN}|(?!/?\1{_NAME_END})){_TEXT})*+"
+    return rf"({names}){_NAME_END}{_TAG_END}({inside})(?:</\1\s*>|(?=<\1))"
 
 
 def _character(code_point: Column) -> Column:

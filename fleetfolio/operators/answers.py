@@ -37,7 +37,11 @@ def cited_passages(
 
 
 def answers(
-    documents: DataFrame, questions: DataFrame, model: TextModel | None = None, reports_read: int = 16, min_coverage: float = 0.75
+    documents: DataFrame,
+    questions: DataFrame,
+    model: TextModel | None = None,
+    reports_read: int = 16,
+    min_coverage: float = 0.75,
 ) -> DataFrame:
     """One answer per question, quoting table rows and sentences of one report, or saying that there is none.
 
@@ -50,16 +54,29 @@ def answers(
     reports = reports.withColumn("embedding", REPORT_EMBEDDER(markup.without_tags(F.col("document_text"), " ")))
     topic = F.array_except(words("question"), F.lit(STOP_WORDS))
     asked = questions.withColumn("embedding", REPORT_EMBEDDER(F.array_join(topic, " ")))
-    search = Search("question_id", ("file_path",), reports_read, (*CITATION, "equipment", "table_contents", "paragraphs"))
+    search = Search(
+        "question_id", ("file_path",), reports_read, (*CITATION, "equipment", "table_contents", "paragraphs")
+    )
 
     wanted = questions.select("question_id", _stems(topic).alias("terms"))
     read = computed_once(nearest(asked, reports, search).join(wanted, "question_id"), "best", _best_statements())
     supported = read.select("question_id", "rank", "file_path", *CITATION, "equipment", "best.*")
-    best = greatest_per_key(supported.where(F.col("coverage") >= min_coverage), ["question_id"], ["coverage", -F.col("rank")])
+    best = greatest_per_key(
+        supported.where(F.col("coverage") >= min_coverage), ["question_id"], ["coverage", -F.col("rank")]
+    )
 
     source = F.concat_ws(", ", F.coalesce("certification_id", "file_path"), F.concat(F.lit("model "), "model_number"))
-    quoted = F.concat(F.lit("The report on the "), "equipment", F.lit(" ("), source, F.lit(") states: "), F.array_join("evidence", " "))
-    worded = model(F.concat(F.lit(f"{INSTRUCTION}\nQuestion: "), "question", F.lit("\nEvidence: "), quoted)) if model else quoted
+    quoted = F.concat(
+        F.lit("The report on the "),
+        "equipment",
+        F.lit(" ("),
+        source,
+        F.lit(") states: "),
+        F.array_join("evidence", " "),
+    )
+    worded = model(
+        F.concat(F.lit(f"{INSTRUCTION}\nQuestion: "), "question", F.lit("\nEvidence: "), quoted)
+    ) if model else quoted
     return questions.join(best, "question_id", "left").select(
         "question_id",
         F.isnotnull("evidence").alias("found"),
@@ -95,7 +112,10 @@ def _best_statements() -> Column:
             evidence = F.filter(statements, lambda statement: statement["hits"] == most)["text"]
             return F.when(most > 0, F.struct(coverage.alias("coverage"), evidence.alias("evidence")))
 
-        return let(F.transform(_statements(), scored), lambda found: let(F.array_max(found["hits"]), lambda most: best_of(found, most)))
+        return let(
+            F.transform(_statements(), scored),
+            lambda found: let(F.array_max(found["hits"]), lambda most: best_of(found, most)),
+        )
 
     return let(beyond_identity, best_for)
 

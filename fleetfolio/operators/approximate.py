@@ -6,6 +6,7 @@ index is. How many cells to visit is not guessed but measured, against an exact
 queries. Scores are always true cosines.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -20,6 +21,8 @@ from fleetfolio.operators.clustering import fit_centres, least_draws, seed_vecto
 from fleetfolio.operators.relational import lookup_join
 from fleetfolio.operators.similarity import Search, nearest, nearest_within
 from fleetfolio.session import checkpointed
+from fleetfolio.sources.folders import Location
+from fleetfolio.sources.warehouse import Warehouse
 
 # A group of at most this many vectors is one cell, and is searched exactly.
 CELL_ROWS = 4096
@@ -27,6 +30,7 @@ CODEBOOK_SIZE = 256
 SEEDS_PER_CENTRE = 64
 TRIAL_QUERIES = 128
 MIN_PROBES = 4
+MAX_LISTED_CELLS = 1000
 NO_CELL = -1
 
 
@@ -100,15 +104,32 @@ class CellIndex:
         """Sort candidates into cells. They must have a direction, and should be stored or checkpointed."""
         rows = F.count("*")
         cells = F.when(rows > cell_rows, F.ceil(F.greatest(F.sqrt(rows) / 3, rows / cell_rows))).otherwise(1)
-        groups = checkpointed(candidates.groupBy(*within).agg(rows.alias("rows"), cells.alias("cell_count")))
+        groups = candidates.groupBy(*within).agg(rows.alias("rows"), cells.alias("cell_count"))
         row_count, cell_count = groups.agg(F.sum("rows"), F.max("cell_count")).first()
-        index = cls(candidates, Quantizer(), cell_count or 1, within, groups.drop("rows") if within else None)
+        unsplit = candidates.withColumn("cell", F.lit(0))
+        index = cls(unsplit, Quantizer(), cell_count or 1, within, groups.drop("rows") if within else None)
         if index.cell_count == 1:
             return index
         quantizer = Quantizer.fit(candidates, row_count, cell_count)
         placed = index._with_cell_count(candidates).withColumn("cell", quantizer.probed_cells(1)[0])
         return replace(index, candidates=checkpointed(placed.drop("cell_count")), quantizer=quantizer)
 
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> "CellIndex":
+        model = json.loads(_model_file(warehouse, name).read_text())
+        quantizer = Quantizer(tuple(map(np.float32, model["codebooks"])))
+        groups = warehouse.read(f"{name}_groups") if model["within"] else None
+        return cls(warehouse.read(name), quantizer, model["cell_count"], tuple(model["within"]), groups)
+
+    def store(self, warehouse: Warehouse, name: str) -> None:
+        """Keep the index for later searches, clustered by cell so that a few queries read only a few files."""
+        warehouse.replace_clustered(name, self.candidates, ["cell", F.xxhash64("embedding")])
+        if self.within:
+            warehouse.replace(f"{name}_groups", self.group_cells)
+        codebooks = [codebook.tolist() for codebook in self.quantizer.codebooks]
+        model = {"codebooks": codebooks, "cell_count": self.cell_count, "within": self.within}
+        _model_file(warehouse, name).write_text(json.dumps(model))
+
     def exact_search(self, queries: DataFrame, search: Search) -> DataFrame:
         if self.within:
             return nearest_within(queries, self.candidates, search, list(self.within))
@@ -139,13 +160,22 @@ class CellIndex:
         usable = self._with_cell_count(search.queries(queries, *self.within))
         routed = checkpointed(usable.withColumn("cells", self.quantizer.probed_cells(probes)))
         visits = routed.withColumn("cell", F.explode("cells"))
-        found = checkpointed(nearest_within(visits, self.candidates, search, [*self.within, "cell"]))
+        found = checkpointed(
+            nearest_within(visits, self._candidates_in(visits, probes), search, [*self.within, "cell"])
+        )
         complete = found.where(F.col("rank") == search.k).select(search.query_key)
         short = routed.join(complete, search.query_key, "left_anti")
         if short.isEmpty():
             return found
         return found.join(complete, search.query_key, "left_semi").unionByName(self.exact_search(short, search))
 
+    def _candidates_in(self, visits: DataFrame, probes: int) -> DataFrame:
+        """If only a few of many cells are visited, name them in a filter that the scan can skip files by."""
+        if 4 * probes > self.cell_count:
+            return self.candidates
+        cells = [row.cell for row in visits.select("cell").distinct().take(MAX_LISTED_CELLS + 1)]
+        return self.candidates.where(F.col("cell").isin(cells)) if len(cells) <= MAX_LISTED_CELLS else self.candidates
+
     def _with_cell_count(self, rows: DataFrame) -> DataFrame:
         if self.within:
             return lookup_join(rows, self.group_cells, self.within, "inner")
@@ -176,3 +206,7 @@ def without_surplus_copies(candidates: DataFrame, search: Search, within: tuple[
     owner = search.other[1:] if search.other else search.candidate_key
     owners = F.dense_rank().over(Window.partitionBy(*alike).orderBy(*owner))
     return candidates.withColumn("_owners", owners).where(F.col("_owners") <= search.k + 1).drop("_owners")
+
+
+def _model_file(warehouse: Warehouse, name: str) -> Location:
+    return Location(warehouse.spark, f"{warehouse.path(name)}/_quantizer.json")

@@ -14,7 +14,9 @@ PRODUCT_LINE = ("manufacturer", "equipment_type")
 
 # The governing certificate or contract is the greatest by these columns.
 CERTIFICATE_ORDER = ("certification_id", "file_path")
-CONTRACT_ORDER = ("end_date", "contract_id", "annual_value_usd", "contract_status", "contract_type", "sla_response_hours")
+CONTRACT_ORDER = (
+    "end_date", "contract_id", "annual_value_usd", "contract_status", "contract_type", "sla_response_hours"
+)
 
 # Source columns that the view shows under another name.
 INVENTORY_NAMES = {"model_number": "inventory_model_number", "ip_rating": "inventory_ip_rating"}

@@ -34,11 +34,15 @@ def price_periods(prices: DataFrame) -> DataFrame:
     A null bound is open. Where listed prices overlap, the one that started last applies, and of
     those the highest. The work depends only on how often an item's price has changed.
     """
-    listed = prices.groupBy(*PRICED_ITEM, "price_start_time", "price_end_time").agg(F.max("pricing.default").alias("price"))
+    listed = prices.groupBy(*PRICED_ITEM, "price_start_time", "price_end_time").agg(
+        F.max("pricing.default").alias("price")
+    )
     bounds = F.explode(F.array(F.lit(None), "price_start_time", "price_end_time")).alias("valid_from")
     next_bound = F.lead("valid_from").over(Window.partitionBy(*PRICED_ITEM).orderBy("valid_from"))
     periods = listed.select(*PRICED_ITEM, bounds).distinct().withColumn("valid_until", next_bound)
-    in_force = F.when(_during("valid_from", "price_start_time", "price_end_time"), F.struct("price_start_time", "price"))
+    in_force = F.when(
+        _during("valid_from", "price_start_time", "price_end_time"), F.struct("price_start_time", "price")
+    )
     return (
         periods.join(listed, list(PRICED_ITEM))
         .groupBy(*PRICED_ITEM, "valid_from", "valid_until")

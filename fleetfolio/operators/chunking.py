@@ -44,7 +44,9 @@ def chunk_documents(parsed: DataFrame, *carried: str, size: int = 1000, overlap:
             last = count_below(document["next_starts"], start + size)
             first = count_below(document["next_starts"], start + gap + 1)
             pages = let(first, lambda skipped: F.slice(document["pages"], skipped + 1, last - skipped + 1))
-            return F.struct(stretch.alias("text"), F.sort_array(F.array_distinct(F.array_compact(pages))).alias("pages"))
+            return F.struct(
+                stretch.alias("text"), F.sort_array(F.array_distinct(F.array_compact(pages))).alias("pages")
+            )
 
         return F.transform(document["stretches"], with_pages)
 

@@ -47,12 +47,16 @@ def prompt(text: Column, field_set: FieldSet, limit: int | None = PROMPT_LIMIT)
 def prompt_rows(documents: DataFrame, *field_sets: FieldSet, limit: int = PROMPT_LIMIT) -> DataFrame:
     """One prompt per document and field set, and whether the document was too long for it."""
     text = F.col("document_text")
-    shown = documents.select("file_path", excerpt(text, limit).alias("excerpt"), (F.length(text) > limit).alias("truncated"))
+    shown = documents.select(
+        "file_path", excerpt(text, limit).alias("excerpt"), (F.length(text) > limit).alias("truncated")
+    )
     prompts = [
         F.struct(F.lit(each.name).alias("field_set"), prompt(F.col("excerpt"), each, None).alias("prompt"))
         for each in field_sets
     ]
-    return shown.select("*", F.inline(F.array(*prompts))).select("file_path", "field_set", "excerpt", "truncated", "prompt")
+    return shown.select("*", F.inline(F.array(*prompts))).select(
+        "file_path", "field_set", "excerpt", "truncated", "prompt"
+    )
 
 
 def labelled_fields(text: Column, field_set: FieldSet) -> Column:
@@ -63,12 +67,14 @@ def labelled_fields(text: Column, field_set: FieldSet) -> Column:
     """
 
     def from_rows(rows: Column) -> Column:
-        labels = F.transform(rows, lambda cells: ascii_lower(cells[0]))
+        labels = F.transform(rows, lambda cells: ascii_lower(F.get(cells, 0)))
         return let(labels, lambda names: F.struct(*[read(names, rows, field) for field in field_set.fields]))
 
     def read(labels: Column, rows: Column, field: DocumentField) -> Column:
-        value = value_under(labels, rows, field.label.lower())[1]
-        return (number_in(value, field.number_layout) if field.number_layout else F.nullif(value, F.lit(""))).alias(field.name)
+        value = F.get(value_under(labels, rows, field.label.lower()), 1)
+        return (
+            number_in(value, field.number_layout) if field.number_layout else F.nullif(value, F.lit(""))
+        ).alias(field.name)
 
     return let(F.transform(markup.two_cell_rows(text), markup.row_cells), from_rows)
 
@@ -119,14 +125,19 @@ class ModelExtractor:
         return reply_fields(self.model(prompt(text, field_set, self.limit)), field_set)
 
 
-def with_fields(documents: DataFrame, field_set: FieldSet = CERTIFICATE, extractor: Extractor | None = None) -> DataFrame:
+def with_fields(
+    documents: DataFrame, field_set: FieldSet = CERTIFICATE, extractor: Extractor | None = None
+) -> DataFrame:
     """Add one column per field, read from ``document_text``."""
     fields = (extractor or LabelExtractor())(F.col("document_text"), field_set)
     return computed_once(documents, "_fields", fields).selectExpr(*documents.columns, "_fields.*")
 
 
 def model_replies(
-    documents: DataFrame, field_set: FieldSet = CERTIFICATE, model: TextModel | None = None, limit: int | None = PROMPT_LIMIT
+    documents: DataFrame,
+    field_set: FieldSet = CERTIFICATE,
+    model: TextModel | None = None,
+    limit: int | None = PROMPT_LIMIT,
 ) -> DataFrame:
     """Ask the model once per document that has a text, and keep its reply unchanged."""
     shown = computed_once(documents, "excerpt", excerpt(F.col("document_text"), limit)).where("excerpt IS NOT NULL")

@@ -15,7 +15,9 @@ SKETCH_BITS = 14
 PERCENTILE_ACCURACY = 10_000
 
 
-def view_fanout(inventory: DataFrame, facilities: DataFrame, certificates: DataFrame, contracts: DataFrame) -> DataFrame:
+def view_fanout(
+    inventory: DataFrame, facilities: DataFrame, certificates: DataFrame, contracts: DataFrame
+) -> DataFrame:
     """Product lines whose rows multiply in the asset view, found from counts without building the view."""
     assets = join_facilities(inventory, facilities).groupBy(*PRODUCT_LINE).agg(F.count("*").alias("asset_rows"))
     certified = certificates.groupBy(*PRODUCT_LINE).agg(F.count("*").alias("certificates"))

@@ -35,16 +35,24 @@ def emergency_forecast(
         *[_order_counts(moment, history_days).alias(name) for name, moment in moments.items()],
         F.max(_created_within(cutoff, horizon_days) & F.expr(IS_EMERGENCY)).alias("broke_down"),
     )
-    assets = inventory.groupBy("asset_id").agg(F.min("purchase_date").alias("bought"), F.min("equipment_type").alias("kind"))
+    assets = inventory.groupBy("asset_id").agg(
+        F.min("purchase_date").alias("bought"), F.min("equipment_type").alias("kind")
+    )
     fleet = checkpointed(assets.join(counts, "asset_id", "left").fillna({"broke_down": False, "kind": ""}))
     then, now = (_with_features(fleet, name, moment, history_days) for name, moment in moments.items())
 
-    examples = checkpointed(then.select(array_to_vector(F.col("features")).alias("features"), F.col("broke_down").cast("double").alias("label")))
+    examples = checkpointed(
+        then.select(
+            array_to_vector(F.col("features")).alias("features"), F.col("broke_down").cast("double").alias("label")
+        )
+    )
     size, breakdowns = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if breakdowns in (0, size):
         return now.select("asset_id", F.lit((breakdowns + 1) / (size + 2)).alias("probability"))
     model = LogisticRegression(regParam=1 / size, tol=1e-5).fit(examples)
-    log_odds = sum((F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), model.intercept)
+    log_odds = sum(
+        (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), model.intercept
+    )
     return now.select("asset_id", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
 
 

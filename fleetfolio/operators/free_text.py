@@ -17,7 +17,11 @@ VALUE_WORDS = 6
 
 
 def fields_by_model(
-    documents: DataFrame, model: TextModel, field_set: FieldSet = CERTIFICATE, window: int = PROMPT_LIMIT, overlap: int = 400
+    documents: DataFrame,
+    model: TextModel,
+    field_set: FieldSet = CERTIFICATE,
+    window: int = PROMPT_LIMIT,
+    overlap: int = 400,
 ) -> DataFrame:
     """Show a language model the whole text, one window per prompt. Each field takes its earliest value."""
     stretches = windows(F.col("document_text"), window, overlap)
@@ -33,7 +37,9 @@ def fields_by_corpus(documents: DataFrame, field_set: FieldSet = CERTIFICATE) ->
     The labelled documents of the corpus show what each field's values look like. A document that
     lacks a field takes the first phrase of its prose that looks like one.
     """
-    as_printed = FieldSet(field_set.name, field_set.document_kind, tuple(DocumentField(f.name, f.label) for f in field_set.fields))
+    as_printed = FieldSet(
+        field_set.name, field_set.document_kind, tuple(DocumentField(f.name, f.label) for f in field_set.fields)
+    )
     labelled = computed_once(documents, "printed", labelled_fields(F.col("document_text"), as_printed))
     printed = {field.name: _typed(F.col("printed")[field.name], field) for field in field_set.fields}
     has_gaps = F.array_contains(F.array(*[value.isNull() for value in printed.values()]), True)
@@ -58,7 +64,9 @@ def _phrases(covers: DataFrame) -> DataFrame:
     Names and readings start with a capital, a digit or a sign, so no run starts with a small letter.
     """
     clauses = F.split(F.array_join("prose", "\n"), r"\n|[,;:] ")
-    worded = covers.select("file_path", F.posexplode(clauses).alias("clause", "text")).withColumn("words", F.split("text", " "))
+    worded = covers.select(
+        "file_path", F.posexplode(clauses).alias("clause", "text")
+    ).withColumn("words", F.split("text", " "))
     starts = worded.select("*", F.posexplode("words").alias("start", "word")).where(F.col("word").rlike(r"\A\P{Ll}"))
     longest = F.least(F.lit(VALUE_WORDS), F.array_size("words") - F.col("start"))
     runs = starts.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
@@ -66,7 +74,9 @@ def _phrases(covers: DataFrame) -> DataFrame:
     # A final full stop may end the sentence or belong to the value, as in "Machine Co."
     readings = let(text, lambda run: F.array_distinct(F.array(F.regexp_replace(run, r"\.\z", ""), run)))
     phrases = runs.select("*", F.posexplode(readings).alias("reading", "phrase"))
-    return phrases.select("file_path", "phrase", F.struct("clause", "start", -F.col("length"), "reading").alias("place"))
+    return phrases.select(
+        "file_path", "phrase", F.struct("clause", "start", -F.col("length"), "reading").alias("place")
+    )
 
 
 def _look() -> Column:

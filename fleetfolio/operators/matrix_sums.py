@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.vectors import from_matrix, to_matrix
 
 
-def sum_matrices(rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def sum_matrices(
+    rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """The sum of each batch's ``contribution``.
 
     Tasks add up their own batches and a shuffle adds up the tasks line by line, so only one matrix

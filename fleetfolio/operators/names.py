@@ -38,7 +38,10 @@ def suggest_manufacturers(inventory: DataFrame, certificates: DataFrame, max_dis
     close = close_forms(unmatched.select("form").distinct(), preferred, max_distance)
     best = close.groupBy("form").agg(F.min(F.struct("distance", "choice")).alias("best"))
     return lookup_join(unmatched, best, ["form"]).selectExpr(
-        "manufacturer", "mentions AS inventory_rows", "best.choice.manufacturer AS matched_manufacturer", "best.distance"
+        "manufacturer",
+        "mentions AS inventory_rows",
+        "best.choice.manufacturer AS matched_manufacturer",
+        "best.distance",
     )
 
 
@@ -103,7 +106,9 @@ def _deletion_hashes(form: Column, edits: int, start: Column | None = None) -> C
     places = F.sequence(F.lit(1) if start is None else start, F.length(form) + 1)
     if edits == 0:
         return F.array(F.xxhash64(form))
-    shorter = F.transform(places, lambda place: _deletion_hashes(F.overlay(form, F.lit(""), place, 1), edits - 1, place))
+    shorter = F.transform(
+        places, lambda place: _deletion_hashes(F.overlay(form, F.lit(""), place, 1), edits - 1, place)
+    )
     return F.flatten(shorter)
 
 
@@ -115,7 +120,9 @@ def _segment_hashes(form: Column, edits: int, slack: int) -> Column:
         width = F.floor(length / (edits + 1)).cast("int")
 
         def shifted(segment: Column) -> Column:
-            return F.transform(offsets, lambda shift: F.xxhash64(length, segment, form.substr(segment * width + shift + 1, width)))
+            return F.transform(
+                offsets, lambda shift: F.xxhash64(length, segment, form.substr(segment * width + shift + 1, width))
+            )
 
         return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), shifted))
 

@@ -46,7 +46,9 @@ class LayoutParser:
     def __call__(self, content: Column, path: Column) -> Column:
         text = content.cast("string")
         valid = F.is_valid_utf8(text).eqNullSafe(True)
-        fault = F.when(~valid, parse_error("invalid_utf8")).when(~markup.is_complete(text), parse_error("incomplete_html"))
+        fault = F.when(~valid, parse_error("invalid_utf8")).when(
+            ~markup.is_complete(text), parse_error("incomplete_html")
+        )
         return self.tree(text, path, fault)
 
     def tree(self, text: Column, path: Column, fault: Column) -> Column:
@@ -59,14 +61,18 @@ class LayoutParser:
         return let(F.struct(text.alias("text"), fault.alias("fault")), build).cast(TREE_TYPE)
 
     def _document(self, text: Column) -> Column:
-        kinds = F.create_map(*[F.lit(word) for pair in {**self.element_types, PAGE_TAG: PAGE_TAG}.items() for word in pair])
+        kinds = F.create_map(
+            *[F.lit(word) for pair in {**self.element_types, PAGE_TAG: PAGE_TAG}.items() for word in pair]
+        )
 
         def classified(block: Column) -> Column:
             return F.struct(F.try_element_at(kinds, markup.tag_name(block)).alias("kind"), block.alias("source"))
 
         def from_blocks(blocks: Column) -> Column:
             def on_pages(pages: Column) -> Column:
-                elements = F.zip_with(blocks, pages, lambda block, page: self._element(block["kind"], block["source"], page))
+                elements = F.zip_with(
+                    blocks, pages, lambda block, page: self._element(block["kind"], block["source"], page)
+                )
                 numbers = F.arrays_zip(F.array_remove(F.array_distinct(pages), 0))
                 return F.struct(numbers, F.array_compact(elements))
 

@@ -86,5 +86,7 @@ def feed_problems(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def _verdicts(rules: Rules) -> dict[str, Column]:
     if ALL_RULES in rules:
         raise ValueError(f"The rule name {ALL_RULES!r} stands for all rules together")
-    verdicts = {name: (F.expr(rule) if isinstance(rule, str) else rule).eqNullSafe(True) for name, rule in rules.items()}
+    verdicts = {
+        name: (F.expr(rule) if isinstance(rule, str) else rule).eqNullSafe(True) for name, rule in rules.items()
+    }
     return {**verdicts, ALL_RULES: reduce(and_, verdicts.values(), F.lit(True))}

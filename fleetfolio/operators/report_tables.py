@@ -44,7 +44,9 @@ MATERIAL_HEADERS = {
 TEST_HEADERS = {"test_name": "Test Name", "measured": "Measured Value", "threshold": "Threshold", "result": "Result"}
 
 
-def body_rows(shape: Callable[[Column, Column, Column, Column], Column], required_headers: Sequence[str] = ()) -> Column:
+def body_rows(
+    shape: Callable[[Column, Column, Column, Column], Column], required_headers: Sequence[str] = ()
+) -> Column:
     """``shape(table_index, row_index, headers, cells)`` of each row below a table's first, as one array.
 
     A table without the required headers is not read beyond its first row.
@@ -128,7 +130,9 @@ def with_test_summary(documents: DataFrame) -> DataFrame:
 
     def outcome(tests: Column) -> Column:
         failed = F.array_sort(F.filter(tests, lambda test: _failed(test["result"]))["test_name"])
-        return F.when(F.array_size(tests) > 0, F.struct(F.array_size(tests).cast("long").alias("run"), failed.alias("failed")))
+        return F.when(
+            F.array_size(tests) > 0, F.struct(F.array_size(tests).cast("long").alias("run"), failed.alias("failed"))
+        )
 
     return (
         computed_once(documents, "_tests", let(records(TEST_HEADERS, "test_name"), outcome))
@@ -151,7 +155,9 @@ def with_report_date(documents: DataFrame) -> DataFrame:
 def conditional_failures(documents: DataFrame, certificates: DataFrame) -> DataFrame:
     """Per manufacturer, the conditional certificates and the different tests they failed."""
     reports = _conditional(with_test_summary(documents), certificates)
-    failures = reports.select("manufacturer", "certification_id", F.posexplode_outer("failed_tests").alias("nth", "test"))
+    failures = reports.select(
+        "manufacturer", "certification_id", F.posexplode_outer("failed_tests").alias("nth", "test")
+    )
     return failures.groupBy("manufacturer").agg(
         F.count_if(F.zeroifnull("nth") == 0).alias("conditional_reports"),
         F.sort_array(F.collect_set("certification_id")).alias("certification_ids"),

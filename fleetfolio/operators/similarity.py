@@ -70,7 +70,11 @@ class Search:
 
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, search: Search, broadcast_rows: int = BROADCAST_ROWS, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    search: Search,
+    broadcast_rows: int = BROADCAST_ROWS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each query's best candidates with ``rank`` and ``score``, the cosine to nine decimals.
 
@@ -89,7 +93,9 @@ def nearest(
         return _ranked(candidates.mapInArrow(scan, _match_schema(queries, candidates, search)), search)
 
     queries, candidates = checkpointed(queries), checkpointed(candidates)
-    query_tiles, candidate_tiles = (F.lit(max(1, math.ceil(side.count() / tile_rows))) for side in (queries, candidates))
+    query_tiles, candidate_tiles = (
+        F.lit(max(1, math.ceil(side.count() / tile_rows))) for side in (queries, candidates)
+    )
     return _ranked(_tiled_matches(queries, candidates, search, [], query_tiles, candidate_tiles), search)
 
 
@@ -108,11 +114,18 @@ def nearest_within(
     grid = across.join(down, within)
     # An outer join never broadcasts the vectors. Rows of a group that has only one side get no tile.
     queries, candidates = (lookup_join(side, grid, within) for side in (queries, candidates))
-    return _ranked(_tiled_matches(queries, candidates, search, within, F.col("query_tiles"), F.col("candidate_tiles")), search)
+    return _ranked(
+        _tiled_matches(queries, candidates, search, within, F.col("query_tiles"), F.col("candidate_tiles")), search
+    )
 
 
 def _tiled_matches(
-    queries: DataFrame, candidates: DataFrame, search: Search, within: list[str], query_tiles: Column, candidate_tiles: Column
+    queries: DataFrame,
+    candidates: DataFrame,
+    search: Search,
+    within: list[str],
+    query_tiles: Column,
+    candidate_tiles: Column,
 ) -> DataFrame:
     """The best matches per tile among rows that agree in the columns ``within``.
 
@@ -130,7 +143,9 @@ def _tiled_matches(
         return _best_matches(asked, offered, search)
 
     across, down = ("query_tile", query_tiles), ("candidate_tile", candidate_tiles)
-    tiles = tiled(queries, [search.query_key], across, down).cogroup(tiled(candidates, search.candidate_key, down, across))
+    tiles = tiled(queries, [search.query_key], across, down).cogroup(
+        tiled(candidates, search.candidate_key, down, across)
+    )
     return tiles.applyInArrow(match_tile, _match_schema(queries, candidates, search))
 
 
@@ -143,12 +158,16 @@ def _ranked(matches: DataFrame, search: Search) -> DataFrame:
 
 def _match_schema(queries: DataFrame, candidates: DataFrame, search: Search) -> StructType:
     fields = [queries.schema[search.query_key], *[candidates.schema[name] for name in search.reported]]
-    return StructType([*[StructField(field.name, field.dataType) for field in fields], StructField("score", DoubleType())])
+    return StructType(
+        [*[StructField(field.name, field.dataType) for field in fields], StructField("score", DoubleType())]
+    )
 
 
 def _best_overall(asked: pa.Table, tables: Iterable[pa.Table], search: Search) -> Iterator[pa.RecordBatch]:
     """Each query's best matches in a whole partition, holding only one batch and the best so far."""
-    order = [(search.query_key, "ascending"), ("score", "descending"), *[(key, "ascending") for key in search.candidate_key]]
+    order = [
+        (search.query_key, "ascending"), ("score", "descending"), *[(key, "ascending") for key in search.candidate_key]
+    ]
     best = []
     for offered in tables:
         pooled = pa.concat_tables([*best, _best_matches(asked, offered, search)]).sort_by(order)
@@ -203,7 +222,9 @@ def _barred_pairs(asked: pa.Table, offered: pa.Table, search: Search) -> list:
     if search.other:
         values = offered[search.other[1]].unique()
         own, theirs = (
-            pc.index_in(side[name], values).fill_null(-1).to_numpy() for side, name in zip((asked, offered), search.other)
+            pc.index_in(side[name], values).fill_null(-1).to_numpy() for side, name in zip(
+                (asked, offered), search.other
+            )
         )
         rules.append(lambda block: own[block, None] == theirs)
     return rules

@@ -32,7 +32,9 @@ def learn_rules(examples: DataFrame, text: str, targets: Sequence[str]) -> DataF
     seen = examples.select(*targets, _cue(text)).groupBy("cue", *targets).count()
     by_target = seen.select("cue", "count", F.inline(labels)).dropna()
     tallies = by_target.groupBy("cue", "target", "label").agg(F.sum("count").alias("count"))
-    cues = tallies.groupBy("cue", "target").agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("texts"))
+    cues = tallies.groupBy("cue", "target").agg(
+        F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("texts")
+    )
     recurring = cues.where((F.col("texts") > 1) | (F.col("cue") == ANY_TEXT))
     reliability = _wilson_lower_bound(F.col("top.count"), F.col("texts"))
     return recurring.select("target", "cue", "top.label", reliability.alias("reliability"))
@@ -42,7 +44,10 @@ def apply_rules(rules: DataFrame, rows: DataFrame, keys: Sequence[str], text: st
     """One row per key with a label for each target; null only for a target that had no examples."""
     matched = lookup_join(rows.select(*keys, _cue(text)), rules, ["cue"])
     by_label = matched.groupBy(*keys, "target", "label").agg(F.max("reliability").alias("reliability"))
-    strongest = [F.max(F.when(F.col("target") == name, F.struct("reliability", "label")))["label"].alias(name) for name in targets]
+    strongest = [
+        F.max(F.when(F.col("target") == name, F.struct("reliability", "label")))["label"].alias(name)
+        for name in targets
+    ]
     return by_label.groupBy(*keys).agg(*strongest)
 
 

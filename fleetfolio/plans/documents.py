@@ -43,7 +43,9 @@ class DocumentJob:
         table needs a join.
         """
         raw = ingest_files(warehouse, source, self.suffix, self.raw_table)
-        readable = warehouse.append(self.readable_table, self.read(raw.stream()).withColumn(PARSED_AT, F.current_timestamp()))
+        readable = warehouse.append(
+            self.readable_table, self.read(raw.stream()).withColumn(PARSED_AT, F.current_timestamp())
+        )
         return {self.raw_table: raw.read(), self.readable_table: readable.read()}
 
     def derived_tables(self, readable: DataFrame) -> dict[str, DataFrame]:
@@ -60,5 +62,7 @@ class DocumentJob:
         return appended | warehouse.replace_all(self.derived_tables(appended[self.readable_table]))
 
 
-CERTIFICATE_JOB = DocumentJob(".pdf", CERTIFICATE, "raw_reports", "readable_reports", "catalog", lists_tables_and_figures=True)
+CERTIFICATE_JOB = DocumentJob(
+    ".pdf", CERTIFICATE, "raw_reports", "readable_reports", "catalog", lists_tables_and_figures=True
+)
 COMPONENT_JOB = DocumentJob(".doc", COMPONENT, "raw_data_sheets", "readable_data_sheets", "component_catalog")

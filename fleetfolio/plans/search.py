@@ -11,7 +11,9 @@ from fleetfolio.streaming.ingest import ingest_library
 from fleetfolio.streaming.upserts import feed_index
 
 
-def refresh_chunks(warehouse: Warehouse, library: FileSource, pattern: str = "*.pdf", parser: Parser | None = None) -> AppendedTable:
+def refresh_chunks(
+    warehouse: Warehouse, library: FileSource, pattern: str = "*.pdf", parser: Parser | None = None
+) -> AppendedTable:
     """Ingest, parse and chunk the library files that no earlier run has seen, then stop.
 
     Every stage commits on its own, so a failed run resumes in the stage where it stopped.
@@ -22,7 +24,11 @@ def refresh_chunks(warehouse: Warehouse, library: FileSource, pattern: str = "*.
 
 
 def refresh_index(
-    warehouse: Warehouse, library: FileSource, embedder: Embedder = HASHING, pattern: str = "*.pdf", parser: Parser | None = None
+    warehouse: Warehouse,
+    library: FileSource,
+    embedder: Embedder = HASHING,
+    pattern: str = "*.pdf",
+    parser: Parser | None = None,
 ) -> VectorIndex:
     """``refresh_chunks``, then embed the new chunks into the index, which the first run creates."""
     chunks = refresh_chunks(warehouse, library, pattern, parser).stream()

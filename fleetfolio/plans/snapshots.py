@@ -23,4 +23,6 @@ def export_feeds(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> dict[s
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table, with its name in the column ``label``."""
-    return union_all([rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items()])
+    return union_all(
+        [rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    )

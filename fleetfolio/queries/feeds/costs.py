@@ -11,7 +11,14 @@ from fleetfolio.sources.tables import read_table
 REFRESH_WORKLOAD = "00000000-5eed-4000-8000-00000000a001"
 
 
-def usage_cost(spark: SparkSession, data_dir: str, *, workload_id: str = REFRESH_WORKLOAD, as_of: date = REPORTING_DATE, days: int = 90) -> DataFrame:
+def usage_cost(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    workload_id: str = REFRESH_WORKLOAD,
+    as_of: date = REPORTING_DATE,
+    days: int = 90,
+) -> DataFrame:
     """One workload's recent cost per day and SKU, at today's list prices."""
     usage, prices = read_table(spark, data_dir, "billing_usage"), read_table(spark, data_dir, "list_prices")
     return daily_cost(usage, prices, workload_id, as_of, days)

@@ -13,16 +13,22 @@ from fleetfolio.sources.warehouse import Warehouse
 from fleetfolio.streaming import ingest
 
 
-def ingest_report_files(spark: SparkSession, data_dir: str, *, output: str | None = None, suffix: str = ".pdf") -> DataFrame:
+def ingest_report_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, suffix: str = ".pdf"
+) -> DataFrame:
     """Append new report files to the raw table, and list what it holds with a checksum of the bytes."""
     raw = ingest.ingest_files(Warehouse.at(spark, output), packed_files(data_dir, "report_files"), suffix)
     return raw.read().select("file_path", "file_size_bytes", "file_modified_at", _checksum())
 
 
-def ingest_library_files(spark: SparkSession, data_dir: str, *, output: str | None = None, pattern: str = "*.pdf") -> DataFrame:
+def ingest_library_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, pattern: str = "*.pdf"
+) -> DataFrame:
     """Append new library files to the raw table, and list what it holds with a checksum of the bytes."""
     raw = ingest.ingest_library(Warehouse.at(spark, output), packed_files(data_dir, "library_files"), pattern)
-    return raw.read().withColumnsRenamed(LIBRARY_NAMES).select("file_path", "file_modified_at", "file_size_bytes", _checksum())
+    return raw.read().withColumnsRenamed(LIBRARY_NAMES).select(
+        "file_path", "file_modified_at", "file_size_bytes", _checksum()
+    )
 
 
 def ingest_operational_feeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -42,7 +48,9 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_problems(feeds(spark, data_dir))
 
 
-def feed_snapshot_export(spark: SparkSession, data_dir: str, *, output: str | None = None, exports: int = 2) -> DataFrame:
+def feed_snapshot_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, exports: int = 2
+) -> DataFrame:
     """Export each feed as a typed Parquet folder and count it as read back.
 
     Exporting twice proves that a snapshot replaces the one before it rather than adding to it.

@@ -25,12 +25,16 @@ DRILL_MEASURES = (
 )
 
 
-def equipment_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
+def equipment_metrics(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Publish the full metric model, and evaluate its 37 measures by each of its 17 dimensions."""
     return _published(EQUIPMENT_METRICS, Warehouse.at(spark, output)).by_each(fleet_views(spark, data_dir, as_of))
 
 
-def standalone_equipment_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
+def standalone_equipment_metrics(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Publish the model that needs no work orders, and evaluate its 20 measures by its 16 dimensions."""
     return _published(ASSET_VIEW_METRICS, Warehouse.at(spark, output)).by_each(fleet_views(spark, data_dir, as_of))
 

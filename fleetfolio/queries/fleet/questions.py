@@ -26,7 +26,9 @@ def pass_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_pass_rate_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass rate of each manufacturer, with the certificates read from the bytes of the landed reports."""
-    views = FleetViews(partial(read_table, spark, data_dir), with_fields(landed_reports(spark, data_dir)), REPORTING_DATE)
+    views = FleetViews(
+        partial(read_table, spark, data_dir), with_fields(landed_reports(spark, data_dir)), REPORTING_DATE
+    )
     return EQUIPMENT_METRICS.query(views, ["manufacturer"], PASS_RATE)
 
 

@@ -13,13 +13,17 @@ from fleetfolio.sources.tables import read_table
 from fleetfolio.sources.warehouse import Warehouse
 
 
-def equipment_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
+def equipment_refresh(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Run the whole equipment job on what has landed, and return the stored maintenance view."""
     reports = packed_files(data_dir, "report_files")
     return refresh_equipment(Warehouse.at(spark, output), reports, feed_paths(data_dir), as_of)["maintenance_view"]
 
 
-def equipment_360(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
+def equipment_360(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Store every asset with its site, deadlines and each matching certificate and contract."""
     return Warehouse.at(spark, output).replace("asset_view", fleet_views(spark, data_dir, as_of).asset_view())
 
@@ -29,7 +33,9 @@ def work_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.work_order_summary(read_table(spark, data_dir, "work_orders"))
 
 
-def maintenance_insights(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE) -> DataFrame:
+def maintenance_insights(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Store the maintenance history, cost and risk level of every row of the asset view."""
     views = fleet_views(spark, data_dir, as_of)
     return Warehouse.at(spark, output).replace("maintenance_view", views.maintenance_view(views.asset_view()))

@@ -14,7 +14,7 @@ from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.sources.files import PackedFiles, matching_files
 from fleetfolio.sources.schemas import FEEDS
-from fleetfolio.sources.tables import read_table, table_path
+from fleetfolio.sources.tables import read_table, scan_table, table_path
 
 
 def certificates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def landed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_chunks(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:
     """The chunks of the prepared library that are current, or that were just ``before`` a moment."""
-    prepared = read_table(spark, data_dir, "prepared_documents")
+    prepared = scan_table(spark, data_dir, "prepared_documents")
     return current_chunks(prepared.where(prepared.file_modified_at < before) if before else prepared)
 
 

@@ -31,10 +31,14 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_files(decode_trees(read_table(spark, data_dir, "parsed_reports")), "ingested_at")
 
 
-def write_clustered_reports(spark: SparkSession, data_dir: str, *, output: str | None = None, by: str = "file_name") -> DataFrame:
+def write_clustered_reports(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, by: str = "file_name"
+) -> DataFrame:
     """Store the reports clustered by one column, and list the data file that holds each."""
-    stored = Warehouse.at(spark, output).replace_clustered("clustered_reports", archived_reports(spark, data_dir), by)
-    return stored.selectExpr("file_path", "file_name", "length(document_text) AS text_length", "_metadata.file_name AS data_file")
+    stored = Warehouse.at(spark, output).replace_clustered("clustered_reports", archived_reports(spark, data_dir), [by])
+    return stored.selectExpr(
+        "file_path", "file_name", "length(document_text) AS text_length", "_metadata.file_name AS data_file"
+    )
 
 
 def extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,9 @@ def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.extraction_agreement(archived_reports(spark, data_dir), certificates(spark, data_dir))
 
 
-def learned_field_extraction(spark: SparkSession, data_dir: str, *, trained_until: datetime = FIELDS_TRAINED_UNTIL) -> DataFrame:
+def learned_field_extraction(
+    spark: SparkSession, data_dir: str, *, trained_until: datetime = FIELDS_TRAINED_UNTIL
+) -> DataFrame:
     """Type, status and voltage of newer reports, learned from the model's replies to older ones."""
     reports = archived_reports(spark, data_dir)
     older = F.col("ingested_at") < trained_until
@@ -85,4 +91,6 @@ def learned_field_extraction(spark: SparkSession, data_dir: str, *, trained_unti
 
 
 def _identified_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.join_fields(archived_reports(spark, data_dir), certificates(spark, data_dir), catalog.EQUIPMENT_IDENTITY)
+    return catalog.join_fields(
+        archived_reports(spark, data_dir), certificates(spark, data_dir), catalog.EQUIPMENT_IDENTITY
+    )

@@ -44,7 +44,9 @@ def describe_figures(spark: SparkSession, data_dir: str, *, model: TextModel | N
     return figure_descriptions(with_fields(landed_reports(spark, data_dir)), model)
 
 
-def batch_model_inference(spark: SparkSession, data_dir: str, *, output: str | None = None, model: TextModel | None = None) -> DataFrame:
+def batch_model_inference(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, model: TextModel | None = None
+) -> DataFrame:
     """Ask a text model for the certificate fields of each landed report, and store its raw replies."""
     replies = model_replies(landed_reports(spark, data_dir), model=model)
     return Warehouse.at(spark, output).replace("model_replies", replies)

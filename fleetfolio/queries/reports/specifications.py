@@ -55,4 +55,6 @@ def latest_report_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrective_action_deadlines(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """By when each conditional certificate must be put right, what failed, and how many assets it affects."""
     inventory = read_table(spark, data_dir, "equipment_inventory")
-    return report_tables.corrective_actions(archived_reports(spark, data_dir), certificates(spark, data_dir), inventory, as_of)
+    return report_tables.corrective_actions(
+        archived_reports(spark, data_dir), certificates(spark, data_dir), inventory, as_of
+    )

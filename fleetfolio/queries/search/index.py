@@ -20,7 +20,9 @@ from fleetfolio.streaming.documents import CHUNK_TABLE
 from fleetfolio.streaming.upserts import feed_index
 
 
-def search_index_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None, embedder: Embedder = HASHING) -> DataFrame:
+def search_index_refresh(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, embedder: Embedder = HASHING
+) -> DataFrame:
     """Take new library files all the way into the vector index, and return the index."""
     index = refresh_index(Warehouse.at(spark, output), packed_files(data_dir, "library_files"), embedder)
     return index.read().select("source_uri", "chunk_position", "chunk_id", "embedding")
@@ -32,9 +34,13 @@ def embed_chunks(spark: SparkSession, data_dir: str, *, embedder: Embedder = HAS
     return with_embedding(chunks.select("chunk_id", "chunk_to_embed").distinct(), embedder=embedder)
 
 
-def index_build(spark: SparkSession, data_dir: str, *, output: str | None = None, embedder: Embedder = HASHING) -> DataFrame:
+def index_build(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, embedder: Embedder = HASHING
+) -> DataFrame:
     """Create the vector index of the current chunks unless it exists, and return it."""
-    index = get_or_create_index(Warehouse.at(spark, output), CHUNK_TABLE, library_chunks(spark, data_dir), embedder=embedder)
+    index = get_or_create_index(
+        Warehouse.at(spark, output), CHUNK_TABLE, library_chunks(spark, data_dir), embedder=embedder
+    )
     return index.read().select("chunk_id", "file_path", "chunk_position", "chunk_to_embed", "embedding")
 
 
@@ -54,10 +60,14 @@ def index_sync(
     index = get_or_create_index(Warehouse.at(spark, output), CHUNK_TABLE, earlier, embedder=embedder)
     before = index.read()
     index.sync(current)
-    return sync_report(before, index.read()).select("chunk_id", "action", "file_modified_at", "chunk_to_retrieve", "embedding")
+    return sync_report(before, index.read()).select(
+        "chunk_id", "action", "file_modified_at", "chunk_to_retrieve", "embedding"
+    )
 
 
-def index_stream_sync(spark: SparkSession, data_dir: str, *, output: str | None = None, embedder: Embedder = HASHING) -> DataFrame:
+def index_stream_sync(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, embedder: Embedder = HASHING
+) -> DataFrame:
     """Upsert newly delivered chunks into the index, and return it."""
     chunks = checked_chunks(stream_table(spark, data_dir, "prepared_documents"))
     index = get_or_create_index(Warehouse.at(spark, output), CHUNK_TABLE, chunks, embedder=embedder)
@@ -75,7 +85,9 @@ def index_clusters(spark: SparkSession, data_dir: str, *, output: str | None = N
     return clusters.assign(vectors)
 
 
-def learned_chunk_embeddings(spark: SparkSession, data_dir: str, *, output: str | None = None, dimension: int = 64) -> DataFrame:
+def learned_chunk_embeddings(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, dimension: int = 64
+) -> DataFrame:
     """Learn an embedding model from the library's own text, store it, and embed every chunk with it."""
     chunks = checkpointed(library_chunks(spark, data_dir).select("chunk_id", "chunk_to_embed"))
     model = learn_term_model(chunks, dimension=dimension)

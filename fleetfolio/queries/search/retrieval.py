@@ -46,14 +46,20 @@ def related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3, recall: fl
     return related.select("chunk_id", "rank", "related_chunk_id", "score")
 
 
-def dense_vector_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5, dimension: int = 64, recall: float = 0.6) -> DataFrame:
+def dense_vector_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = 5, dimension: int = 64, recall: float = 0.6
+) -> DataFrame:
     """For every supplied vector, its nearest others with the same label.
 
     Dense neighbours lie close together, so one that is missed is replaced by one nearly as good.
     """
-    vectors = read_table(spark, data_dir, "embeddings").where(F.isnotnull("label") & (F.array_size("embedding") == dimension))
+    vectors = read_table(spark, data_dir, "embeddings").where(
+        F.isnotnull("label") & (F.array_size("embedding") == dimension)
+    )
     search = Search("vec_id", ("neighbor_id",), k, other=("vec_id", "neighbor_id"))
-    found = approximate_nearest(vectors, vectors.withColumnRenamed("vec_id", "neighbor_id"), search, recall, within=("label",))
+    found = approximate_nearest(
+        vectors, vectors.withColumnRenamed("vec_id", "neighbor_id"), search, recall, within=("label",)
+    )
     return found.select("vec_id", "rank", "neighbor_id", "score")
 
 
@@ -69,7 +75,9 @@ def answer_questions(spark: SparkSession, data_dir: str, *, model: TextModel | N
     return answers.answers(reports, read_table(spark, data_dir, "search_questions"), model)
 
 
-def question_routing(spark: SparkSession, data_dir: str, *, trained_until: datetime = ROUTES_TRAINED_UNTIL) -> DataFrame:
+def question_routing(
+    spark: SparkSession, data_dir: str, *, trained_until: datetime = ROUTES_TRAINED_UNTIL
+) -> DataFrame:
     """Whether each question is one for document search or for the metric model."""
     return route_questions(read_table(spark, data_dir, "search_questions"), trained_until)
 

@@ -6,13 +6,14 @@ own. A statement reads others like tables by listing them in a ``-- uses:`` line
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
-def sql_statements(*further_folders: Path) -> dict[str, str]:
+@cache
+def sql_statements() -> dict[str, str]:
     """Every statement by name, with the statements it uses put in front as common table expressions."""
-    files = [file for folder in (Path(__file__).parent, *further_folders) for file in folder.rglob("*.sql")]
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.rglob("*.sql")}
     return {name: _assembled(name, texts) for name in sorted(texts)}
 
 

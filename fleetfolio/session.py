@@ -11,20 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def local_session(cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+LOCAL_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    # Text compresses so well that even a small shuffle partition is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording a Python call site for every Column costs more than many small queries do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams share generated code and Python workers with the rest of the session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Without Hadoop's native library, the default manager starts a process for most local file operations.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def local_session(
+    cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for one machine. On a cluster, pass the library your own session instead."""
-    defaults = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Recording a Python call site for every Column costs more than many small queries do.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("fleetfolio")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("fleetfolio").config("spark.driver.memory", memory)
+    return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,9 +14,6 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -80,7 +80,9 @@ class KeyedTable:
         if not state["folders"]:
             return self.upsert(rows, batch)
         with cached(rows):
-            return self.upsert(combine(rows.unionByName(with_keys_in(self._current(state), rows, state["keys"]))), batch)
+            return self.upsert(
+                combine(rows.unionByName(with_keys_in(self._current(state), rows, state["keys"]))), batch
+            )
 
     def _current(self, state: dict) -> DataFrame:
         rows = self._scan(state, state["folders"][:1])

@@ -20,16 +20,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table. Document tables too small to give every core a split are spread over the cores."""
-    rows = _scan(spark, data_dir, name)
+    """``scan_table``, with a document table that is too small to occupy the cores spread over them."""
+    rows = scan_table(spark, data_dir, name)
     return fill_cores(rows, rows) if name in DOCUMENT_TABLES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, spread like ``read_table``."""
     rows = stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
-    return fill_cores(rows, _scan(spark, data_dir, name)) if name in DOCUMENT_TABLES else rows
+    return fill_cores(rows, scan_table(spark, data_dir, name)) if name in DOCUMENT_TABLES else rows
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -53,7 +58,3 @@ def fill_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
-
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

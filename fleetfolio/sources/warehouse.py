@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetfolio.session import new_work_folder, run_together, shuffle_partitions
@@ -61,14 +61,16 @@ class Warehouse:
         """``replace`` several independent tables side by side."""
         return run_together(self.spark, {name: partial(self.replace, name, rows) for name, rows in tables.items()})
 
-    def replace_clustered(self, name: str, rows: DataFrame, by: str, files: int | None = None) -> DataFrame:
-        """Like ``replace``, with each data file holding its own sorted range of the column ``by``.
+    def replace_clustered(
+        self, name: str, rows: DataFrame, by: Sequence[Column | str], files: int | None = None
+    ) -> DataFrame:
+        """Like ``replace``, with each data file holding its own sorted range of ``by``.
 
         Parquet statistics then let a lookup skip all other files. By default there is one file per
         shuffle partition.
         """
         files = files or max(2, shuffle_partitions(self.spark))
-        return self.replace(name, rows.repartitionByRange(files, by).sortWithinPartitions(by))
+        return self.replace(name, rows.repartitionByRange(files, *by).sortWithinPartitions(*by))
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> AppendedTable:
         """Append what is new in ``stream``, exactly once even after a failed run, then stop."""

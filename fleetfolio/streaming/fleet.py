@@ -103,7 +103,12 @@ def raise_high_risk_alerts(
 
 
 def _fold(
-    warehouse: Warehouse, name: str, keys: Sequence[str], stream: DataFrame, combine: Step, reduce_batch: Step | None = None
+    warehouse: Warehouse,
+    name: str,
+    keys: Sequence[str],
+    stream: DataFrame,
+    combine: Step,
+    reduce_batch: Step | None = None,
 ) -> DataFrame:
     """Reduce each batch to one row per key, by default with ``combine``, and combine that with the stored row."""
     reduce_batch = reduce_batch or combine

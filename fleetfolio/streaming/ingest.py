@@ -29,7 +29,9 @@ def with_date_stamps(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumns({time_column: F.current_timestamp(), INGEST_DATE: F.current_date()})
 
 
-def ingest_files(warehouse: Warehouse, source: FileSource, suffix: str = ".pdf", name: str = "raw_reports") -> AppendedTable:
+def ingest_files(
+    warehouse: Warehouse, source: FileSource, suffix: str = ".pdf", name: str = "raw_reports"
+) -> AppendedTable:
     """Append the bytes, size and time of new files with this suffix. Their content is not inspected."""
     return warehouse.append(name, with_lineage(source.stream(warehouse.spark, f"*{suffix}")))
 
@@ -47,4 +49,6 @@ def ingest_feed(warehouse: Warehouse, name: str, path: str, schema: str | None =
 
 def ingest_feeds(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, AppendedTable]:
     """Ingest several feeds side by side, each into the raw table of its name."""
-    return run_together(warehouse.spark, {name: partial(ingest_feed, warehouse, name, path) for name, path in paths.items()})
+    return run_together(
+        warehouse.spark, {name: partial(ingest_feed, warehouse, name, path) for name, path in paths.items()}
+    )

@@ -30,7 +30,9 @@ def feed_table(
             write(rows, batch)
 
     progress = f"{table.path}/_progress/{table.describe()['id']}"
-    return run_stream(stream.writeStream.foreachBatch(write_once).option("checkpointLocation", progress), mode, interval)
+    return run_stream(
+        stream.writeStream.foreachBatch(write_once).option("checkpointLocation", progress), mode, interval
+    )
 
 
 def feed_index(

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from fleetfolio.operators.embedding import HASHING, Embedder
 from fleetfolio.operators.extraction import decode_replies
 from fleetfolio.plans.documents import CERTIFICATE_JOB
+from fleetfolio.queries.statements import sql_statements
 from fleetfolio.sources.schemas import SCHEMAS
 
 
@@ -35,6 +36,12 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(name: str, folder: str) -> pa.Table:
+    """What the query's SQL statement gives on the tables in the folder."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql_statements()[name]).to_arrow_table()
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; columns that a row does not give are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))

@@ -61,7 +61,9 @@ def test_chunks_equal_a_character_by_character_cut(spark, size, overlap, documen
     ]
     chunks = chunk_documents(decode_trees(table(spark, "parsed_reports", rows)), size=size, overlap=overlap)
     found = sorted(chunks.collect())
-    assert [tuple(row)[3:] for row in found] == [row for each in documents for row in chunks_by_hand(each, size, overlap)]
+    assert [tuple(row)[3:] for row in found] == [
+        row for each in documents for row in chunks_by_hand(each, size, overlap)
+    ]
     assert len({row.chunk_id for row in found}) == len(found)
 
 
@@ -114,7 +116,9 @@ def test_only_the_newest_version_of_a_file_has_current_chunks(spark):
 def test_changes_compare_null_as_equal_and_ignore_other_columns(spark):
     old = spark.createDataFrame([(1, None, 0), (2, None, 0), (3, None, None)], "id int, text string, seen int")
     new = spark.createDataFrame([(1, None, 9), (2, "", 0), (4, None, None)], old.schema)
-    assert keyed(table_changes(old, new, "id", ["text"]), "id", "change_type") == {2: "update", 3: "delete", 4: "insert"}
+    assert keyed(table_changes(old, new, "id", ["text"]), "id", "change_type") == {
+        2: "update", 3: "delete", 4: "insert"
+    }
 
 
 def test_the_default_embedding_equals_hashing_by_hand(spark):
@@ -130,4 +134,6 @@ def test_the_default_embedding_equals_hashing_by_hand(spark):
 def test_any_text_to_vector_function_can_be_the_model(spark):
     lengths = Embedder("length", 2, lambda: lambda texts: [[len(text), 1] for text in texts], batch_size=2)
     rows = spark.createDataFrame([("a",), (None,), (None,), (None,), ("abc",)], "text string").coalesce(1)
-    assert [row.embedding for row in with_embedding(rows, "text", lengths).collect()] == [[1, 1], None, None, None, [3, 1]]
+    assert [
+        row.embedding for row in with_embedding(rows, "text", lengths).collect()
+    ] == [[1, 1], None, None, None, [3, 1]]

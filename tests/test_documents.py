@@ -5,6 +5,7 @@ import io
 import json
 import zipfile
 from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetfolio.functions import markup
 from fleetfolio.functions.models import python_text_model
 from fleetfolio.operators import catalog, extraction, report_tables
+from fleetfolio.operators.chunking import chunk_documents
 from fleetfolio.operators.contents import readable_contents
 from fleetfolio.operators.field_sets import CERTIFICATE, COMPONENT
 from fleetfolio.operators.figures import figure_descriptions
@@ -35,7 +37,7 @@ def with_tables(spark, **documents):
 
 def test_elements_come_in_order_with_pages_and_clean_text(spark):
     source = (
-        '﻿<html><script>"<p>no</p>"</script><style>p{}</style><p>before</p><!-- <section><p>no</p> -->'
+        '\ufeff<html><script>"<p>no</p>"</script><style>p{}</style><p>before</p><!-- <section><p>no</p> -->'
         '<SECTION id="1"><H1 title="a>b"> A\t&amp;\n <b>B</b>\xa0</H1><pre>no</pre><p></p></section><section></section>'
         "<section><TABLE><tr><td> &lt; </td></tr></TABLE><figure><img src=x> </figure>"
         "<figure><figcaption>1 < 2 &lt;b&gt;</figcaption></figure><h2>End</h2></section></html> \n"
@@ -59,10 +61,37 @@ def test_unreadable_files_are_marked_and_sound_empty_ones_give_no_row(spark):
     assert keyed(failed_files(parsed), "file_path", "reason")["binary"] == "invalid_utf8"
 
 
+def test_no_tag_soup_fails_any_document_stage(spark):
+    tags = [
+        f"<{slash}{name}>" for name in "section h1 h2 p table tr td th figure script".split() for slash in ("", "/")
+    ]
+    pieces = [
+        *tags, "<table><tr><td>", "</tr></table>", "<td>", "<", ">", "<!--", "-->", '<p a="', "&", "&#x;", "Weight", "🔧"
+    ]
+    random = Random(0)
+    soups = {str(number): page(*random.choices(pieces, k=random.randrange(40))) for number in range(3000)}
+    documents = report_tables.with_test_summary(report_tables.with_report_date(reports(spark, soups)))
+    assert len(documents.collect()) == len(soups)
+    for stage in (report_tables.cells, chunk_documents, figure_descriptions):
+        assert stage(documents).collect()
+
+
+def test_paragraphs_that_are_never_closed_are_read_in_one_scan(spark):
+    parsed = parse_files(files(spark, {"a": page("<p>open <a <b " * 100_000, "</p>")}))
+    assert element_rows(parsed).where("content = 'open <a <b'").count() == 100_000
+
+
+def test_a_tree_may_come_as_a_variant(spark):
+    rows = spark.sql("""SELECT parse_json('{"document": {"elements": [{"content": "x"}]}}') AS parsed_doc""")
+    assert readable_contents(decode_trees(rows)).first().document_text == "x"
+
+
 def test_parser_options(spark):
     parser = LayoutParser({"h3": "title", "figure": "figure"}, describe_figures=False)
     parsed = parse_files(files(spark, {"a": page("<h3>T</h3><p>x</p><figure>F</figure>")}), parser)
-    assert [tuple(row)[3:] for row in element_rows(parsed).collect()] == [("title", 1, "T", None), ("figure", 1, None, None)]
+    assert [tuple(row)[3:] for row in element_rows(parsed).collect()] == [
+        ("title", 1, "T", None), ("figure", 1, None, None)
+    ]
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -98,7 +127,9 @@ def test_only_an_absent_or_null_error_status_passes(spark):
         "text": ("error_status", "[]"),
         **dict.fromkeys(["trailing", "array", "nothing"], ("invalid_json", None)),
     }
-    contents = readable_contents(trees).select("file_path", "document_text", "num_pages", "num_tables", "table_contents")
+    contents = readable_contents(trees).select(
+        "file_path", "document_text", "num_pages", "num_tables", "table_contents"
+    )
     assert sorted(map(tuple, contents.collect())) == [("absent", "", None, None, None), ("null", "", 0, 0, [])]
 
 
@@ -213,7 +244,9 @@ def test_a_letter_gets_the_fields_that_look_like_those_of_other_reports(spark):
     labelled = {"Manufacturer": "Acme Machine Co.", "Model Number": "PX-100", "Weight": "5.5 kg", "IP Rating": "IP20"}
     letter = "<p>Dear all, the PX-77 (made by us) has 12.25 kg. Regards, Acme Machine Co.</p>"
     documents = reports(spark, {"form": page(f"<p>{'x' * 9000} PX-1</p>", cover(labelled)), "letter": page(letter)})
-    found = fields_by_corpus(documents).orderBy("file_path").select("manufacturer", "model_number", "weight_kg", "ip_rating")
+    found = fields_by_corpus(documents).orderBy("file_path").select(
+        "manufacturer", "model_number", "weight_kg", "ip_rating"
+    )
     assert list(map(tuple, found.collect())) == [
         ("Acme Machine Co.", "PX-100", 5.5, "IP20"),
         ("Acme Machine Co.", "PX-77", 12.25, None),
@@ -224,7 +257,9 @@ def test_prose_gives_the_fields_of_reports_whose_cover_is_hidden(spark, large_da
     documents = landed_reports(spark, large_data)
     hidden = F.crc32("file_path") % 10 == 0
     found = fields_by_corpus(documents.withColumn("document_text", F.when(~hidden, F.col("document_text"))))
-    truth = extraction.with_fields(documents.where(hidden)).select("file_path", F.struct(*CERTIFICATE.names).alias("truth"))
+    truth = extraction.with_fields(documents.where(hidden)).select(
+        "file_path", F.struct(*CERTIFICATE.names).alias("truth")
+    )
     both = records(found.join(truth, "file_path"))
     for name in CERTIFICATE.names[:11]:
         known = [row for row in both if row["truth"][name] is not None]
@@ -233,7 +268,9 @@ def test_prose_gives_the_fields_of_reports_whose_cover_is_hidden(spark, large_da
 
 def test_a_model_sees_every_window_of_a_long_text(spark):
     def spot(prompts):
-        return [json.dumps({"ip_rating": next((word for word in ("IP1", "IP2") if word in text), None)}) for text in prompts]
+        return [
+            json.dumps({"ip_rating": next((word for word in ("IP1", "IP2") if word in text), None)}) for text in prompts
+        ]
 
     documents = texts(spark, long=f"{'x' * 20_000} IP2 {'x' * 20_000} IP1", empty="")
     found = fields_by_model(documents, python_text_model(lambda: spot))

@@ -86,7 +86,9 @@ def test_matching_is_exact_and_unknown_sites_drop_out(spark):
 def test_the_most_serious_risk_wins(spark):
     late = TODAY - timedelta(1)
     assets = [asset("A"), asset("B", next_inspection_due=late)]
-    assets += [asset(key, manufacturer="Other", next_inspection_due=due) for key, due in zip("CDE", (late, TODAY, None))]
+    assets += [
+        asset(key, manufacturer="Other", next_inspection_due=due) for key, due in zip("CDE", (late, TODAY, None))
+    ]
     emergency = {"work_order_type": "Emergency Repair", "status": "Completed"}
     orders = [{"asset_id": "A", "status": "In Progress"}, *[{"asset_id": key, **emergency} for key in "CCCDDDEE"]]
     rows = maintained(view(spark, assets, [{**LINE, "certification_status": "CONDITIONAL"}]), orders)

@@ -44,7 +44,9 @@ def test_forecast_ignores_later_and_undated_orders(spark, tiny_data):
 
 def test_forecast_without_history_still_gives_a_probability(spark):
     bought = {"old": FORECAST_CUTOFF.date() - timedelta(900), "new": FORECAST_CUTOFF.date(), "undated": None}
-    inventory = table(spark, "equipment_inventory", [{"asset_id": key, "purchase_date": day} for key, day in bought.items()] * 2)
+    inventory = table(
+        spark, "equipment_inventory", [{"asset_id": key, "purchase_date": day} for key, day in bought.items()] * 2
+    )
     [row] = emergency_forecast(inventory, table(spark, "work_orders", []), FORECAST_CUTOFF).collect()
     assert row.asset_id == "old"
     assert 0 < row.probability < 1
@@ -52,7 +54,9 @@ def test_forecast_without_history_still_gives_a_probability(spark):
 
 def test_learned_fields_agree_with_the_replies_they_never_saw(spark, large_data):
     predicted = learned_field_extraction(spark, large_data).toPandas().set_index("file_path")
-    assert len(predicted) == archived_reports(spark, large_data).where(F.col("ingested_at") >= FIELDS_TRAINED_UNTIL).count()
+    assert len(predicted) == archived_reports(spark, large_data).where(
+        F.col("ingested_at") >= FIELDS_TRAINED_UNTIL
+    ).count()
     replied = certificates(spark, large_data).toPandas().set_index("file_path").reindex(predicted.index)
     for name in LEARNED_FIELDS:
         assert predicted[name].notna().all()
@@ -61,7 +65,9 @@ def test_learned_fields_agree_with_the_replies_they_never_saw(spark, large_data)
 
 def test_a_text_without_known_words_gets_the_most_common_label(spark):
     rows = [("red", "a", None), ("red", "a", None), ("blue", "b", None), ("blue", "b", None), ("", "b", None)]
-    rules = learn_rules(spark.createDataFrame(rows, "text string, kind string, unseen string"), "text", ["kind", "unseen"])
+    rules = learn_rules(
+        spark.createDataFrame(rows, "text string, kind string, unseen string"), "text", ["kind", "unseen"]
+    )
     texts = spark.createDataFrame([(1, "RED!"), (2, "green"), (3, None)], "id int, text string")
     found = apply_rules(rules, texts, ["id"], "text", ["kind", "unseen"])
     assert sorted(map(tuple, found.collect())) == [(1, "a", None), (2, "b", None), (3, "b", None)]
@@ -73,7 +79,10 @@ def test_routing_is_accurate_on_later_questions_and_blind_to_their_labels(spark,
     held_out = questions.where(later).dropna(subset=["question", "route"]).join(routed, "question_id")
     assert held_out.agg(F.avg(F.expr("int(route = predicted_route)"))).first()[0] >= 0.85
     disguised = questions.withColumns(
-        {"route": F.when(later, "data").otherwise(F.col("route")), "question": F.concat(F.lit(" "), F.upper("question"))}
+        {
+            "route": F.when(later, "data").otherwise(F.col("route")),
+            "question": F.concat(F.lit(" "), F.upper("question")),
+        }
     )
     assert_same_rows(route_questions(disguised, ROUTES_TRAINED_UNTIL), routed)
 
@@ -81,8 +90,12 @@ def test_routing_is_accurate_on_later_questions_and_blind_to_their_labels(spark,
 @pytest.mark.parametrize(("label", "expected"), [("data", "data"), ("Data", "documents")])
 def test_routing_falls_back_to_documents(spark, label, expected):
     earlier = {"asked_at": ROUTES_TRAINED_UNTIL - timedelta(1), "route": label}
-    rows = [{"question_id": number, "question": text, **earlier} for number, text in enumerate(["count", "", " ", None])]
-    found = keyed(route_questions(table(spark, "search_questions", rows), ROUTES_TRAINED_UNTIL), "question_id", "predicted_route")
+    rows = [
+        {"question_id": number, "question": text, **earlier} for number, text in enumerate(["count", "", " ", None])
+    ]
+    found = keyed(
+        route_questions(table(spark, "search_questions", rows), ROUTES_TRAINED_UNTIL), "question_id", "predicted_route"
+    )
     assert found == {0: expected, 1: "documents", 2: "documents", 3: "documents"}
 
 
@@ -101,7 +114,9 @@ def test_learned_embeddings_group_topics_and_the_stored_model_reproduces_them(sp
 
 
 def test_a_model_of_a_tiny_corpus_keeps_its_dimension(spark):
-    model = learn_term_model(spark.createDataFrame([("pump seal",), ("pump",), ("?",), (None,)], "chunk_to_embed string"))
+    model = learn_term_model(
+        spark.createDataFrame([("pump seal",), ("pump",), ("?",), (None,)], "chunk_to_embed string")
+    )
     lower, upper, unknown = model.embed(["pump seal", "PUMP, SEAL", "fan"])
     assert lower.shape == (64,)
     assert np.array_equal(lower, upper)

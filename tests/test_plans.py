@@ -41,7 +41,13 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, configure,
 
 @pytest.mark.parametrize(
     ("name", "tables"),
-    [("asset_counts", 2), ("pass_rate_by_type", 3), ("financial_metrics", 3), ("cost_by_facility", 3), ("risk_metrics", 4)],
+    [
+        ("asset_counts", 2),
+        ("pass_rate_by_type", 3),
+        ("financial_metrics", 3),
+        ("cost_by_facility", 3),
+        ("risk_metrics", 4),
+    ],
 )
 def test_metrics_scan_only_the_tables_they_need_and_stay_in_the_jvm(spark, tiny_data, name, tables):
     plan = executed_plan(QUERIES[name](spark, tiny_data))

@@ -1,14 +1,16 @@
 """Every named query against its SQL statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.queries.statements import sql_statements
 from fleetfolio.sources.schemas import SCHEMAS
-from tests.support import assert_same_rows, duckdb_over, land
+from tests.support import assert_same_rows, land, stated_result
 
 QUERIES = named_queries()
-STATEMENTS = sql_statements()
+STATED = sorted(QUERIES.keys() & sql_statements().keys())
 
 # Reports that have a line for each of a fixed list, or a grand total, even without input.
 ROWS_WITHOUT_INPUT = {
@@ -21,21 +23,32 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_all(spark, folder, names):
+    """Each query's outcome as a future. Small queries mostly wait, so several run at a time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def results(spark, small_data):
+    return run_all(spark, small_data, STATED)
+
+
 @pytest.fixture(scope="module")
-def empty_data(tmp_path_factory):
+def results_without_input(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         land(folder, name, [])
-    return str(folder)
+    return run_all(spark, str(folder), QUERIES)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_equals_its_statement(spark, small_data, name):
-    expected = duckdb_over(small_data).sql(STATEMENTS[name]).to_arrow_table()
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(results, small_data, name):
+    expected = stated_result(name, small_data)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, small_data), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_runs_on_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(results_without_input, name):
+    assert results_without_input[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -90,9 +90,13 @@ def test_approximate_search_meets_its_recall_with_hot_groups_and_copies(spark, m
     groups = np.array([0] * 2500 + [1] * 450 + [2] * 47 + [3] * 2 + [4])
     rows = points(spark, matrix, group=groups)
     found = approximate_nearest(rows, as_candidates(rows), NEIGHBOURS, 0.9, ("group",), cell_rows=50)
-    assert 0.85 <= recall(found.collect(), cosines(matrix, (groups[:, None] == groups) & ~np.eye(3000, dtype=bool)), 3) < 1
+    assert 0.85 <= recall(
+        found.collect(), cosines(matrix, (groups[:, None] == groups) & ~np.eye(3000, dtype=bool)), 3
+    ) < 1
     shuffled = rows.repartition(7, "embedding")
-    assert_same_rows(approximate_nearest(shuffled, as_candidates(shuffled), NEIGHBOURS, 0.9, ("group",), cell_rows=50), found)
+    assert_same_rows(
+        approximate_nearest(shuffled, as_candidates(shuffled), NEIGHBOURS, 0.9, ("group",), cell_rows=50), found
+    )
 
 
 def test_copies_beyond_any_need_are_not_candidates(spark):
@@ -108,6 +112,16 @@ def test_a_query_whose_cells_hold_only_its_own_document_is_answered_exactly(spar
     assert recall(found.collect(), cosines(matrix, owners[:, None] != owners), 3) > 0.99
 
 
+@pytest.mark.parametrize("within", [(), ("group",)])
+def test_a_stored_cell_index_answers_like_the_one_that_was_built(spark, warehouse, within):
+    rows = points(spark, np.random.default_rng(5).normal(size=(900, 4)), group=np.arange(900) % 2)
+    built = CellIndex.build(as_candidates(rows), within, cell_rows=25)
+    built.store(warehouse, "cells")
+    found = CellIndex.load(warehouse, "cells").search(rows.where("id < 2"), NEIGHBOURS, probes=3)
+    assert found.count() == 6
+    assert_same_rows(found, built.search(rows, NEIGHBOURS, probes=3).where("id < 2"))
+
+
 def test_approximate_answers_to_questions(spark, large_data):
     exact = records(retrieval.similarity_search(spark, large_data))
     least = {row["question_id"]: row["score"] for row in exact if row["rank"] == 5}
@@ -167,12 +181,16 @@ def test_few_different_vectors_give_one_cluster_each(spark):
 def test_answers_quote_and_cite_or_say_that_there_is_none(spark):
     def report(kind, number, threshold):
         identity = cover({"Equipment Type": kind, "Certification ID": f"C-{number}", "Model Number": f"M-{number}"})
-        tests = html_table(["Test Name", "Threshold", "Result"], ["Salt Fog", threshold, "FAIL"], ["Heat", "90", "PASS"])
+        tests = html_table(
+            ["Test Name", "Threshold", "Result"], ["Salt Fog", threshold, "FAIL"], ["Heat", "90", "PASS"]
+        )
         return page(identity, tests)
 
     documents = reports(spark, {"pump": report("Pump", 1, "&gt; 48 h"), "fan": report("Fan", 2, "&gt; 12 h")})
     # The questions are made up.
-    asked = ["Which tests failed for the pump?", "What is the salt fog threshold of a fan?", "Who sells pumps?", "?", None]
+    asked = [
+        "Which tests failed for the pump?", "What is the salt fog threshold of a fan?", "Who sells pumps?", "?", None
+    ]
     questions = table(spark, "search_questions", [{"question_id": n, "question": text} for n, text in enumerate(asked)])
     found = answers.answers(documents, questions)
     assert keyed(found, "question_id", "answer") == {

@@ -38,7 +38,9 @@ def chunks(spark, *rows):
 )
 def test_name_patterns(spark, pattern, expected):
     paths = ["a.pdf", "b.PDF", "c.doc", "d.docx", "e.pdf.tmp", "x.pdf/f", "x/b (1)+.pdf"]
-    assert {row.file_path for row in matching_files(files(spark, dict.fromkeys(paths, "")), pattern).collect()} == expected
+    assert {
+        row.file_path for row in matching_files(files(spark, dict.fromkeys(paths, "")), pattern).collect()
+    } == expected
 
 
 def test_a_manifest_lists_real_files_unescaped_and_empty_ones_too(spark, tmp_path):
@@ -107,7 +109,9 @@ def test_index_life_cycle(spark, warehouse):
     get_or_create_index(warehouse, "notes", chunks(spark, ("a", "x", 1)))
     again = get_or_create_index(warehouse, "notes", chunks(spark, ("b", "y", 1)))
     assert keyed(again.read(), "chunk_id", "version") == {"a": 1}
-    assert get_index(warehouse, "notes_vs_index").spec == IndexSpec("notes", "chunk_id", "chunk_to_embed", HASHING.name, 256)
+    assert get_index(warehouse, "notes_vs_index").spec == IndexSpec(
+        "notes", "chunk_id", "chunk_to_embed", HASHING.name, 256
+    )
 
     present = set(Path(warehouse.root).rglob("*"))
     drop_index(warehouse, "notes_vs_index")

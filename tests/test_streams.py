@@ -18,7 +18,6 @@ from fleetfolio.operators.vector_index import get_or_create_index
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.registry import named_queries
-from fleetfolio.queries.statements import sql_statements
 from fleetfolio.sources.files import FileFolder
 from fleetfolio.sources.schemas import FEEDS, SCHEMAS
 from fleetfolio.sources.tables import stream_table, table_path
@@ -29,13 +28,13 @@ from tests.support import (
     assert_same_rows,
     counting_embedder,
     cover,
-    duckdb_over,
     failing_embedder,
     keyed,
     land,
     page,
     prepared,
     records,
+    stated_result,
 )
 
 QUERIES = named_queries()
@@ -77,8 +76,7 @@ def test_shuffled_deliveries_and_a_replay_equal_one_batch(spark, small_data, tmp
             land(landing, table, tables[table].filter(lots == delivery))
         QUERIES[name](spark, landing, output=output)
     forget_last_commits(output)
-    expected = duckdb_over(small_data).sql(sql_statements()[name]).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, landing, output=output), expected)
+    assert_same_rows(QUERIES[name](spark, landing, output=output), stated_result(name, small_data))
 
 
 @pytest.mark.parametrize("name", ["work_order_upsert_stream", "high_risk_alert_stream"])
@@ -127,7 +125,9 @@ def test_the_document_job_resumes_and_asks_the_model_once_per_file(spark, wareho
     (folder / "a.pdf").write_text(page(cover({}), "<figure>F</figure>"))
     (folder / "cut.pdf").write_text("<html>")
     with pytest.raises(PySparkException, match="model is down"):
-        replace(job, extractor=ModelExtractor(lambda _: F.raise_error("model is down").cast("string"))).refresh(warehouse, source)
+        replace(
+            job, extractor=ModelExtractor(lambda _: F.raise_error("model is down").cast("string"))
+        ).refresh(warehouse, source)
     job.refresh(warehouse, source)
     (folder / "b.pdf").write_text(page())
     stored = job.refresh(warehouse, source)
