@@ -7,8 +7,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetfolio.functions.top_matches import Search
 from fleetfolio.operators.fleet_model import EQUIPMENT_METRICS
-from fleetfolio.operators.similarity import Search
 from fleetfolio.operators.vector_index import INDEX_SUFFIX, get_index
 from fleetfolio.plans.equipment import refresh_equipment, refreshed_views
 from fleetfolio.plans.search import refresh_index

@@ -1,30 +1,34 @@
-"""The document assistant: find passages for questions, and answer from the reports' own statements."""
+"""The document assistant: find passages for questions, and answer them from the reports alone.
+
+``documents`` carry a tree, its contents and the certificate fields throughout.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.functions import markup
-from fleetfolio.functions.arrays import let
 from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.text import words
+from fleetfolio.functions.top_matches import Search
 from fleetfolio.operators.chunking import chunk_documents
 from fleetfolio.operators.contents import elements_of
-from fleetfolio.operators.embedding import HASHING, Embedder, hashing_embedder, with_embedding
-from fleetfolio.operators.relational import computed_once, greatest_per_key
+from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
+from fleetfolio.operators.relational import computed_once, lookup_join
 from fleetfolio.operators.report_tables import CITATION, body_rows
-from fleetfolio.operators.similarity import Search, nearest
+from fleetfolio.operators.similarity import nearest
+from fleetfolio.session import checkpointed
 
-NOT_FOUND = "The reports do not contain an answer to this question."
-INSTRUCTION = "Answer the question from the evidence alone. Keep its exact values and its citation."
+NOT_FOUND = "No answer to this question was found in the reports."
+QUOTATION = "The report on the %s (%s) states: %s"
+INSTRUCTION = (
+    "Use only the passages below. Repeat values as they are printed, name the certificate and model that "
+    "each comes from, and say so if the passages do not settle the question."
+)
 
 # Words that shape a question but do not say what it is about.
 STOP_WORDS = """
     a about an and any are at by did do does for from give has have how in is it its list me of on or report
-    reports say show tell that the their to was were what when where which who why with
-""".split()
-
-# Whole reports have many more words than chunks, so they get more room.
-REPORT_EMBEDDER = hashing_embedder(1024)
+    say show tell that the their to was were what when where which who why with
+"""
 
 
 def cited_passages(
@@ -36,90 +40,79 @@ def cited_passages(
     return nearest(with_embedding(questions, "question", embedder), with_embedding(chunks, embedder=embedder), search)
 
 
-def answers(
-    documents: DataFrame,
-    questions: DataFrame,
-    model: TextModel | None = None,
-    reports_read: int = 16,
-    min_coverage: float = 0.75,
-) -> DataFrame:
-    """One answer per question, quoting table rows and sentences of one report, or saying that there is none.
+def written_answers(passages: DataFrame, questions: DataFrame, model: TextModel) -> DataFrame:
+    """Have a language model answer each question from its ``cited_passages``. Without any, it is not asked."""
+    cited = F.struct("rank", F.format_string("[%s] %s", _source(), "passage").alias("text"))
+    contexts = passages.groupBy("question_id").agg(F.sort_array(F.collect_list(cited))["text"].alias("evidence"))
+    prompt = F.concat(F.lit(f"{INSTRUCTION}\n\n"), F.array_join("evidence", "\n\n"), F.lit("\n\n"), "question")
+    return _answered(questions.join(contexts, "question_id", "left"), model(prompt))
 
-    The most similar reports are read in full. A statement is evidence if, together with the name of
-    its report's equipment, it has at least the share ``min_coverage`` of the question's terms. A
-    ``model``, if given, rewords the answers that were found.
-    """
-    equipment = F.concat_ws(" ", "manufacturer", "equipment_type")
-    reports = documents.withColumns({"equipment": equipment, "paragraphs": elements_of("text")["content"]})
-    reports = reports.withColumn("embedding", REPORT_EMBEDDER(markup.without_tags(F.col("document_text"), " ")))
-    topic = F.array_except(words("question"), F.lit(STOP_WORDS))
-    asked = questions.withColumn("embedding", REPORT_EMBEDDER(F.array_join(topic, " ")))
-    search = Search(
-        "question_id", ("file_path",), reports_read, (*CITATION, "equipment", "table_contents", "paragraphs")
-    )
 
-    wanted = questions.select("question_id", _stems(topic).alias("terms"))
-    read = computed_once(nearest(asked, reports, search).join(wanted, "question_id"), "best", _best_statements())
-    supported = read.select("question_id", "rank", "file_path", *CITATION, "equipment", "best.*")
-    best = greatest_per_key(
-        supported.where(F.col("coverage") >= min_coverage), ["question_id"], ["coverage", -F.col("rank")]
-    )
+def quoted_answers(documents: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answer each question without a model, by quoting table rows and sentences of one report.
 
-    source = F.concat_ws(", ", F.coalesce("certification_id", "file_path"), F.concat(F.lit("model "), "model_number"))
-    quoted = F.concat(
-        F.lit("The report on the "),
-        "equipment",
-        F.lit(" ("),
-        source,
-        F.lit(") states: "),
-        F.array_join("evidence", " "),
-    )
-    worded = model(
-        F.concat(F.lit(f"{INSTRUCTION}\nQuestion: "), "question", F.lit("\nEvidence: "), quoted)
-    ) if model else quoted
-    return questions.join(best, "question_id", "left").select(
-        "question_id",
-        F.isnotnull("evidence").alias("found"),
-        F.coalesce(worded, quoted, F.lit(NOT_FOUND)).alias("answer"),
-        "file_path",
-        *CITATION,
-        "evidence",
+    A statement is evidence if it, together with the name of its report's equipment, has every term
+    of the question. Of the ``matching_reports``, the one with the greatest certification id is
+    quoted, but one that answers from a table comes before one that only has prose.
+    """
+    asked = questions.withColumn("topic", F.sort_array(F.array_except(_terms("question"), _terms(F.lit(STOP_WORDS)))))
+    evidence = _evidence(checkpointed(_statements(documents)), asked.select("topic").distinct())
+    reports = evidence.groupBy("topic", "file_path", *CITATION, "equipment").agg(
+        F.max("in_table").alias("from_table"),
+        F.sort_array(F.collect_list(F.struct("position", "text")))["text"].alias("evidence"),
     )
+    best = F.max(F.struct("from_table", *CITATION, "file_path", "equipment", "evidence"))
+    chosen = reports.groupBy("topic").agg(best.alias("best"), F.count("*").alias("matching_reports"))
+    quote = F.format_string(QUOTATION, "equipment", _source(), F.array_join("evidence", " "))
+    found = lookup_join(asked, chosen.select("*", "best.*"), ["topic"])
+    return _answered(found, quote, "file_path", *CITATION, "matching_reports")
 
 
-def _statements() -> Column:
-    """A report's table rows, each cell named by its header, and its sentences."""
+def _statements(documents: DataFrame) -> DataFrame:
+    """Each table row, with its cells named by their headers, and each sentence, with its terms."""
 
     def spelt_out(_table: Column, _row: Column, headers: Column, cells: Column) -> Column:
         named = F.zip_with(headers, cells, lambda header, cell: F.when(cell != "", F.concat_ws(": ", header, cell)))
-        return F.concat(F.array_join(named, "; "), F.lit("."))
+        return statement(F.concat(F.array_join(named, "; "), F.lit(".")), in_table=True)
+
+    def statement(text: Column, in_table: bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(in_table).alias("in_table"))
+
+    sentences = F.split(F.array_join(elements_of("text")["content"], "\n"), r"\n|(?<=[.!?]) (?=\p{Lu})")
+    listed = F.concat(body_rows(spelt_out), F.transform(sentences, lambda text: statement(text, in_table=False)))
+    named = documents.withColumn("equipment", F.concat_ws(" ", "manufacturer", "equipment_type"))
+    return (
+        computed_once(named, "identity_terms", _terms(F.concat_ws(" ", "equipment", *CITATION)))
+        .select("*", F.posexplode(listed).alias("position", "statement"))
+        .select("file_path", *CITATION, "equipment", "identity_terms", "position", "statement.*")
+        .withColumn("terms", F.array_union("identity_terms", _terms("text")))
+    )
 
-    sentences = F.split(F.array_join("paragraphs", "\n"), r"\n|(?<=[.!?]) (?=\p{Lu})")
-    return F.array_distinct(F.concat(body_rows(spelt_out), sentences))
 
+def _evidence(statements: DataFrame, topics: DataFrame) -> DataFrame:
+    """The statements that have all terms of a topic, at least one of them in their own text.
 
-def _best_statements() -> Column:
-    """The report's statements that have the most of the question's ``terms``, and the share they cover."""
-    beyond_identity = F.array_except("terms", _stems(words(F.concat_ws(" ", "equipment", *CITATION))))
+    Such a statement has the topic's rarest term, so the topic is joined on that term alone.
+    """
+    postings = statements.withColumn("term", F.explode("terms"))
+    frequencies = postings.groupBy("term").count()
+    weighed = lookup_join(topics.withColumn("term", F.explode("topic")), frequencies, ["term"])
+    anchors = weighed.groupBy("topic").agg(F.min(F.struct("count", "term"))["term"].alias("term"))
+    return lookup_join(postings, anchors, ["term"]).where(
+        "array_size(array_except(topic, terms)) = 0 AND array_size(array_except(topic, identity_terms)) > 0"
+    )
 
-    def best_for(sought: Column) -> Column:
-        def scored(statement: Column) -> Column:
-            hits = F.array_size(F.array_intersect(sought, _stems(words(statement))))
-            return F.struct(hits.alias("hits"), statement.alias("text"))
 
-        def best_of(statements: Column, most: Column) -> Column:
-            coverage = 1 - F.try_divide(F.array_size(sought) - most, F.array_size("terms"))
-            evidence = F.filter(statements, lambda statement: statement["hits"] == most)["text"]
-            return F.when(most > 0, F.struct(coverage.alias("coverage"), evidence.alias("evidence")))
+def _terms(text: Column | str) -> Column:
+    """The words of a text without a plural or past-tense ending."""
+    return words(F.regexp_replace(text, r"(?i)(?<=\p{L}{3})(?:e?s|ed?)\b", ""))
 
-        return let(
-            F.transform(_statements(), scored),
-            lambda found: let(F.array_max(found["hits"]), lambda most: best_of(found, most)),
-        )
 
-    return let(beyond_identity, best_for)
+def _source() -> Column:
+    return F.concat_ws(", ", F.coalesce("certification_id", "file_path"), F.concat(F.lit("model "), "model_number"))
 
 
-def _stems(terms: Column) -> Column:
-    """The different terms without a plural or past-tense ending."""
-    return F.array_distinct(F.transform(terms, lambda term: F.regexp_replace(term, r"(?<=\p{L}{3})(e?s|ed?)\z", "")))
+def _answered(questions: DataFrame, answer: Column, *carried: str) -> DataFrame:
+    found = F.isnotnull("evidence")
+    text = F.when(found, answer).otherwise(NOT_FOUND)
+    return questions.select("question_id", found.alias("found"), text.alias("answer"), *carried, "evidence")

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetfolio.functions.top_matches import Search
 from fleetfolio.functions.vectors import from_matrix, squared_distances, to_matrix, unit_rows
 from fleetfolio.operators.clustering import fit_centres, least_draws, seed_vectors
 from fleetfolio.operators.relational import lookup_join
-from fleetfolio.operators.similarity import Search, nearest, nearest_within
+from fleetfolio.operators.similarity import nearest, nearest_within, usable
 from fleetfolio.session import checkpointed
 from fleetfolio.sources.folders import Location
 from fleetfolio.sources.warehouse import Warehouse
@@ -132,14 +133,14 @@ class CellIndex:
 
     def exact_search(self, queries: DataFrame, search: Search) -> DataFrame:
         if self.within:
-            return nearest_within(queries, self.candidates, search, list(self.within))
+            return nearest_within(queries, self.candidates, search, self.within)
         return nearest(queries, self.candidates, search)
 
     def probes_for(self, queries: DataFrame, search: Search, recall: float) -> int:
         """How many cells queries like these must visit to find the share ``recall`` of their true neighbours."""
         if self.cell_count <= MIN_PROBES:
             return MIN_PROBES
-        split = self._with_cell_count(search.queries(queries, *self.within)).where("cell_count > 1")
+        split = self._with_cell_count(usable(queries, *search.query_columns, *self.within)).where("cell_count > 1")
         trials = least_draws(split.withColumn("draw", F.xxhash64(search.query_key)), TRIAL_QUERIES, queries.count())
         answers = self.exact_search(queries.sparkSession.createDataFrame(trials), replace(search, carried=("cell",)))
         true_cells = answers.select(search.query_key, "cell").collect()
@@ -157,12 +158,11 @@ class CellIndex:
         """The best candidates in each query's nearest cells. A query that finds too few there is answered exactly."""
         if self.cell_count <= probes:
             return self.exact_search(queries, search)
-        usable = self._with_cell_count(search.queries(queries, *self.within))
-        routed = checkpointed(usable.withColumn("cells", self.quantizer.probed_cells(probes)))
+        asked = self._with_cell_count(usable(queries, *search.query_columns, *self.within))
+        routed = checkpointed(asked.withColumn("cells", self.quantizer.probed_cells(probes)))
         visits = routed.withColumn("cell", F.explode("cells"))
-        found = checkpointed(
-            nearest_within(visits, self._candidates_in(visits, probes), search, [*self.within, "cell"])
-        )
+        visited = self._candidates_in(visits, probes)
+        found = checkpointed(nearest_within(visits, visited, search, [*self.within, "cell"]))
         complete = found.where(F.col("rank") == search.k).select(search.query_key)
         short = routed.join(complete, search.query_key, "left_anti")
         if short.isEmpty():
@@ -191,8 +191,8 @@ def approximate_nearest(
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Build a cell index, tune it to find about the share ``recall`` of the true neighbours, and search it."""
-    distinct = checkpointed(without_surplus_copies(search.candidates(candidates, *within), search, within))
-    index = CellIndex.build(distinct, within, cell_rows)
+    offered = usable(candidates, *search.candidate_columns, *within)
+    index = CellIndex.build(checkpointed(without_surplus_copies(offered, search, within)), within, cell_rows)
     return index.search(queries, search, index.probes_for(queries, search, recall))
 
 
@@ -202,8 +202,9 @@ def without_surplus_copies(candidates: DataFrame, search: Search, within: tuple[
     A query takes at most ``k`` copies and refuses at most one owner, so the copies of ``k + 1``
     owners give it the same scores as all of them. Spark applies the limit before the shuffle too.
     """
-    alike = [*within, *(search.prefix or ())[1:], F.xxhash64("embedding"), F.hash("embedding")]
-    owner = search.other[1:] if search.other else search.candidate_key
+    filtered = [search.prefix.candidate] if search.prefix else []
+    alike = [*within, *filtered, F.xxhash64("embedding"), F.hash("embedding")]
+    owner = [search.other.candidate] if search.other else search.candidate_key
     owners = F.dense_rank().over(Window.partitionBy(*alike).orderBy(*owner))
     return candidates.withColumn("_owners", owners).where(F.col("_owners") <= search.k + 1).drop("_owners")
 

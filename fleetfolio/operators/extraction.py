@@ -13,8 +13,8 @@ from fleetfolio.functions import markup
 from fleetfolio.functions.arrays import let, value_under
 from fleetfolio.functions.json_text import complete_json, json_number
 from fleetfolio.functions.models import TextModel
-from fleetfolio.functions.text import ascii_lower, number_in
-from fleetfolio.operators.field_sets import CERTIFICATE, DocumentField, FieldSet
+from fleetfolio.functions.text import ascii_lower
+from fleetfolio.operators.field_sets import CERTIFICATE, FieldSet
 from fleetfolio.operators.relational import computed_once
 
 type Extractor = Callable[[Column, FieldSet], Column]
@@ -67,14 +67,11 @@ def labelled_fields(text: Column, field_set: FieldSet) -> Column:
     """
 
     def from_rows(rows: Column) -> Column:
-        labels = F.transform(rows, lambda cells: ascii_lower(F.get(cells, 0)))
-        return let(labels, lambda names: F.struct(*[read(names, rows, field) for field in field_set.fields]))
-
-    def read(labels: Column, rows: Column, field: DocumentField) -> Column:
-        value = F.get(value_under(labels, rows, field.label.lower()), 1)
-        return (
-            number_in(value, field.number_layout) if field.number_layout else F.nullif(value, F.lit(""))
-        ).alias(field.name)
+        def under(labels: Column) -> Column:
+            values = {field: F.get(value_under(labels, rows, field.label.lower()), 1) for field in field_set.fields}
+            return F.struct(*[field.typed(value).alias(field.name) for field, value in values.items()])
+
+        return let(F.transform(rows, lambda cells: ascii_lower(F.get(cells, 0))), under)
 
     return let(F.transform(markup.two_cell_rows(text), markup.row_cells), from_rows)
 

@@ -1,8 +1,11 @@
 """The fields to read from documents. One definition drives the prompt, the reply's schema and the label rules."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from fleetfolio.functions.text import NUMBER
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fleetfolio.functions.text import NUMBER, number_in
 
 
 @dataclass(frozen=True)
@@ -17,6 +20,10 @@ class DocumentField:
     number_layout: str | None = None
     examples: tuple[str, ...] = ()
 
+    def typed(self, printed: Column) -> Column:
+        """The field's value in a printed text; null if that is empty or does not follow the layout."""
+        return number_in(printed, self.number_layout) if self.number_layout else F.nullif(printed, F.lit(""))
+
 
 @dataclass(frozen=True)
 class FieldSet:
@@ -28,6 +35,10 @@ class FieldSet:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def as_text(self) -> "FieldSet":
+        """The same fields, with numbers left as they are printed."""
+        return replace(self, fields=tuple(replace(field, number_layout=None) for field in self.fields))
+
 
 CERTIFICATE = FieldSet(
     "certificate",

@@ -28,32 +28,30 @@ def emergency_forecast(
     A logistic regression learns from the fleet as it stood one horizon earlier, whose outcomes are
     known by the cutoff. No order created at or after the cutoff is read.
     """
-    earlier = cutoff - timedelta(horizon_days)
-    moments = {"then": earlier, "now": cutoff}
+    moments = {"then": cutoff - timedelta(horizon_days), "now": cutoff}
     known = work_orders.where(_created_within(cutoff, horizon_days + history_days))
-    counts = known.groupBy("asset_id").agg(
+    histories = known.groupBy("asset_id").agg(
         *[_order_counts(moment, history_days).alias(name) for name, moment in moments.items()],
         F.max(_created_within(cutoff, horizon_days) & F.expr(IS_EMERGENCY)).alias("broke_down"),
     )
     assets = inventory.groupBy("asset_id").agg(
         F.min("purchase_date").alias("bought"), F.min("equipment_type").alias("kind")
     )
-    fleet = checkpointed(assets.join(counts, "asset_id", "left").fillna({"broke_down": False, "kind": ""}))
+    fleet = checkpointed(assets.join(histories, "asset_id", "left").fillna({"broke_down": False, "kind": ""}))
     then, now = (_with_features(fleet, name, moment, history_days) for name, moment in moments.items())
+    return now.select("asset_id", F.round(_fitted_probability(then), 6).alias("probability"))
 
-    examples = checkpointed(
-        then.select(
-            array_to_vector(F.col("features")).alias("features"), F.col("broke_down").cast("double").alias("label")
-        )
-    )
-    size, breakdowns = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+
+def _fitted_probability(examples: DataFrame) -> Column:
+    """The chance of ``broke_down`` as an expression over ``features``; a constant if all outcomes are alike."""
+    label = F.col("broke_down").cast("double").alias("label")
+    training = checkpointed(examples.select(array_to_vector(F.col("features")).alias("features"), label))
+    size, breakdowns = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if breakdowns in (0, size):
-        return now.select("asset_id", F.lit((breakdowns + 1) / (size + 2)).alias("probability"))
-    model = LogisticRegression(regParam=1 / size, tol=1e-5).fit(examples)
-    log_odds = sum(
-        (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), model.intercept
-    )
-    return now.select("asset_id", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
+        return F.lit((breakdowns + 1) / (size + 2))
+    model = LogisticRegression(regParam=1 / size, tol=1e-5).fit(training)
+    terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def _with_features(fleet: DataFrame, counts: str, moment: datetime, history_days: int) -> DataFrame:

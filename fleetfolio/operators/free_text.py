@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.functions.arrays import let
 from fleetfolio.functions.models import TextModel
-from fleetfolio.functions.text import number_in, windows
+from fleetfolio.functions.text import windows
 from fleetfolio.operators.contents import ELEMENTS
 from fleetfolio.operators.extraction import PROMPT_LIMIT, ModelExtractor, labelled_fields, with_fields
 from fleetfolio.operators.field_sets import CERTIFICATE, DocumentField, FieldSet
@@ -37,23 +36,16 @@ def fields_by_corpus(documents: DataFrame, field_set: FieldSet = CERTIFICATE) ->
     The labelled documents of the corpus show what each field's values look like. A document that
     lacks a field takes the first phrase of its prose that looks like one.
     """
-    as_printed = FieldSet(
-        field_set.name, field_set.document_kind, tuple(DocumentField(f.name, f.label) for f in field_set.fields)
-    )
-    labelled = computed_once(documents, "printed", labelled_fields(F.col("document_text"), as_printed))
-    printed = {field.name: _typed(F.col("printed")[field.name], field) for field in field_set.fields}
-    has_gaps = F.array_contains(F.array(*[value.isNull() for value in printed.values()]), True)
+    printed = {field.name: field.typed(F.col("printed")[field.name]) for field in field_set.fields}
+    has_gaps = F.array_contains(F.array(*map(F.isnull, printed.values())), True)
     prose = F.when(has_gaps, F.expr(f"filter({ELEMENTS}, e -> e.type != 'table').content"))
-    covers = checkpointed(labelled.select("file_path", "printed", prose.alias("prose")))
-
-    looks = covers.select("printed.*").unpivot([], None, "field", "phrase").dropna().select("field", _look()).distinct()
-    mentions = lookup_join(_phrases(covers).select("*", _look()), looks, ["look"], "inner")
-
-    def first_mention(field: DocumentField) -> Column:
-        value = F.when(F.col("field") == field.name, _typed(F.col("phrase"), field))
-        return F.min_by(value, F.when(value.isNotNull(), F.col("place"))).alias(field.name)
+    as_printed = labelled_fields(F.col("document_text"), field_set.as_text())
+    covers = checkpointed(documents.select("file_path", as_printed.alias("printed"), prose.alias("prose")))
 
-    mentioned = mentions.groupBy("file_path").agg(*map(first_mention, field_set.fields))
+    values = covers.select("printed.*").unpivot([], None, "field", "phrase").dropna()
+    looks = values.select("field", _look()).distinct()
+    mentions = lookup_join(_phrases(covers), looks, ["look"], "inner")
+    mentioned = mentions.groupBy("file_path").agg(*map(_first_mention, field_set.fields))
     merged = [F.coalesce(value, name).alias(name) for name, value in printed.items()]
     return covers.join(mentioned, "file_path", "left").select("file_path", *merged)
 
@@ -64,18 +56,19 @@ def _phrases(covers: DataFrame) -> DataFrame:
     Names and readings start with a capital, a digit or a sign, so no run starts with a small letter.
     """
     clauses = F.split(F.array_join("prose", "\n"), r"\n|[,;:] ")
-    worded = covers.select(
-        "file_path", F.posexplode(clauses).alias("clause", "text")
-    ).withColumn("words", F.split("text", " "))
-    starts = worded.select("*", F.posexplode("words").alias("start", "word")).where(F.col("word").rlike(r"\A\P{Ll}"))
-    longest = F.least(F.lit(VALUE_WORDS), F.array_size("words") - F.col("start"))
-    runs = starts.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-    text = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+    lengths = F.sequence(F.lit(1), F.least(F.lit(VALUE_WORDS), F.array_size("words") - F.col("start")))
+    run = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
     # A final full stop may end the sentence or belong to the value, as in "Machine Co."
-    readings = let(text, lambda run: F.array_distinct(F.array(F.regexp_replace(run, r"\.\z", ""), run)))
-    phrases = runs.select("*", F.posexplode(readings).alias("reading", "phrase"))
-    return phrases.select(
-        "file_path", "phrase", F.struct("clause", "start", -F.col("length"), "reading").alias("place")
+    readings = F.array_distinct(F.array(F.regexp_replace(run, r"\.\z", ""), run))
+    place = F.struct("clause", "start", -F.col("length"), "reading")
+    return (
+        covers.select("file_path", F.posexplode(clauses).alias("clause", "text"))
+        .transform(computed_once, "words", F.split("text", " "))
+        .select("*", F.posexplode("words").alias("start", "word"))
+        .where(F.col("word").rlike(r"\A\P{Ll}"))
+        .withColumn("length", F.explode(lengths))
+        .select("*", F.posexplode(readings).alias("reading", "phrase"))
+        .select("file_path", "phrase", _look(), place.alias("place"))
     )
 
 
@@ -84,5 +77,6 @@ def _look() -> Column:
     return F.regexp_replace("phrase", r"\d+", "9").alias("look")
 
 
-def _typed(text: Column, field: DocumentField) -> Column:
-    return number_in(text, field.number_layout) if field.number_layout else text
+def _first_mention(field: DocumentField) -> Column:
+    value = F.when(F.col("field") == field.name, field.typed(F.col("phrase")))
+    return F.min_by(value, F.when(value.isNotNull(), F.col("place"))).alias(field.name)

@@ -45,9 +45,9 @@ class LayoutParser:
 
     def __call__(self, content: Column, path: Column) -> Column:
         text = content.cast("string")
-        valid = F.is_valid_utf8(text).eqNullSafe(True)
-        fault = F.when(~valid, parse_error("invalid_utf8")).when(
-            ~markup.is_complete(text), parse_error("incomplete_html")
+        fault = F.coalesce(
+            F.when(~F.is_valid_utf8(text).eqNullSafe(True), parse_error("invalid_utf8")),
+            F.when(~markup.is_complete(text), parse_error("incomplete_html")),
         )
         return self.tree(text, path, fault)
 
@@ -61,26 +61,25 @@ class LayoutParser:
         return let(F.struct(text.alias("text"), fault.alias("fault")), build).cast(TREE_TYPE)
 
     def _document(self, text: Column) -> Column:
-        kinds = F.create_map(
-            *[F.lit(word) for pair in {**self.element_types, PAGE_TAG: PAGE_TAG}.items() for word in pair]
-        )
-
-        def classified(block: Column) -> Column:
-            return F.struct(F.try_element_at(kinds, markup.tag_name(block)).alias("kind"), block.alias("source"))
+        blocks = markup.blocks(text, "|".join(self.element_types), PAGE_TAG)
+        return let(F.transform(blocks, self._classified), self._pages_and_elements)
 
-        def from_blocks(blocks: Column) -> Column:
-            def on_pages(pages: Column) -> Column:
-                elements = F.zip_with(
-                    blocks, pages, lambda block, page: self._element(block["kind"], block["source"], page)
-                )
-                numbers = F.arrays_zip(F.array_remove(F.array_distinct(pages), 0))
-                return F.struct(numbers, F.array_compact(elements))
+    def _classified(self, block: Column) -> Column:
+        """The block with its ``kind``: an element type, the start of a page, or null if it is hidden."""
+        kinds = {**self.element_types, PAGE_TAG: PAGE_TAG}
+        by_tag = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+        return F.struct(F.try_element_at(by_tag, markup.tag_name(block)).alias("kind"), block.alias("source"))
 
-            return let(running_total(F.transform(blocks["kind"], lambda kind: kind.eqNullSafe(PAGE_TAG))), on_pages)
+    def _pages_and_elements(self, blocks: Column) -> Column:
+        def on_pages(numbers: Column) -> Column:
+            pages = F.transform(F.array_remove(F.array_distinct(numbers), 0), lambda number: F.struct(number))
+            return F.struct(pages, F.array_compact(F.zip_with(blocks, numbers, self._element)))
 
-        return let(F.transform(markup.blocks(text, "|".join(self.element_types), PAGE_TAG), classified), from_blocks)
+        starts_page = F.transform(blocks["kind"], lambda kind: kind.eqNullSafe(PAGE_TAG))
+        return let(running_total(starts_page), on_pages)
 
-    def _element(self, kind: Column, source: Column, page: Column) -> Column:
+    def _element(self, block: Column, page: Column) -> Column:
+        kind, source = block["kind"], block["source"]
         text = markup.plain_text(source)
         content = F.when(kind == "table", markup.without_hidden(source)).when(kind != "figure", text)
         description = F.when((kind == "figure") & self.describe_figures, F.nullif(text, F.lit("")))

@@ -1,72 +1,33 @@
 """Exact nearest neighbours by cosine.
 
 Queries and candidates both carry an ``embedding``. Scores are matrix products inside tasks, and a
-task hands on only each query's best few candidates, so pairs never exist as rows. Vectors without a
-direction take no part.
+task hands on only each query's best few candidates, so pairs never exist as rows.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from fleetfolio.functions.vectors import has_direction, to_matrix, unit_rows
+from fleetfolio.functions.top_matches import Search, best_matches, best_of_batches
+from fleetfolio.functions.vectors import has_direction
 from fleetfolio.operators.relational import lookup_join
 from fleetfolio.session import checkpointed
 
-SCORE_SCALE = 10**9
-
 # Queries are broadcast only up to this many rows and bytes.
 BROADCAST_ROWS = 8192
 BROADCAST_BYTES = 128 * 2**20
 
-# Otherwise a task holds one tile of about this many rows from each side.
+# Otherwise a task holds one tile, with about this many rows from each side.
 TILE_ROWS = 8192
 
-# How many scores a task computes in one step.
-STEP_SCORES = 2**20
-
-_NO_MATCH = np.iinfo(np.int64).min
-
-
-@dataclass(frozen=True)
-class Search:
-    """What to find for each query: its ``k`` best candidates, by score and then by the smaller key.
-
-    ``prefix`` names a query column and a candidate column that must start with it, unless it is null.
-    ``other`` names a query column and a candidate column that must differ.
-    """
-
-    query_key: str
-    candidate_key: tuple[str, ...]
-    k: int
-    carried: tuple[str, ...] = ()
-    min_score: float | None = None
-    prefix: tuple[str, str] | None = None
-    other: tuple[str, str] | None = None
-
-    @property
-    def reported(self) -> list[str]:
-        """The candidate's columns in the result."""
-        return [*self.candidate_key, *self.carried]
-
-    def queries(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """The usable queries, with only the columns that the search needs."""
-        return self._usable(rows, 0, [self.query_key, *extra])
 
-    def candidates(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """The usable candidates, with only the columns that the search needs."""
-        return self._usable(rows, 1, [*self.reported, *extra])
-
-    def _usable(self, rows: DataFrame, side: int, columns: list[str]) -> DataFrame:
-        compared = [pair[side] for pair in (self.prefix, self.other) if pair]
-        return rows.select(*dict.fromkeys([*columns, *compared, "embedding"])).where(has_direction("embedding"))
+def usable(rows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and the embedding, of the rows for which a cosine is defined."""
+    return rows.select(*dict.fromkeys([*columns, "embedding"])).where(has_direction("embedding"))
 
 
 def nearest(
@@ -81,72 +42,56 @@ def nearest(
     A query table that proves small is broadcast, and the candidates are scanned where they lie. A
     larger one meets the candidates tile by tile.
     """
-    queries, candidates = search.queries(queries), search.candidates(candidates)
+    queries, candidates = usable(queries, *search.query_columns), usable(candidates, *search.candidate_columns)
     few = queries.limit(broadcast_rows + 1).toArrow()
     if few.num_rows <= broadcast_rows and few.nbytes <= BROADCAST_BYTES:
         shared = queries.sparkSession.sparkContext.broadcast(few)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = (pa.Table.from_batches([batch]) for batch in batches)
-            return _best_overall(shared.value, tables, search)
-
-        return _ranked(candidates.mapInArrow(scan, _match_schema(queries, candidates, search)), search)
+        schema = _match_schema(queries, candidates, search)
+        matches = candidates.mapInArrow(lambda batches: best_of_batches(shared.value, batches, search), schema)
+        return _ranked(matches, search)
 
     queries, candidates = checkpointed(queries), checkpointed(candidates)
-    query_tiles, candidate_tiles = (
-        F.lit(max(1, math.ceil(side.count() / tile_rows))) for side in (queries, candidates)
-    )
-    return _ranked(_tiled_matches(queries, candidates, search, [], query_tiles, candidate_tiles), search)
+    sizes = {"query_tiles": queries.count(), "candidate_tiles": candidates.count()}
+    grid = {name: F.lit(max(1, math.ceil(size / tile_rows))) for name, size in sizes.items()}
+    return _search_tiles(queries.withColumns(grid), candidates.withColumns(grid), search, within=[])
 
 
 def nearest_within(
-    queries: DataFrame, candidates: DataFrame, search: Search, within: list[str], tile_rows: int = TILE_ROWS
+    queries: DataFrame, candidates: DataFrame, search: Search, within: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Like ``nearest``, among the candidates that agree with the query in the columns ``within``.
 
     Each group is cut into as many tiles as its size calls for. Both inputs are read twice.
     """
-    queries, candidates = search.queries(queries, *within), search.candidates(candidates, *within)
-    across, down = (
-        side.groupBy(*within).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-        for name, side in (("query_tiles", queries), ("candidate_tiles", candidates))
-    )
-    grid = across.join(down, within)
-    # An outer join never broadcasts the vectors. Rows of a group that has only one side get no tile.
-    queries, candidates = (lookup_join(side, grid, within) for side in (queries, candidates))
-    return _ranked(
-        _tiled_matches(queries, candidates, search, within, F.col("query_tiles"), F.col("candidate_tiles")), search
-    )
-
-
-def _tiled_matches(
-    queries: DataFrame,
-    candidates: DataFrame,
-    search: Search,
-    within: list[str],
-    query_tiles: Column,
-    candidate_tiles: Column,
-) -> DataFrame:
-    """The best matches per tile among rows that agree in the columns ``within``.
+    queries = usable(queries, *search.query_columns, *within)
+    candidates = usable(candidates, *search.candidate_columns, *within)
+    tiles = F.ceil(F.count("*") / tile_rows).cast("int")
+    across = queries.groupBy(*within).agg(tiles.alias("query_tiles"))
+    grid = across.join(candidates.groupBy(*within).agg(tiles.alias("candidate_tiles")), list(within))
+    # Outer joins never broadcast the vectors. The rows of a group that lacks one side get no tile.
+    return _search_tiles(lookup_join(queries, grid, within), lookup_join(candidates, grid, within), search, within)
+
+
+def _search_tiles(queries: DataFrame, candidates: DataFrame, search: Search, within: Sequence[str]) -> DataFrame:
+    """Search rows that carry their group's number of ``query_tiles`` and ``candidate_tiles``.
 
-    Each side is hashed into its number of tiles and repeated for the other side's, so that every
-    query meets every candidate once, in a group of bounded size.
+    Each side is hashed into its own tiles and repeated for those of the other side, so every query
+    meets every candidate once, in a group of bounded size.
     """
 
-    def tiled(rows: DataFrame, key: Iterable[str], own: tuple[str, Column], other: tuple[str, Column]):
-        placed = rows.withColumn(own[0], F.pmod(F.xxhash64(*key), own[1]).cast("int"))
-        repeated = placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1].cast("int") - 1)))
+    def tiled(rows: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
+        placed = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64(*key), f"{own}_tiles").cast("int"))
+        repeated = placed.withColumn(f"{other}_tile", F.expr(f"explode(sequence(0, {other}_tiles - 1))"))
         # Renaming gives the columns new identities, which a table that is searched against itself needs.
         return repeated.toDF(*repeated.columns).groupBy(*within, "query_tile", "candidate_tile")
 
     def match_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _best_matches(asked, offered, search)
+        return best_matches(asked, offered, search)
 
-    across, down = ("query_tile", query_tiles), ("candidate_tile", candidate_tiles)
-    tiles = tiled(queries, [search.query_key], across, down).cogroup(
-        tiled(candidates, search.candidate_key, down, across)
-    )
-    return tiles.applyInArrow(match_tile, _match_schema(queries, candidates, search))
+    query_side = tiled(queries, [search.query_key], "query", "candidate")
+    candidate_side = tiled(candidates, search.candidate_key, "candidate", "query")
+    matches = query_side.cogroup(candidate_side).applyInArrow(match_tile, _match_schema(queries, candidates, search))
+    return _ranked(matches, search)
 
 
 def _ranked(matches: DataFrame, search: Search) -> DataFrame:
@@ -157,74 +102,5 @@ def _ranked(matches: DataFrame, search: Search) -> DataFrame:
 
 
 def _match_schema(queries: DataFrame, candidates: DataFrame, search: Search) -> StructType:
-    fields = [queries.schema[search.query_key], *[candidates.schema[name] for name in search.reported]]
-    return StructType(
-        [*[StructField(field.name, field.dataType) for field in fields], StructField("score", DoubleType())]
-    )
-
-
-def _best_overall(asked: pa.Table, tables: Iterable[pa.Table], search: Search) -> Iterator[pa.RecordBatch]:
-    """Each query's best matches in a whole partition, holding only one batch and the best so far."""
-    order = [
-        (search.query_key, "ascending"), ("score", "descending"), *[(key, "ascending") for key in search.candidate_key]
-    ]
-    best = []
-    for offered in tables:
-        pooled = pa.concat_tables([*best, _best_matches(asked, offered, search)]).sort_by(order)
-        owner = pooled[search.query_key].to_numpy()
-        crowded_out = np.zeros(len(owner), bool)
-        crowded_out[search.k :] = owner[search.k :] == owner[: -search.k]
-        best = [pooled.filter(~crowded_out)]
-    for table in best:
-        yield from table.to_batches()
-
-
-def _best_matches(asked: pa.Table, offered: pa.Table, search: Search) -> pa.Table:
-    """Each query's ``k`` best matches among the offered rows."""
-    found = [np.empty((3, 0), np.int64)]
-    if asked.num_rows and offered.num_rows:
-        offered = offered.sort_by([(key, "descending") for key in search.candidate_key])
-        found.extend(_top_scores(asked, offered, search))
-    query_rows, candidate_rows, scores = np.concatenate(found, axis=1)
-    matches = offered.select(search.reported).take(candidate_rows)
-    columns = [asked[search.query_key].take(query_rows), *matches.columns, pa.array(scores / SCORE_SCALE)]
-    return pa.table(columns, names=[search.query_key, *search.reported, "score"])
-
-
-def _top_scores(asked: pa.Table, offered: pa.Table, search: Search) -> Iterator[np.ndarray]:
-    """Query rows, candidate rows and scaled scores of the best matches. Later candidates win ties."""
-    width = offered.num_rows
-    queries = unit_rows(to_matrix(asked["embedding"])) * SCORE_SCALE
-    candidates = unit_rows(to_matrix(offered["embedding"])).T
-    barred = _barred_pairs(asked, offered, search)
-    step = max(1, STEP_SCORES // width)
-    for start in range(0, asked.num_rows, step):
-        block = slice(start, start + step)
-        # Score and candidate row share one integer, so that a partial sort settles ties as well.
-        merit = np.rint(queries[block] @ candidates).astype(np.int64) * width + np.arange(width)
-        for rule in barred:
-            merit[rule(block)] = _NO_MATCH
-        best = np.partition(merit, -min(search.k, width), axis=1)[:, -search.k :]
-        floor = -2 if search.min_score is None else search.min_score
-        rows, columns = np.nonzero(best >= round(floor * SCORE_SCALE) * width)
-        scores, candidate_rows = np.divmod(best[rows, columns], width)
-        yield np.stack([start + rows, candidate_rows, scores])
-
-
-def _barred_pairs(asked: pa.Table, offered: pa.Table, search: Search) -> list:
-    """Functions from a slice of the queries to a mask of the candidates that they may not match."""
-    rules = []
-    if search.prefix:
-        prefixes = asked[search.prefix[0]].fill_null("").combine_chunks().dictionary_encode()
-        texts = offered[search.prefix[1]].fill_null("")
-        outside = ~np.stack([pc.starts_with(texts, prefix).to_numpy() for prefix in prefixes.dictionary.to_pylist()])
-        rules.append(lambda block: outside[prefixes.indices.to_numpy()[block]])
-    if search.other:
-        values = offered[search.other[1]].unique()
-        own, theirs = (
-            pc.index_in(side[name], values).fill_null(-1).to_numpy() for side, name in zip(
-                (asked, offered), search.other
-            )
-        )
-        rules.append(lambda block: own[block, None] == theirs)
-    return rules
+    reported = [candidates.schema[name] for name in search.reported]
+    return StructType([queries.schema[search.query_key], *reported]).add("score", "double")

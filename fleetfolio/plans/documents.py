@@ -43,9 +43,8 @@ class DocumentJob:
         table needs a join.
         """
         raw = ingest_files(warehouse, source, self.suffix, self.raw_table)
-        readable = warehouse.append(
-            self.readable_table, self.read(raw.stream()).withColumn(PARSED_AT, F.current_timestamp())
-        )
+        documents = self.read(raw.stream()).withColumn(PARSED_AT, F.current_timestamp())
+        readable = warehouse.append(self.readable_table, documents)
         return {self.raw_table: raw.read(), self.readable_table: readable.read()}
 
     def derived_tables(self, readable: DataFrame) -> dict[str, DataFrame]:

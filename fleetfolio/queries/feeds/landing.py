@@ -26,9 +26,8 @@ def ingest_library_files(
 ) -> DataFrame:
     """Append new library files to the raw table, and list what it holds with a checksum of the bytes."""
     raw = ingest.ingest_library(Warehouse.at(spark, output), packed_files(data_dir, "library_files"), pattern)
-    return raw.read().withColumnsRenamed(LIBRARY_NAMES).select(
-        "file_path", "file_modified_at", "file_size_bytes", _checksum()
-    )
+    files = raw.read().withColumnsRenamed(LIBRARY_NAMES)
+    return files.select("file_path", "file_modified_at", "file_size_bytes", _checksum())
 
 
 def ingest_operational_feeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

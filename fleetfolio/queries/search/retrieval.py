@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import TextModel
+from fleetfolio.functions.top_matches import Columns, Search
 from fleetfolio.operators import answers
 from fleetfolio.operators.approximate import approximate_nearest
 from fleetfolio.operators.embedding import with_embedding
 from fleetfolio.operators.extraction import with_fields
-from fleetfolio.operators.similarity import Search, nearest
+from fleetfolio.operators.similarity import nearest
 from fleetfolio.operators.text_classifier import route_questions
 from fleetfolio.queries.inputs import landed_reports, library_chunks
 from fleetfolio.session import checkpointed
@@ -28,7 +29,7 @@ def similarity_search(spark: SparkSession, data_dir: str, *, k: int = 5) -> Data
 
 def filtered_similarity_search(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The exact nearest chunks for every question, among those in the folder that it names."""
-    search = Search("question_id", ("chunk_id",), k, carried=("file_path",), prefix=("folder", "file_path"))
+    search = Search("question_id", ("chunk_id",), k, carried=("file_path",), prefix=Columns("folder", "file_path"))
     return nearest(*_questions_and_chunks(spark, data_dir), search).select(*HIT, *search.carried)
 
 
@@ -41,7 +42,7 @@ def approximate_similarity_search(spark: SparkSession, data_dir: str, *, k: int
 def related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3, recall: float = 0.92) -> DataFrame:
     """For every chunk, the most similar passages in other documents."""
     chunks = checkpointed(with_embedding(library_chunks(spark, data_dir)).select("chunk_id", "file_path", "embedding"))
-    search = Search("chunk_id", ("related_chunk_id",), k, other=("file_path", "file_path"))
+    search = Search("chunk_id", ("related_chunk_id",), k, other=Columns("file_path", "file_path"))
     related = approximate_nearest(chunks, chunks.withColumnRenamed("chunk_id", "related_chunk_id"), search, recall)
     return related.select("chunk_id", "rank", "related_chunk_id", "score")
 
@@ -53,13 +54,11 @@ def dense_vector_neighbours(
 
     Dense neighbours lie close together, so one that is missed is replaced by one nearly as good.
     """
-    vectors = read_table(spark, data_dir, "embeddings").where(
-        F.isnotnull("label") & (F.array_size("embedding") == dimension)
-    )
-    search = Search("vec_id", ("neighbor_id",), k, other=("vec_id", "neighbor_id"))
-    found = approximate_nearest(
-        vectors, vectors.withColumnRenamed("vec_id", "neighbor_id"), search, recall, within=("label",)
-    )
+    complete = F.isnotnull("label") & (F.array_size("embedding") == dimension)
+    vectors = read_table(spark, data_dir, "embeddings").where(complete)
+    neighbours = vectors.withColumnRenamed("vec_id", "neighbor_id")
+    search = Search("vec_id", ("neighbor_id",), k, other=Columns("vec_id", "neighbor_id"))
+    found = approximate_nearest(vectors, neighbours, search, recall, within=("label",))
     return found.select("vec_id", "rank", "neighbor_id", "score")
 
 
@@ -72,7 +71,10 @@ def cited_passages(spark: SparkSession, data_dir: str, *, k: int = 3, min_score:
 def answer_questions(spark: SparkSession, data_dir: str, *, model: TextModel | None = None) -> DataFrame:
     """A cited answer with the reports' exact values for every question, or a note that there is none."""
     reports = with_fields(landed_reports(spark, data_dir))
-    return answers.answers(reports, read_table(spark, data_dir, "search_questions"), model)
+    questions = read_table(spark, data_dir, "search_questions")
+    if model:
+        return answers.written_answers(answers.cited_passages(reports, questions), questions, model)
+    return answers.quoted_answers(reports, questions)
 
 
 def question_routing(

@@ -78,11 +78,11 @@ class KeyedTable:
         """Like ``upsert``, but ``combine`` makes one row of each new row and the stored row with its key."""
         state = self.describe()
         if not state["folders"]:
-            return self.upsert(rows, batch)
+            self.upsert(rows, batch)
+            return
         with cached(rows):
-            return self.upsert(
-                combine(rows.unionByName(with_keys_in(self._current(state), rows, state["keys"]))), batch
-            )
+            stored = with_keys_in(self._current(state), rows, state["keys"])
+            self.upsert(combine(rows.unionByName(stored)), batch)
 
     def _current(self, state: dict) -> DataFrame:
         rows = self._scan(state, state["folders"][:1])

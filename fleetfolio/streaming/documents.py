@@ -27,6 +27,5 @@ def append_parsed_library(warehouse: Warehouse, raw: AppendedTable, parser: Pars
 
 def append_chunks(warehouse: Warehouse, chunks: DataFrame) -> AppendedTable:
     """Append the searchable chunks. The result's ``observed`` counts the dropped ones by rule."""
-    return warehouse.append(
-        CHUNK_TABLE, with_date_stamps(enforce_rules(chunks, CHUNK_RULES), PROCESSED_AT), [INGEST_DATE]
-    )
+    searchable = enforce_rules(chunks, CHUNK_RULES)
+    return warehouse.append(CHUNK_TABLE, with_date_stamps(searchable, PROCESSED_AT), [INGEST_DATE])

@@ -30,9 +30,8 @@ def feed_table(
             write(rows, batch)
 
     progress = f"{table.path}/_progress/{table.describe()['id']}"
-    return run_stream(
-        stream.writeStream.foreachBatch(write_once).option("checkpointLocation", progress), mode, interval
-    )
+    writer = stream.writeStream.foreachBatch(write_once).option("checkpointLocation", progress)
+    return run_stream(writer, mode, interval)
 
 
 def feed_index(

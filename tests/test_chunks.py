@@ -134,6 +134,5 @@ def test_the_default_embedding_equals_hashing_by_hand(spark):
 def test_any_text_to_vector_function_can_be_the_model(spark):
     lengths = Embedder("length", 2, lambda: lambda texts: [[len(text), 1] for text in texts], batch_size=2)
     rows = spark.createDataFrame([("a",), (None,), (None,), (None,), ("abc",)], "text string").coalesce(1)
-    assert [
-        row.embedding for row in with_embedding(rows, "text", lengths).collect()
-    ] == [[1, 1], None, None, None, [3, 1]]
+    embedded = with_embedding(rows, "text", lengths)
+    assert [row.embedding for row in embedded.collect()] == [[1, 1], None, None, None, [3, 1]]

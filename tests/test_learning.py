@@ -54,9 +54,8 @@ def test_forecast_without_history_still_gives_a_probability(spark):
 
 def test_learned_fields_agree_with_the_replies_they_never_saw(spark, large_data):
     predicted = learned_field_extraction(spark, large_data).toPandas().set_index("file_path")
-    assert len(predicted) == archived_reports(spark, large_data).where(
-        F.col("ingested_at") >= FIELDS_TRAINED_UNTIL
-    ).count()
+    later = archived_reports(spark, large_data).where(F.col("ingested_at") >= FIELDS_TRAINED_UNTIL)
+    assert len(predicted) == later.count()
     replied = certificates(spark, large_data).toPandas().set_index("file_path").reindex(predicted.index)
     for name in LEARNED_FIELDS:
         assert predicted[name].notna().all()

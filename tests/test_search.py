@@ -1,20 +1,23 @@
 """Exact and approximate search and clustering, against brute force in numpy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetfolio.functions.top_matches import Columns, Search
 from fleetfolio.functions.vectors import has_direction, to_matrix, unit_rows
 from fleetfolio.operators import answers, approximate
 from fleetfolio.operators.approximate import CellIndex, approximate_nearest, without_surplus_copies
 from fleetfolio.operators.clustering import fit_clusters
 from fleetfolio.operators.embedding import with_embedding
-from fleetfolio.operators.similarity import Search, nearest, nearest_within
+from fleetfolio.operators.similarity import nearest, nearest_within
 from fleetfolio.queries.inputs import library_chunks
 from fleetfolio.queries.search import index, retrieval
 from tests.support import assert_same_rows, cover, html_table, keyed, page, records, reports, table
 
-NEIGHBOURS = Search("id", ("other_id",), 3, other=("owner", "owner"))
+NEIGHBOURS = Search("id", ("other_id",), 3, other=Columns("owner", "owner"))
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +71,7 @@ def test_exact_search_with_ties_filters_and_a_threshold(spark, configure, broadc
     paths = random.choice(["/a/1", "/a%/2", "/A/3", "/é/4"], 150).tolist()
     folders = random.choice(["/a", "/a%", "/é/", "/none", "", None], 150).tolist()
     rows = points(spark, matrix, owner=owners, path=paths, folder=folders)
-    search = Search("id", ("other_id",), 4, min_score=0.5, prefix=("folder", "path"), other=("owner", "owner"))
+    search = replace(NEIGHBOURS, k=4, min_score=0.5, prefix=Columns("folder", "path"))
     inside = np.array([[path.startswith(folder or "") for path in paths] for folder in folders])
     scores = cosines(matrix, inside & (owners[:, None] != owners))
     found = nearest(rows, as_candidates(rows), search, broadcast_rows, tile_rows=40)
@@ -90,9 +93,8 @@ def test_approximate_search_meets_its_recall_with_hot_groups_and_copies(spark, m
     groups = np.array([0] * 2500 + [1] * 450 + [2] * 47 + [3] * 2 + [4])
     rows = points(spark, matrix, group=groups)
     found = approximate_nearest(rows, as_candidates(rows), NEIGHBOURS, 0.9, ("group",), cell_rows=50)
-    assert 0.85 <= recall(
-        found.collect(), cosines(matrix, (groups[:, None] == groups) & ~np.eye(3000, dtype=bool)), 3
-    ) < 1
+    scores = cosines(matrix, (groups[:, None] == groups) & ~np.eye(3000, dtype=bool))
+    assert 0.85 <= recall(found.collect(), scores, 3) < 1
     shuffled = rows.repartition(7, "embedding")
     assert_same_rows(
         approximate_nearest(shuffled, as_candidates(shuffled), NEIGHBOURS, 0.9, ("group",), cell_rows=50), found
@@ -178,23 +180,38 @@ def test_few_different_vectors_give_one_cluster_each(spark):
     assert placed.where("distance > 0 OR cluster_id > 2").isEmpty()
 
 
-def test_answers_quote_and_cite_or_say_that_there_is_none(spark):
-    def report(kind, number, threshold):
-        identity = cover({"Equipment Type": kind, "Certification ID": f"C-{number}", "Model Number": f"M-{number}"})
-        tests = html_table(
-            ["Test Name", "Threshold", "Result"], ["Salt Fog", threshold, "FAIL"], ["Heat", "90", "PASS"]
-        )
-        return page(identity, tests)
-
-    documents = reports(spark, {"pump": report("Pump", 1, "&gt; 48 h"), "fan": report("Fan", 2, "&gt; 12 h")})
-    # The questions are made up.
-    asked = [
-        "Which tests failed for the pump?", "What is the salt fog threshold of a fan?", "Who sells pumps?", "?", None
-    ]
-    questions = table(spark, "search_questions", [{"question_id": n, "question": text} for n, text in enumerate(asked)])
-    found = answers.answers(documents, questions)
+def salt_fog_report(maker, kind, number, threshold, result):
+    identity = {"Manufacturer": maker, "Equipment Type": kind, "Certification ID": f"C-{number}", "Model Number": "M"}
+    tests = html_table(["Test Name", "Threshold", "Result"], ["Salt Fog", threshold, result], ["Heat", "90", "PASS"])
+    return page(cover(identity), tests)
+
+
+def made_up_questions(spark, *texts):
+    rows = [{"question_id": number, "question": text} for number, text in enumerate(texts)]
+    return table(spark, "search_questions", rows)
+
+
+def test_answers_quote_the_right_report_or_say_that_there_is_none(spark):
+    sources = {
+        "old": salt_fog_report("Acme", "Pump", 1, "24 h", "FAIL"),
+        "new": salt_fog_report("Acme", "Pump", 2, "&gt; 48 h", "FAIL"),
+        "rival": salt_fog_report("Bolt", "Pump", 3, "12 h", "PASS"),
+    }
+    asked = ["Which tests did the Acme pump fail?", "What is the salt fog threshold?"]
+    unanswerable = ["Which tests did the Bolt pump fail?", "Who sells pumps?", "Acme pump", "?", None]
+    found = answers.quoted_answers(reports(spark, sources), made_up_questions(spark, *asked, *unanswerable))
     assert keyed(found, "question_id", "answer") == {
-        0: "The report on the Pump (C-1, model M-1) states: Test Name: Salt Fog; Threshold: > 48 h; Result: FAIL.",
-        1: "The report on the Fan (C-2, model M-2) states: Test Name: Salt Fog; Threshold: > 12 h; Result: FAIL.",
-        **dict.fromkeys([2, 3, 4], answers.NOT_FOUND),
+        0: "The report on the Acme Pump (C-2, model M) states: Test Name: Salt Fog; Threshold: > 48 h; Result: FAIL.",
+        1: "The report on the Bolt Pump (C-3, model M) states: Test Name: Salt Fog; Threshold: 12 h; Result: PASS.",
+        **dict.fromkeys(range(2, 7), answers.NOT_FOUND),
     }
+    assert keyed(found.where("found"), "question_id", "matching_reports") == {0: 2, 1: 3}
+
+
+def test_a_model_is_given_the_cited_passages_and_the_question(spark):
+    documents = reports(spark, {"a": salt_fog_report("Acme", "Pump", 1, "24 h", "FAIL")})
+    questions = made_up_questions(spark, "Acme pump salt fog threshold?", "zebra", None)
+    found = answers.written_answers(answers.cited_passages(documents, questions), questions, lambda prompt: prompt)
+    echoed = keyed(found, "question_id", "answer")
+    assert all(part in echoed[0] for part in ("[C-1, model M]", "24 h", "Acme pump salt fog threshold?"))
+    assert echoed[1] == echoed[2] == answers.NOT_FOUND

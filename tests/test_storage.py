@@ -38,9 +38,8 @@ def chunks(spark, *rows):
 )
 def test_name_patterns(spark, pattern, expected):
     paths = ["a.pdf", "b.PDF", "c.doc", "d.docx", "e.pdf.tmp", "x.pdf/f", "x/b (1)+.pdf"]
-    assert {
-        row.file_path for row in matching_files(files(spark, dict.fromkeys(paths, "")), pattern).collect()
-    } == expected
+    matched = matching_files(files(spark, dict.fromkeys(paths, "")), pattern)
+    assert {row.file_path for row in matched.collect()} == expected
 
 
 def test_a_manifest_lists_real_files_unescaped_and_empty_ones_too(spark, tmp_path):

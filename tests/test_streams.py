@@ -124,10 +124,9 @@ def test_the_document_job_resumes_and_asks_the_model_once_per_file(spark, wareho
 
     (folder / "a.pdf").write_text(page(cover({}), "<figure>F</figure>"))
     (folder / "cut.pdf").write_text("<html>")
+    broken = ModelExtractor(lambda _: F.raise_error("model is down").cast("string"))
     with pytest.raises(PySparkException, match="model is down"):
-        replace(
-            job, extractor=ModelExtractor(lambda _: F.raise_error("model is down").cast("string"))
-        ).refresh(warehouse, source)
+        replace(job, extractor=broken).refresh(warehouse, source)
     job.refresh(warehouse, source)
     (folder / "b.pdf").write_text(page())
     stored = job.refresh(warehouse, source)
