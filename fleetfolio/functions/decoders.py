@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Callable
 from xml.etree import ElementTree
 
-type Decoder = Callable[[bytes], str]
+Decoder = Callable[[bytes], str]
 
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type TextModel = Callable[[Column], Column]
+TextModel = Callable[[Column], Column]
 
 
 def python_text_model(load: Callable[[], Callable[[list[str]], Sequence[str]]], batch_size: int = 64) -> TextModel:

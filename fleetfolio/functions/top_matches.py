@@ -17,7 +17,7 @@ SCORE_SCALE = 10**9
 STEP_SCORES = 2**20
 
 # From a slice of the queries to a mask of the candidates that each may not match.
-type Barrier = Callable[[slice], np.ndarray]
+Barrier = Callable[[slice], np.ndarray]
 
 
 class Columns(NamedTuple):

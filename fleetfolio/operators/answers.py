@@ -12,7 +12,7 @@ from fleetfolio.functions.top_matches import Search
 from fleetfolio.operators.chunking import chunk_documents
 from fleetfolio.operators.contents import elements_of
 from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
-from fleetfolio.operators.relational import computed_once, lookup_join
+from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
 from fleetfolio.operators.report_tables import CITATION, body_rows
 from fleetfolio.operators.similarity import nearest
 from fleetfolio.session import checkpointed
@@ -94,18 +94,18 @@ def _evidence(statements: DataFrame, topics: DataFrame) -> DataFrame:
 
     Such a statement has the topic's rarest term, so the topic is joined on that term alone.
     """
+    sought = topics.withColumn("term", F.explode("topic"))
     postings = statements.withColumn("term", F.explode("terms"))
-    frequencies = postings.groupBy("term").count()
-    weighed = lookup_join(topics.withColumn("term", F.explode("topic")), frequencies, ["term"])
-    anchors = weighed.groupBy("topic").agg(F.min(F.struct("count", "term"))["term"].alias("term"))
-    return lookup_join(postings, anchors, ["term"]).where(
+    weighed = lookup_join(sought, likely_in(postings, sought, "term").groupBy("term").count(), ["term"])
+    anchors = checkpointed(weighed.groupBy("topic").agg(F.min(F.struct("count", "term"))["term"].alias("term")))
+    return lookup_join(likely_in(postings, anchors, "term"), anchors, ["term"]).where(
         "array_size(array_except(topic, terms)) = 0 AND array_size(array_except(topic, identity_terms)) > 0"
     )
 
 
 def _terms(text: Column | str) -> Column:
     """The words of a text without a plural or past-tense ending."""
-    return words(F.regexp_replace(text, r"(?i)(?<=\p{L}{3})(?:e?s|ed?)\b", ""))
+    return words(F.regexp_replace(text, r"(?i)(?=[es])(?<=\p{L}{3})(?:e?s|ed?)\b", ""))
 
 
 def _source() -> Column:

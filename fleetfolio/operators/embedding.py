@@ -1,21 +1,16 @@
 """Turn texts into vectors with a swappable model."""
 
-import hashlib
-import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.functions.vectors import from_matrix, unit_rows
-
-# The longest runs of Unicode letters and numbers.
-TOKEN = re.compile(r"[^\W_]+")
+from fleetfolio.functions.tokens import hashed_vectors
+from fleetfolio.functions.vectors import from_matrix
 
 
 @dataclass(frozen=True)
@@ -49,39 +44,6 @@ class Embedder:
         return F.arrow_udf(embed, "array<double>").asNondeterministic()(text)
 
 
-class Occurrences(NamedTuple):
-    """Which tokens occur in which texts: text ``rows[i]`` has the token ``tokens[columns[i]]``."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    tokens: list[str]
-
-
-def token_occurrences(texts: Sequence[str]) -> Occurrences:
-    """The different lower-cased tokens of each text, ordered by text and then by first occurrence."""
-    numbers: dict[str, int] = {}
-    found = [
-        [numbers.setdefault(token, len(numbers)) for token in dict.fromkeys(map(str.lower, TOKEN.findall(text)))]
-        for text in texts
-    ]
-    rows = np.repeat(np.arange(len(texts)), np.array([len(own) for own in found], dtype=int))
-    return Occurrences(rows, np.array([number for own in found for number in own], dtype=int), list(numbers))
-
-
-def hashed_vectors(texts: Sequence[str], dimension: int) -> np.ndarray:
-    """Signed feature hashing (Weinberger et al., 2009) of each text's different tokens, at length 1.
-
-    The first byte of a token's MD5 digest is its position, and the parity of the second its sign.
-    The third extends the position beyond 256 dimensions.
-    """
-    rows, columns, tokens = token_occurrences(texts)
-    digests = b"".join(hashlib.md5(token.encode(), usedforsecurity=False).digest()[:3] for token in tokens)
-    low, parity, high = np.frombuffer(digests, np.uint8).astype(int).reshape(-1, 3)[columns].T
-    places = rows * dimension + (low + 256 * high) % dimension
-    counts = np.bincount(places, np.where(parity % 2, -1.0, 1.0), len(texts) * dimension)
-    return unit_rows(counts.reshape(-1, dimension))
-
-
 def hashing_embedder(dimension: int) -> Embedder:
     """A model that needs no training. It matches words, not meanings."""
     return Embedder(f"hashed-tokens-{dimension}", dimension, lambda: partial(hashed_vectors, dimension=dimension))

@@ -17,7 +17,7 @@ from fleetfolio.functions.text import ascii_lower
 from fleetfolio.operators.field_sets import CERTIFICATE, FieldSet
 from fleetfolio.operators.relational import computed_once
 
-type Extractor = Callable[[Column, FieldSet], Column]
+Extractor = Callable[[Column, FieldSet], Column]
 
 # How many code points of a document go into one prompt. ``None`` in its place means the whole text.
 PROMPT_LIMIT = 8000

@@ -1,4 +1,4 @@
-"""Describe the drawings in reports, so that they can be searched and reviewed out of context."""
+"""Describe the drawings in reports, so that they can be searched and understood on their own."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -24,20 +24,18 @@ class FleetViews:
         views = {view.__name__: view for view in (self.asset_view, self.governed_assets, self.asset_model)}
         return views[name]()
 
-    def asset_view(self, one_certificate: bool = False, one_contract: bool = False) -> DataFrame:
-        """Assets with all their certificates and contracts, or with only the governing one of either."""
-        contracts = self.feed("manufacturer_contracts")
-        return assets.asset_view(
-            self.feed("equipment_inventory"),
-            self.feed("facilities"),
-            assets.governing_certificates(self.certificates) if one_certificate else self.certificates,
-            assets.governing_contracts(contracts) if one_contract else contracts,
-            self.as_of,
-        )
+    def asset_view(self) -> DataFrame:
+        """Assets with all their certificates and contracts."""
+        return self._joined(self.certificates, self.feed("manufacturer_contracts"))
 
     def governed_assets(self) -> DataFrame:
         """One row per inventory row and site row. Spark drops the lookups that a query does not use."""
-        return self.asset_view(one_certificate=True, one_contract=True)
+        return self._joined(assets.governing_certificates(self.certificates), self._governing_contracts())
+
+    def assets_by_certificate(self, *fields: str) -> DataFrame:
+        """The asset view, multiplied only by those of an asset's certificates that differ in ``fields``."""
+        different = self.certificates.dropDuplicates([*assets.PRODUCT_LINE, *fields])
+        return self._joined(different, self._governing_contracts())
 
     def asset_model(self) -> DataFrame:
         """The governed assets with their maintenance history, cost and risk."""
@@ -47,5 +45,12 @@ class FleetViews:
         """Maintenance history, cost and risk for each row of an asset view."""
         return maintenance.maintenance_view(asset_view, self._work_order_summary(), self.as_of)
 
+    def _joined(self, certificates: DataFrame, contracts: DataFrame) -> DataFrame:
+        inventory, facilities = self.feed("equipment_inventory"), self.feed("facilities")
+        return assets.asset_view(inventory, facilities, certificates, contracts, self.as_of)
+
+    def _governing_contracts(self) -> DataFrame:
+        return assets.governing_contracts(self.feed("manufacturer_contracts"))
+
     def _work_order_summary(self) -> DataFrame:
         return maintenance.work_order_summary(self.feed("work_orders"))

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetfolio.functions.tokens import token_occurrences
 from fleetfolio.functions.vectors import from_matrix, to_matrix, unit_rows
-from fleetfolio.operators.embedding import Embedder, token_occurrences
+from fleetfolio.operators.embedding import Embedder
 from fleetfolio.operators.matrix_sums import sum_matrices
 
 SPARE_DIRECTIONS = 16

@@ -11,8 +11,8 @@ from fleetfolio.operators.relational import union_all
 from fleetfolio.sources.folders import Location
 from fleetfolio.sources.warehouse import Warehouse
 
-type Views = Callable[[str], DataFrame]
-type Filter = Mapping[str, object] | Column | str | None
+Views = Callable[[str], DataFrame]
+Filter = Mapping[str, object] | Column | str | None
 
 
 @dataclass(frozen=True)

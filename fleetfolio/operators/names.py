@@ -63,12 +63,12 @@ def close_forms(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataF
 
 def name_groups(sources: Sequence[DataFrame]) -> DataFrame:
     """Group the spellings that a chain of single edits connects, under the group's most mentioned one."""
-    names = checkpointed(spellings(sources))
-    forms = names.where("form != ''").select("form").distinct()
-    components = connected_components(_single_edit_links(forms)).withColumnRenamed("node", "form")
-    # A name without a plain form has no letter or digit, so as a group key it cannot equal any form.
-    group = F.expr("coalesce(component, nullif(form, ''), manufacturer)")
-    grouped = lookup_join(names, components, ["form"]).withColumn("group", group)
+    # Names with one plain form are one node. A name without a form is a node of its own.
+    node = F.expr("unhex(md5(coalesce(nullif(form, ''), manufacturer)))")
+    names = checkpointed(spellings(sources).withColumn("node", node))
+    forms = names.where("form != ''").select("node", "form").distinct()
+    components = connected_components(_single_edit_links(forms))
+    grouped = lookup_join(names, components, ["node"]).withColumn("group", F.coalesce("component", "node"))
     groups = grouped.groupBy("group").agg(
         F.min(_preference())["manufacturer"].alias("canonical_name"), F.count("*").alias("group_size")
     )
@@ -82,11 +82,14 @@ def _single_edit_links(forms: DataFrame) -> DataFrame:
     pattern are within one edit of each other, so linking each to the least of them is enough. An
     unshared pattern gives an edge to null, which connects nothing.
     """
-    places = _spread(forms).selectExpr("form", "explode(sequence(1, length(form) + 1)) AS place")
-    covered = places.selectExpr("form", "place", "explode(array(0, 1)) AS covered")
-    patterns = covered.selectExpr("form", "unhex(md5(overlay(form, '*', place, covered))) AS pattern")
-    shared = patterns.groupBy("pattern").agg(F.min("form").alias("least"), F.max("form").alias("greatest"))
-    return lookup_join(patterns, shared.where("least != greatest"), ["pattern"]).select("form", "least")
+    patterns = (
+        _spread(forms)
+        .selectExpr("*", "explode(sequence(1, length(form) + 1)) AS place")
+        .selectExpr("*", "explode(array(0, 1)) AS covered")
+        .selectExpr("node", "unhex(md5(overlay(form, '*', place, covered))) AS pattern")
+    )
+    shared = patterns.groupBy("pattern").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
+    return lookup_join(patterns, shared.where("least != greatest"), ["pattern"]).select("node", "least")
 
 
 def _signatures(form: Column, edits: int, slack: int) -> Column:
@@ -101,15 +104,16 @@ def _signatures(form: Column, edits: int, slack: int) -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
 
 
-def _deletion_hashes(form: Column, edits: int, start: Column | None = None) -> Column:
+def _deletion_hashes(form: Column, edits: int, start: Column | int = 1) -> Column:
     """Two close forms become equal once each loses up to ``edits`` characters."""
-    places = F.sequence(F.lit(1) if start is None else start, F.length(form) + 1)
     if edits == 0:
         return F.array(F.xxhash64(form))
-    shorter = F.transform(
-        places, lambda place: _deletion_hashes(F.overlay(form, F.lit(""), place, 1), edits - 1, place)
-    )
-    return F.flatten(shorter)
+
+    def after_deleting(place: Column) -> Column:
+        return _deletion_hashes(F.overlay(form, F.lit(""), place, 1), edits - 1, place)
+
+    # The place after the last character deletes nothing.
+    return F.flatten(F.transform(F.sequence(F.lit(start), F.length(form) + 1), after_deleting))
 
 
 def _segment_hashes(form: Column, edits: int, slack: int) -> Column:
@@ -120,9 +124,8 @@ def _segment_hashes(form: Column, edits: int, slack: int) -> Column:
         width = F.floor(length / (edits + 1)).cast("int")
 
         def shifted(segment: Column) -> Column:
-            return F.transform(
-                offsets, lambda shift: F.xxhash64(length, segment, form.substr(segment * width + shift + 1, width))
-            )
+            start = segment * width + 1
+            return F.transform(offsets, lambda shift: F.xxhash64(length, segment, form.substr(start + shift, width)))
 
         return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), shifted))
 

@@ -17,7 +17,7 @@ from fleetfolio.functions.json_text import complete_json, json_string
 from fleetfolio.functions.text import file_name
 from fleetfolio.operators.relational import computed_once
 
-type Parser = Callable[[Column, Column], Column]
+Parser = Callable[[Column, Column], Column]
 
 DOCUMENT_TYPE = """struct<
     pages: array<struct<page: int>>,

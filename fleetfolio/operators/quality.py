@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.operators.relational import lookup_join, union_all
 
-type Rules = Mapping[str, Column | str]
+Rules = Mapping[str, Column | str]
 
 ALL_RULES = "all"
 

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+FILTER_BUCKETS = 2**20
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
@@ -21,6 +23,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return left.join(right, [*keys, "_own_shuffle"], how).drop("_own_shuffle")
 
 
+def likely_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``other``, and some others, found without shuffling ``rows``.
+
+    Only hash buckets are broadcast, so never more than ``FILTER_BUCKETS`` integers.
+    """
+    bucket = F.pmod(F.hash(key), FILTER_BUCKETS)
+    occupied = F.broadcast(other.select(bucket.alias("_bucket")).distinct())
+    return rows.join(occupied, bucket == F.col("_bucket"), "left_semi")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``, with null least and text by code point.
 

@@ -72,12 +72,14 @@ def widest_temp_range(spark: SparkSession, data_dir: str, *, top: int = 5) -> Da
 def high_risk_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets that have open work orders and any conditional certificate."""
     views = fleet_views(spark, data_dir)
-    return fleet_reports.high_risk(views.maintenance_view(views.asset_view(one_contract=True)))
+    assets = views.assets_by_certificate("certification_id", "certification_status")
+    return fleet_reports.high_risk(views.maintenance_view(assets))
 
 
 def assets_with_rating(spark: SparkSession, data_dir: str, *, rating: str = "IP67") -> DataFrame:
     """Assets with one ingress protection rating, by the inventory or by any certificate."""
-    return fleet_reports.with_ip_rating(fleet_views(spark, data_dir).asset_view(one_contract=True), rating)
+    assets = fleet_views(spark, data_dir).assets_by_certificate("certification_id", "ip_rating")
+    return fleet_reports.with_ip_rating(assets, rating)
 
 
 def overdue_certified_assets(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -11,10 +11,19 @@ from fleetfolio.queries.reports import archive, landed, specifications
 from fleetfolio.queries.search import chunks, index, retrieval
 
 QUERY_MODULES = (
-    *(landing, costs),
-    *(landed, archive, specifications),
-    *(views, metrics, questions, audits, streams),
-    *(chunks, index, retrieval),
+    landing,
+    costs,
+    landed,
+    archive,
+    specifications,
+    views,
+    metrics,
+    questions,
+    audits,
+    streams,
+    chunks,
+    index,
+    retrieval,
 )
 
 

@@ -61,7 +61,7 @@ class PackedFiles:
         return _manifest(spark.read.schema(FILE_SCHEMA).parquet(self.path))
 
 
-type FileSource = FileFolder | PackedFiles
+FileSource = FileFolder | PackedFiles
 
 
 def matching_files(files: DataFrame, pattern: str) -> DataFrame:

@@ -21,7 +21,7 @@ from fleetfolio.sources.keyed_table import KeyedTable
 from fleetfolio.sources.warehouse import Warehouse
 from fleetfolio.streaming.upserts import feed_table
 
-type Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def update_work_order_summary(warehouse: Warehouse, work_orders: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from fleetfolio.session import local_session
@@ -6,9 +8,11 @@ from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
+    # Started in an empty folder, the Python workers cannot import the package, as on a cluster.
     # A zone far from UTC shows up any result that depends on the session's.
-    session = local_session(memory="6g", settings={"spark.sql.session.timeZone": "Pacific/Auckland"})
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = local_session(memory="6g", settings={"spark.sql.session.timeZone": "Pacific/Auckland"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

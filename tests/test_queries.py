@@ -7,6 +7,7 @@ import pytest
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.queries.statements import sql_statements
 from fleetfolio.sources.schemas import SCHEMAS
+from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same_rows, land, stated_result
 
 QUERIES = named_queries()
@@ -23,15 +24,27 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def run_all(spark, folder, names):
+def run_all(spark, folder):
     """Each query's outcome as a future. Small queries mostly wait, so several run at a time."""
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in QUERIES}
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_data):
-    return run_all(spark, small_data, STATED)
+def awkward_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(1).write(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_all(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -39,16 +52,21 @@ def results_without_input(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         land(folder, name, [])
-    return run_all(spark, str(folder), QUERIES)
+    return run_all(spark, str(folder))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(results, small_data, name):
-    expected = stated_result(name, small_data)
+def test_query_equals_its_statement(results, folder, name):
+    expected = stated_result(name, folder)
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
+def test_query_without_a_statement_gives_rows(results, name):
+    assert results[name].result().num_rows > 0
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(results_without_input, name):
     assert results_without_input[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
