@@ -5,11 +5,12 @@ import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.functions.top_matches import Search
-from fleetfolio.operators.fleet_model import EQUIPMENT_METRICS
-from fleetfolio.operators.vector_index import INDEX_SUFFIX, get_index
+from fleetfolio.operators.fleet.measures import EQUIPMENT_METRICS
+from fleetfolio.operators.search.vector_index import INDEX_SUFFIX, get_index
 from fleetfolio.plans.equipment import refresh_equipment, refreshed_views
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.plans.snapshots import row_counts
@@ -17,6 +18,7 @@ from fleetfolio.queries.inputs import feed_paths
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.session import local_session
 from fleetfolio.sources.files import FileFolder, FileSource, PackedFiles
+from fleetfolio.sources.keyed_table import TableNotFound
 from fleetfolio.sources.warehouse import Warehouse
 from fleetfolio.streaming.documents import CHUNK_TABLE
 
@@ -31,11 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:33} {inspect.getdoc(query).splitlines()[0]}")
         return
     spark = local_session() if arguments.local else SparkSession.builder.getOrCreate()
-    result = arguments.action(spark, arguments)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.rows, truncate=60)
+    try:
+        result = arguments.action(spark, arguments)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.rows, truncate=arguments.width)
+    except (AnalysisException, TableNotFound, ValueError) as mistake:
+        raise SystemExit(f"fleetfolio: {mistake}") from mistake
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -43,7 +48,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     query = named_queries()[arguments.name]
     defaults = query.__kwdefaults__ or {}
     if unknown := [name for name, _ in arguments.set if name not in defaults]:
-        raise SystemExit(f"{arguments.name} has no option {unknown[0]}; it has: {', '.join(defaults) or 'none'}")
+        raise ValueError(f"{arguments.name} has no option {unknown[0]}; it has: {', '.join(defaults) or 'none'}")
     options = {name: OPTION_READERS.get(type(defaults[name]), str)(text) for name, text in arguments.set}
     return query(spark, arguments.data, **options)
 
@@ -86,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         own.add_argument("--local", action="store_true", help="use a session tuned for this machine alone")
         own.add_argument("--rows", type=int, default=60, help="how many result rows to show")
+        own.add_argument("--width", type=int, default=60, help="how many characters of a value to show; 0 for all")
         own.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
         if needs_warehouse:
             own.add_argument("--warehouse", required=True, help="the folder of the stored tables")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.arrays import let
 from fleetfolio.functions.json_text import complete_json, json_string
-from fleetfolio.operators.extraction import Extractor, LabelExtractor
-from fleetfolio.operators.field_sets import CERTIFICATE, FieldSet
+from fleetfolio.operators.documents.extraction import Extractor, LabelExtractor
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, FieldSet
 from fleetfolio.operators.relational import computed_once
 
 DOCUMENT_COLUMNS = ("file_path", "file_name", "document_text", "num_pages", "num_tables", "num_figures")

@@ -14,7 +14,7 @@ from fleetfolio.functions.arrays import let, value_under
 from fleetfolio.functions.json_text import complete_json, json_number
 from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.text import ascii_lower
-from fleetfolio.operators.field_sets import CERTIFICATE, FieldSet
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, FieldSet
 from fleetfolio.operators.relational import computed_once
 
 Extractor = Callable[[Column, FieldSet], Column]

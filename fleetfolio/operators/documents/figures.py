@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.arrays import let, running_total
 from fleetfolio.functions.models import TextModel
-from fleetfolio.operators.contents import ELEMENTS, document_title, elements_of
+from fleetfolio.operators.documents.contents import ELEMENTS, document_title, elements_of
 
 INSTRUCTION = "Rewrite these notes on a technical drawing as one descriptive sentence. Add no facts.\n"
 

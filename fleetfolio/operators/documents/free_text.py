@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.text import windows
-from fleetfolio.operators.contents import ELEMENTS
-from fleetfolio.operators.extraction import PROMPT_LIMIT, ModelExtractor, labelled_fields, with_fields
-from fleetfolio.operators.field_sets import CERTIFICATE, DocumentField, FieldSet
+from fleetfolio.operators.documents.contents import ELEMENTS
+from fleetfolio.operators.documents.extraction import PROMPT_LIMIT, ModelExtractor, labelled_fields, with_fields
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, DocumentField, FieldSet
 from fleetfolio.operators.relational import computed_once, lookup_join
 from fleetfolio.session import checkpointed
 

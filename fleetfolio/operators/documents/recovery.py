@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.decoders import Decoder, available_decoders
-from fleetfolio.operators.parsing import LayoutParser, element_rows, parse_error, parse_files
+from fleetfolio.operators.documents.parsing import LayoutParser, element_rows, parse_error, parse_files
 
 # Binary formats, and the bytes that their files start with.
 SIGNATURES = {

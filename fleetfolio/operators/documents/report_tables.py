@@ -16,8 +16,8 @@ from fleetfolio.functions.arrays import let, value_under
 from fleetfolio.functions.dates import iso_date
 from fleetfolio.functions.status import CONDITIONAL, PASS
 from fleetfolio.functions.text import NUMBER, UNSIGNED_NUMBER, ascii_lower, number_in
-from fleetfolio.operators.assets import PRODUCT_LINE
-from fleetfolio.operators.catalog import join_fields
+from fleetfolio.operators.documents.catalog import join_fields
+from fleetfolio.operators.fleet.assets import PRODUCT_LINE
 from fleetfolio.operators.relational import computed_once, greatest_per_key, lookup_join
 
 ROW_KEY = ("file_path", "table_index", "row_index")

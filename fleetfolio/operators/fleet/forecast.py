@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.maintenance import IS_CORRECTIVE, IS_EMERGENCY
+from fleetfolio.operators.fleet.maintenance import IS_CORRECTIVE, IS_EMERGENCY
 from fleetfolio.operators.relational import lookup_join
 from fleetfolio.session import checkpointed
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions import exact
 from fleetfolio.functions.status import CONDITIONAL, PASS
-from fleetfolio.operators.assets import PRODUCT_LINE, join_facilities
+from fleetfolio.operators.fleet.assets import PRODUCT_LINE, join_facilities
 from fleetfolio.operators.relational import lookup_join, union_all
 
 # A sketch with 2**14 registers has a standard error of 0.8%.

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fleetfolio.operators import assets, maintenance
+from fleetfolio.operators.fleet import assets, maintenance
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Metric models: dimensions and measures that are defined once and evaluated at any grain."""
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -36,8 +37,8 @@ class MetricModel:
     ``joined_view`` names a view with the same rows as the source and further, joined columns. It is
     read only by queries that need it. Queries look both names up in ``views``, such as ``spark.table``.
 
-    A filter is a predicate on the source's columns, or a mapping from dimension names to the wanted
-    value or list of values.
+    A field may be asked for by its name or as a title, such as "Average Weight (kg)". A filter is a
+    predicate on the source's columns, or a mapping from dimensions to the wanted value or values.
     """
 
     name: str
@@ -74,7 +75,7 @@ class MetricModel:
             for depth in range(len(dimensions) + 1)
         ]
         rows = self._rows(views, dimensions + chosen, where)
-        return _aggregate_groups(rows, ["depth", *by], total, groups, chosen)
+        return _aggregate_groups(rows, ["depth", *[field.name for field in dimensions]], total, groups, chosen)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The model's dimensions and measures with their definitions."""
@@ -96,7 +97,7 @@ class MetricModel:
     def _rows(self, views: Views, used: list[Field], where: Filter) -> DataFrame:
         if isinstance(where, Mapping):
             filtered = _pick(self.dimensions, list(where))
-            conditions = [_is_one_of(F.expr(field.sql), where[field.name]) for field in filtered]
+            conditions = [_is_one_of(F.expr(field.sql), wanted) for field, wanted in zip(filtered, where.values())]
         else:
             filtered, conditions = [], [] if where is None else [where]
         rows = views(self.joined_view if any(field.joined for field in used + filtered) else self.source)
@@ -129,9 +130,14 @@ def _aggregate_groups(
 
 def _pick(fields: Sequence[Field], names: Sequence[str] | None) -> list[Field]:
     known = {field.name: field for field in fields}
-    if unknown := [name for name in names or () if name not in known]:
+    wanted = list(known) if names is None else [name if name in known else _snake_case(name) for name in names]
+    if unknown := [name for name in wanted if name not in known]:
         raise ValueError(f"Unknown fields {unknown}; choose from {list(known)}")
-    return list(fields) if names is None else [known[name] for name in names]
+    return [known[name] for name in wanted]
+
+
+def _snake_case(title: str) -> str:
+    return "_".join(re.findall(r"\w+", title.lower()))
 
 
 def _column(field: Field) -> Column:

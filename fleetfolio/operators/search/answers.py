@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.text import words
 from fleetfolio.functions.top_matches import Search
-from fleetfolio.operators.chunking import chunk_documents
-from fleetfolio.operators.contents import elements_of
-from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
+from fleetfolio.operators.documents.contents import elements_of
+from fleetfolio.operators.documents.report_tables import CITATION, body_rows
 from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
-from fleetfolio.operators.report_tables import CITATION, body_rows
-from fleetfolio.operators.similarity import nearest
+from fleetfolio.operators.search.chunking import chunk_documents
+from fleetfolio.operators.search.embedding import HASHING, Embedder, with_embedding
+from fleetfolio.operators.search.similarity import nearest
 from fleetfolio.session import checkpointed
 
 NOT_FOUND = "No answer to this question was found in the reports."

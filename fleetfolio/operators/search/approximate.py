@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.top_matches import Search
 from fleetfolio.functions.vectors import from_matrix, squared_distances, to_matrix, unit_rows
-from fleetfolio.operators.clustering import fit_centres, least_draws, seed_vectors
 from fleetfolio.operators.relational import lookup_join
-from fleetfolio.operators.similarity import nearest, nearest_within, usable
+from fleetfolio.operators.search.clustering import fit_centres, least_draws, seed_vectors
+from fleetfolio.operators.search.similarity import nearest, nearest_within, usable
 from fleetfolio.session import checkpointed
 from fleetfolio.sources.folders import Location
 from fleetfolio.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.arrays import count_below, let, running_total
 from fleetfolio.functions.json_text import complete_json
 from fleetfolio.functions.text import windows
-from fleetfolio.operators.contents import ELEMENT_SEPARATOR, ELEMENTS, document_text, document_title
+from fleetfolio.operators.documents.contents import ELEMENT_SEPARATOR, ELEMENTS, document_text, document_title
 from fleetfolio.operators.quality import passing_rows
 from fleetfolio.operators.relational import computed_once, greatest_per_key
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.vectors import squared_distances, to_matrix
-from fleetfolio.operators.matrix_sums import sum_matrices
+from fleetfolio.operators.search.matrix_sums import sum_matrices
 
 SEEDS_PER_CLUSTER = 256
 MAX_SEEDS = 32_768

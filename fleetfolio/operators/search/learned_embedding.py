@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.tokens import token_occurrences
 from fleetfolio.functions.vectors import from_matrix, to_matrix, unit_rows
-from fleetfolio.operators.embedding import Embedder
-from fleetfolio.operators.matrix_sums import sum_matrices
+from fleetfolio.operators.search.embedding import Embedder
+from fleetfolio.operators.search.matrix_sums import sum_matrices
 
 SPARE_DIRECTIONS = 16
 TEXTS_PER_STEP = 256

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.top_matches import Search
-from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
 from fleetfolio.operators.relational import greatest_per_key, table_changes
-from fleetfolio.operators.similarity import nearest
+from fleetfolio.operators.search.embedding import HASHING, Embedder, with_embedding
+from fleetfolio.operators.search.similarity import nearest
 from fleetfolio.sources.keyed_table import DELETED, KeyedTable
 from fleetfolio.sources.warehouse import Warehouse
 

@@ -5,11 +5,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.operators import catalog
-from fleetfolio.operators.contents import readable_contents
-from fleetfolio.operators.extraction import Extractor, LabelExtractor, with_fields
-from fleetfolio.operators.field_sets import CERTIFICATE, COMPONENT, FieldSet
-from fleetfolio.operators.parsing import LayoutParser, Parser, parse_files
+from fleetfolio.operators.documents import catalog
+from fleetfolio.operators.documents.contents import readable_contents
+from fleetfolio.operators.documents.extraction import Extractor, LabelExtractor, with_fields
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, COMPONENT, FieldSet
+from fleetfolio.operators.documents.parsing import LayoutParser, Parser, parse_files
 from fleetfolio.sources.files import FileSource
 from fleetfolio.sources.warehouse import Warehouse
 from fleetfolio.streaming.ingest import INGESTED_AT, PARSED_AT, ingest_files

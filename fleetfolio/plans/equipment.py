@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetfolio.operators.fleet_views import FleetViews
+from fleetfolio.operators.fleet.views import FleetViews
 from fleetfolio.plans.documents import CERTIFICATE_JOB, DocumentJob
 from fleetfolio.session import run_together
 from fleetfolio.sources.files import FileSource

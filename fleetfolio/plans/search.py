@@ -1,9 +1,9 @@
 """The search job: library files in, checked chunks and their vector index out."""
 
-from fleetfolio.operators.chunking import chunk_documents
-from fleetfolio.operators.embedding import HASHING, Embedder
-from fleetfolio.operators.parsing import Parser
-from fleetfolio.operators.vector_index import VectorIndex, get_or_create_index
+from fleetfolio.operators.documents.parsing import Parser
+from fleetfolio.operators.search.chunking import chunk_documents
+from fleetfolio.operators.search.embedding import HASHING, Embedder
+from fleetfolio.operators.search.vector_index import VectorIndex, get_or_create_index
 from fleetfolio.sources.files import LIBRARY_NAMES, FileSource
 from fleetfolio.sources.warehouse import AppendedTable, Warehouse
 from fleetfolio.streaming.documents import CHUNK_TABLE, append_chunks, append_parsed_library

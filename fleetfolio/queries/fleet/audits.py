@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators import fleet_reports, names
+from fleetfolio.operators.fleet import names, studies
 from fleetfolio.queries.inputs import certificates, fleet_views
 from fleetfolio.sources.tables import read_table
 
 
 def view_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product lines whose several certificates or contracts multiply rows in the asset views."""
-    return fleet_reports.view_fanout(
+    return studies.view_fanout(
         read_table(spark, data_dir, "equipment_inventory"),
         read_table(spark, data_dir, "facilities"),
         certificates(spark, data_dir),
@@ -19,7 +19,7 @@ def view_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certification_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product lines that are installed without a certificate, and how much is at stake."""
-    return fleet_reports.certification_gaps(fleet_views(spark, data_dir).governed_assets())
+    return studies.certification_gaps(fleet_views(spark, data_dir).governed_assets())
 
 
 def fuzzy_manufacturer_match(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators import fleet_model, fleet_reports
-from fleetfolio.operators.fleet_model import ASSET_VIEW_METRICS, EQUIPMENT_METRICS
-from fleetfolio.operators.fleet_views import FleetViews
+from fleetfolio.operators.fleet import measures, studies
+from fleetfolio.operators.fleet.measures import ASSET_VIEW_METRICS, EQUIPMENT_METRICS
+from fleetfolio.operators.fleet.views import FleetViews
 from fleetfolio.operators.metrics import Field, MetricModel
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.queries.inputs import fleet_views
@@ -41,47 +41,47 @@ def standalone_equipment_metrics(
 
 def asset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets in each operational state, by region and kind of site."""
-    return _family(fleet_views(spark, data_dir), fleet_model.COUNTS, "region", "facility_type")
+    return _family(fleet_views(spark, data_dir), measures.COUNTS, "region", "facility_type")
 
 
 def certification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certification coverage, outcomes and pass rate, by manufacturer."""
-    return _family(fleet_views(spark, data_dir), fleet_model.CERTIFICATION, "manufacturer")
+    return _family(fleet_views(spark, data_dir), measures.CERTIFICATION, "manufacturer")
 
 
 def financial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase and contract value, by region and contract status."""
-    return _family(fleet_views(spark, data_dir), fleet_model.FINANCIAL, "region", "contract_status")
+    return _family(fleet_views(spark, data_dir), measures.FINANCIAL, "region", "contract_status")
 
 
 def deadline_metrics(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Warranties and inspections that are past or near their date, by site."""
-    return _family(fleet_views(spark, data_dir, as_of), fleet_model.DEADLINES, "facility_name")
+    return _family(fleet_views(spark, data_dir, as_of), measures.DEADLINES, "facility_name")
 
 
 def specification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean certified weight and temperature range, by equipment type and material."""
-    return _family(fleet_views(spark, data_dir), fleet_model.SPECIFICATIONS, "equipment_type", "material_type")
+    return _family(fleet_views(spark, data_dir), measures.SPECIFICATIONS, "equipment_type", "material_type")
 
 
 def cardinality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact numbers of sites and manufacturers, by equipment type and voltage."""
-    return _family(fleet_views(spark, data_dir), fleet_model.CARDINALITIES, "equipment_type", "voltage_rating")
+    return _family(fleet_views(spark, data_dir), measures.CARDINALITIES, "equipment_type", "voltage_rating")
 
 
 def work_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work orders of each state and kind, by equipment type and operational status."""
-    return _family(fleet_views(spark, data_dir), fleet_model.WORK_ORDERS, "equipment_type", "operational_status")
+    return _family(fleet_views(spark, data_dir), measures.WORK_ORDERS, "equipment_type", "operational_status")
 
 
 def cost_downtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance cost, labor and downtime, by manufacturer and equipment type."""
-    return _family(fleet_views(spark, data_dir), fleet_model.COSTS, "manufacturer", "equipment_type")
+    return _family(fleet_views(spark, data_dir), measures.COSTS, "manufacturer", "equipment_type")
 
 
 def risk_metrics(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Assets at each risk level and urgent work orders, by region and city."""
-    return _family(fleet_views(spark, data_dir, as_of), fleet_model.RISKS, "region", "city")
+    return _family(fleet_views(spark, data_dir, as_of), measures.RISKS, "region", "city")
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str, *, operational_status: str = "Active") -> DataFrame:
@@ -93,16 +93,16 @@ def metrics_rollup(spark: SparkSession, data_dir: str, *, operational_status: st
 def corrected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract value per contract, labor per work order and pass rate per report, by region."""
     assets = fleet_views(spark, data_dir).governed_assets()
-    return fleet_reports.corrected_metrics(assets, read_table(spark, data_dir, "work_orders"))
+    return studies.corrected_metrics(assets, read_table(spark, data_dir, "work_orders"))
 
 
 def approximate_fleet_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts and cost percentiles by equipment type, for very large fleets."""
-    return fleet_reports.sketched_metrics(fleet_views(spark, data_dir).asset_model())
+    return studies.sketched_metrics(fleet_views(spark, data_dir).asset_model())
 
 
-def _family(views: FleetViews, measures: Sequence[Field], *by: str) -> DataFrame:
-    return EQUIPMENT_METRICS.query(views, by, [measure.name for measure in measures])
+def _family(views: FleetViews, family: Sequence[Field], *by: str) -> DataFrame:
+    return EQUIPMENT_METRICS.query(views, by, [measure.name for measure in family])
 
 
 def _published(model: MetricModel, warehouse: Warehouse) -> MetricModel:

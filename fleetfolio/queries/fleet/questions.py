@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetfolio.operators import fleet_reports
-from fleetfolio.operators.extraction import with_fields
-from fleetfolio.operators.fleet_model import EQUIPMENT_METRICS
-from fleetfolio.operators.fleet_views import FleetViews
-from fleetfolio.operators.forecast import emergency_forecast
+from fleetfolio.operators.documents.extraction import with_fields
+from fleetfolio.operators.fleet import studies
+from fleetfolio.operators.fleet.forecast import emergency_forecast
+from fleetfolio.operators.fleet.measures import EQUIPMENT_METRICS
+from fleetfolio.operators.fleet.views import FleetViews
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.queries.inputs import fleet_views, landed_reports
 from fleetfolio.sources.tables import read_table
@@ -73,23 +73,23 @@ def high_risk_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets that have open work orders and any conditional certificate."""
     views = fleet_views(spark, data_dir)
     assets = views.assets_by_certificate("certification_id", "certification_status")
-    return fleet_reports.high_risk(views.maintenance_view(assets))
+    return studies.high_risk(views.maintenance_view(assets))
 
 
 def assets_with_rating(spark: SparkSession, data_dir: str, *, rating: str = "IP67") -> DataFrame:
     """Assets with one ingress protection rating, by the inventory or by any certificate."""
     assets = fleet_views(spark, data_dir).assets_by_certificate("certification_id", "ip_rating")
-    return fleet_reports.with_ip_rating(assets, rating)
+    return studies.with_ip_rating(assets, rating)
 
 
 def overdue_certified_assets(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Assets whose certificate passes but whose inspection is overdue."""
-    return fleet_reports.overdue_certified(fleet_views(spark, data_dir, as_of).governed_assets(), as_of)
+    return studies.overdue_certified(fleet_views(spark, data_dir, as_of).governed_assets(), as_of)
 
 
 def maintenance_by_certification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether conditionally certified assets need more work than passing ones, by equipment type."""
-    return fleet_reports.maintenance_by_certification(fleet_views(spark, data_dir).asset_model())
+    return studies.maintenance_by_certification(fleet_views(spark, data_dir).asset_model())
 
 
 def emergency_repair_forecast(spark: SparkSession, data_dir: str, *, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:

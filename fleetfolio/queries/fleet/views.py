@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators import maintenance
-from fleetfolio.operators.assets import contract_statuses
+from fleetfolio.operators.fleet import maintenance
+from fleetfolio.operators.fleet.assets import contract_statuses
 from fleetfolio.plans.equipment import refresh_equipment
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.queries.inputs import feed_paths, fleet_views, packed_files

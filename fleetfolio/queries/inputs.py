@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators.chunking import current_chunks
-from fleetfolio.operators.contents import readable_contents
-from fleetfolio.operators.extraction import decode_replies
-from fleetfolio.operators.fleet_views import FleetViews
-from fleetfolio.operators.parsing import decode_trees, parse_files
+from fleetfolio.operators.documents.contents import readable_contents
+from fleetfolio.operators.documents.extraction import decode_replies
+from fleetfolio.operators.documents.parsing import decode_trees, parse_files
+from fleetfolio.operators.fleet.views import FleetViews
+from fleetfolio.operators.search.chunking import current_chunks
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.sources.files import PackedFiles, matching_files

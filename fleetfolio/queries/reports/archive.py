@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfolio.operators import catalog
-from fleetfolio.operators.extraction import prompt_rows
-from fleetfolio.operators.field_sets import CERTIFICATE, COMPONENT
-from fleetfolio.operators.parsing import decode_trees, failed_files
+from fleetfolio.operators.documents import catalog
+from fleetfolio.operators.documents.extraction import prompt_rows
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, COMPONENT
+from fleetfolio.operators.documents.parsing import decode_trees, failed_files
 from fleetfolio.operators.text_classifier import apply_rules, learn_rules
 from fleetfolio.queries.inputs import archived_reports, certificates
 from fleetfolio.sources.tables import read_table, stream_table

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import TextModel
-from fleetfolio.operators.extraction import model_replies, with_fields
-from fleetfolio.operators.figures import figure_descriptions
-from fleetfolio.operators.free_text import fields_by_corpus, fields_by_model
-from fleetfolio.operators.parsing import element_rows, parse_files
-from fleetfolio.operators.recovery import recovered_elements
+from fleetfolio.operators.documents.extraction import model_replies, with_fields
+from fleetfolio.operators.documents.figures import figure_descriptions
+from fleetfolio.operators.documents.free_text import fields_by_corpus, fields_by_model
+from fleetfolio.operators.documents.parsing import element_rows, parse_files
+from fleetfolio.operators.documents.recovery import recovered_elements
 from fleetfolio.operators.relational import union_all
 from fleetfolio.plans.documents import CERTIFICATE_JOB, COMPONENT_JOB, DocumentJob
 from fleetfolio.queries.inputs import landed_report_files, landed_reports, packed_files

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators import report_tables
+from fleetfolio.operators.documents import report_tables
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.queries.inputs import archived_reports, certificates
 from fleetfolio.sources.tables import read_table

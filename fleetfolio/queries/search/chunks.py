@@ -4,10 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetfolio.operators import chunking
-from fleetfolio.operators.contents import document_outlines
+from fleetfolio.operators.documents.contents import document_outlines
 from fleetfolio.operators.quality import rule_report
 from fleetfolio.operators.relational import table_changes
+from fleetfolio.operators.search import chunking
 from fleetfolio.plans.search import refresh_chunks
 from fleetfolio.queries.inputs import archived_reports, library_chunks, packed_files
 from fleetfolio.sources.files import LIBRARY_NAMES

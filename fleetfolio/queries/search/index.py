@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.functions.vectors import has_direction
-from fleetfolio.operators.chunking import CHUNK_PRECEDENCE, checked_chunks
-from fleetfolio.operators.clustering import fit_clusters
-from fleetfolio.operators.embedding import HASHING, Embedder, with_embedding
-from fleetfolio.operators.learned_embedding import learn_term_model
-from fleetfolio.operators.vector_index import INDEX_SUFFIX, get_or_create_index, sync_report
+from fleetfolio.operators.search.chunking import CHUNK_PRECEDENCE, checked_chunks
+from fleetfolio.operators.search.clustering import fit_clusters
+from fleetfolio.operators.search.embedding import HASHING, Embedder, with_embedding
+from fleetfolio.operators.search.learned_embedding import learn_term_model
+from fleetfolio.operators.search.vector_index import INDEX_SUFFIX, get_or_create_index, sync_report
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.inputs import library_chunks, packed_files
 from fleetfolio.queries.search.chunks import LAST_SYNC

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.top_matches import Columns, Search
-from fleetfolio.operators import answers
-from fleetfolio.operators.approximate import approximate_nearest
-from fleetfolio.operators.embedding import with_embedding
-from fleetfolio.operators.extraction import with_fields
-from fleetfolio.operators.similarity import nearest
+from fleetfolio.operators.documents.extraction import with_fields
+from fleetfolio.operators.search import answers
+from fleetfolio.operators.search.approximate import approximate_nearest
+from fleetfolio.operators.search.embedding import with_embedding
+from fleetfolio.operators.search.similarity import nearest
 from fleetfolio.operators.text_classifier import route_questions
 from fleetfolio.queries.inputs import landed_reports, library_chunks
 from fleetfolio.session import checkpointed

@@ -137,7 +137,7 @@ class KeyedTable:
     def _existing(self) -> tuple[int, dict]:
         version, state = self._latest()
         if state is None:
-            raise TableNotFound(self.path)
+            raise TableNotFound(f"There is no table at {self.path}")
         return version, state
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.chunking import CHUNK_RULES
-from fleetfolio.operators.contents import readable_contents
-from fleetfolio.operators.parsing import Parser, decode_trees, parse_files
+from fleetfolio.operators.documents.contents import readable_contents
+from fleetfolio.operators.documents.parsing import Parser, decode_trees, parse_files
 from fleetfolio.operators.quality import enforce_rules
+from fleetfolio.operators.search.chunking import CHUNK_RULES
 from fleetfolio.sources.warehouse import AppendedTable, Warehouse
 from fleetfolio.streaming.ingest import INGEST_DATE, PARSED_AT, PROCESSED_AT, with_date_stamps
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from fleetfolio.functions import exact
 from fleetfolio.functions.dates import utc_week_start
 from fleetfolio.functions.status import CONDITIONAL
-from fleetfolio.operators import maintenance
-from fleetfolio.operators.assets import CERTIFICATE_ORDER, PRODUCT_LINE
-from fleetfolio.operators.extraction import decode_replies
+from fleetfolio.operators.documents.extraction import decode_replies
+from fleetfolio.operators.fleet import maintenance
+from fleetfolio.operators.fleet.assets import CERTIFICATE_ORDER, PRODUCT_LINE
 from fleetfolio.operators.relational import lookup_join, with_keys_in, without_keys_in
 from fleetfolio.sources.keyed_table import KeyedTable
 from fleetfolio.sources.warehouse import Warehouse

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetfolio.operators.vector_index import VectorIndex
+from fleetfolio.operators.search.vector_index import VectorIndex
 from fleetfolio.sources.keyed_table import KeyedTable
 from fleetfolio.streaming.triggers import Mode, run_stream
 

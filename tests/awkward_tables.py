@@ -11,8 +11,8 @@ from random import Random
 
 from pyspark.sql.types import StructType
 
-from fleetfolio.operators import report_tables
-from fleetfolio.operators.field_sets import CERTIFICATE, COMPONENT
+from fleetfolio.operators.documents import report_tables
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, COMPONENT
 from fleetfolio.queries import REPORTING_DATE
 from fleetfolio.queries.feeds.costs import REFRESH_WORKLOAD
 from fleetfolio.queries.search.chunks import LAST_SYNC

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetfolio.operators.embedding import HASHING, Embedder
-from fleetfolio.operators.extraction import decode_replies
+from fleetfolio.operators.documents.extraction import decode_replies
+from fleetfolio.operators.search.embedding import HASHING, Embedder
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.queries.statements import sql_statements
 from fleetfolio.sources.schemas import SCHEMAS

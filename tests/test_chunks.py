@@ -13,11 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.chunking import CHUNK_RULES, chunk_documents, current_chunks
-from fleetfolio.operators.embedding import Embedder, with_embedding
-from fleetfolio.operators.parsing import decode_trees, parse_files
+from fleetfolio.operators.documents.parsing import decode_trees, parse_files
 from fleetfolio.operators.quality import enforce_rules, rule_report
 from fleetfolio.operators.relational import table_changes
+from fleetfolio.operators.search.chunking import CHUNK_RULES, chunk_documents, current_chunks
+from fleetfolio.operators.search.embedding import Embedder, with_embedding
 from fleetfolio.queries.search.chunks import search_chunks
 from tests.support import files, keyed, land, page, prepared, records, table
 

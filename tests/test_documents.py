@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions import markup
 from fleetfolio.functions.models import python_text_model
-from fleetfolio.operators import catalog, extraction, report_tables
-from fleetfolio.operators.chunking import chunk_documents
-from fleetfolio.operators.contents import readable_contents
-from fleetfolio.operators.field_sets import CERTIFICATE, COMPONENT
-from fleetfolio.operators.figures import figure_descriptions
-from fleetfolio.operators.free_text import fields_by_corpus, fields_by_model
-from fleetfolio.operators.parsing import LayoutParser, decode_trees, element_rows, failed_files, parse_files
-from fleetfolio.operators.recovery import RecoveringParser, recovered_elements
+from fleetfolio.operators.documents import catalog, extraction, report_tables
+from fleetfolio.operators.documents.contents import readable_contents
+from fleetfolio.operators.documents.field_sets import CERTIFICATE, COMPONENT
+from fleetfolio.operators.documents.figures import figure_descriptions
+from fleetfolio.operators.documents.free_text import fields_by_corpus, fields_by_model
+from fleetfolio.operators.documents.parsing import LayoutParser, decode_trees, element_rows, failed_files, parse_files
+from fleetfolio.operators.documents.recovery import RecoveringParser, recovered_elements
+from fleetfolio.operators.search.chunking import chunk_documents
 from fleetfolio.queries.inputs import landed_reports
 from fleetfolio.queries.reports import landed
 from tests.support import assert_same_rows, cover, files, html_table, keyed, page, records, reports, table

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetfolio.functions import exact, status
-from fleetfolio.operators import billing, fleet_reports
-from fleetfolio.operators.assets import asset_view, governing_certificates, governing_contracts
-from fleetfolio.operators.fleet_model import ASSET_VIEW_METRICS, EQUIPMENT_METRICS
-from fleetfolio.operators.maintenance import current_orders, with_maintenance, work_order_summary
+from fleetfolio.operators import billing
+from fleetfolio.operators.fleet import studies
+from fleetfolio.operators.fleet.assets import asset_view, governing_certificates, governing_contracts
+from fleetfolio.operators.fleet.maintenance import current_orders, with_maintenance, work_order_summary
+from fleetfolio.operators.fleet.measures import ASSET_VIEW_METRICS, EQUIPMENT_METRICS
 from fleetfolio.operators.metrics import Field, MetricModel
 from fleetfolio.operators.quality import feed_problems
 from tests.support import certificates, keyed, records, table
@@ -118,7 +119,7 @@ def test_odd_measures_and_their_corrections(spark):
     assert measure(rows, "certification_pass_rate") == 200.0
     assert measure(rows, "total_contract_value_usd") == 100.0
     assert measure(rows, "avg_labor_hours_per_work_order") == 1.5
-    corrected = fleet_reports.corrected_metrics(rows, table(spark, "work_orders", orders))
+    corrected = studies.corrected_metrics(rows, table(spark, "work_orders", orders))
     assert tuple(corrected.first()) == ("North", 2, 200.0, 3.0, 100.0)
 
 
@@ -126,7 +127,7 @@ def test_correlation_is_null_when_a_side_is_constant(spark):
     rows = [("flat", "PASS", 3), ("flat", "CONDITIONAL", 3), ("one", "PASS", 1), ("one", "PASS", 2)]
     rows += [("both", "PASS", 0), ("both", "CONDITIONAL", 10**12), ("both", "Pass", 5)]
     assets = spark.createDataFrame(rows, "equipment_type string, certification_status string, total_work_orders long")
-    found = keyed(fleet_reports.maintenance_by_certification(assets), "equipment_type", "correlation")
+    found = keyed(studies.maintenance_by_certification(assets), "equipment_type", "correlation")
     assert found == {"flat": None, "one": None, "both": 1.0}
 
 
@@ -137,7 +138,7 @@ def test_sketches_stay_within_their_error(spark):
         "string(id) AS inventory_model_number",
         "double(id) AS total_maintenance_cost_usd",
     )
-    small, large = records(fleet_reports.sketched_metrics(assets).orderBy("total_assets"))
+    small, large = records(studies.sketched_metrics(assets).orderBy("total_assets"))
     assert (small["total_assets"], small["distinct_manufacturers"]) == (2, 1)
     assert large["distinct_manufacturers"] == pytest.approx(900, rel=0.05)
     assert large["distinct_models"] == pytest.approx(39_998, rel=0.05)
@@ -180,6 +181,12 @@ def test_filters(spark, where, expected):
     assert EQUIPMENT_METRICS.query(lambda _: rows, measures=["total_assets"], where=where).first()[0] == expected
 
 
+def test_fields_may_be_given_as_titles(spark):
+    rows = view(spark, [asset("A", purchase_price_usd=2.5)])
+    found = EQUIPMENT_METRICS.query(lambda _: rows, ["Region"], ["Avg Purchase Price (USD)"], {"Manufacturer": "Acme"})
+    assert records(found) == [{"region": "North", "avg_purchase_price_usd": 2.5}]
+
+
 def test_unknown_fields_are_refused():
     with pytest.raises(ValueError, match="colour"):
         EQUIPMENT_METRICS.query(None, ["colour"])

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.vectors import to_matrix
-from fleetfolio.operators.embedding import with_embedding
-from fleetfolio.operators.forecast import emergency_forecast
-from fleetfolio.operators.learned_embedding import TermModel, learn_term_model
+from fleetfolio.operators.fleet.forecast import emergency_forecast
+from fleetfolio.operators.search.embedding import with_embedding
+from fleetfolio.operators.search.learned_embedding import TermModel, learn_term_model
 from fleetfolio.operators.text_classifier import apply_rules, learn_rules, route_questions
 from fleetfolio.queries.fleet.questions import FORECAST_CUTOFF, emergency_repair_forecast
 from fleetfolio.queries.inputs import archived_reports, certificates, library_chunks

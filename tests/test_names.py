@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from fleetfolio.operators.components import connected_components
-from fleetfolio.operators.names import LONGEST_SHORT_FORM, name_groups, suggest_manufacturers
+from fleetfolio.operators.fleet.names import LONGEST_SHORT_FORM, name_groups, suggest_manufacturers
 from tests.support import keyed
 
 

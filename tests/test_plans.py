@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.chunking import chunk_documents
+from fleetfolio.operators.documents.report_tables import with_test_summary
 from fleetfolio.operators.relational import lookup_join
-from fleetfolio.operators.report_tables import with_test_summary
+from fleetfolio.operators.search.chunking import chunk_documents
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.sources.tables import read_table, table_path

@@ -8,11 +8,11 @@ import pytest
 
 from fleetfolio.functions.top_matches import Columns, Search
 from fleetfolio.functions.vectors import has_direction, to_matrix, unit_rows
-from fleetfolio.operators import answers, approximate
-from fleetfolio.operators.approximate import CellIndex, approximate_nearest, without_surplus_copies
-from fleetfolio.operators.clustering import fit_clusters
-from fleetfolio.operators.embedding import with_embedding
-from fleetfolio.operators.similarity import nearest, nearest_within
+from fleetfolio.operators.search import answers, approximate
+from fleetfolio.operators.search.approximate import CellIndex, approximate_nearest, without_surplus_copies
+from fleetfolio.operators.search.clustering import fit_clusters
+from fleetfolio.operators.search.embedding import with_embedding
+from fleetfolio.operators.search.similarity import nearest, nearest_within
 from fleetfolio.queries.inputs import library_chunks
 from fleetfolio.queries.search import index, retrieval
 from tests.support import assert_same_rows, cover, html_table, keyed, page, records, reports, table

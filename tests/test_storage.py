@@ -11,8 +11,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.embedding import HASHING, with_embedding
-from fleetfolio.operators.vector_index import IndexSpec, drop_index, get_index, get_or_create_index
+from fleetfolio.operators.search.embedding import HASHING, with_embedding
+from fleetfolio.operators.search.vector_index import IndexSpec, drop_index, get_index, get_or_create_index
 from fleetfolio.plans.snapshots import export_feeds
 from fleetfolio.queries.inputs import archived_reports
 from fleetfolio.queries.reports.archive import write_clustered_reports

@@ -12,9 +12,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import python_text_model
-from fleetfolio.operators.chunking import CHUNK_PRECEDENCE, checked_chunks, prepared_entries
-from fleetfolio.operators.extraction import ModelExtractor
-from fleetfolio.operators.vector_index import get_or_create_index
+from fleetfolio.operators.documents.extraction import ModelExtractor
+from fleetfolio.operators.search.chunking import CHUNK_PRECEDENCE, checked_chunks, prepared_entries
+from fleetfolio.operators.search.vector_index import get_or_create_index
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.registry import named_queries
