@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(arguments.save)
         else:
             result.show(arguments.rows, truncate=arguments.width)
-    except (AnalysisException, TableNotFound, ValueError) as mistake:
+    except (AnalysisException, FileExistsError, TableNotFound, ValueError) as mistake:
         raise SystemExit(f"fleetfolio: {mistake}") from mistake
 
 

@@ -199,14 +199,21 @@ def approximate_nearest(
 def without_surplus_copies(candidates: DataFrame, search: Search, within: tuple[str, ...] = ()) -> DataFrame:
     """Leave out copies of a vector that no query can need, so that they never crowd one cell.
 
-    A query takes at most ``k`` copies and refuses at most one owner, so the copies of ``k + 1``
-    owners give it the same scores as all of them. Spark applies the limit before the shuffle too.
+    A query takes at most ``k`` copies and refuses at most one owner, so ``k`` copies from each of
+    ``k + 1`` owners give it the same scores as all of them. Spark limits the owners before the shuffle too.
     """
     filtered = [search.prefix.candidate] if search.prefix else []
-    alike = [*within, *filtered, F.xxhash64("embedding"), F.hash("embedding")]
     owner = [search.other.candidate] if search.other else search.candidate_key
-    owners = F.dense_rank().over(Window.partitionBy(*alike).orderBy(*owner))
-    return candidates.withColumn("_owners", owners).where(F.col("_owners") <= search.k + 1).drop("_owners")
+    copies = Window.partitionBy(*within, *filtered, "_digest").orderBy(*owner)
+    own_copies = Window.partitionBy(*within, *filtered, "_digest", *owner).orderBy(*search.candidate_key)
+    return (
+        candidates.withColumn("_digest", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
+        .withColumn("_owner", F.dense_rank().over(copies))
+        .where(F.col("_owner") <= search.k + 1)
+        .withColumn("_copy", F.row_number().over(own_copies))
+        .where(F.col("_copy") <= search.k)
+        .select(*candidates.columns)
+    )
 
 
 def _model_file(warehouse: Warehouse, name: str) -> Location:

@@ -10,29 +10,31 @@ from fleetfolio.streaming import fleet
 
 def work_order_summary_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each asset's work-order summary and maintenance cost, updated without rereading history."""
-    return fleet.update_work_order_summary(Warehouse.at(spark, output), stream_table(spark, data_dir, "work_orders"))
+    orders = stream_table(spark, data_dir, "work_orders")
+    return fleet.work_order_summaries(Warehouse.at(spark, output), orders).refresh()
 
 
 def work_order_upsert_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The current state of each work order, however often and in whatever order it was sent."""
-    return fleet.update_current_orders(Warehouse.at(spark, output), stream_table(spark, data_dir, "work_orders"))
+    orders = stream_table(spark, data_dir, "work_orders")
+    return fleet.current_work_orders(Warehouse.at(spark, output), orders).refresh()
 
 
 def current_certificate_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The governing certificate of each product line, updated from new model replies."""
     replies = stream_table(spark, data_dir, "extraction_replies")
-    return fleet.update_governing_certificates(Warehouse.at(spark, output), replies)
+    return fleet.governing_certificates(Warehouse.at(spark, output), replies).refresh()
 
 
 def high_risk_alert_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """One alert for each open work order that arrives for a conditionally certified asset."""
     orders = stream_table(spark, data_dir, "work_orders")
-    inventory = read_table(spark, data_dir, "equipment_inventory")
-    return fleet.raise_high_risk_alerts(Warehouse.at(spark, output), orders, inventory, certificates(spark, data_dir))
+    inventory, certified = read_table(spark, data_dir, "equipment_inventory"), certificates(spark, data_dir)
+    return fleet.high_risk_alerts(Warehouse.at(spark, output), orders, inventory, certified).refresh()
 
 
 def weekly_maintenance_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Work orders, emergencies and downtime per week and site, with late orders counted in their week."""
     orders = stream_table(spark, data_dir, "work_orders")
     inventory = read_table(spark, data_dir, "equipment_inventory")
-    return fleet.update_weekly_maintenance(Warehouse.at(spark, output), orders, inventory)
+    return fleet.weekly_maintenance(Warehouse.at(spark, output), orders, inventory).refresh()

@@ -112,7 +112,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, state: dict, version: int) -> dict:
         name = f"rows-{version}-{uuid.uuid4().hex}"
-        columns = [field["name"] for field in state["schema"]["fields"]]
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(state["schema"])]
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         marked = rows.select(*columns, deleted.alias(DELETED), F.lit(version).cast("long").alias(VERSION))
         marked.write.parquet(f"{self.path}/{name}")
@@ -145,7 +145,7 @@ def _new_state(schema: StructType, keys: Sequence[str], properties: Mapping | No
     return {
         "id": uuid.uuid4().hex,
         "keys": list(keys),
-        "schema": schema.jsonValue(),
+        "schema": schema.toNullable().jsonValue(),
         "properties": dict(properties or {}),
         "folders": [],
         "batch": -1,

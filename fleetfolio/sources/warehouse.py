@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetfolio.session import new_work_folder, run_together, shuffle_partitions
+from fleetfolio.sources.folders import Location
 from fleetfolio.sources.tables import fill_cores, stream_parquet
 from fleetfolio.streaming.triggers import run_available
 
@@ -53,9 +54,18 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the whole table and return them as read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Store ``rows`` as the whole table and return them as read back.
+
+        Only a table that this method created is ever replaced. Anything else at its path is an error.
+        """
+        path = self.path(name)
+        claim = Location(self.spark, f"{self.root}/_replaceable/{name}")
+        if not claim.exists():
+            if Location(self.spark, path).exists():
+                raise FileExistsError(f"{path} is not a table that may be replaced")
+            claim.write_text("")
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several independent tables side by side."""

@@ -2,7 +2,6 @@
 
 Rows may be months late and must still count, so no watermark could ever release streaming state.
 These jobs therefore keep none: each reduces its batch and merges that into a stored keyed table.
-Each handles what has arrived, stops, and returns the table's rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,29 +18,38 @@ from fleetfolio.operators.fleet.assets import CERTIFICATE_ORDER, PRODUCT_LINE
 from fleetfolio.operators.relational import lookup_join, with_keys_in, without_keys_in
 from fleetfolio.sources.keyed_table import KeyedTable
 from fleetfolio.sources.warehouse import Warehouse
-from fleetfolio.streaming.upserts import feed_table
+from fleetfolio.streaming.upserts import LiveTable
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def update_work_order_summary(warehouse: Warehouse, work_orders: DataFrame) -> DataFrame:
+def work_order_summaries(warehouse: Warehouse, work_orders: DataFrame) -> LiveTable:
     """Each asset's work-order summary and cost. The table stores unrounded tallies."""
-    tallies = maintenance.order_tallies(work_orders)
-    stored = _fold(warehouse, "work_order_tallies", ["asset_id"], tallies, maintenance.combine_tallies)
-    return maintenance.with_maintenance_cost(maintenance.summarise_tallies(stored))
 
+    def present(tallies: DataFrame) -> DataFrame:
+        return maintenance.with_maintenance_cost(maintenance.summarise_tallies(tallies))
 
-def update_current_orders(warehouse: Warehouse, work_orders: DataFrame) -> DataFrame:
+    table = KeyedTable(warehouse, "work_order_tallies")
+    return _folded(table, ["asset_id"], maintenance.order_tallies(work_orders), maintenance.combine_tallies, present)
+
+
+def current_work_orders(warehouse: Warehouse, work_orders: DataFrame) -> LiveTable:
     """Each work order once, in the furthest state that was ever delivered."""
-    return _fold(warehouse, "current_work_orders", ["work_order_id"], work_orders, maintenance.current_orders)
+    table = KeyedTable(warehouse, "current_work_orders")
+    return _folded(table, ["work_order_id"], work_orders, maintenance.current_orders)
 
 
-def update_governing_certificates(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
+def governing_certificates(warehouse: Warehouse, replies: DataFrame) -> LiveTable:
     """The governing certificate of each product line, and the line's number of reports."""
+    counts = ["reports", "conditional_reports"]
 
     def combine(rows: DataFrame) -> DataFrame:
-        counts = [F.sum(name).alias(name) for name in ("reports", "conditional_reports")]
-        return rows.groupBy(*PRODUCT_LINE).agg(F.max("governing").alias("governing"), *counts)
+        sums = [F.sum(name).alias(name) for name in counts]
+        return rows.groupBy(*PRODUCT_LINE).agg(F.max("governing").alias("governing"), *sums)
+
+    def present(rows: DataFrame) -> DataFrame:
+        shown = ["certification_id", "certification_status", "model_number", "file_path"]
+        return rows.select(*PRODUCT_LINE, *[f"governing.{name}" for name in shown], *counts)
 
     certificates = decode_replies(replies).dropna(subset=list(PRODUCT_LINE))
     single = certificates.select(
@@ -50,15 +58,13 @@ def update_governing_certificates(warehouse: Warehouse, replies: DataFrame) -> D
         F.lit(1).alias("reports"),
         F.col("certification_status").eqNullSafe(CONDITIONAL).cast("int").alias("conditional_reports"),
     )
-    shown = [f"governing.{name}" for name in ("certification_id", "certification_status", "model_number", "file_path")]
-    stored = _fold(warehouse, "governing_certificates", PRODUCT_LINE, single, combine)
-    return stored.select(*PRODUCT_LINE, *shown, "reports", "conditional_reports")
+    return _folded(KeyedTable(warehouse, "governing_certificates"), PRODUCT_LINE, single, combine, present)
 
 
-def update_weekly_maintenance(warehouse: Warehouse, work_orders: DataFrame, inventory: DataFrame) -> DataFrame:
+def weekly_maintenance(warehouse: Warehouse, work_orders: DataFrame, inventory: DataFrame) -> LiveTable:
     """Orders, emergencies and downtime per week and site. A late order corrects its own week."""
-    keys, tallies = ["week_start", "facility_id"], ["work_orders", "emergency_repairs", "downtime"]
-    sums = [F.sum(name).alias(name) for name in tallies]
+    keys, counts = ["week_start", "facility_id"], ["work_orders", "emergency_repairs"]
+    sums = [F.sum(name).alias(name) for name in [*counts, "downtime"]]
     sites = inventory.groupBy("asset_id").agg(F.min("facility_id").alias("facility_id"))
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -67,6 +73,9 @@ def update_weekly_maintenance(warehouse: Warehouse, work_orders: DataFrame, inve
     def by_site(rows: DataFrame) -> DataFrame:
         return combine(lookup_join(rows.groupBy("asset_id", "week_start").agg(*sums), sites, ["asset_id"]))
 
+    def present(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*keys, *counts, f"{exact.from_hundredths('downtime', 1)} AS downtime_hours")
+
     single = work_orders.withColumn("week_start", utc_week_start("created_at")).selectExpr(
         "asset_id",
         "week_start",
@@ -74,20 +83,17 @@ def update_weekly_maintenance(warehouse: Warehouse, work_orders: DataFrame, inve
         f"IF({maintenance.IS_EMERGENCY}, 1, 0) AS emergency_repairs",
         f"COALESCE({exact.hundredths('downtime_hours')}, 0) AS downtime",
     )
-    return _fold(warehouse, "weekly_maintenance", keys, single, combine, by_site).selectExpr(
-        *keys, "work_orders", "emergency_repairs", f"{exact.from_hundredths('downtime', 1)} AS downtime_hours"
-    )
+    return _folded(KeyedTable(warehouse, "weekly_maintenance"), keys, single, combine, present, by_site)
 
 
-def raise_high_risk_alerts(
+def high_risk_alerts(
     warehouse: Warehouse, work_orders: DataFrame, inventory: DataFrame, certificates: DataFrame
-) -> DataFrame:
+) -> LiveTable:
     """One alert per open order on an asset with a conditional certificate. Alerts are only ever added."""
-    keys = ["work_order_id", "asset_id"]
-    newest_id = F.max("certification_id").alias("certification_id")
-    lines = certificates.where(F.col("certification_status") == CONDITIONAL).groupBy(*PRODUCT_LINE).agg(newest_id)
-    assets = lookup_join(inventory, lines, PRODUCT_LINE, "inner").groupBy("asset_id").agg(newest_id)
-    open_orders = work_orders.where(maintenance.IS_OPEN).select(*keys)
+    table, keys = KeyedTable(warehouse, "high_risk_alerts"), ["work_order_id", "asset_id"]
+    greatest_id = F.max("certification_id").alias("certification_id")
+    lines = certificates.where(F.col("certification_status") == CONDITIONAL).groupBy(*PRODUCT_LINE).agg(greatest_id)
+    assets = lookup_join(inventory, lines, PRODUCT_LINE, "inner").groupBy("asset_id").agg(greatest_id)
 
     def alerts(orders: DataFrame) -> DataFrame:
         return lookup_join(orders, assets, ["asset_id"], "inner").select(*keys, "certification_id")
@@ -97,21 +103,19 @@ def raise_high_risk_alerts(
         already_raised = with_keys_in(table.read(), arrived, keys)
         table.upsert(alerts(without_keys_in(arrived, already_raised, keys)), batch)
 
-    table = KeyedTable(warehouse, "high_risk_alerts").create_if_missing(alerts(open_orders).schema, keys)
-    feed_table(table, open_orders, append_new)
-    return table.read()
+    open_orders = work_orders.where(maintenance.IS_OPEN).select(*keys)
+    return LiveTable(table.create_if_missing(alerts(open_orders).schema, keys), open_orders, append_new)
 
 
-def _fold(
-    warehouse: Warehouse,
-    name: str,
+def _folded(
+    table: KeyedTable,
     keys: Sequence[str],
     stream: DataFrame,
     combine: Step,
+    present: Step | None = None,
     reduce_batch: Step | None = None,
-) -> DataFrame:
+) -> LiveTable:
     """Reduce each batch to one row per key, by default with ``combine``, and combine that with the stored row."""
     reduce_batch = reduce_batch or combine
-    table = KeyedTable(warehouse, name).create_if_missing(reduce_batch(stream).schema, keys)
-    feed_table(table, stream, lambda rows, batch: table.merge(reduce_batch(rows), combine, batch))
-    return table.read()
+    table.create_if_missing(reduce_batch(stream).schema, keys)
+    return LiveTable(table, stream, lambda rows, batch: table.merge(reduce_batch(rows), combine, batch), present)

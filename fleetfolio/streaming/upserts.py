@@ -1,6 +1,7 @@
 """Feed keyed tables and vector indexes from streams, applying each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,28 @@ from fleetfolio.streaming.triggers import Mode, run_stream
 POLL_INTERVAL = "10 seconds"
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A keyed table, the stream that keeps it current, and how its stored rows are presented."""
+
+    table: KeyedTable
+    stream: DataFrame
+    write: Callable[[DataFrame, int], None]
+    present: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self) -> DataFrame:
+        return self.present(self.table.read()) if self.present else self.table.read()
+
+    def refresh(self) -> DataFrame:
+        """Handle what has arrived, stop, and return the rows."""
+        feed_table(self.table, self.stream, self.write)
+        return self.read()
+
+    def follow(self, interval: str = POLL_INTERVAL) -> StreamingQuery:
+        """Keep handling new input until the returned query is stopped."""
+        return feed_table(self.table, self.stream, self.write, Mode.CONTINUOUS, interval)
+
+
 def feed_table(
     table: KeyedTable,
     stream: DataFrame,

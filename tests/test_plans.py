@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from fleetfolio.operators.documents.report_tables import with_test_summary
 from fleetfolio.operators.relational import lookup_join
 from fleetfolio.operators.search.chunking import chunk_documents
 from fleetfolio.plans.documents import CERTIFICATE_JOB
+from fleetfolio.queries.inputs import fleet_views
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.sources.tables import read_table, table_path
 from tests.support import executed_plan
@@ -39,6 +41,21 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, configure,
     assert sorted(split.collect()) == sorted(plain.collect())
 
 
+def test_every_join_of_the_asset_model_splits_a_key_with_a_third_of_the_rows(spark, tiny_data, configure):
+    configure(AS_IF_LARGE)
+    keys = ["asset_id", "facility_id", "manufacturer", "equipment_type"]
+    views = fleet_views(spark, tiny_data)
+    numbered = spark.range(0, 30_000, 1, 8).selectExpr(
+        *[f"IF(id % 3 = 0, 'hot', string(id)) AS {key}" for key in keys], "sha(string(id)) AS serial_number"
+    )
+    skewed = {"equipment_inventory": numbered, "facilities": numbered.select("facility_id").distinct()}
+
+    def feed(name):
+        return views.feed(name).unionByName(skewed[name], True) if name in skewed else views.feed(name)
+
+    assert executed_plan(replace(views, feed=feed).asset_model()).count("SortMergeJoin(skew=true)") == 4
+
+
 @pytest.mark.parametrize(
     ("name", "tables"),
     [

@@ -1,5 +1,6 @@
 """Exact and approximate search and clustering, against brute force in numpy."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +16,7 @@ from fleetfolio.operators.search.embedding import with_embedding
 from fleetfolio.operators.search.similarity import nearest, nearest_within
 from fleetfolio.queries.inputs import library_chunks
 from fleetfolio.queries.search import index, retrieval
-from tests.support import assert_same_rows, cover, html_table, keyed, page, records, reports, table
+from tests.support import assert_same_rows, cover, executed_plan, html_table, keyed, page, records, reports, table
 
 NEIGHBOURS = Search("id", ("other_id",), 3, other=Columns("owner", "owner"))
 
@@ -104,6 +105,9 @@ def test_approximate_search_meets_its_recall_with_hot_groups_and_copies(spark, m
 def test_copies_beyond_any_need_are_not_candidates(spark):
     rows = as_candidates(points(spark, [[1, 2]] * 500 + [[2, 1]]))
     assert sorted(row.other_id for row in without_surplus_copies(rows, NEIGHBOURS).collect()) == [0, 1, 2, 3, 500]
+    two_owners = without_surplus_copies(rows.withColumn("owner", rows.owner % 2), NEIGHBOURS)
+    assert sorted(row.other_id for row in two_owners.collect()) == [0, 1, 2, 3, 4, 5, 500]
+    assert re.search(r"WindowGroupLimit .*dense_rank.*Partial", executed_plan(two_owners))
 
 
 def test_a_query_whose_cells_hold_only_its_own_document_is_answered_exactly(spark):

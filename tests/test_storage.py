@@ -62,6 +62,13 @@ def test_a_table_name_cannot_point_elsewhere(warehouse, name):
         warehouse.path(name)
 
 
+def test_a_folder_that_something_else_made_is_never_replaced(spark, warehouse):
+    spark.range(3).write.parquet(warehouse.path("work_orders"))
+    with pytest.raises(FileExistsError):
+        warehouse.replace("work_orders", spark.range(1))
+    assert warehouse.read("work_orders").count() == 3
+
+
 def test_snapshots_type_iso_text_and_replace_each_other(spark, warehouse):
     orders = table(spark, "work_orders", [{"work_order_id": "W"}] * 2)
     export_feeds(warehouse, {"work_orders": orders})

@@ -20,12 +20,14 @@ from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.sources.files import FileFolder
 from fleetfolio.sources.schemas import FEEDS, SCHEMAS
-from fleetfolio.sources.tables import stream_table, table_path
+from fleetfolio.sources.tables import read_table, stream_table, table_path
 from fleetfolio.streaming.documents import append_chunks
+from fleetfolio.streaming.fleet import high_risk_alerts
 from fleetfolio.streaming.ingest import ingest_feed, ingest_files
 from fleetfolio.streaming.upserts import feed_index
 from tests.support import (
     assert_same_rows,
+    certificates,
     counting_embedder,
     cover,
     failing_embedder,
@@ -64,6 +66,15 @@ def forget_last_commits(output: Path) -> None:
                 entry.unlink()
 
 
+def stop_when(query, caught_up) -> None:
+    deadline = time.monotonic() + 120
+    try:
+        while not caught_up() and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_deliveries_and_a_replay_equal_one_batch(spark, small_data, tmp_path, name):
     landing, output = tmp_path / "landing", tmp_path / "output"
@@ -169,11 +180,19 @@ def test_a_continuous_index_follows_new_files_and_ignores_late_versions(spark, w
         feed_index(index, chunks, CHUNK_PRECEDENCE, "hourly")
     assert feed_index(index, chunks, CHUNK_PRECEDENCE, "triggered") is None
     query = feed_index(index, chunks, CHUNK_PRECEDENCE, "Continuous", interval="200 milliseconds")
-    try:
-        land(tmp_path, "prepared_documents", [prepared("a", 1, ("c", "old"), ("d", "old"))])
-        deadline = time.monotonic() + 60
-        while index.read().count() < 2 and time.monotonic() < deadline:
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    land(tmp_path, "prepared_documents", [prepared("a", 1, ("c", "old"), ("d", "old"))])
+    stop_when(query, lambda: index.read().count() == 2)
     assert keyed(index.read(), "chunk_id", "chunk_to_embed") == {"c": "new", "d": "old"}
+
+
+def test_a_running_alert_stream_picks_up_a_new_order(spark, warehouse, tmp_path):
+    line = {"manufacturer": "Acme", "equipment_type": "Pump"}
+    land(tmp_path, "work_orders", [])
+    land(tmp_path, "equipment_inventory", [{"asset_id": "A", **line}])
+    certified = certificates(spark, [{**line, "certification_status": "CONDITIONAL", "certification_id": "C"}])
+    inventory = read_table(spark, tmp_path, "equipment_inventory")
+    alerts = high_risk_alerts(warehouse, stream_table(spark, tmp_path, "work_orders"), inventory, certified)
+    query = alerts.follow("200 milliseconds")
+    land(tmp_path, "work_orders", [{"work_order_id": "W", "asset_id": "A", "status": "Open"}] * 2)
+    stop_when(query, lambda: alerts.read().count() > 0)
+    assert keyed(alerts.read(), "work_order_id", "certification_id") == {"W": "C"}
