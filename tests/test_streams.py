@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -75,10 +76,10 @@ def stop_when(query, caught_up) -> None:
         query.stop()
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_deliveries_and_a_replay_equal_one_batch(spark, small_data, tmp_path, name):
-    landing, output = tmp_path / "landing", tmp_path / "output"
-    tables = {table: pq.read_table(table_path(small_data, table)) for table in SCHEMAS}
+def run_in_deliveries(spark, name: str, source: str, folder: Path):
+    """The query's result after three deliveries of randomly chosen rows, the last of them replayed."""
+    landing, output = folder / "landing", folder / "output"
+    tables = {table: pq.read_table(table_path(source, table)) for table in SCHEMAS}
     for table in tables.keys() - STREAMED_TABLES[name]:
         land(landing, table, tables[table])
     for delivery in range(3):
@@ -87,7 +88,21 @@ def test_shuffled_deliveries_and_a_replay_equal_one_batch(spark, small_data, tmp
             land(landing, table, tables[table].filter(lots == delivery))
         QUERIES[name](spark, landing, output=output)
     forget_last_commits(output)
-    assert_same_rows(QUERIES[name](spark, landing, output=output), stated_result(name, small_data))
+    return QUERIES[name](spark, landing, output=output)
+
+
+@pytest.fixture(scope="module")
+def delivered(spark, small_data, tmp_path_factory):
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(run_in_deliveries, spark, name, small_data, tmp_path_factory.mktemp(name))
+            for name in STREAMED_TABLES
+        }
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_shuffled_deliveries_and_a_replay_equal_one_batch(delivered, small_data, name):
+    assert_same_rows(delivered[name].result(), stated_result(name, small_data))
 
 
 @pytest.mark.parametrize("name", ["work_order_upsert_stream", "high_risk_alert_stream"])
