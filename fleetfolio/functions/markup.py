@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.text import ascii_lower
 
 # Every pattern starts with a literal bracket and then moves from one bracket to the next without
-# backtracking, which keeps the scan linear and is several times faster than a lazy wildcard.
+# backtracking, which keeps the scan linear and is faster than a lazy wildcard.
 _TEXT = "(?>[^<]*)"
 _NAME_END = r"(?=[\s/>])"
 _TAG_END = r"""(?>>|(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>)"""

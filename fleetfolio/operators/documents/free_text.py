@@ -8,7 +8,7 @@ from fleetfolio.functions.text import windows
 from fleetfolio.operators.documents.contents import ELEMENTS
 from fleetfolio.operators.documents.extraction import PROMPT_LIMIT, ModelExtractor, labelled_fields, with_fields
 from fleetfolio.operators.documents.field_sets import CERTIFICATE, DocumentField, FieldSet
-from fleetfolio.operators.relational import computed_once, lookup_join
+from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
 from fleetfolio.session import checkpointed
 
 # The longest value, in words, that is recognised in prose.
@@ -44,7 +44,7 @@ def fields_by_corpus(documents: DataFrame, field_set: FieldSet = CERTIFICATE) ->
 
     values = covers.select("printed.*").unpivot([], None, "field", "phrase").dropna()
     looks = values.select("field", _look()).distinct()
-    mentions = lookup_join(_phrases(covers), looks, ["look"], "inner")
+    mentions = lookup_join(likely_in(_phrases(covers), looks, "look"), looks, ["look"])
     mentioned = mentions.groupBy("file_path").agg(*map(_first_mention, field_set.fields))
     merged = [F.coalesce(value, name).alias(name) for name, value in printed.items()]
     return covers.join(mentioned, "file_path", "left").select("file_path", *merged)

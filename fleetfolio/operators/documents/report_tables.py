@@ -130,9 +130,8 @@ def with_test_summary(documents: DataFrame) -> DataFrame:
 
     def outcome(tests: Column) -> Column:
         failed = F.array_sort(F.filter(tests, lambda test: _failed(test["result"]))["test_name"])
-        return F.when(
-            F.array_size(tests) > 0, F.struct(F.array_size(tests).cast("long").alias("run"), failed.alias("failed"))
-        )
+        run = F.array_size(tests).cast("long")
+        return F.when(run > 0, F.struct(run.alias("run"), failed.alias("failed")))
 
     return (
         computed_once(documents, "_tests", let(records(TEST_HEADERS, "test_name"), outcome))

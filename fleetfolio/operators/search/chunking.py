@@ -30,28 +30,9 @@ def chunk_documents(parsed: DataFrame, *carried: str, size: int = 1000, overlap:
     The text to embed starts with the document's title, so that a passage keeps its context. An id
     depends only on path and position, so it survives reruns and edits.
     """
-    gap = len(ELEMENT_SEPARATOR)
-    written = F.expr(f"filter({ELEMENTS}, e -> e.content IS NOT NULL)")
-    layout = F.struct(
-        windows(document_text(), size, overlap).alias("stretches"),
-        running_total(F.transform(written, lambda element: F.length(element["content"]) + gap)).alias("next_starts"),
-        F.transform(written, lambda element: F.when(element["content"] != "", element["page"])).alias("pages"),
-    )
-
-    def chunks(document: Column) -> Column:
-        def with_pages(stretch: Column, position: Column) -> Column:
-            start = position * (size - overlap)
-            last = count_below(document["next_starts"], start + size)
-            first = count_below(document["next_starts"], start + gap + 1)
-            pages = let(first, lambda skipped: F.slice(document["pages"], skipped + 1, last - skipped + 1))
-            return F.struct(
-                stretch.alias("text"), F.sort_array(F.array_distinct(F.array_compact(pages))).alias("pages")
-            )
-
-        return F.transform(document["stretches"], with_pages)
-
     titled = parsed.where(F.isnull("parsed.error_status")).withColumn("_title", document_title())
-    return titled.select("*", F.posexplode(let(layout, chunks)).alias("chunk_position", "_chunk")).select(
+    chunks = titled.select("*", F.posexplode(_stretches_with_pages(size, overlap)).alias("chunk_position", "_chunk"))
+    return chunks.select(
         "file_path",
         "chunk_position",
         F.sha2(F.concat_ws("#", "file_path", "chunk_position"), 256).alias("chunk_id"),
@@ -96,3 +77,29 @@ def current_chunks(prepared: DataFrame) -> DataFrame:
     """The searchable chunks of each file's newest version, one per id. Older versions are never decoded."""
     newest = greatest_per_key(prepared, ["file_path"], ["file_modified_at"])
     return greatest_per_key(checked_chunks(newest), ["chunk_id"], CHUNK_PRECEDENCE)
+
+
+def _stretches_with_pages(size: int, overlap: int) -> Column:
+    """The stretches of a document's text, each with the pages of the elements that reach into it."""
+    gap = len(ELEMENT_SEPARATOR)
+    written = F.expr(f"filter({ELEMENTS}, e -> e.content IS NOT NULL)")
+    layout = F.struct(
+        windows(document_text(), size, overlap).alias("stretches"),
+        # For each element, the offset in the text at which the next one starts.
+        running_total(F.transform(written, lambda element: F.length(element["content"]) + gap)).alias("next_starts"),
+        F.transform(written, lambda element: F.when(element["content"] != "", element["page"])).alias("pages"),
+    )
+
+    def pages_from(document: Column, offset: Column) -> Column:
+        first = count_below(document["next_starts"], offset + gap + 1)
+        last = count_below(document["next_starts"], offset + size)
+        pages = let(first, lambda skipped: F.slice(document["pages"], skipped + 1, last - skipped + 1))
+        return F.sort_array(F.array_distinct(F.array_compact(pages)))
+
+    def stretches(document: Column) -> Column:
+        def with_pages(text: Column, position: Column) -> Column:
+            return F.struct(text.alias("text"), pages_from(document, position * (size - overlap)).alias("pages"))
+
+        return F.transform(document["stretches"], with_pages)
+
+    return let(layout, stretches)

@@ -3,8 +3,8 @@ SELECT
     manufacturer,
     count(*) FILTER (has_certification) AS certified_assets,
     count(*) FILTER (certification_status = 'CONDITIONAL') AS conditional_certification_count,
-    (2000 * count(*) FILTER (certification_status = 'PASS') + count(*) FILTER (has_certification))
-        // (2 * nullif(count(*) FILTER (has_certification), 0)) / 10 AS certification_pass_rate
+    round(10000 * count(*) FILTER (certification_status = 'PASS')
+        // nullif(count(*) FILTER (has_certification), 0), -1) / 100 AS certification_pass_rate
 FROM asset_model
 WHERE equipment_type = 'Brake Chopper Module'
 GROUP BY manufacturer

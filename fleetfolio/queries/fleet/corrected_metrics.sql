@@ -11,13 +11,12 @@ SELECT
     count(*) AS distinct_assets,
     (SELECT round(sum(value::DECIMAL(18, 2)), 2)::DOUBLE
         FROM contracts c WHERE c.region IS NOT DISTINCT FROM m.region) AS contract_value_usd,
-    (SELECT sign(sum(round(labor_hours * 100)::HUGEINT))
-        * ((abs(sum(round(labor_hours * 100)::HUGEINT)) * 20 + 100 * count(labor_hours))
-            // (2 * nullif(100 * count(labor_hours), 0))) / 10
+    (SELECT round(trunc(sum(labor_hours::DECIMAL(24, 8)) * 100)::HUGEINT
+        // nullif(count(labor_hours), 0), -1) / 100
         FROM work_orders JOIN members w USING (asset_id)
         WHERE w.region IS NOT DISTINCT FROM m.region) AS labor_hours_per_order,
-    (SELECT (2000 * count(*) FILTER (certification_status = 'PASS') + count(*))
-        // (2 * nullif(count(*), 0)) / 10
+    (SELECT round(10000 * count(*) FILTER (certification_status = 'PASS')
+        // nullif(count(*), 0), -1) / 100
         FROM reports r WHERE r.region IS NOT DISTINCT FROM m.region) AS report_pass_rate
 FROM members m
 GROUP BY region

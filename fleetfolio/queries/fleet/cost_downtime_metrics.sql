@@ -2,14 +2,12 @@
 SELECT
     manufacturer, equipment_type,
     round(sum(total_maintenance_cost_usd::DECIMAL(18, 2)), 2)::DOUBLE AS total_maintenance_cost_usd,
-    sign(sum(round(total_maintenance_cost_usd * 100)::HUGEINT))
-        * ((abs(sum(round(total_maintenance_cost_usd * 100)::HUGEINT)) * 200 + 100 * count(total_maintenance_cost_usd))
-            // (2 * nullif(100 * count(total_maintenance_cost_usd), 0))) / 100 AS avg_maintenance_cost_per_asset_usd,
+    round(trunc(sum(total_maintenance_cost_usd::DECIMAL(24, 8)) * 1000)::HUGEINT
+        // nullif(count(total_maintenance_cost_usd), 0), -1) / 1000 AS avg_maintenance_cost_per_asset_usd,
     round(sum(total_parts_cost_usd::DECIMAL(18, 2)), 2)::DOUBLE AS total_parts_cost_usd,
     round(sum(total_labor_hours::DECIMAL(18, 2)), 1)::DOUBLE AS total_labor_hours,
-    sign(sum(round(avg_labor_hours_per_wo * 100)::HUGEINT))
-        * ((abs(sum(round(avg_labor_hours_per_wo * 100)::HUGEINT)) * 20 + 100 * count(avg_labor_hours_per_wo))
-            // (2 * nullif(100 * count(avg_labor_hours_per_wo), 0))) / 10 AS avg_labor_hours_per_work_order,
+    round(trunc(sum(avg_labor_hours_per_wo::DECIMAL(24, 8)) * 100)::HUGEINT
+        // nullif(count(avg_labor_hours_per_wo), 0), -1) / 100 AS avg_labor_hours_per_work_order,
     round(sum(total_downtime_hours::DECIMAL(18, 2)), 1)::DOUBLE AS total_downtime_hours
 FROM asset_model
 GROUP BY manufacturer, equipment_type

@@ -33,24 +33,20 @@ SELECT
     count(*) FILTER (NOT has_certification) AS uncertified_assets,
     count(*) FILTER (certification_status = 'PASS') AS certification_pass_count,
     count(*) FILTER (certification_status = 'CONDITIONAL') AS conditional_certification_count,
-    (2000 * count(*) FILTER (certification_status = 'PASS') + count(*) FILTER (has_certification))
-        // (2 * nullif(count(*) FILTER (has_certification), 0)) / 10 AS certification_pass_rate,
+    round(10000 * count(*) FILTER (certification_status = 'PASS')
+        // nullif(count(*) FILTER (has_certification), 0), -1) / 100 AS certification_pass_rate,
     round(sum(purchase_price_usd::DECIMAL(18, 2)), 2)::DOUBLE AS total_purchase_value_usd,
-    sign(sum(round(purchase_price_usd * 100)::HUGEINT))
-        * ((abs(sum(round(purchase_price_usd * 100)::HUGEINT)) * 200 + 100 * count(purchase_price_usd))
-            // (2 * nullif(100 * count(purchase_price_usd), 0))) / 100 AS avg_purchase_price_usd,
+    round(trunc(sum(purchase_price_usd::DECIMAL(24, 8)) * 1000)::HUGEINT
+        // nullif(count(purchase_price_usd), 0), -1) / 1000 AS avg_purchase_price_usd,
     sum(DISTINCT contract_annual_value_usd::DECIMAL(18, 2))::DOUBLE AS total_contract_value_usd,
     count(*) FILTER (warranty_status = 'Expired') AS expired_warranties,
     count(*) FILTER (warranty_status = 'Expiring Soon') AS warranties_expiring_soon,
     count(*) FILTER (inspection_status = 'Overdue') AS overdue_inspections,
     count(*) FILTER (inspection_status = 'Due Soon') AS inspections_due_soon,
-    sign(sum(round(weight_kg * 1000000)::HUGEINT))
-        * ((abs(sum(round(weight_kg * 1000000)::HUGEINT)) * 20 + 1000000 * count(weight_kg))
-            // (2 * nullif(1000000 * count(weight_kg), 0))) / 10 AS average_weight_kg,
-    sign(sum(round((operating_temp_max_c - operating_temp_min_c) * 1000000)::HUGEINT))
-        * ((abs(sum(round((operating_temp_max_c - operating_temp_min_c) * 1000000)::HUGEINT)) * 20
-            + 1000000 * count(operating_temp_max_c - operating_temp_min_c))
-            // (2 * nullif(1000000 * count(operating_temp_max_c - operating_temp_min_c), 0))) / 10 AS avg_operating_temp_range_c,
+    round(trunc(sum(weight_kg::DECIMAL(24, 8)) * 100)::HUGEINT
+        // nullif(count(weight_kg), 0), -1) / 100 AS average_weight_kg,
+    round(trunc(sum((operating_temp_max_c - operating_temp_min_c)::DECIMAL(24, 8)) * 100)::HUGEINT
+        // nullif(count(operating_temp_max_c - operating_temp_min_c), 0), -1) / 100 AS avg_operating_temp_range_c,
     count(DISTINCT facility_name) AS distinct_facilities,
     count(DISTINCT manufacturer) AS distinct_manufacturers,
     sum(total_work_orders)::BIGINT AS total_work_orders,
@@ -60,14 +56,12 @@ SELECT
     sum(corrective_repairs)::BIGINT AS corrective_repairs,
     sum(preventive_maintenance_count)::BIGINT AS preventive_maintenance_count,
     round(sum(total_maintenance_cost_usd::DECIMAL(18, 2)), 2)::DOUBLE AS total_maintenance_cost_usd,
-    sign(sum(round(total_maintenance_cost_usd * 100)::HUGEINT))
-        * ((abs(sum(round(total_maintenance_cost_usd * 100)::HUGEINT)) * 200 + 100 * count(total_maintenance_cost_usd))
-            // (2 * nullif(100 * count(total_maintenance_cost_usd), 0))) / 100 AS avg_maintenance_cost_per_asset_usd,
+    round(trunc(sum(total_maintenance_cost_usd::DECIMAL(24, 8)) * 1000)::HUGEINT
+        // nullif(count(total_maintenance_cost_usd), 0), -1) / 1000 AS avg_maintenance_cost_per_asset_usd,
     round(sum(total_parts_cost_usd::DECIMAL(18, 2)), 2)::DOUBLE AS total_parts_cost_usd,
     round(sum(total_labor_hours::DECIMAL(18, 2)), 1)::DOUBLE AS total_labor_hours,
-    sign(sum(round(avg_labor_hours_per_wo * 100)::HUGEINT))
-        * ((abs(sum(round(avg_labor_hours_per_wo * 100)::HUGEINT)) * 20 + 100 * count(avg_labor_hours_per_wo))
-            // (2 * nullif(100 * count(avg_labor_hours_per_wo), 0))) / 10 AS avg_labor_hours_per_work_order,
+    round(trunc(sum(avg_labor_hours_per_wo::DECIMAL(24, 8)) * 100)::HUGEINT
+        // nullif(count(avg_labor_hours_per_wo), 0), -1) / 100 AS avg_labor_hours_per_work_order,
     round(sum(total_downtime_hours::DECIMAL(18, 2)), 1)::DOUBLE AS total_downtime_hours,
     count(*) FILTER (risk_level LIKE 'HIGH RISK%') AS high_risk_assets,
     count(*) FILTER (risk_level LIKE 'MEDIUM RISK%') AS medium_risk_assets,

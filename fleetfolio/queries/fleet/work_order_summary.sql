@@ -9,9 +9,8 @@ SELECT
     coalesce(round(sum(labor_hours::DECIMAL(18, 2)), 1)::DOUBLE, 0) AS total_labor_hours,
     coalesce(round(sum(parts_cost_usd::DECIMAL(18, 2)), 2)::DOUBLE, 0) AS total_parts_cost_usd,
     coalesce(round(sum(downtime_hours::DECIMAL(18, 2)), 1)::DOUBLE, 0) AS total_downtime_hours,
-    coalesce(sign(sum(round(labor_hours * 100)::HUGEINT))
-        * ((abs(sum(round(labor_hours * 100)::HUGEINT)) * 20 + 100 * count(labor_hours))
-            // (2 * nullif(100 * count(labor_hours), 0))) / 10, 0) AS avg_labor_hours_per_wo,
+    coalesce(round(trunc(sum(labor_hours::DECIMAL(24, 8)) * 100)::HUGEINT
+        // nullif(count(labor_hours), 0), -1) / 100, 0) AS avg_labor_hours_per_wo,
     max(completed_date) FILTER (status = 'Completed') AS last_completed_wo,
     min(scheduled_date) FILTER (status = 'Open') AS next_scheduled_wo,
     count(*) FILTER (priority = 'Critical') AS critical_priority_count,
