@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.operators.relational import lookup_join
-from fleetfolio.session import checkpointed
+from fleetfolio.sources.scratch import Scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves, and nodes without an edge, get no row.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = checkpointed(ends.where("high != low").distinct())
-    while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+    with Scratch(edges.sparkSession, "links") as scratch:
+        links = scratch.store(ends.where("high != low").distinct())
+        while not _only_stars(links):
+            links = scratch.store(_small_star(scratch.store(_large_star(links))))
+        return stored(links.selectExpr("high AS node", "low AS component"), "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -41,6 +42,6 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other link."""
-    ends = links.unpivot([], ["high", "low"], "side", "node")
-    tangled = ends.groupBy("node").agg(F.expr("count(*) > 1 AND any(side = 'high') AS tangled"))
+    ends = links.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
+    tangled = ends.groupBy("node").agg(F.expr("count(*) > 1 AND max(is_high) = 1 AS tangled"))
     return tangled.where("tangled").isEmpty()

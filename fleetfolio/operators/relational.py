@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILTER_BUCKETS = 2**20
+BROADCAST_ROWS = 2**19
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,6 +34,11 @@ def likely_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return rows.join(occupied, bucket == F.col("_bucket"), "left_semi")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark stored rows of a small, fixed width for broadcasting, if their count proves them few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``, with null least and text by code point.
 

@@ -9,6 +9,9 @@ from fleetfolio.session import new_work_folder
 from fleetfolio.sources.folders import Location
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Adaptive execution gives up to so many bytes to one task after every shuffle. A table that is measured to be
+# no larger is read as one partition from the start, which saves it the shuffles.
+ONE_TASK_BYTES = 2**20
 
 
 class Scratch(Location):
@@ -48,4 +51,5 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path)
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.coalesce(1) if Location(spark, path).size_bytes() <= ONE_TASK_BYTES else table

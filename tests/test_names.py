@@ -7,6 +7,7 @@ import pytest
 
 from fleetfolio.operators.components import connected_components
 from fleetfolio.operators.fleet.names import LONGEST_SHORT_FORM, name_groups, suggest_manufacturers
+from fleetfolio.sources import scratch
 from tests.support import keyed
 
 
@@ -69,7 +70,9 @@ def test_groups_equal_brute_force(spark):
     assert {row[0]: row[1:] for row in found.collect()} == expected
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("one_task_bytes", [0, scratch.ONE_TASK_BYTES])
+def test_components_follow_long_chains_and_large_stars(spark, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(scratch, "ONE_TASK_BYTES", one_task_bytes)
     chain = Random(0).sample(range(500), 500)
     edges = [*zip(chain, chain[1:]), *[(2000, leaf) for leaf in range(1000, 2000)], (7, 7), (3000, 3000)]
     found = keyed(connected_components(spark.createDataFrame(edges, "a int, b int")), "node", "component")
