@@ -20,7 +20,7 @@ from fleetfolio.llm.rows import packed, unpacked
 from fleetfolio.llm.shingle_profiles import shingle_profiles
 from fleetfolio.llm.shingles import spanning_links
 from fleetfolio.operators.components import connected_components
-from fleetfolio.operators.relational import greatest_per_key, likely_in, lookup_join
+from fleetfolio.operators.relational import broadcast_if_few, greatest_per_key, lookup_join
 from fleetfolio.sources.scratch import Scratch, stored
 
 # A pack holds about so many tokens, where each set counts for some more than it has.
@@ -70,14 +70,14 @@ def _linked_sets(signed: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
     signed = signed.withColumnsRenamed({"doc_id": "node", "mean_level": "typicality"})
     originals = greatest_per_key(signed, ["digest"], [F.bitwise_not("node")])
     postings = originals.select("node", "n_shingles", "typicality", F.explode("signatures").alias("bucket", "reach"))
-    postings = scratch.store(with_leaders(postings))
+    postings = scratch.store(with_leaders(scratch.store(postings)))
     candidates = scratch.store(main_leaders(postings, "n_shingles"))
 
     def links(seats: DataFrame) -> DataFrame:
         return scratch.store(_verified(scratch.store(seats), signed, threshold))
 
     followed = links(_leader_tiles(candidates))
-    packs = scratch.store(_packs(_with_circles(with_heads(candidates, followed))))
+    packs = scratch.store(_packs(scratch.store(_with_circles(with_heads(candidates, followed)))))
     return connected_components(followed.union(links(_remaining_tiles(postings, packs, scratch))))
 
 
@@ -125,6 +125,6 @@ def _verified(seats: DataFrame, signed: DataFrame, threshold: Fraction) -> DataF
         links = np.array(list(spanning_links(*sides, threshold)), np.int64).reshape(-1, 2)
         return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
-    tokens = likely_in(signed.select("node", "tokens"), seats, "node")
-    seated = lookup_join(seats.withColumn("tile", F.col("tile").cast("string")), tokens, ["node"], "inner")
-    return seated.groupBy("tile").applyInArrow(verify, "one long, other long")
+    seated = lookup_join(broadcast_if_few(seats), signed.select("node", "tokens"), ["node"], "inner")
+    tiles = seated.withColumn("tile", F.col("tile").cast("string")).groupBy("tile")
+    return tiles.applyInArrow(verify, "one long, other long")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetfolio.operators import relational
+from fleetfolio.sources import scratch
+
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own working columns.
 CLASHING = "row key node bucket block part range lines kept staying means known time rule section _place _own_shuffle".split()
@@ -27,6 +30,13 @@ def assert_untouched(rows: list[dict]) -> None:
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
+def plan_as_if(monkeypatch, large: bool) -> None:
+    """Make test-sized tables take the plans of large ones."""
+    if large:
+        monkeypatch.setattr(scratch, "ONE_TASK_BYTES", 0)
+        monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
+
+
 def random_words(chance: random.Random, count: int, vocabulary: int = 100_000) -> list[str]:
     return [f"w{chance.randrange(vocabulary)}" for _ in range(count)]
 

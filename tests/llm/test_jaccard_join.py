@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fleetfolio.llm import jaccard_join
 from fleetfolio.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from fleetfolio.llm.shingles import prefix_signatures
-from tests.llm.support import ASCII_LOWER, assert_untouched, documents, edited, least_reachable, random_words
+from tests.llm.support import ASCII_LOWER, assert_untouched, documents, edited, least_reachable, plan_as_if, random_words
 from tests.support import records
 
 ODD_TEXTS = [None, None, "", " \t\n", "One", "one\x0b", "one two", "ONE\ftwo", "É b c", "é b c", "a b", "a b", "a\0"]
@@ -36,8 +36,9 @@ def tangled_texts():
     return dict(enumerate(texts, start=-5))
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_components_equal_brute_force(spark, monkeypatch, size, percent):
+@pytest.mark.parametrize(("size", "percent", "large"), [(3, 90, False), (5, 80, True)])
+def test_components_equal_brute_force(spark, monkeypatch, size, percent, large):
+    plan_as_if(monkeypatch, large)
     monkeypatch.setattr(jaccard_join, "PACK_TOKENS", 10_000)
     texts = tangled_texts()
     sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
