@@ -7,6 +7,8 @@ similarity bears that out. Of each connected group, the first occurrence stays.
 
 import math
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.arrays import let
 from fleetfolio.llm.buckets import main_leaders, pairs_across_groups, with_heads, with_leaders
 from fleetfolio.llm.rows import packed, unpacked
-from fleetfolio.llm.simhash import block_keys, differing_share, with_simhash
+from fleetfolio.llm.simhash import BITS, block_keys, with_simhash
 from fleetfolio.operators.components import connected_components
-from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
+from fleetfolio.operators.relational import broadcast_if_few, computed_once, lookup_join
 from fleetfolio.sources.scratch import Scratch, stored
 
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
@@ -25,6 +27,38 @@ LAST_ID = 2**63 - 1
 PLACE = ("doc_order", "text_hash", "line_no")
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When the lines ``one`` and ``other`` link, each a struct of ``n_words``, ``fingerprint`` and ``words``."""
+
+    least: float
+    blocks: int
+
+    def __post_init__(self):
+        if not 0 < self.least <= 1 or self.blocks < 2 or self.blocks % 2:
+            raise ValueError("min_similarity must be above 0 and at most 1, and blocks a positive even number")
+
+    @property
+    def n_longs(self) -> int:
+        return self.blocks // 2
+
+    def near(self, differing: Column | Sequence[Column]) -> Column:
+        """Whether no more bits differ than is expected of two word sets whose cosine is the least similarity."""
+        expected = BITS * self.n_longs * math.acos(self.least) / math.pi
+        return sum(F.bit_count(differing[long]) for long in range(self.n_longs)) <= expected
+
+    def plausible(self) -> Column:
+        """What can be told without the words."""
+        differing = [F.expr(f"one.fingerprint[{long}] ^ other.fingerprint[{long}]") for long in range(self.n_longs)]
+        return self.near(differing) & (F.expr("greatest(abs(one.n_words - other.n_words), 1)") <= self._edits())
+
+    def within_edits(self) -> Column:
+        return within_edits(F.split("one.words", " "), F.split("other.words", " "), self._edits())
+
+    def _edits(self) -> Column:
+        return (F.greatest("one.n_words", "other.n_words") * (1 - self.least) + 1e-9).cast("int")
+
+
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number as ``n_lines_removed``.
 
@@ -37,13 +71,13 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -
     Lines without a letter or digit always stay, a null text stays null, and a text that loses every line
     becomes empty. Lines of any length take part. Rows equal in id and text get the same result.
     """
-    rows = _with_staying_lines(docs, min_similarity, blocks)
+    rows = _with_staying_lines(docs, Similarity(min_similarity, blocks))
     return unpacked(rows, text=_rebuilt_text(), n_lines_removed=_n_removed())
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -> DataFrame:
     """``dedup_lines`` as a filter: the columns stay as they are, and documents that lose all their words go."""
-    rows = _with_staying_lines(docs, min_similarity, blocks)
+    rows = _with_staying_lines(docs, Similarity(min_similarity, blocks))
     has_words = F.coalesce(F.col("row.text").rlike(f"[{WORD_CHARACTERS}]"), F.lit(False))
     return unpacked(rows.where(F.isnotnull("kept") | ~has_words), text=_rebuilt_text())
 
@@ -81,16 +115,14 @@ def _symbols(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
 
 
-def _with_staying_lines(docs: DataFrame, similarity: float, blocks: int) -> DataFrame:
+def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
     """Each ``row`` with its ``lines``, the numbers ``kept`` as first occurrences, and all numbers ``staying``."""
-    if not 0 < similarity <= 1 or blocks < 2 or blocks % 2:
-        raise ValueError("min_similarity must be above 0 and at most 1, and blocks a positive even number")
     doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
     rows = packed(docs, doc_order=doc_order, text_hash=F.xxhash64("text"))
     texts = rows.select("doc_order", "text_hash", "row.text")
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store(_different_lines(texts, blocks // 2))
-        later = _similar_groups(lines, texts, similarity, blocks // 2, scratch)
+        lines = scratch.store(_different_lines(texts, similar.n_longs))
+        later = _similar_groups(lines, texts, similar, scratch)
         places = lines.selectExpr("node.*", "NULL AS later").union(later.select("node.*", "node.line_no"))
         firsts = F.array_except(F.collect_list("line_no"), F.collect_list("later")).alias("kept")
         kept = stored(places.groupBy("doc_order", "text_hash").agg(firsts), "lines")
@@ -114,54 +146,46 @@ def _different_lines(texts: DataFrame, n_longs: int) -> DataFrame:
     return with_simhash(sized, "words", n_longs).select(F.struct(*PLACE).alias("node"), "n_words", "fingerprint")
 
 
-def _similar_groups(lines: DataFrame, texts: DataFrame, similarity: float, n_longs: int, scratch: Scratch) -> DataFrame:
+def _similar_groups(lines: DataFrame, texts: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
     """Each ``node`` that is linked to an earlier line, with the first of its group as ``component``."""
-    postings = scratch.store(with_leaders(scratch.store(_shared_blocks(lines, n_longs, scratch))))
-    candidates = scratch.store(_with_words(scratch.store(main_leaders(postings, "n_words", "fingerprint")), texts))
-    member = F.struct("node", "n_words", "fingerprint")
+    postings = scratch.store(_shared_blocks(lines, similar, scratch))
+    led = scratch.store(main_leaders(with_leaders(postings), "n_words", "fingerprint"))
+    candidates = scratch.store(_with_words(led, texts))
+
+    def with_line(pairs: DataFrame, end: str) -> DataFrame:
+        whole = candidates.select(F.col("node").alias(f"{end}_node"), F.struct("*").alias(end))
+        return lookup_join(pairs, whole, [f"{end}_node"], "inner")
 
     def links(pairs: DataFrame) -> DataFrame:
-        return scratch.store(_verified(_plausible(pairs, similarity, n_longs), candidates))
+        verified = with_line(pairs, "other").where(similar.plausible() & similar.within_edits())
+        return scratch.store(verified.selectExpr("one.node AS one", "other_node AS other"))
 
-    leaders = candidates.select(F.col("node").alias("leader"), member.alias("other"))
-    followed = links(lookup_join(candidates.select("leader", member.alias("one")), leaders, ["leader"], "inner"))
-    members = with_heads(postings, followed).select("bucket", member.alias("member"), F.expr("nvl(head, node) AS group"))
-    return connected_components(followed.union(links(pairs_across_groups(scratch.store(members)))))
+    followed = links(candidates.where("node != leader").selectExpr("struct(*) AS one", "leader AS other_node"))
+    member = "struct(node, n_words, fingerprint) AS member"
+    members = scratch.store(with_heads(postings, followed).selectExpr("bucket", member, "nvl(head, node) AS group"))
+    pairs = pairs_across_groups(members).where(similar.plausible())
+    remaining = links(with_line(pairs.selectExpr("one.node AS one_node", "other.node AS other_node").distinct(), "one"))
+    return connected_components(followed.union(remaining))
 
 
-def _shared_blocks(lines: DataFrame, n_longs: int, scratch: Scratch) -> DataFrame:
+def _shared_blocks(lines: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
     """A row for each block that a line has in common with others, as ``bucket``, with the line's ``typicality``."""
-    postings = lines.withColumn("bucket", F.explode(block_keys(F.col("fingerprint"), n_longs)))
+    postings = lines.withColumn("bucket", F.explode(block_keys(F.col("fingerprint"), similar.n_longs)))
     # Nearly all keys occur once. Counting the bare keys first spares shuffling the rest of their rows.
     shared = scratch.store(postings.groupBy("bucket").count().where("count > 1"))
-    postings = lookup_join(likely_in(postings, shared, "bucket"), shared, ["bucket"], "inner")
-    return postings.withColumn("typicality", F.sum("count").over(Window.partitionBy("node")))
+    postings = lookup_join(postings, broadcast_if_few(shared), ["bucket"], "inner")
+
+    # Most of the others are shared by chance, by two lines whose fingerprints are far apart.
+    twosome = Window.partitionBy("bucket", F.expr("IF(count = 2, 0, hash(node))"))
+    apart = F.array(*[F.bit_xor(F.col("fingerprint")[long]).over(twosome) for long in range(similar.n_longs)])
+    postings = postings.withColumn("apart", apart).where((F.col("count") > 2) | similar.near(F.col("apart")))
+    return postings.withColumn("typicality", F.sum("count").over(Window.partitionBy("node"))).drop("apart", "count")
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``words`` of each ``node``. Only the lines concerned are normalised again."""
-    lines = likely_in(_numbered_lines(likely_in(texts, candidates.select("node.*"), "doc_order")), candidates, "node")
-    found = candidates.join(lines, "node").dropDuplicates(["node"])
-    return found.select(*candidates.columns, normalised("line").alias("words"))
-
-
-def _plausible(pairs: DataFrame, similarity: float, n_longs: int) -> DataFrame:
-    """The nodes ``one`` and ``other`` of the pairs that lengths and fingerprints allow, with their ``limit`` of edits.
-
-    Two word sets at a cosine of ``similarity`` are expected to differ in ``acos(similarity) / pi`` of the bits.
-    """
-    limit = (F.greatest("one.n_words", "other.n_words") * (1 - similarity) + 1e-9).cast("int")
-    apart = differing_share(F.col("one.fingerprint"), F.col("other.fingerprint"), n_longs)
-    close = pairs.where("one.node != other.node").where(apart <= math.acos(similarity) / math.pi)
-    close = close.where(F.expr("greatest(abs(one.n_words - other.n_words), 1)") <= limit)
-    return close.select(F.col("one.node").alias("one"), F.col("other.node").alias("other"), limit.alias("limit")).distinct()
-
-
-def _verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    for end in ("one", "other"):
-        pairs = lookup_join(pairs, candidates.selectExpr(f"node AS {end}", f"words AS {end}_words"), [end], "inner")
-    similar = within_edits(F.split("one_words", " "), F.split("other_words", " "), F.col("limit"))
-    return pairs.where(similar).select("one", "other")
+    found = _numbered_lines(texts).join(broadcast_if_few(candidates), "node")
+    return found.select(*candidates.columns, normalised("line").alias("words")).distinct()
 
 
 def _rebuilt_text() -> Column:

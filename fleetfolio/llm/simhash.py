@@ -4,9 +4,7 @@ One sum counts the votes for eight bits at once, in lanes of seven bits. A text
 lane can count uses lanes two or four times as wide, and goes over its words in as many phases.
 """
 
-from functools import reduce
 from itertools import product, starmap
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +28,12 @@ def with_simhash(rows: DataFrame, words: str, n_longs: int) -> DataFrame:
     lowest_bits = [sum(1 << start for start in range(0, BITS, phases * LANE)) for phases in range(1, 5)]
     seats = range(WORDS_PER_ROW)
     ballots = (
-        rows.withColumn(words, F.array_distinct(words))
+        rows.withColumn(words, F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
         .withColumn("voters", F.size(words))
         .withColumn("phase", F.explode(F.expr(f"sequence(0, {n_phases} - 1)")))
         .withColumn("ones", F.zeroifnull(F.element_at(F.lit(lowest_bits), F.expr(n_phases))))
         .withColumn("first", F.explode(F.expr(f"sequence(0, greatest(voters - 1, 0), {WORDS_PER_ROW})")))
-        .selectExpr("*", *[f"xxhash64(get({words}, first + {seat})) AS word_{seat}" for seat in seats])
+        .selectExpr("*", *[f"get({words}, first + {seat}) AS word_{seat}" for seat in seats])
         .selectExpr("*", *[f"{_ballot(seat, long)} AS hash_{seat}_{long}" for seat in seats for long in longs])
     )
 
@@ -66,11 +64,6 @@ def block_keys(fingerprint: Column, n_longs: int) -> Column:
     return F.array(*[block + (number << BLOCK_BITS) for number, block in enumerate(blocks)])
 
 
-def differing_share(one: Column, other: Column, n_longs: int) -> Column:
-    """The share of their bits in which two fingerprints differ."""
-    return reduce(add, [F.bit_count(one[long].bitwiseXOR(other[long])) for long in range(n_longs)]) / (BITS * n_longs)
-
-
 def _ballot(seat: int, long: int) -> str:
     """The bits that a row's word votes for in this phase; an empty seat votes for none."""
     return f"IF(first + {seat} < voters, shiftright(xxhash64(word_{seat} ^ {long}), phase * {LANE}), 0L)"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.llm.line_dedup import dedup_lines, within_edits
 from fleetfolio.llm.simhash import BITS, BLOCK_BITS, with_simhash
-from tests.llm.support import assert_untouched, documents, edited, least_reachable, random_words
+from tests.llm.support import assert_untouched, documents, edited, least_reachable, plan_as_if, random_words
 from tests.support import keyed, records
 
 
@@ -39,7 +39,8 @@ def test_edit_limits_equal_brute_force(spark):
     assert [row[0] for row in found] == [edit_distance(one, other) <= limit for one, other, limit in cases]
 
 
-def test_one_line_of_each_connected_group_stays(spark):
+def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
+    plan_as_if(monkeypatch, large=True)
     chance = random.Random(3)
     base, chain = random_words(chance, 40), random_words(chance, 60)
     lines = [edited(chance, base, chance.randrange(3)) for _ in range(120)]
