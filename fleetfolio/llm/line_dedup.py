@@ -184,7 +184,8 @@ def _shared_blocks(lines: DataFrame, similar: Similarity, scratch: Scratch) -> D
 
 def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``words`` of each ``node``. Only the lines concerned are normalised again."""
-    found = _numbered_lines(texts).join(broadcast_if_few(candidates), "node")
+    concerned = texts.join(broadcast_if_few(candidates.select("node.doc_order")), "doc_order", "left_semi")
+    found = _numbered_lines(concerned).join(broadcast_if_few(candidates), "node")
     return found.select(*candidates.columns, normalised("line").alias("words")).distinct()
 
 

@@ -13,8 +13,8 @@ LANE = 7
 # Each long of a fingerprint holds two blocks.
 BITS = 8 * LANE
 BLOCK_BITS = BITS // 2
-# Updating an aggregate costs many times what an addition does, so several words vote in each row.
-WORDS_PER_ROW = 8
+# Updating an aggregate costs many times what a bit operation does, so several words vote in each row.
+WORDS_PER_ROW = 2**4 - 1
 
 
 def with_simhash(rows: DataFrame, words: str, n_longs: int) -> DataFrame:
@@ -26,22 +26,20 @@ def with_simhash(rows: DataFrame, words: str, n_longs: int) -> DataFrame:
     keys, longs = rows.drop(words).columns, range(n_longs)
     n_phases = f"CASE WHEN voters < {2**LANE} THEN 1 WHEN voters < {4**LANE} THEN 2 ELSE 4 END"
     lowest_bits = [sum(1 << start for start in range(0, BITS, phases * LANE)) for phases in range(1, 5)]
-    seats = range(WORDS_PER_ROW)
     ballots = (
         rows.withColumn(words, F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
         .withColumn("voters", F.size(words))
-        .withColumn("phase", F.explode(F.expr(f"sequence(0, {n_phases} - 1)")))
+        .withColumn("shift", F.explode(F.expr(f"sequence(0, {n_phases} * {LANE} - 1, {LANE})")))
         .withColumn("ones", F.zeroifnull(F.element_at(F.lit(lowest_bits), F.expr(n_phases))))
         .withColumn("first", F.explode(F.expr(f"sequence(0, greatest(voters - 1, 0), {WORDS_PER_ROW})")))
-        .selectExpr("*", *[f"get({words}, first + {seat}) AS word_{seat}" for seat in seats])
-        .selectExpr("*", *[f"{_ballot(seat, long)} AS hash_{seat}_{long}" for seat in seats for long in longs])
     )
+    ballots, digits = _added_bitwise(ballots, words, longs)
 
     def votes(long: int, bit: int) -> Column:
-        cast = " + ".join(f"(shiftright(hash_{seat}_{long}, {bit}) & ones)" for seat in seats)
-        return F.expr(f"sum({cast}) AS votes_{long}_{bit}")
+        parts = [f"shiftleft(shiftright({digit}_{long}, {bit}) & ones, {place})" for place, digit in enumerate(digits)]
+        return F.expr(f"sum({' | '.join(parts)}) AS votes_{long}_{bit}")
 
-    counted = ballots.groupBy(*keys, "voters", "phase", "ones").agg(*starmap(votes, product(longs, range(LANE))))
+    counted = ballots.groupBy(*keys, "voters", "shift", "ones").agg(*starmap(votes, product(longs, range(LANE))))
 
     # Every lane gets a head start such that just a majority carries it into its top bit.
     counted = counted.withColumn("top", F.expr(f"{n_phases} * {LANE} - 1"))
@@ -49,7 +47,7 @@ def with_simhash(rows: DataFrame, words: str, n_longs: int) -> DataFrame:
 
     def majority(long: int) -> Column:
         won = [f"shiftleft(shiftright(votes_{long}_{bit} + head_start, top) & ones, {bit})" for bit in range(LANE)]
-        return F.expr(f"bit_or(shiftleft({' | '.join(won)}, phase * {LANE}))")
+        return F.expr(f"bit_or(shiftleft({' | '.join(won)}, shift))")
 
     return counted.groupBy(*keys).agg(F.array(*map(majority, longs)).alias("fingerprint"))
 
@@ -64,6 +62,25 @@ def block_keys(fingerprint: Column, n_longs: int) -> Column:
     return F.array(*[block + (number << BLOCK_BITS) for number, block in enumerate(blocks)])
 
 
-def _ballot(seat: int, long: int) -> str:
-    """The bits that a row's word votes for in this phase; an empty seat votes for none."""
-    return f"IF(first + {seat} < voters, shiftright(xxhash64(word_{seat} ^ {long}), phase * {LANE}), 0L)"
+def _added_bitwise(rows: DataFrame, words: str, longs: range) -> tuple[DataFrame, list[str]]:
+    """Count the votes of a row's words, from ``first`` on, for all bits at once by a network of full adders.
+
+    Returns the rows with the binary digits of the counts, moved down by ``shift``, and the digits' names.
+    """
+    addends = [f"seat_{seat}" for seat in range(WORDS_PER_ROW)]
+    rows = rows.selectExpr("*", *[f"get({words}, first + {seat}) AS {name}" for seat, name in enumerate(addends)])
+    hashes = [f"IF({name} IS NULL, 0L, xxhash64({name} ^ {long})) AS {name}_{long}" for name in addends for long in longs]
+    rows, digits = rows.selectExpr("*", *hashes).drop(*addends), []
+    while addends:
+        carries = []
+        while len(addends) > 1:
+            three, results = addends[:3], []
+            for long in longs:
+                a, b, c = (f"{name}_{long}" for name in three)
+                results += [f"{a} ^ {b} ^ {c} AS sum_{a}", f"({a} & {b}) | ({c} & ({a} ^ {b})) AS carry_{a}"]
+            rows = rows.selectExpr("*", *results)
+            addends = [*addends[3:], f"sum_{three[0]}"]
+            carries.append(f"carry_{three[0]}")
+        digits, addends = digits + addends, carries
+    moved = [f"{digit}_{long}" for digit in digits for long in longs]
+    return rows.withColumns({name: F.expr(f"shiftright({name}, shift)") for name in moved}), digits
