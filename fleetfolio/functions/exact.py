@@ -44,6 +44,10 @@ def mean(amount: str, places: int) -> str:
 
 
 def fine_mean(reading: str, places: int) -> str:
-    """The mean of a number taken from a document, exact for up to eight decimals; null without values."""
+    """The mean of a number taken from a document, exact for up to eight decimals; null without values.
+
+    A reading of 1e10 or more cannot hold so many decimals, and a mean that has one is taken in doubles.
+    """
     units = f"CAST(TRY_CAST(RINT(({reading}) * 1e8) AS BIGINT) AS DECIMAL(20, 0))"
-    return ratio(f"SUM({units})", f"100000000BD * COUNT({units})", places)
+    exact = ratio(f"SUM({units})", f"100000000BD * COUNT({units})", places)
+    return f"IF(MAX(ABS({reading})) < 1e10, {exact}, ROUND(AVG({reading}), {places}))"

@@ -1,4 +1,4 @@
-"""Forecast emergency repairs from each asset's age and its own and its type's recent work orders."""
+"""Forecast emergency repairs from each asset's age and its own and its type's work orders."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -21,24 +21,27 @@ ORDER_KINDS = {"orders": "true", "emergencies": IS_EMERGENCY, "corrections": IS_
 
 
 def emergency_forecast(
-    inventory: DataFrame, work_orders: DataFrame, cutoff: datetime, horizon_days: int = 180, history_days: int = 365
+    inventory: DataFrame, work_orders: DataFrame, cutoff: datetime, horizon_days: int = 180, recent_days: int = 365
 ) -> DataFrame:
     """Per asset bought before ``cutoff``, the ``probability`` of an emergency repair within the horizon.
 
     A logistic regression learns from the fleet as it stood one horizon earlier, whose outcomes are
-    known by the cutoff. No order created at or after the cutoff is read.
+    known by the cutoff. Its features are rates of work over all of an asset's history and over the
+    ``recent_days``. No order created at or after the cutoff is read.
     """
     moments = {"then": cutoff - timedelta(horizon_days), "now": cutoff}
-    known = work_orders.where(_created_within(cutoff, horizon_days + history_days))
+    known = work_orders.where(F.col("created_at") < cutoff)
     histories = known.groupBy("asset_id").agg(
-        *[_order_counts(moment, history_days).alias(name) for name, moment in moments.items()],
+        *[_order_counts(moment, recent_days).alias(name) for name, moment in moments.items()],
         F.max(_created_within(cutoff, horizon_days) & F.expr(IS_EMERGENCY)).alias("broke_down"),
+        F.min(F.unix_seconds("created_at")).alias("first_order"),
     )
     assets = inventory.groupBy("asset_id").agg(
         F.min("purchase_date").alias("bought"), F.min("equipment_type").alias("kind")
     )
     fleet = checkpointed(assets.join(histories, "asset_id", "left").fillna({"broke_down": False, "kind": ""}))
-    then, now = (_with_features(fleet, name, moment, history_days) for name, moment in moments.items())
+    recorded_since = datetime.fromtimestamp(fleet.agg(F.min("first_order")).first()[0] or cutoff.timestamp(), UTC)
+    then, now = (_with_features(fleet, name, moment, recent_days, recorded_since) for name, moment in moments.items())
     return now.select("asset_id", F.round(_fitted_probability(then), 6).alias("probability"))
 
 
@@ -54,21 +57,29 @@ def _fitted_probability(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
-def _with_features(fleet: DataFrame, counts: str, moment: datetime, history_days: int) -> DataFrame:
-    """The assets that had been bought by ``moment``, with their features at that time."""
+def _with_features(fleet: DataFrame, counts: str, moment: datetime, recent_days: int, since: datetime) -> DataFrame:
+    """The assets that had been bought by ``moment``, with their features at that time. Records go back to ``since``."""
     age = F.datediff(F.lit(moment.astimezone(UTC).date()), "bought")
-    exposure = F.greatest(F.least(age, F.lit(history_days)), F.lit(MIN_EXPOSURE_DAYS)) / DAYS_PER_YEAR
-    # Logarithms keep a catch-all asset with thousands of orders from dominating the fit.
-    rates = {kind: F.log1p(F.zeroifnull(F.col(counts)[kind]) / exposure) for kind in ORDER_KINDS}
+    rates = {}
+    for period, days in {"recent": recent_days, "all": (moment - since).days}.items():
+        exposure = F.greatest(F.least(age, F.lit(days)), F.lit(MIN_EXPOSURE_DAYS)) / DAYS_PER_YEAR
+        # Logarithms keep a catch-all asset with thousands of orders from dominating the fit.
+        for name in (f"{period}_{kind}" for kind in ORDER_KINDS):
+            rates[name] = F.log1p(F.zeroifnull(F.col(counts)[name]) / exposure)
     rated = fleet.where(age > 0).withColumns(rates)
-    peers = rated.groupBy("kind").agg(F.avg("emergencies").alias("peer_emergencies"))
+    peers = rated.groupBy("kind").agg(F.avg("recent_emergencies").alias("peer_emergencies"))
     features = F.array(*rates, "peer_emergencies", F.log1p(age / DAYS_PER_YEAR))
     return lookup_join(rated, peers, ["kind"]).withColumn("features", features)
 
 
-def _order_counts(moment: datetime, days: int) -> Column:
-    recent = _created_within(moment, days)
-    return F.struct(*[F.count_if(recent & F.expr(condition)).alias(kind) for kind, condition in ORDER_KINDS.items()])
+def _order_counts(moment: datetime, recent_days: int) -> Column:
+    periods = {"recent": _created_within(moment, recent_days), "all": F.col("created_at") < moment}
+    counts = [
+        F.count_if(within & F.expr(condition)).alias(f"{period}_{kind}")
+        for period, within in periods.items()
+        for kind, condition in ORDER_KINDS.items()
+    ]
+    return F.struct(*counts)
 
 
 def _created_within(end: datetime, days: int) -> Column:

@@ -18,7 +18,6 @@ from fleetfolio.operators.search.matrix_sums import sum_matrices
 SEEDS_PER_CLUSTER = 256
 MAX_SEEDS = 32_768
 SEED_PASSES = 25
-MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,8 @@ def fit_clusters(vectors: DataFrame, k: int, tolerance: float = 0.015) -> Cluste
     """``k`` clusters, or one per different vector if that is fewer; none is empty.
 
     Stops once at most the share ``tolerance`` of the vectors is nearer to another centre than to its
-    own. ``vectors`` are read once per pass, so they should be stored or checkpointed.
+    own, which must come about because every pass lowers the squared distances. ``vectors`` are read once
+    per pass, so they should be stored or checkpointed.
     """
     vectors = vectors.select("embedding")
     seeds = seed_vectors(vectors, max(k, min(k * SEEDS_PER_CLUSTER, MAX_SEEDS)), vectors.count())
@@ -59,7 +59,7 @@ def fit_clusters(vectors: DataFrame, k: int, tolerance: float = 0.015) -> Cluste
         return Clusters(seeds, seeds)
     anchors = fit_centres(seeds, k)
     sums, sizes, _ = _lloyd_pass(vectors, anchors, anchors)
-    for _ in range(MAX_PASSES):
+    while True:
         centres = sums / sizes
         sums, sizes, moved = _lloyd_pass(vectors, centres, anchors)
         if moved <= tolerance * sizes.sum():
@@ -68,7 +68,6 @@ def fit_clusters(vectors: DataFrame, k: int, tolerance: float = 0.015) -> Cluste
         if not sizes.all():
             anchors = _occupy(centres, seeds)[0]
             sums, sizes, _ = _lloyd_pass(vectors, anchors, anchors)
-    return Clusters(anchors, sums / sizes)
 
 
 def seed_vectors(vectors: DataFrame, wanted: int, row_count: int) -> np.ndarray:

@@ -1,11 +1,12 @@
 """Learn an embedding model from a corpus by latent semantic analysis.
 
 The main directions of the corpus's tf-idf matrix are found by randomized subspace iteration (Halko,
-Martinsson and Tropp, 2011), one scan of the texts per pass. The model is one vector per term, so
-its size is set by the vocabulary and not by the corpus.
+Martinsson and Tropp, 2011), one scan of the texts per pass. Every term is hashed into one of a fixed
+number of buckets and the model is one vector per bucket, so no term is left out and the size never grows.
 """
 
 import hashlib
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -23,32 +24,35 @@ from fleetfolio.operators.search.matrix_sums import sum_matrices
 SPARE_DIRECTIONS = 16
 TEXTS_PER_STEP = 256
 
-# Counted once for every text, so that its count is the size of the corpus.
-_EVERY_TEXT = ""
-
 
 @dataclass(frozen=True)
 class TermModel:
-    """A text's vector is the sum of the vectors of its different known terms, scaled to length 1."""
+    """A text's vector is the sum of the vectors of its different terms' buckets, scaled to length 1.
+
+    ``buckets`` lists, in ascending order, those of the ``n_buckets`` that the corpus had a term in.
+    """
 
-    terms: dict[str, int]
+    n_buckets: int
+    buckets: np.ndarray
     vectors: np.ndarray
 
     @classmethod
     def from_table(cls, table: DataFrame, dimension: int) -> "TermModel":
-        stored = table.toArrow().sort_by("term")
-        return cls(_numbered(stored["term"]), to_matrix(stored["vector"]).reshape(-1, dimension))
+        stored = table.toArrow().sort_by("bucket")
+        vectors = to_matrix(stored["vector"]).reshape(-1, dimension)
+        return cls(max(stored["n_buckets"].to_pylist(), default=1), stored["bucket"].to_numpy(), vectors)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        terms = pa.array(list(self.terms), pa.string())
-        return spark.createDataFrame(pa.table({"term": terms, "vector": from_matrix(self.vectors)}))
+        rows = spark.createDataFrame(pa.table({"bucket": self.buckets, "vector": from_matrix(self.vectors)}))
+        return rows.withColumn("n_buckets", F.lit(self.n_buckets))
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
-        rows, terms = _known_terms(texts, self.terms)
+        rows, found = _term_buckets(texts, self.n_buckets)
+        known = np.isin(found, self.buckets)
         sums = np.zeros((len(texts), self.vectors.shape[1]))
-        if len(rows):
-            nonempty, starts = np.unique(rows, return_index=True)
-            sums[nonempty] = np.add.reduceat(self.vectors[terms], starts)
+        if known.any():
+            nonempty, starts = np.unique(rows[known], return_index=True)
+            sums[nonempty] = np.add.reduceat(self.vectors[np.searchsorted(self.buckets, found[known])], starts)
         return unit_rows(sums).round(9)
 
     def embedder(self) -> Embedder:
@@ -58,57 +62,54 @@ class TermModel:
 
 
 def learn_term_model(
-    rows: DataFrame, text: str = "chunk_to_embed", dimension: int = 64, vocabulary_size: int = 32_768, passes: int = 2
+    rows: DataFrame, text: str = "chunk_to_embed", dimension: int = 64, n_buckets: int = 2**17, passes: int = 2
 ) -> TermModel:
-    """Learn vectors for the terms that occur in the most texts. ``rows`` should be stored or checkpointed."""
+    """Learn from all terms of all texts. ``rows`` should be stored or checkpointed."""
     texts = rows.select(F.col(text).alias("text")).dropna()
-    terms, rarity = _vocabulary(texts, vocabulary_size)
-    vectors = np.zeros((len(terms), dimension))
-    if terms:
-        directions = np.random.default_rng(0).standard_normal((len(terms), dimension + SPARE_DIRECTIONS))
+    buckets, rarity = _occupied_buckets(texts, n_buckets)
+    vectors = np.zeros((len(buckets), dimension))
+    if len(buckets):
+        directions = np.random.default_rng(0).standard_normal((len(buckets), dimension + SPARE_DIRECTIONS))
         for _ in range(passes):
-            directions = np.linalg.svd(_amplify(texts, terms, rarity, directions), full_matrices=False).U
-        vectors[:, : min(dimension, len(terms))] = rarity[:, None] * directions[:, :dimension]
-    return TermModel(terms, vectors)
+            directions = np.linalg.svd(_amplify(texts, TermModel(n_buckets, buckets, directions), rarity), False).U
+        vectors[:, : min(dimension, len(buckets))] = rarity[:, None] * directions[:, :dimension]
+    return TermModel(n_buckets, buckets, vectors)
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[dict[str, int], np.ndarray]:
-    """The most widespread terms, and the inverse document frequency of each."""
+def _occupied_buckets(texts: DataFrame, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that hold a term, and the inverse document frequency of each."""
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, columns, tokens = token_occurrences(batch["text"].to_pylist())
-            yield pa.record_batch({"term": [*tokens, _EVERY_TEXT], "texts": [*np.bincount(columns), batch.num_rows]})
+            rows, found = _term_buckets(batch["text"].to_pylist(), n_buckets)
+            buckets, counts = np.unique(np.unique(rows * n_buckets + found) % n_buckets, return_counts=True)
+            # One more bucket, before all others, counts every text.
+            yield pa.record_batch({"bucket": np.append(-1, buckets), "texts": np.append(batch.num_rows, counts)})
 
-    counts = texts.mapInArrow(count_terms, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
-    widespread = counts.orderBy(F.desc("texts"), "term").limit(size + 1).toArrow().sort_by("term")
-    spread = widespread["texts"].to_numpy()
-    return _numbered(widespread["term"][1:]), np.log((1 + spread[:1]) / spread[1:])
+    counts = texts.mapInArrow(count_texts, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    buckets, spread = (column.to_numpy() for column in counts.toArrow().sort_by("bucket").columns)
+    return buckets[1:], np.log((1 + spread[:1]) / spread[1:])
 
 
-def _amplify(texts: DataFrame, terms: dict[str, int], rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Multiply ``directions`` by the corpus's term covariance, which is never formed itself."""
+def _amplify(texts: DataFrame, model: TermModel, rarity: np.ndarray) -> np.ndarray:
+    """Multiply the model's vectors by the corpus's term covariance, which is never formed itself."""
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros_like(directions)
+        total = np.zeros_like(model.vectors)
         for some in batched(batch["text"].to_pylist(), TEXTS_PER_STEP):
-            rows, found = _known_terms(some, terms)
+            rows, buckets = _term_buckets(some, model.n_buckets)
+            found = np.searchsorted(model.buckets, buckets)
             present, columns = np.unique(found, return_inverse=True)
             weights = np.zeros((len(some), len(present)))
             weights[rows, columns] = rarity[found]
             weights = unit_rows(weights)
-            total[present] += weights.T @ (weights @ directions[present])
+            total[present] += weights.T @ (weights @ model.vectors[present])
         return total
 
-    return sum_matrices(texts, contribution, directions.shape)
+    return sum_matrices(texts, contribution, model.vectors.shape)
 
 
-def _known_terms(texts: Sequence[str], terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the term number of each occurrence of a known term."""
+def _term_buckets(texts: Sequence[str], n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the bucket of each occurrence of a term."""
     rows, columns, tokens = token_occurrences(texts)
-    numbers = np.array([terms.get(token, -1) for token in tokens], dtype=int)[columns]
-    return rows[numbers >= 0], numbers[numbers >= 0]
-
-
-def _numbered(terms: pa.ChunkedArray) -> dict[str, int]:
-    return {term: number for number, term in enumerate(terms.to_pylist())}
+    return rows, np.array([zlib.crc32(token.encode()) % n_buckets for token in tokens], dtype=int)[columns]

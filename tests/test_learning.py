@@ -121,3 +121,16 @@ def test_a_model_of_a_tiny_corpus_keeps_its_dimension(spark):
     assert np.array_equal(lower, upper)
     assert np.linalg.norm(lower) == pytest.approx(1)
     assert not unknown.any()
+
+
+def test_no_term_is_left_out_of_a_vocabulary_larger_than_the_model(spark):
+    texts = spark.range(300).selectExpr("concat('pump model', id) AS chunk_to_embed")
+    model = learn_term_model(texts, dimension=8, n_buckets=32)
+    assert model.embed([f"model{number}" for number in range(300)]).any(axis=1).all()
+
+
+def test_forecast_sees_orders_of_long_ago(spark, tiny_data):
+    inventory, orders = read_table(spark, tiny_data, "equipment_inventory"), read_table(spark, tiny_data, "work_orders")
+    long_ago = orders.withColumn("created_at", F.lit(FORECAST_CUTOFF - timedelta(700))).where("crc32(asset_id) % 2 = 0")
+    short, long = (emergency_forecast(inventory, rows, FORECAST_CUTOFF) for rows in (orders, orders.union(long_ago)))
+    assert keyed(short, "asset_id", "probability") != keyed(long, "asset_id", "probability")
