@@ -2,12 +2,13 @@
 
 import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.text import file_name
+from fleetfolio.sources.folders import Location
+from fleetfolio.sources.listing import list_files, with_content
 from fleetfolio.sources.schemas import FILE_SCHEMA
 from fleetfolio.sources.tables import FILE_STREAM_OPTIONS, stream_parquet
 
@@ -20,30 +21,52 @@ LIBRARY_NAMES = {
     "content": "file_content",
 }
 SOURCE_NAMES = {ours: theirs for theirs, ours in LIBRARY_NAMES.items()}
+SOURCE_FILE = "_source_file"
+
+# The paths that Spark's file sources pass over: those with a step that starts with a dot, or with an
+# underscore unless it names a partition or a folder of Parquet metadata.
+HIDDEN_FROM_SPARK = r"/(?:\.|_(?!(?:common_)?metadata[^/]*/)[^/=]*(?:/|\z))"
 
 
 @dataclass(frozen=True)
 class FileFolder:
     """Real files at any depth under a path or URI.
 
-    Spark does not read empty files, nor files whose name starts with ``_`` or ``.``.
+    Spark reads neither empty files nor those whose name starts with ``_`` or ``.``, so executors list the
+    folder through pyarrow and fetch these. Where only Spark can open it, set ``spark_only`` to go without them.
     """
 
     path: str
+    spark_only: bool = False
+
+    def stream(self, spark: SparkSession, pattern: str, state: str) -> DataFrame:
+        """New files whose name matches the glob ``pattern``; other files are never opened.
 
-    def stream(self, spark: SparkSession, pattern: str = "*") -> DataFrame:
-        """New files whose name matches the glob ``pattern``; other files are never opened."""
+        The files that Spark passes over are packed into the folder ``state``, each once, and streamed from there.
+        """
         reader = spark.readStream.format("binaryFile").schema(SOURCE_SCHEMA)
         files = reader.load(self.path, pathGlobFilter=pattern, recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
-        return files.withColumnsRenamed(LIBRARY_NAMES)
+        files = files.withColumnsRenamed(LIBRARY_NAMES)
+        if not self.spark_only:
+            self._pack_passed_over(spark, pattern, state)
+            files = files.unionByName(stream_parquet(spark, state, FILE_SCHEMA))
+        return files.withColumn(SOURCE_FILE, F.col("file_path"))
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        """Path, name, size and time of every file, without opening any. Empty files have no time."""
-        files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        # A scan skips empty files, but the listing that Spark has made for it holds them.
-        paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-        listed = spark.createDataFrame(paths, "path string").join(files, "path", "left")
-        return _manifest(listed.fillna({"length": 0}).withColumnsRenamed(LIBRARY_NAMES))
+        """Path, name, size and time of every file, without opening any."""
+        if self.spark_only:
+            files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+            return _manifest(files.withColumnsRenamed(LIBRARY_NAMES))
+        return _manifest(list_files(Location(spark, self.path)))
+
+    def _pack_passed_over(self, spark: SparkSession, pattern: str, state: str) -> None:
+        root = Location(spark, self.path)
+        Location(spark, f"{state}/_source").write_text(self.path)
+        packed = spark.read.schema(FILE_SCHEMA).parquet(state)
+        passed_over = (F.col("file_size_bytes") == 0) | F.col("relative_path").rlike(HIDDEN_FROM_SPARK)
+        new = matching_files(list_files(root), pattern).where(passed_over).join(packed, "file_path", "left_anti")
+        if not new.isEmpty():
+            with_content(new, root).select(*packed.columns).write.mode("append").parquet(state)
 
 
 @dataclass(frozen=True)
@@ -52,9 +75,10 @@ class PackedFiles:
 
     path: str
 
-    def stream(self, spark: SparkSession, pattern: str = "*") -> DataFrame:
-        """The files in new Parquet parts whose name matches the glob ``pattern``."""
-        return matching_files(stream_parquet(spark, self.path, FILE_SCHEMA), pattern)
+    def stream(self, spark: SparkSession, pattern: str, state: str) -> DataFrame:
+        """The files in new Parquet parts whose name matches the glob ``pattern``. No ``state`` is needed."""
+        files = stream_parquet(spark, self.path, FILE_SCHEMA).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+        return matching_files(files, pattern)
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """Path, name, size and time of every file, without reading any content."""

@@ -17,6 +17,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> tuple[str, str]:
+        """The full name as Spark's file sources report it, and the same as an escaped URI."""
+        path = self._files.makeQualified(self._path)
+        return path.toString(), path.toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -42,5 +47,9 @@ class Location:
         """Create the file so that readers see all of it or nothing. An existing file is an error."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         draft.write_text(text)
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. An existing target is an error."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.uri)

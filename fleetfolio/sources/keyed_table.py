@@ -2,14 +2,15 @@
 
 A write adds one folder holding only the changed rows, and then publishes a small numbered file that
 lists the table's folders. Readers take each key from the newest folder that has it. Nothing is
-overwritten or deleted, so a write that stops midway leaves the table as it was.
+overwritten or deleted, so a write that stops midway leaves the table as it was. Rows are laid out by
+a hash bucket of their key, so that Parquet statistics let a small batch skip nearly all of a large table.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from fleetfolio.sources.warehouse import Warehouse
 
 DELETED = "_deleted"
 VERSION = "_version"
+BUCKET = "_bucket"
+N_BUCKETS = 4096
 MAX_FOLDERS = 8
 
 
@@ -66,6 +69,16 @@ class KeyedTable:
         """The current rows. Later writes do not change a DataFrame that was returned earlier."""
         return self._current(self.describe())
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows in the buckets that the keys of ``rows`` fall into, which include all with those keys."""
+        state = self.describe()
+        if not state["folders"] or state.get("buckets") != N_BUCKETS:
+            return self._current(state)
+        buckets = [bucket for (bucket,) in rows.select(_bucket(state)).distinct().collect()]
+        wanted = F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        # Naming a large part of the buckets would skip nothing.
+        return self._current(state, wanted if 4 * len(buckets) < N_BUCKETS else None)
+
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once; a true ``_deleted`` removes the key."""
         version, state = self._existing()
@@ -81,20 +94,20 @@ class KeyedTable:
             self.upsert(rows, batch)
             return
         with cached(rows):
-            stored = with_keys_in(self._current(state), rows, state["keys"])
+            stored = with_keys_in(self.read_near(rows), rows, state["keys"])
             self.upsert(combine(rows.unionByName(stored)), batch)
 
-    def _current(self, state: dict) -> DataFrame:
-        rows = self._scan(state, state["folders"][:1])
+    def _current(self, state: dict, only: Column | None = None) -> DataFrame:
+        rows = self._scan(state, state["folders"][:1], only)
         if len(state["folders"]) > 1:
-            changes = self._changes(state)
+            changes = self._changes(state, only)
             rows = without_keys_in(rows, changes, state["keys"]).unionByName(changes)
-        return rows.where(~F.col(DELETED)).drop(DELETED, VERSION)
+        return rows.where(~F.col(DELETED)).drop(DELETED, VERSION, BUCKET)
 
-    def _changes(self, state: dict) -> DataFrame:
+    def _changes(self, state: dict, only: Column | None = None) -> DataFrame:
         """The newest row of each key that has been written since the first folder."""
         folders = state["folders"][1:]
-        changes = self._scan(state, folders)
+        changes = self._scan(state, folders, only)
         return greatest_per_key(changes, state["keys"], [VERSION]) if len(folders) > 1 else changes
 
     def _compact(self, state: dict, version: int) -> list[dict]:
@@ -104,9 +117,10 @@ class KeyedTable:
             return [bulk, self._write(self._changes(state), state, version)]
         return [self._write(self._current(state), state, version)]
 
-    def _scan(self, state: dict, folders: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add(DELETED, "boolean").add(VERSION, "long")
+    def _scan(self, state: dict, folders: list[dict], only: Column | None) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add(DELETED, "boolean").add(VERSION, "long").add(BUCKET, "integer")
         rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder['name']}" for folder in folders])
+        rows = rows if only is None else rows.where(only)
         # A limit of 0 tells the optimizer that the table is empty, so joins with it disappear.
         return rows if folders else rows.limit(0)
 
@@ -115,7 +129,8 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(state["schema"])]
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         marked = rows.select(*columns, deleted.alias(DELETED), F.lit(version).cast("long").alias(VERSION))
-        marked.write.parquet(f"{self.path}/{name}")
+        laid_out = marked.withColumn(BUCKET, _bucket(state)).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+        laid_out.write.parquet(f"{self.path}/{name}")
         return {"name": name, "bytes": Location(self.spark, f"{self.path}/{name}").size_bytes()}
 
     def _state_file(self, version: int) -> Location:
@@ -141,12 +156,18 @@ class KeyedTable:
         return version, state
 
 
+def _bucket(state: dict) -> Column:
+    schema = StructType.fromJson(state["schema"])
+    return F.pmod(F.hash(*[F.col(key).cast(schema[key].dataType) for key in state["keys"]]), N_BUCKETS)
+
+
 def _new_state(schema: StructType, keys: Sequence[str], properties: Mapping | None) -> dict:
     return {
         "id": uuid.uuid4().hex,
         "keys": list(keys),
         "schema": schema.toNullable().jsonValue(),
         "properties": dict(properties or {}),
+        "buckets": N_BUCKETS,
         "folders": [],
         "batch": -1,
     }

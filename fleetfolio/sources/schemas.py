@@ -29,12 +29,15 @@ SCHEMAS = {
     **FEED_SCHEMAS,
     "report_files": FILE_SCHEMA,
     "library_files": FILE_SCHEMA,
+    "certificate_letters": FILE_SCHEMA,
+    "original_files": FILE_SCHEMA,
     "parsed_reports": "file_path string, file_size_bytes bigint, ingested_at timestamp, parsed_doc string",
     "extraction_replies": "file_path string, file_name string, replied_at timestamp, reply string",
     "prepared_documents": """
         file_path string, file_modified_at timestamp, file_size_bytes bigint, prepared_doc string""",
     "search_questions": """
         question_id bigint, asked_at timestamp, question string, folder string, route string""",
+    "assistant_questions": "question_id bigint, asked_at timestamp, question string",
     "billing_usage": """
         record_id bigint, usage_start_time timestamp, usage_date date, sku_name string, cloud string,
         billing_origin_product string, usage_unit string, usage_quantity decimal(18,4),
@@ -47,4 +50,4 @@ SCHEMAS = {
 
 # Tables with a whole document in each row, where the work per stored byte is high.
 FILE_TABLES = ("report_files", "library_files")
-DOCUMENT_TABLES = (*FILE_TABLES, "parsed_reports", "prepared_documents")
+DOCUMENT_TABLES = (*FILE_TABLES, "certificate_letters", "original_files", "parsed_reports", "prepared_documents")

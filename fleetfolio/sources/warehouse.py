@@ -1,6 +1,8 @@
 """A folder of named Parquet tables that jobs replace or append to."""
 
+import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,11 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetfolio.session import new_work_folder, run_together, shuffle_partitions
+from fleetfolio.session import new_work_folder, run_together
 from fleetfolio.sources.folders import Location
+from fleetfolio.sources.scratch import Scratch
 from fleetfolio.sources.tables import fill_cores, stream_parquet
 from fleetfolio.streaming.triggers import run_available
 
+CLUSTERED_FILE_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -56,6 +61,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table and return them as read back.
 
+        The new table is complete before it takes the old one's place, which is kept under ``_replaceable``.
         Only a table that this method created is ever replaced. Anything else at its path is an error.
         """
         path = self.path(name)
@@ -64,7 +70,13 @@ class Warehouse:
             if Location(self.spark, path).exists():
                 raise FileExistsError(f"{path} is not a table that may be replaced")
             claim.write_text("")
-        rows.write.mode("overwrite").parquet(path)
+        version = f"{claim.uri}-{uuid.uuid4().hex}"
+        current, draft, retired = (Location(self.spark, uri) for uri in (path, f"{version}.draft", f"{version}.old"))
+        rows.write.parquet(draft.uri)
+        if current.exists():
+            current.move_to(retired)
+        draft.move_to(current)
+        self.spark.catalog.refreshByPath(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,11 +88,13 @@ class Warehouse:
     ) -> DataFrame:
         """Like ``replace``, with each data file holding its own sorted range of ``by``.
 
-        Parquet statistics then let a lookup skip all other files. By default there is one file per
-        shuffle partition.
+        Parquet statistics then let a lookup skip all other files. The rows are computed once, and by
+        default their measured size decides the number of files.
         """
-        files = files or max(2, shuffle_partitions(self.spark))
-        return self.replace(name, rows.repartitionByRange(files, *by).sortWithinPartitions(*by))
+        with Scratch(self.spark, "unclustered") as scratch:
+            rows = scratch.store(rows)
+            files = files or max(2, math.ceil(scratch.size_bytes() / CLUSTERED_FILE_BYTES))
+            return self.replace(name, rows.repartitionByRange(files, *by).sortWithinPartitions(*by))
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> AppendedTable:
         """Append what is new in ``stream``, exactly once even after a failed run, then stop."""

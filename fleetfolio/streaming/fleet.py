@@ -5,6 +5,7 @@ These jobs therefore keep none: each reduces its batch and merges that into a st
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,13 +66,13 @@ def weekly_maintenance(warehouse: Warehouse, work_orders: DataFrame, inventory:
     """Orders, emergencies and downtime per week and site. A late order corrects its own week."""
     keys, counts = ["week_start", "facility_id"], ["work_orders", "emergency_repairs"]
     sums = [F.sum(name).alias(name) for name in [*counts, "downtime"]]
-    sites = inventory.groupBy("asset_id").agg(F.min("facility_id").alias("facility_id"))
+    with_site = _asset_lookup(inventory.groupBy("asset_id").agg(F.min("facility_id").alias("facility_id")), "left")
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*sums)
 
     def by_site(rows: DataFrame) -> DataFrame:
-        return combine(lookup_join(rows.groupBy("asset_id", "week_start").agg(*sums), sites, ["asset_id"]))
+        return combine(with_site(rows.groupBy("asset_id", "week_start").agg(*sums)))
 
     def present(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*keys, *counts, f"{exact.from_hundredths('downtime', 1)} AS downtime_hours")
@@ -94,19 +95,33 @@ def high_risk_alerts(
     greatest_id = F.max("certification_id").alias("certification_id")
     lines = certificates.where(F.col("certification_status") == CONDITIONAL).groupBy(*PRODUCT_LINE).agg(greatest_id)
     assets = lookup_join(inventory, lines, PRODUCT_LINE, "inner").groupBy("asset_id").agg(greatest_id)
+    with_certificate = _asset_lookup(assets, "inner")
 
     def alerts(orders: DataFrame) -> DataFrame:
-        return lookup_join(orders, assets, ["asset_id"], "inner").select(*keys, "certification_id")
+        return with_certificate(orders).select(*keys, "certification_id")
 
     def append_new(orders: DataFrame, batch: int) -> None:
         arrived = orders.distinct()
-        already_raised = with_keys_in(table.read(), arrived, keys)
+        already_raised = with_keys_in(table.read_near(arrived), arrived, keys)
         table.upsert(alerts(without_keys_in(arrived, already_raised, keys)), batch)
 
     open_orders = work_orders.where(maintenance.IS_OPEN).select(*keys)
     return LiveTable(table.create_if_missing(alerts(open_orders).schema, keys), open_orders, append_new)
 
 
+def _asset_lookup(assets: DataFrame, how: str) -> Step:
+    """A join with one row per asset. These are stored once per run, and a batch reads only its own part of them."""
+
+    @cache
+    def table() -> KeyedTable:
+        lookup = KeyedTable(Warehouse.at(assets.sparkSession), "asset_lookup")
+        lookup.create(assets, ["asset_id"])
+        return lookup
+
+    # The stream itself is joined only to learn the result's columns.
+    return lambda rows: lookup_join(rows, assets if rows.isStreaming else table().read_near(rows), ["asset_id"], how)
+
+
 def _folded(
     table: KeyedTable,
     keys: Sequence[str],

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.session import run_together
-from fleetfolio.sources.files import SOURCE_NAMES, FileSource
+from fleetfolio.sources.files import SOURCE_FILE, SOURCE_NAMES, FileSource
 from fleetfolio.sources.schemas import FEED_SCHEMAS
 from fleetfolio.sources.tables import stream_parquet
 from fleetfolio.sources.warehouse import AppendedTable, Warehouse
 
 INGESTED_AT = "_ingested_at"
-SOURCE_FILE = "_source_file"
 INGEST_DATE = "_ingest_date"
 PARSED_AT = "_parsed_at"
 PROCESSED_AT = "_processed_at"
@@ -33,12 +32,14 @@ def ingest_files(
     warehouse: Warehouse, source: FileSource, suffix: str = ".pdf", name: str = "raw_reports"
 ) -> AppendedTable:
     """Append the bytes, size and time of new files with this suffix. Their content is not inspected."""
-    return warehouse.append(name, with_lineage(source.stream(warehouse.spark, f"*{suffix}")))
+    files = source.stream(warehouse.spark, f"*{suffix}", warehouse.path(f"{name}_passed_over"))
+    return warehouse.append(name, files.withColumn(INGESTED_AT, F.current_timestamp()))
 
 
 def ingest_library(warehouse: Warehouse, source: FileSource, pattern: str = "*.pdf") -> AppendedTable:
     """Append new library files under the binary file source's own column names, laid out by ingest date."""
-    files = source.stream(warehouse.spark, pattern).withColumnsRenamed(SOURCE_NAMES)
+    files = source.stream(warehouse.spark, pattern, warehouse.path("raw_library_passed_over"))
+    files = files.drop(SOURCE_FILE).withColumnsRenamed(SOURCE_NAMES)
     return warehouse.append("raw_library", with_date_stamps(files, INGESTED_AT), [INGEST_DATE])
 
 

@@ -19,6 +19,7 @@ from fleetfolio.queries.reports.archive import write_clustered_reports
 from fleetfolio.session import shared_folder
 from fleetfolio.sources.files import FileFolder, matching_files
 from fleetfolio.sources.keyed_table import MAX_FOLDERS, KeyedTable, TableNotFound
+from fleetfolio.sources.scratch import Scratch
 from tests.support import assert_same_rows, counting_embedder, failing_embedder, files, keyed, records, table
 
 
@@ -44,10 +45,10 @@ def test_name_patterns(spark, pattern, expected):
 
 def test_a_manifest_lists_real_files_unescaped_and_empty_ones_too(spark, tmp_path):
     (tmp_path / "sub folder").mkdir()
-    sizes = {"a %20+.pdf": 3, "empty +%.doc": 0}
+    sizes = {"a %20+.pdf": 3, "empty +%.doc": 0, "_draft.pdf": 2, ".hidden.pdf": 1}
     for name, size in sizes.items():
         (tmp_path / "sub folder" / name).write_bytes(b"x" * size)
-    assert keyed(FileFolder(str(tmp_path)).manifest(spark), "file_name", "file_size_bytes") == sizes
+    assert keyed(FileFolder(str(tmp_path)).manifest(spark).dropna(), "file_name", "file_size_bytes") == sizes
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -69,6 +70,29 @@ def test_a_folder_that_something_else_made_is_never_replaced(spark, warehouse):
     assert warehouse.read("work_orders").count() == 3
 
 
+def test_a_failed_replacement_leaves_the_published_table(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        warehouse.replace("numbers", spark.range(3).selectExpr("long(raise_error('broken')) AS id"))
+    assert warehouse.read("numbers").count() == 3
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark, "numbers") as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+    assert not scratch.exists()
+
+
+def test_one_key_is_found_in_a_small_share_of_a_large_keyed_table(spark, warehouse, configure):
+    stored = KeyedTable(warehouse, "numbers")
+    stored.create(spark.range(1_000_000).selectExpr("id AS key", "id AS value"), ["key"])
+    configure({"spark.sql.adaptive.enabled": "false"})
+    nearby = stored.read_near(spark.sql("SELECT 77 AS key"))
+    assert (77, 77) in map(tuple, nearby.collect())
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_snapshots_type_iso_text_and_replace_each_other(spark, warehouse):
     orders = table(spark, "work_orders", [{"work_order_id": "W"}] * 2)
     export_feeds(warehouse, {"work_orders": orders})
