@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from fleetfolio.operators.components import connected_components
 from fleetfolio.operators.relational import lookup_join, union_all
 from fleetfolio.session import checkpointed, shuffle_partitions
+from fleetfolio.sources.scratch import stored
 
 # Deletion variants grow with a power of the length, so longer forms are matched by their segments.
 LONGEST_SHORT_FORM = 48
+# A segment that more known forms than this share tells too little, and the rest of those forms is looked at.
+CROWD = 8
 
 
 def plain_form(name: Column | str) -> Column:
@@ -46,19 +49,32 @@ def suggest_manufacturers(inventory: DataFrame, certificates: DataFrame, max_dis
 
 
 def close_forms(wanted: DataFrame, known: DataFrame, max_distance: int) -> DataFrame:
-    """Each wanted ``form`` with the rows of ``known`` whose non-empty form is close, and the ``distance``.
+    """Each wanted ``form`` with the rows of ``known`` whose non-empty ``known_form`` is close, and the ``distance``."""
+    pairs = candidate_pairs(wanted, known, max_distance)
+    close = pairs.withColumn("distance", F.levenshtein("form", "known_form", max_distance)).where("distance >= 0")
+    return lookup_join(close, known.withColumnRenamed("form", "known_form"), ["known_form"], "inner")
 
-    A pair is listed once for each signature it shares.
-    """
 
-    def signed(forms: DataFrame, slack: int) -> DataFrame:
-        signature = F.explode(_signatures(F.col("form"), max_distance, slack))
-        return _spread(forms.where("form != ''")).withColumn("signature", signature)
+def candidate_pairs(wanted: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """Each pair of a wanted ``form`` and a ``known_form`` that may be within ``edits``, once.
 
-    offered = signed(known, 0).withColumnRenamed("form", "known_form")
+    Two close forms are still close without a segment that they share. So where a segment is crowded, what is
+    left of its forms is matched in their place, and so on until it is rare or short.
+    """
+    slacks, asked, offered = (edits, 0), [], []
+    sides = [forms.where("form != ''").selectExpr("form", "form AS rest") for forms in (wanted, known)]
+    while sides:
+        long = [_segments(side, edits, slack) for side, slack in zip(sides, slacks)]
+        short = [_deletion_variants(side, edits, slack) for side, slack in zip(sides, slacks)]
+        crowded = stored(long[1].groupBy("signature").count().where(F.col("count") > CROWD), "crowded-segments")
+        asked += [short[0], long[0]]
+        offered += [short[1], lookup_join(long[1], crowded, ["signature"], "left_anti")]
+        rests = (lookup_join(side, crowded, ["signature"], "left_semi").select("form", "rest") for side in long)
+        sides = [] if crowded.isEmpty() else [stored(side.distinct(), "name-rests") for side in rests]
+    known = union_all(offered).selectExpr("form AS known_form", "signature")
     # Spark's size estimate overlooks how many signatures a form has, so broadcasting is ruled out.
-    pairs = lookup_join(signed(wanted, max_distance), offered.hint("merge"), ["signature"], "inner")
-    return pairs.withColumn("distance", F.levenshtein("form", "known_form", max_distance)).where("distance >= 0")
+    pairs = lookup_join(union_all(asked), known.hint("merge"), ["signature"], "inner")
+    return stored(pairs.select("form", "known_form").distinct(), "name-pairs")
 
 
 def name_groups(sources: Sequence[DataFrame]) -> DataFrame:
@@ -92,16 +108,14 @@ def _single_edit_links(forms: DataFrame) -> DataFrame:
     return lookup_join(patterns, shared.where("least != greatest"), ["pattern"]).select("node", "least")
 
 
-def _signatures(form: Column, edits: int, slack: int) -> Column:
-    """Hashes that a form shares with any form within ``edits`` of it.
+def _deletion_variants(forms: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Each ``form`` with every ``signature`` that its ``rest`` shares with any close and short one.
 
-    The known form's length decides which kind a pair uses. A wanted form does not know that length,
-    so it passes a ``slack`` and covers every length and shift within it.
+    The known side's length decides whether a pair uses these or segments. The wanted side does not know that
+    length, so it passes a ``slack`` and covers every length and shift within it.
     """
-    length = F.length(form)
-    short = F.when(length - slack <= LONGEST_SHORT_FORM, _deletion_hashes(form, edits))
-    long = F.when(length + slack > LONGEST_SHORT_FORM, _segment_hashes(form, edits, slack))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(short, long))))
+    short = _spread(forms.where(F.length("rest") - slack <= LONGEST_SHORT_FORM))
+    return short.select("form", F.explode(F.array_distinct(_deletion_hashes(F.col("rest"), edits))).alias("signature"))
 
 
 def _deletion_hashes(form: Column, edits: int, start: Column | int = 1) -> Column:
@@ -116,20 +130,26 @@ def _deletion_hashes(form: Column, edits: int, start: Column | int = 1) -> Colum
     return F.flatten(F.transform(F.sequence(F.lit(start), F.length(form) + 1), after_deleting))
 
 
-def _segment_hashes(form: Column, edits: int, slack: int) -> Column:
-    """Of a form's ``edits + 1`` segments, one is untouched by the edits and has only been shifted."""
-    offsets = F.sequence(F.lit(-slack), F.lit(slack))
-
-    def for_length(length: Column) -> Column:
-        width = F.floor(length / (edits + 1)).cast("int")
-
-        def shifted(segment: Column) -> Column:
-            start = segment * width + 1
-            return F.transform(offsets, lambda shift: F.xxhash64(length, segment, form.substr(start + shift, width)))
+def _segments(forms: DataFrame, edits: int, slack: int) -> DataFrame:
+    """Of the ``edits + 1`` segments of a long ``rest``, one is untouched by the edits and has only been shifted.
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(edits)), shifted))
-
-    return F.flatten(F.transform(offsets, lambda offset: for_length(F.length(form) + offset)))
+    Gives each ``form`` with the ``signature`` of each such segment, and the ``rest`` without it.
+    """
+    offsets = f"explode(sequence({-slack}, {slack}))"
+    return (
+        forms.selectExpr("*", f"{offsets} AS growth")
+        .selectExpr("*", "length(rest) + growth AS known_length")
+        .where(F.col("known_length") > LONGEST_SHORT_FORM)
+        .selectExpr("*", f"int(known_length div {edits + 1}) AS width", f"explode(sequence(0, {edits})) AS segment")
+        .selectExpr("*", f"{offsets} AS shift")
+        .selectExpr("*", "segment * width + 1 + shift AS start")
+        .where("start > 0")
+        .selectExpr(
+            "form",
+            "xxhash64(known_length, segment, substr(rest, start, width)) AS signature",
+            "overlay(rest, '', start, width) AS rest",
+        )
+    )
 
 
 def _spread(forms: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from fleetfolio.operators.components import connected_components
-from fleetfolio.operators.fleet.names import LONGEST_SHORT_FORM, name_groups, suggest_manufacturers
+from fleetfolio.operators.fleet import names as matching
+from fleetfolio.operators.fleet.names import LONGEST_SHORT_FORM, candidate_pairs, name_groups, suggest_manufacturers
 from fleetfolio.sources import scratch
 from tests.support import keyed
 
@@ -43,8 +44,9 @@ def frame(spark, names):
     return spark.createDataFrame([(name,) for name in [*names, None]], "manufacturer string")
 
 
-@pytest.mark.parametrize("limit", [1, 2])
-def test_suggestions_equal_brute_force(spark, limit):
+@pytest.mark.parametrize(("limit", "crowd"), [(1, matching.CROWD), (2, matching.CROWD), (2, 0)])
+def test_suggestions_equal_brute_force(spark, monkeypatch, limit, crowd):
+    monkeypatch.setattr(matching, "CROWD", crowd)
     inventory, certified = Counter(misspellings(2) + misspellings(4)), Counter(misspellings(1)[:26])
     expected = {}
     for name in inventory.keys() - certified.keys():
@@ -54,6 +56,11 @@ def test_suggestions_equal_brute_force(spark, limit):
     assert {row[0]: row[1:] for row in found.collect()} == expected
 
 
+def test_long_names_with_one_beginning_are_not_all_paired(spark):
+    forms = spark.range(2000).selectExpr("concat('internationalelectricalmachineryholdings', left(sha(string(id)), 14)) AS form")
+    assert 2000 <= candidate_pairs(forms, forms, 1).count() < 2100
+
+
 def test_groups_equal_brute_force(spark):
     sources = [misspellings(2), misspellings(3)]
     mentions = Counter(sources[0] + sources[1])
