@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.operators.relational import union_all
 from fleetfolio.sources.folders import Location
+from fleetfolio.sources.scratch import stored
 from fleetfolio.sources.warehouse import Warehouse
 
 Views = Callable[[str], DataFrame]
@@ -112,18 +113,26 @@ def _aggregate_groups(
     """Count every row into the total and into each of ``groups``, all given as SQL for the ``keys``.
 
     Spark repeats the input of an aggregation once per distinct measure and runs all other measures
-    on every repeat, so the two kinds are aggregated apart. A third part, the aggregate of no rows,
-    supplies the total when the input is empty.
+    on every repeat, so the two kinds are aggregated apart, from one stored copy of the columns they
+    need. Repeated rows mean nothing to distinct measures, and go before they are counted into groups.
+    A third part, the aggregate of no rows, supplies the total when the input is empty.
     """
     as_keys = [[f"{sql} AS `{key}`" for key, sql in zip(keys, group)] for group in (total, *groups)]
     memberships = ", ".join(f"struct({', '.join(group)})" for group in as_keys)
-    grouped = rows.withColumn("_group", F.expr(f"explode(array({memberships}))")).groupBy(
-        *[F.col("_group")[key].alias(key) for key in keys]
-    )
+
+    def narrowed(source: DataFrame, fields: list[Field]) -> DataFrame:
+        text = " ".join([memberships, *[field.sql for field in fields]]).lower()
+        return source.drop(*[name for name in source.columns if name.lower() not in text])
+
+    kinds = sorted({field.distinct for field in measures})
+    rows = stored(narrowed(rows, measures), "metric-source") if len(kinds) > 1 else rows
     parts = [rows.limit(0).agg(*map(_column, measures)).selectExpr(*as_keys[0], "*")]
-    for distinct in sorted({field.distinct for field in measures}):
-        own = [_column(field) for field in measures if field.distinct == distinct]
-        parts.append(grouped.agg(*own, F.lit(distinct).alias("_distinct")))
+    for distinct in kinds:
+        own = [field for field in measures if field.distinct == distinct]
+        source = narrowed(rows, own).distinct() if distinct else rows
+        members = source.withColumn("_group", F.expr(f"explode(array({memberships}))"))
+        grouped = members.groupBy(*[F.col("_group")[key].alias(key) for key in keys])
+        parts.append(grouped.agg(*map(_column, own), F.lit(distinct).alias("_distinct")))
     from_own_part = [f"max_by(`{field.name}`, _distinct <=> {field.distinct}) AS `{field.name}`" for field in measures]
     return union_all(parts).groupBy(*keys).agg(*map(F.expr, from_own_part))
 

@@ -10,7 +10,9 @@ from fleetfolio.functions.top_matches import Search
 from fleetfolio.operators.relational import greatest_per_key, table_changes
 from fleetfolio.operators.search.embedding import HASHING, Embedder, with_embedding
 from fleetfolio.operators.search.similarity import nearest
+from fleetfolio.session import cached
 from fleetfolio.sources.keyed_table import DELETED, KeyedTable
+from fleetfolio.sources.scratch import stored
 from fleetfolio.sources.warehouse import Warehouse
 
 INDEX_SUFFIX = "_vs_index"
@@ -41,21 +43,33 @@ class VectorIndex:
         """The exact nearest rows for the ``text`` column of each question."""
         return nearest(with_embedding(questions, text, self._own_embedder()), self.read(), search)
 
-    def sync(self, rows: DataFrame) -> None:
-        """Make the index mirror ``rows``, the whole source with each key once. Only differences are written."""
-        key = self.spec.key
-        self._apply(table_changes(self.read(), rows, key, rows.drop(key).columns))
+    def sync(self, rows: DataFrame) -> DataFrame:
+        """Make the index mirror ``rows``, the whole source with each key once. Only differences are written.
+
+        Returns the keys that differed, with the ``action`` taken: added, removed, reembedded or kept.
+        """
+        key, text = self.spec.key, self.spec.text_column
+        changes = stored(table_changes(self.read(), rows, key, rows.drop(key).columns), "index-changes")
+        self._apply(changes)
+        action = (
+            F.when(F.isnull("old"), "added")
+            .when(F.isnull("new"), "removed")
+            .when(F.col("old")[text].eqNullSafe(F.col("new")[text]), "kept")
+            .otherwise("reembedded")
+        )
+        return changes.select(key, action.alias("action"))
 
     def upsert(self, rows: DataFrame, precedence: Sequence[str], batch: int | None = None) -> None:
         """Insert or update, never delete. Of a key's rows, stored or new, the greatest by ``precedence`` stays."""
         key = self.spec.key
         arrived = greatest_per_key(rows, [key], precedence).select(key, F.struct(*rows.drop(key).columns).alias("new"))
         compared = dict.fromkeys([*precedence, self.spec.text_column, "embedding"])
-        stored = self.read().select(key, F.struct(*compared).alias("old"))
         old, new = (F.struct(*[F.col(side)[name].alias(name) for name in precedence]) for side in ("old", "new"))
-        # An outer join cannot broadcast the side it keeps, so a semi-join first narrows the index to the batch.
-        touched = stored.join(arrived.select(key), key, "left_semi")
-        self._apply(arrived.join(touched, key, "left").where(F.isnull("old") | (new > old)), batch)
+        with cached(arrived):
+            nearby = self.table.read_near(arrived).select(key, F.struct(*compared).alias("old"))
+            # An outer join cannot broadcast the side it keeps, so a semi-join first narrows the index to the batch.
+            touched = nearby.join(arrived.select(key), key, "left_semi")
+            self._apply(arrived.join(touched, key, "left").where(F.isnull("old") | (new > old)), batch)
 
     def _own_embedder(self) -> Embedder:
         if (self.embedder.name, self.embedder.dimension) != (self.spec.model, self.spec.dimension):
@@ -107,14 +121,7 @@ def drop_index(warehouse: Warehouse, name: str) -> None:
     KeyedTable(warehouse, name).drop()
 
 
-def sync_report(before: DataFrame, after: DataFrame, key: str = "chunk_id", text: str = "chunk_to_embed") -> DataFrame:
-    """The rows of a synced index and the removed keys, with the ``action`` that the sync took on each."""
-    earlier = before.select(key, F.struct(text).alias("old"))
-    both = after.withColumn("present", F.lit(True)).join(earlier, key, "full")
-    action = (
-        F.when(F.isnull("old"), "added")
-        .when(F.isnull("present"), "removed")
-        .when(F.col("old")[text].eqNullSafe(F.col(text)), "kept")
-        .otherwise("reembedded")
-    )
-    return both.select(key, action.alias("action"), *after.drop(key).columns)
+def sync_report(synced: DataFrame, actions: DataFrame, key: str = "chunk_id") -> DataFrame:
+    """The rows of a synced index and the removed keys, each with its ``action`` from those that the sync returned."""
+    present = synced.join(actions, key, "left").fillna({"action": "kept"})
+    return present.unionByName(actions.where("action = 'removed'"), allowMissingColumns=True)

@@ -29,9 +29,8 @@ def refresh_equipment(
     stored = {name: table.read() for name, table in arrivals["feeds"].items()} | arrivals["documents"]
     readable = stored[job.readable_table]
     views = FleetViews(stored.__getitem__, readable, as_of)
-    assets = views.asset_view()
-    derived = job.derived_tables(readable) | {"asset_view": assets, "maintenance_view": views.maintenance_view(assets)}
-    return stored | warehouse.replace_all(derived)
+    stored |= warehouse.replace_all(job.derived_tables(readable) | {"asset_view": views.asset_view()})
+    return stored | warehouse.replace_all({"maintenance_view": views.maintenance_view(stored["asset_view"])})
 
 
 def refreshed_views(warehouse: Warehouse, as_of: date, job: DocumentJob = CERTIFICATE_JOB) -> FleetViews:

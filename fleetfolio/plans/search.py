@@ -1,9 +1,12 @@
 """The search job: library files in, checked chunks and their vector index out."""
 
+from pyspark.sql import DataFrame
+
+from fleetfolio.functions.top_matches import Columns, Search
 from fleetfolio.operators.documents.parsing import Parser
 from fleetfolio.operators.search.chunking import chunk_documents
 from fleetfolio.operators.search.embedding import HASHING, Embedder
-from fleetfolio.operators.search.vector_index import VectorIndex, get_or_create_index
+from fleetfolio.operators.search.vector_index import INDEX_SUFFIX, VectorIndex, get_index, get_or_create_index
 from fleetfolio.sources.files import LIBRARY_NAMES, FileSource
 from fleetfolio.sources.warehouse import AppendedTable, Warehouse
 from fleetfolio.streaming.documents import CHUNK_TABLE, append_chunks, append_parsed_library
@@ -35,3 +38,11 @@ def refresh_index(
     index = get_or_create_index(warehouse, CHUNK_TABLE, chunks, embedder=embedder)
     feed_index(index, chunks, precedence=["file_modified_at"])
     return index
+
+
+def search_library(warehouse: Warehouse, questions: DataFrame, k: int = 5, embedder: Embedder = HASHING) -> DataFrame:
+    """The nearest chunks in each question's ``folder``. Only the stored index is read, and a missing one is an error."""
+    index = get_index(warehouse, CHUNK_TABLE + INDEX_SUFFIX, embedder)
+    shown, folder = ("chunk_to_retrieve", "chunk_pages"), Columns("folder", "source_uri")
+    search = Search("question_id", ("source_uri", "chunk_position"), k, shown, prefix=folder)
+    return index.search(questions, "question", search)

@@ -10,7 +10,7 @@ from fleetfolio.operators.search.clustering import fit_clusters
 from fleetfolio.operators.search.embedding import HASHING, Embedder, with_embedding
 from fleetfolio.operators.search.learned_embedding import learn_term_model
 from fleetfolio.operators.search.vector_index import INDEX_SUFFIX, get_or_create_index, sync_report
-from fleetfolio.plans.search import refresh_index
+from fleetfolio.plans.search import refresh_index, search_library
 from fleetfolio.queries.inputs import library_chunks, packed_files
 from fleetfolio.queries.search.chunks import LAST_SYNC
 from fleetfolio.session import checkpointed
@@ -28,6 +28,13 @@ def search_index_refresh(
     return index.read().select("source_uri", "chunk_position", "chunk_id", "embedding")
 
 
+def stored_index_search(spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5) -> DataFrame:
+    """Take any new library files into the stored index, and answer all questions from the index alone."""
+    warehouse = Warehouse.at(spark, output)
+    refresh_index(warehouse, packed_files(data_dir, "library_files"))
+    return search_library(warehouse, read_table(spark, data_dir, "search_questions"), k)
+
+
 def embed_chunks(spark: SparkSession, data_dir: str, *, embedder: Embedder = HASHING) -> DataFrame:
     """A vector for each text that a chunk has ever had."""
     chunks = checked_chunks(read_table(spark, data_dir, "prepared_documents"))
@@ -58,9 +65,8 @@ def index_sync(
     """
     earlier, current = library_chunks(spark, data_dir, before=built_at), library_chunks(spark, data_dir)
     index = get_or_create_index(Warehouse.at(spark, output), CHUNK_TABLE, earlier, embedder=embedder)
-    before = index.read()
-    index.sync(current)
-    return sync_report(before, index.read()).select(
+    actions = index.sync(current)
+    return sync_report(index.read(), actions).select(
         "chunk_id", "action", "file_modified_at", "chunk_to_retrieve", "embedding"
     )
 

@@ -92,3 +92,12 @@ def test_documents_with_enough_splits_are_read_and_chunked_without_a_shuffle(spa
 @pytest.mark.parametrize("name", ["parse_failures", "test_result_summary", "chunk_reports", "embed_chunks"])
 def test_each_document_is_decoded_once(spark, tiny_data, name):
     assert executed_plan(QUERIES[name](spark, tiny_data)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", ["equipment_metrics", "standalone_equipment_metrics", "metrics_rollup"])
+def test_plain_and_distinct_measures_share_one_stored_source(spark, tiny_data, name):
+    assert not re.search("Join|from_json", executed_plan(QUERIES[name](spark, tiny_data)))
+
+
+def test_a_sync_is_reported_without_comparing_the_index_again(spark, tiny_data):
+    assert "FullOuter" not in executed_plan(QUERIES["index_sync"](spark, tiny_data))
