@@ -1,7 +1,6 @@
 """Decoders from binary document formats to the HTML layout that the parser reads. Each sees one file."""
 
 import html
-import importlib.util
 import io
 import zipfile
 from collections.abc import Callable
@@ -12,12 +11,6 @@ Decoder = Callable[[bytes], str]
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 
 
-def available_decoders() -> dict[str, Decoder]:
-    """The decoders that can run here, by format. PDF needs the optional ``pypdf`` package."""
-    optional = {"pdf": pdf_to_html} if importlib.util.find_spec("pypdf") else {}
-    return {"docx": docx_to_html, **optional}
-
-
 def docx_to_html(content: bytes) -> str:
     """The headings, paragraphs and tables of a Word file, with a new page at each explicit break."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -37,15 +30,6 @@ def docx_to_html(content: bytes) -> str:
     return _document(pages)
 
 
-def pdf_to_html(content: bytes) -> str:
-    """The text layer of a PDF, one paragraph per line. A scan has none and needs an OCR decoder."""
-    reader = importlib.import_module("pypdf").PdfReader(io.BytesIO(content))
-    pages = [page.extract_text().splitlines() for page in reader.pages]
-    if not any(pages):
-        raise ValueError("the file has no text layer")
-    return _document(["".join(_tag("p", html.escape(line)) for line in lines) for lines in pages])
-
-
 def _paragraph_tag(paragraph: ElementTree.Element) -> str:
     style = paragraph.find(f"{_WORD}pPr/{_WORD}pStyle")
     name = "" if style is None else style.get(f"{_WORD}val", "")

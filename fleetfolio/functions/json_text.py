@@ -1,7 +1,10 @@
 """Strict JSON decoding for text that outside services return."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetfolio.functions.arrays import let
 
@@ -17,18 +20,26 @@ def complete_json(text: Column | str, data_type: str) -> Column:
     """The text as ``data_type`` if it is exactly one JSON value of that shape, else null.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the readable part of
-    a broken one. Inside an envelope, either fault keeps the parser from reaching the closing mark.
+    a broken one. Inside an envelope, either fault keeps the parser from reaching the closing mark. A text
+    cannot forge that mark, which is its own hash, and one that breaks out and in again leaves a key too many.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    decoded = F.from_json(envelope, f"values array<{data_type}>, closed boolean, unreadable string", _STRICT)
+    mark = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"parts":{"values":['), text, F.lit('],"'), mark, F.lit('":[]}}'))
+    decoded = F.from_json(envelope, f"parts map<string, array<{data_type}>>, unreadable string", _STRICT)
 
     def only_value(found: Column) -> Column:
-        sound = found["closed"] & found["unreadable"].isNull() & (F.array_size(found["values"]) == 1)
-        return F.when(sound, found["values"][0])
+        closed = F.map_keys(found["parts"]) == F.array(F.lit("values"), mark)
+        values = F.get(F.map_values(found["parts"]), 0)
+        return F.when(found["unreadable"].isNull() & closed & (F.array_size(values) == 1), values[0])
 
     return let(decoded, only_value)
 
 
+def json_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of the JSON numbers under some keys of an object; null where a key has none."""
+    return F.from_json(text, StructType([StructField(key, DoubleType()) for key in keys]), _STRICT)
+
+
 def json_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number. Digits in quotes are not."""
     return F.when(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))

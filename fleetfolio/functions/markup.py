@@ -1,12 +1,11 @@
 """Expressions that take HTML apart. They expect closed elements that do not nest in themselves."""
 
-import html
 import html.entities
-import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetfolio.functions.arrays import let
 from fleetfolio.functions.text import ascii_lower
 
 # Every pattern starts with a literal bracket and then moves from one bracket to the next without
@@ -15,10 +14,11 @@ _TEXT = "(?>[^<]*)"
 _NAME_END = r"(?=[\s/>])"
 _TAG_END = r"""(?>>|(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>)"""
 _HIDDEN = rf"(?>!--.*?(?:-->|\z)|s(?:cript{_NAME_END}.*?(?:</script\s*>|\z)|tyle{_NAME_END}.*?(?:</style\s*>|\z)))"
-_ENTITY = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,8});"
+_ENTITY = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}{2,31});"
 
-# The named entities of HTML 4 and XML, and the characters they stand for.
-_NAMED = {f"&{name};": html.unescape(f"&{name};") for name in ("amp", "lt", "gt", "apos", *html.entities.entitydefs)}
+# The named entities of HTML 5, each followed by what it stands for. The search starts with the commonest, at the end.
+_NAMES = [*html.entities.html5, "deg;", "nbsp;", "quot;", "gt;", "lt;", "amp;"]
+_NAMED = "".join(f" &{name}{html.entities.html5[name]}" for name in _NAMES if name.endswith(";"))
 
 
 def is_complete(source: Column) -> Column:
@@ -82,13 +82,12 @@ def plain_text(source: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode each named and numeric entity once. Unknown names stay as they are."""
-    named = F.from_json(F.lit(json.dumps(_NAMED)), "map<string,string>")
 
     def decode(piece: Column) -> Column:
         decimal = F.regexp_extract(piece, r"\A&#(\d{1,7});\z", 1).try_cast("int")
         hexadecimal = F.conv(F.regexp_extract(piece, r"\A&#[xX](\p{XDigit}{1,6});\z", 1), 16, 10).cast("int")
         entity = F.when(piece.startswith("&#"), _character(F.coalesce(hexadecimal, decimal)))
-        return F.coalesce(entity.when(piece.startswith("&"), F.try_element_at(named, piece)), piece)
+        return F.coalesce(entity.when(piece.startswith("&") & piece.endswith(";"), _named_character(piece)), piece)
 
     pieces = F.regexp_extract_all(text, F.lit(f"[^&]+|{_ENTITY}|&"), 0)
     return F.array_join(F.transform(pieces, decode), "")
@@ -104,6 +103,12 @@ def _element(names: str) -> str:
     return rf"({names}){_NAME_END}{_TAG_END}({inside})(?:</\1\s*>|(?=<\1))"
 
 
+def _named_character(entity: Column) -> Column:
+    """What a named entity stands for, or null if it is unknown."""
+    following = F.call_function("substring_index", F.lit(_NAMED), entity, F.lit(-1))
+    return let(F.substring_index(following, " ", 1), lambda found: F.when(found != "", found))
+
+
 def _character(code_point: Column) -> Column:
     """The character with this number, or the replacement character if Unicode has none."""
     invalid = (code_point == 0) | code_point.between(0xD800, 0xDFFF) | (code_point > 0x10FFFF)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetfolio.functions.arrays import let, running_total
+
 ELEMENTS = "parsed.document.elements"
 ELEMENT_SEPARATOR = "\n\n"
 
@@ -21,6 +23,22 @@ def elements_of(element_type: str) -> Column:
     return F.filter(ELEMENTS, lambda element: element["type"] == element_type)
 
 
+def elements_in_sections() -> Column:
+    """The elements, each with the last section header before it as ``section``."""
+    outline = F.struct(
+        elements_of("section_header")["content"].alias("headers"),
+        running_total(F.expr(f"transform({ELEMENTS}, e -> IF(e.type = 'section_header', 1, 0))")).alias("seen"),
+    )
+
+    def placed(sections: Column) -> Column:
+        def with_section(element: Column, seen: Column) -> Column:
+            return element.withField("section", F.get(sections["headers"], seen - 1))
+
+        return F.zip_with(ELEMENTS, sections["seen"], with_section)
+
+    return let(outline, placed)
+
+
 def readable_contents(parsed: DataFrame) -> DataFrame:
     """Drop the files with a parse error, and add to the others what their trees hold.
 

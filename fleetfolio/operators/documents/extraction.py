@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions import markup
 from fleetfolio.functions.arrays import let, value_under
-from fleetfolio.functions.json_text import complete_json, json_number
+from fleetfolio.functions.json_text import complete_json, json_number, json_numbers
 from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.text import ascii_lower
 from fleetfolio.operators.documents.field_sets import CERTIFICATE, FieldSet
@@ -73,7 +73,7 @@ def labelled_fields(text: Column, field_set: FieldSet) -> Column:
 
         return let(F.transform(rows, lambda cells: ascii_lower(F.get(cells, 0))), under)
 
-    return let(F.transform(markup.two_cell_rows(text), markup.row_cells), from_rows)
+    return let(F.transform(markup.two_cell_rows(let(text, markup.without_hidden)), markup.row_cells), from_rows)
 
 
 def reply_fields(reply: Column, field_set: FieldSet) -> Column:
@@ -82,16 +82,24 @@ def reply_fields(reply: Column, field_set: FieldSet) -> Column:
     A value of the wrong kind costs only its own field: a numeric field becomes null, and a text
     field takes the value's JSON text.
     """
+    numeric = [field.name for field in field_set.fields if field.number_layout]
 
-    def typed(found: Column) -> Column:
-        values = [
-            (json_number(found[field.name]) if field.number_layout else found[field.name]).alias(field.name)
-            for field in field_set.fields
-        ]
-        return F.when(found.isNotNull(), F.struct(*values))
+    def decoded(text: Column, numeric_type: str, number: Callable[[Column, str], Column]) -> Column:
+        def typed(found: Column) -> Column:
+            values = [(number(found[name], name) if name in numeric else found[name]).alias(name) for name in field_set.names]
+            return F.when(found.isNotNull(), F.struct(*values))
 
-    members = [f"`{field.name}`: {'variant' if field.number_layout else 'string'}" for field in field_set.fields]
-    return let(complete_json(reply, f"struct<{', '.join(members)}>"), typed)
+        members = [f"`{name}`: {numeric_type if name in numeric else 'string'}" for name in field_set.names]
+        return let(complete_json(text, f"struct<{', '.join(members)}>"), typed)
+
+    def either_way(text: Column) -> Column:
+        # A variant tells numbers from text in one pass, but refuses an object that repeats a key.
+        in_one_pass = decoded(text, "variant", lambda value, _: json_number(value))
+        numbers = json_numbers(text, numeric)
+        in_two = decoded(text, "string", lambda value, name: F.when(value.try_cast("double") == numbers[name], numbers[name]))
+        return F.coalesce(in_one_pass, in_two) if numeric else in_one_pass
+
+    return let(reply, either_way)
 
 
 def offline_model(field_set: FieldSet) -> TextModel:

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.functions.arrays import let, running_total
 from fleetfolio.functions.models import TextModel
-from fleetfolio.operators.documents.contents import ELEMENTS, document_title, elements_of
+from fleetfolio.operators.documents.contents import document_title, elements_in_sections
 
 INSTRUCTION = "Rewrite these notes on a technical drawing as one descriptive sentence. Add no facts.\n"
 
@@ -35,20 +34,9 @@ def figure_descriptions(documents: DataFrame, model: TextModel | None = None) ->
 
 def _figures_in_sections() -> Column:
     """Each figure's page and caption, and the last section header before it."""
-    outline = F.struct(
-        elements_of("section_header")["content"].alias("headers"),
-        running_total(F.expr(f"transform({ELEMENTS}, e -> IF(e.type = 'section_header', 1, 0))")).alias("seen"),
-    )
-
-    def figures(sections: Column) -> Column:
-        def placed(element: Column, index: Column) -> Column:
-            section = F.get(sections["headers"], F.get(sections["seen"], index) - 1).alias("section")
-            figure = F.struct(element["page"].alias("page"), section, element["description"].alias("caption"))
-            return F.when(element["type"] == "figure", figure)
-
-        return F.array_compact(F.transform(ELEMENTS, placed))
-
-    return let(outline, figures)
+    figures = F.filter(elements_in_sections(), lambda element: element["type"] == "figure")
+    shown = {"page": "page", "section": "section", "caption": "description"}
+    return F.transform(figures, lambda figure: F.struct(*[figure[own].alias(name) for name, own in shown.items()]))
 
 
 def _sentence(opening: str, value: Column) -> Column:

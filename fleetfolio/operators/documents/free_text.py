@@ -1,18 +1,20 @@
 """Read fields from documents of any length and wording, such as letters without a labelled cover."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetfolio.functions import markup
+from fleetfolio.functions.arrays import let
 from fleetfolio.functions.models import TextModel
-from fleetfolio.functions.text import windows
+from fleetfolio.functions.text import NUMBER, windows
 from fleetfolio.operators.documents.contents import ELEMENTS
 from fleetfolio.operators.documents.extraction import PROMPT_LIMIT, ModelExtractor, labelled_fields, with_fields
 from fleetfolio.operators.documents.field_sets import CERTIFICATE, DocumentField, FieldSet
+from fleetfolio.operators.documents.prose_rules import CLAUSE_END, DENIAL, FULL_STOP, PROSE_RULES, ProseRule
 from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
-from fleetfolio.session import checkpointed
-
-# The longest value, in words, that is recognised in prose.
-VALUE_WORDS = 6
+from fleetfolio.sources.scratch import stored
 
 
 def fields_by_model(
@@ -30,53 +32,92 @@ def fields_by_model(
     return found.groupBy("file_path").agg(*earliest)
 
 
-def fields_by_corpus(documents: DataFrame, field_set: FieldSet = CERTIFICATE) -> DataFrame:
-    """Read labelled rows anywhere in the text, and fill the gaps from prose, without a model.
+def fields_by_corpus(
+    documents: DataFrame, field_set: FieldSet = CERTIFICATE, examples: DataFrame | None = None
+) -> DataFrame:
+    """Read labelled rows anywhere in the text, and fill the gaps from the document's clauses, without a model.
 
-    The labelled documents of the corpus show what each field's values look like. A document that
-    lacks a field takes the first phrase of its prose that looks like one.
+    A mention is a phrase that looks like a labelled value of the corpus or of the further ``examples``, or
+    one that the field's wording points to. Clauses that deny or qualify their values are passed over. A
+    mention beside one of the field's cue words comes first, then the earliest, then the longest.
     """
     printed = {field.name: field.typed(F.col("printed")[field.name]) for field in field_set.fields}
-    has_gaps = F.array_contains(F.array(*map(F.isnull, printed.values())), True)
-    prose = F.when(has_gaps, F.expr(f"filter({ELEMENTS}, e -> e.type != 'table').content"))
     as_printed = labelled_fields(F.col("document_text"), field_set.as_text())
-    covers = checkpointed(documents.select("file_path", as_printed.alias("printed"), prose.alias("prose")))
-
-    values = covers.select("printed.*").unpivot([], None, "field", "phrase").dropna()
-    looks = values.select("field", _look()).distinct()
-    mentions = lookup_join(likely_in(_phrases(covers), looks, "look"), looks, ["look"])
-    mentioned = mentions.groupBy("file_path").agg(*map(_first_mention, field_set.fields))
+    covers = computed_once(documents, "printed", as_printed)
+    has_gaps = F.array_contains(F.array(*map(F.isnull, printed.values())), True)
+    covers = stored(covers.select("file_path", "printed", F.when(has_gaps, _clauses()).alias("clauses")), "covers")
+
+    clauses = covers.select("file_path", F.posexplode("clauses").alias("clause", "text"))
+    clauses = clauses.where(~F.col("text").rlike(DENIAL)).withColumn("text", F.regexp_replace("text", FULL_STOP, ""))
+    labelled = covers.select("printed")
+    if examples is not None:
+        labelled = labelled.union(computed_once(examples, "printed", as_printed).select("printed"))
+    mentions = _familiar_phrases(clauses, labelled).unionByName(_worded_phrases(clauses, field_set))
+    mentioned = mentions.groupBy("file_path").agg(*map(_best_mention, field_set.fields))
     merged = [F.coalesce(value, name).alias(name) for name, value in printed.items()]
     return covers.join(mentioned, "file_path", "left").select("file_path", *merged)
 
 
-def _phrases(covers: DataFrame) -> DataFrame:
-    """Runs of words within a clause, with a ``place`` that sorts earlier and then longer runs first.
+def _clauses() -> Column:
+    """The clauses of a document's prose, and ``label: value`` for each table that is one row under its labels."""
 
-    Names and readings start with a capital, a digit or a sign, so no run starts with a small letter.
-    """
-    clauses = F.split(F.array_join("prose", "\n"), r"\n|[,;:] ")
-    lengths = F.sequence(F.lit(1), F.least(F.lit(VALUE_WORDS), F.array_size("words") - F.col("start")))
+    def labelled_cells(table: Column) -> Column:
+        grid = F.transform(markup.inner_html(markup.without_hidden(table), "tr"), markup.row_cells)
+        return let(grid, lambda rows: F.when(F.size(rows) == 2, F.zip_with(rows[0], rows[1], _labelled)))
+
+    prose = F.expr(f"filter({ELEMENTS}, e -> e.type != 'table').content")
+    cells = F.flatten(F.array_compact(F.transform("table_contents", labelled_cells)))
+    return F.split(F.regexp_replace(F.concat_ws("\n", prose, cells), r"(?:\bminus |\u2212)(?=\d)", "-"), CLAUSE_END)
+
+
+def _labelled(label: Column, value: Column) -> Column:
+    return F.concat_ws(": ", label, value)
+
+
+def _familiar_phrases(clauses: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The runs of words that look like a labelled value. A run is formed only where such a value could start."""
+    values = labelled.select("printed.*").unpivot([], None, "field", "phrase").where("phrase != ''")
+    looks = stored(values.select("field", _look("phrase").alias("look")).distinct(), "looks")
+    openings = looks.selectExpr("substring_index(look, ' ', 1) AS opening", "size(split(look, ' ')) AS length")
+    openings = openings.withColumn("opening", _without_comma("opening")).distinct()
+    starts = computed_once(clauses, "words", F.split("text", " ")).selectExpr("*", "posexplode(words) AS (start, word)")
+    starts = likely_in(starts.withColumn("opening", _without_comma(_look("word"))), openings, "opening")
     run = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
-    # A final full stop may end the sentence or belong to the value, as in "Machine Co."
-    readings = F.array_distinct(F.array(F.regexp_replace(run, r"\.\z", ""), run))
-    place = F.struct("clause", "start", -F.col("length"), "reading")
-    return (
-        covers.select("file_path", F.posexplode(clauses).alias("clause", "text"))
-        .transform(computed_once, "words", F.split("text", " "))
-        .select("*", F.posexplode("words").alias("start", "word"))
-        .where(F.col("word").rlike(r"\A\P{Ll}"))
-        .withColumn("length", F.explode(lengths))
-        .select("*", F.posexplode(readings).alias("reading", "phrase"))
-        .select("file_path", "phrase", _look(), place.alias("place"))
-    )
-
-
-def _look() -> Column:
+    runs = lookup_join(starts, openings, ["opening"], "inner").withColumn("phrase", _without_comma(run))
+    familiar = lookup_join(runs.withColumn("look", _look("phrase")), looks, ["look"], "inner")
+    return familiar.select(*clauses.columns, "field", "phrase", F.lit(True).alias("as_printed"))
+
+
+def _worded_phrases(clauses: DataFrame, field_set: FieldSet) -> DataFrame:
+    shapes = [(field.name, shape) for field in field_set.fields for shape in _rule(field).shapes]
+    found = [F.struct(F.lit(name).alias("field"), F.regexp_extract("text", shape, 1).alias("phrase")) for name, shape in shapes]
+    return clauses.select("*", F.inline(F.array(*found)), F.lit(False).alias("as_printed")).where("phrase != ''")
+
+
+def _best_mention(field: DocumentField) -> Column:
+    rule, phrase = _rule(field), F.col("phrase")
+    if field.number_layout:
+        numbers = F.regexp_extract_all(phrase, F.lit(NUMBER), 0).cast("array<double>")
+        worded = F.array_max(numbers) if rule.bound == "max" else F.array_min(numbers)
+    else:
+        worded = F.regexp_replace(phrase, ",? and ", ", ") if rule.is_list else phrase
+    cued = F.col("text").rlike(f"(?i){rule.cue}")
+    value = F.when(F.col("as_printed"), field.typed(phrase)).otherwise(worded)
+    merit = F.struct(cued, -F.col("clause"), F.length(phrase), value.alias("value"))
+    counts = (F.col("field") == field.name) & value.isNotNull() & (cued | F.lit(not rule.needs_cue))
+    return F.max(F.when(counts, merit))["value"].alias(field.name)
+
+
+def _rule(field: DocumentField) -> ProseRule:
+    """A field without a wording of its own is found after its label."""
+    label = re.escape(field.label)
+    return PROSE_RULES.get(field.name, ProseRule(label, (f"(?i){label}(?::| is) (.+)",)))
+
+
+def _look(phrase: str) -> Column:
     """A phrase with every run of digits made a 9, so that unseen ids and readings look like known ones."""
-    return F.regexp_replace("phrase", r"\d+", "9").alias("look")
+    return F.regexp_replace(phrase, r"\d+", "9")
 
 
-def _first_mention(field: DocumentField) -> Column:
-    value = F.when(F.col("field") == field.name, field.typed(F.col("phrase")))
-    return F.min_by(value, F.when(value.isNotNull(), F.col("place"))).alias(field.name)
+def _without_comma(phrase: Column | str) -> Column:
+    return F.regexp_replace(phrase, r"[,:]\z", "")

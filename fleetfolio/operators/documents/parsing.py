@@ -81,7 +81,7 @@ class LayoutParser:
     def _element(self, block: Column, page: Column) -> Column:
         kind, source = block["kind"], block["source"]
         text = markup.plain_text(source)
-        content = F.when(kind == "table", markup.without_hidden(source)).when(kind != "figure", text)
+        content = F.when(kind == "table", source).when(kind != "figure", text)
         description = F.when((kind == "figure") & self.describe_figures, F.nullif(text, F.lit("")))
         return F.when(kind != PAGE_TAG, F.struct(kind, page, content, description))
 

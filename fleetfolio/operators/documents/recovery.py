@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.functions.decoders import Decoder, available_decoders
+from fleetfolio.functions.decoders import Decoder, docx_to_html
 from fleetfolio.operators.documents.parsing import LayoutParser, element_rows, parse_error, parse_files
 
 # Binary formats, and the bytes that their files start with.
@@ -38,7 +38,7 @@ class RecoveringParser:
     or ``pdf``. A decoder that raises fails its own file only.
     """
 
-    decoders: Mapping[str, Decoder] = field(default_factory=available_decoders)
+    decoders: Mapping[str, Decoder] = field(default_factory=lambda: {"docx": docx_to_html})
     layout: LayoutParser = field(default_factory=LayoutParser)
 
     def __call__(self, content: Column, path: Column) -> Column:

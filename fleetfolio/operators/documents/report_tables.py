@@ -45,7 +45,9 @@ TEST_HEADERS = {"test_name": "Test Name", "measured": "Measured Value", "thresho
 
 
 def body_rows(
-    shape: Callable[[Column, Column, Column, Column], Column], required_headers: Sequence[str] = ()
+    shape: Callable[[Column, Column, Column, Column], Column],
+    required_headers: Sequence[str] = (),
+    tables: Column | str = "table_contents",
 ) -> Column:
     """``shape(table_index, row_index, headers, cells)`` of each row below a table's first, as one array.
 
@@ -60,12 +62,13 @@ def body_rows(
 
         return let(markup.row_cells(markup.first_inner_html(table, "tr")), under)
 
-    return F.flatten(F.array_compact(F.transform("table_contents", body)))
+    return F.flatten(F.array_compact(F.transform(F.transform(tables, markup.without_hidden), body)))
 
 
 def cells(documents: DataFrame) -> DataFrame:
     """One row per body cell, with the header above it; null if the header row is shorter."""
-    tables = documents.select("file_path", F.posexplode("table_contents").alias("table_index", "source"))
+    visible = F.transform("table_contents", markup.without_hidden)
+    tables = documents.select("file_path", F.posexplode(visible).alias("table_index", "source"))
     return (
         computed_once(tables, "grid", F.transform(markup.inner_html(F.col("source"), "tr"), markup.row_cells))
         .selectExpr("file_path", "table_index", "get(grid, 0) AS headers", "slice(grid, 2, array_size(grid)) AS body")
@@ -116,7 +119,7 @@ def required_thresholds(documents: DataFrame) -> DataFrame:
     return tests.groupBy("test_name", "threshold").agg(
         F.count_distinct("file_path").alias("reports"),
         F.count("*").alias("tests_run"),
-        F.count_if(_failed(F.col("result"))).alias("tests_failed"),
+        F.count_if(has_failed(F.col("result"))).alias("tests_failed"),
         F.min(reading).alias("min_reading"),
         F.max(reading).alias("max_reading"),
     )
@@ -129,7 +132,7 @@ def with_test_summary(documents: DataFrame) -> DataFrame:
     """
 
     def outcome(tests: Column) -> Column:
-        failed = F.array_sort(F.filter(tests, lambda test: _failed(test["result"]))["test_name"])
+        failed = F.array_sort(F.filter(tests, lambda test: has_failed(test["result"]))["test_name"])
         run = F.array_size(tests).cast("long")
         return F.when(run > 0, F.struct(run.alias("run"), failed.alias("failed")))
 
@@ -196,7 +199,7 @@ def _conditional(documents: DataFrame, certificates: DataFrame) -> DataFrame:
     return documents.join(conditional.select("file_path", "certification_id", *PRODUCT_LINE), "file_path")
 
 
-def _failed(result: Column) -> Column:
+def has_failed(result: Column) -> Column:
     return ~result.eqNullSafe(PASS)
 
 

@@ -1,5 +1,6 @@
 -- uses: asset_model
 -- reading certificate_catalog_refresh as decode_certificates
+-- reading landed_texts as landed_excerpts
 SELECT
     manufacturer,
     count(*) AS total_assets,

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.documents.extraction import with_fields
 from fleetfolio.operators.fleet import studies
 from fleetfolio.operators.fleet.forecast import emergency_forecast
 from fleetfolio.operators.fleet.measures import EQUIPMENT_METRICS
 from fleetfolio.operators.fleet.views import FleetViews
 from fleetfolio.queries import REPORTING_DATE
-from fleetfolio.queries.inputs import fleet_views, landed_reports
+from fleetfolio.queries.inputs import fleet_views, landed_certificates
 from fleetfolio.sources.tables import read_table
 
 FORECAST_CUTOFF = datetime(2025, 8, 1, tzinfo=UTC)
@@ -26,9 +25,7 @@ def pass_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_pass_rate_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass rate of each manufacturer, with the certificates read from the bytes of the landed reports."""
-    views = FleetViews(
-        partial(read_table, spark, data_dir), with_fields(landed_reports(spark, data_dir)), REPORTING_DATE
-    )
+    views = FleetViews(partial(read_table, spark, data_dir), landed_certificates(spark, data_dir), REPORTING_DATE)
     return EQUIPMENT_METRICS.query(views, ["manufacturer"], PASS_RATE)
 
 

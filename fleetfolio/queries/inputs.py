@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetfolio.operators.documents.contents import readable_contents
-from fleetfolio.operators.documents.extraction import decode_replies
+from fleetfolio.operators.documents.extraction import LabelExtractor, decode_replies, with_fields
 from fleetfolio.operators.documents.parsing import decode_trees, parse_files
 from fleetfolio.operators.fleet.views import FleetViews
 from fleetfolio.operators.search.chunking import current_chunks
@@ -27,14 +27,19 @@ def archived_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_contents(decode_trees(read_table(spark, data_dir, "parsed_reports")))
 
 
-def landed_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_report_files(spark: SparkSession, data_dir: str, table: str = "report_files") -> DataFrame:
     """The landed files that are certification reports."""
-    return matching_files(read_table(spark, data_dir, "report_files"), f"*{CERTIFICATE_JOB.suffix}")
+    return matching_files(read_table(spark, data_dir, table), f"*{CERTIFICATE_JOB.suffix}")
 
 
-def landed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_reports(spark: SparkSession, data_dir: str, table: str = "report_files") -> DataFrame:
     """Tree and contents of the landed certification reports that can be read."""
-    return readable_contents(parse_files(landed_report_files(spark, data_dir)))
+    return readable_contents(parse_files(landed_report_files(spark, data_dir, table)))
+
+
+def landed_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``landed_reports`` with the certificate fields that are printed anywhere in their text."""
+    return with_fields(landed_reports(spark, data_dir), extractor=LabelExtractor(limit=None))
 
 
 def library_chunks(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:

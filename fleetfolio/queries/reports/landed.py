@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import TextModel
-from fleetfolio.operators.documents.extraction import model_replies, with_fields
+from fleetfolio.operators.documents.extraction import model_replies
 from fleetfolio.operators.documents.figures import figure_descriptions
 from fleetfolio.operators.documents.free_text import fields_by_corpus, fields_by_model
 from fleetfolio.operators.documents.parsing import element_rows, parse_files
 from fleetfolio.operators.documents.recovery import recovered_elements
 from fleetfolio.operators.relational import union_all
 from fleetfolio.plans.documents import CERTIFICATE_JOB, COMPONENT_JOB, DocumentJob
-from fleetfolio.queries.inputs import landed_report_files, landed_reports, packed_files
+from fleetfolio.queries.inputs import landed_certificates, landed_report_files, landed_reports, packed_files
 from fleetfolio.sources.schemas import FILE_TABLES
 from fleetfolio.sources.tables import read_table
 from fleetfolio.sources.warehouse import Warehouse
@@ -33,15 +33,16 @@ def parse_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return element_rows(parse_files(landed_report_files(spark, data_dir)))
 
 
-def parse_scanned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements of every file, whatever its suffix or damage, and the scans that still need a decoder."""
-    files = [read_table(spark, data_dir, table).withColumn("source", F.lit(table)) for table in FILE_TABLES]
+def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elements of cut-off, misnamed and Word files, and a marked row for each PDF or scan."""
+    tables = (*FILE_TABLES, "original_files")
+    files = [read_table(spark, data_dir, table).withColumn("source", F.lit(table)) for table in tables]
     return recovered_elements(union_all(files), "source")
 
 
 def describe_figures(spark: SparkSession, data_dir: str, *, model: TextModel | None = None) -> DataFrame:
     """A description of every drawing in the landed reports that makes sense on its own."""
-    return figure_descriptions(with_fields(landed_reports(spark, data_dir)), model)
+    return figure_descriptions(landed_certificates(spark, data_dir), model)
 
 
 def batch_model_inference(
@@ -58,6 +59,12 @@ def free_text_field_extraction(spark: SparkSession, data_dir: str, *, model: Tex
     return fields_by_model(reports, model) if model else fields_by_corpus(reports)
 
 
+def letter_field_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certificate fields that each letter states in prose, with the landed reports as examples of values."""
+    letters = landed_reports(spark, data_dir, "certificate_letters")
+    return fields_by_corpus(letters, examples=landed_reports(spark, data_dir))
+
+
 def _refreshed_catalog(job: DocumentJob, warehouse: Warehouse, data_dir: str) -> DataFrame:
     stored = job.refresh(warehouse, packed_files(data_dir, "report_files"))
     return stored[job.catalog_table].drop("document_text", INGESTED_AT, PARSED_AT)

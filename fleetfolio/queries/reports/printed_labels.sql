@@ -1,7 +1,10 @@
--- uses: landed_texts
+-- uses: landed_texts landed_excerpts
 -- Each text with a map from lower-case label to the first value printed beside it.
 WITH listed AS (
-    SELECT file_path, regexp_extract_all(left(document_text, 8000), '(?is)<tr\b.*?</tr>') AS lines FROM landed_texts
+    SELECT file_path, regexp_extract_all(
+        regexp_replace(document_text, '(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>', '', 'g'),
+        '(?is)<tr\b.*?</tr>') AS lines
+    FROM landed_excerpts
 ),
 lines AS (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM listed),
 cleaned AS (

@@ -1,5 +1,10 @@
 -- uses: table_specifications
-WITH listed AS (SELECT *, regexp_extract_all(table_html, '(?is)<tr\b.*?</tr>') AS lines FROM table_specifications),
+WITH listed AS (
+    SELECT *, regexp_extract_all(
+        regexp_replace(table_html, '(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>', '', 'g'),
+        '(?is)<tr\b.*?</tr>') AS lines
+    FROM table_specifications
+),
 lines AS (
     SELECT
         file_path, table_index,

@@ -136,7 +136,10 @@ def test_only_an_absent_or_null_error_status_passes(spark):
 def test_replies_are_decoded_strictly_but_fields_leniently(spark):
     broken = [None, "", "null", "3", '"x"', "[{}]", "{}{}", "{},{}", "{} Done.", "{}]}", "```json\n{}\n```"]
     broken += ['{"model_number": "M"', "{'model_number': 'M'}", '{"weight_kg": NaN}', '{"x": tru, "weight_kg": 1}']
+    broken += ['{"model_number":"M"}],"x":[', '{"model_number":"M"}],"values":[{}', '{}],"closed":true}']
     expected = {
+        '{"model_number": "M", "weight_kg": {"a": 1, "a": 2}}': (False, "M", None),
+        '{"operating_temp_min_c": [{"a": 1, "a": 2}], "weight_kg": 2}': (False, None, 2.0),
         ' \n{"model_number": " M ", "weight_kg": 3, "extra": {"a": [1]}} ': (False, " M ", 3.0),
         '{"model_number": ["a", 1], "weight_kg": "3.5"}': (False, '["a",1]', None),
         '{"Model_number": "M", "weight_kg": true}': (False, None, None),
@@ -331,3 +334,40 @@ def test_an_ocr_engine_can_be_plugged_in_and_sees_each_scan_once(spark, name, co
     found = recovered_elements(scans, parser=RecoveringParser({name: recognise}))
     assert keyed(found, "file_path", "content") == {"scan": "8 bytes", "text": "plain"}
     assert calls.value == 1
+
+
+def test_tables_keep_hidden_markup_that_their_readers_skip(spark):
+    hidden = "<!-- <tr><td>Weight</td><td>1 kg</td></tr> --><script>'<tr><td>x</td></tr>'</script>"
+    source = cover({"Weight": "5<!-- 0 --> kg", "Note": "1 &ohm; &leq; 2 &check;"}).replace("</tr>", f"</tr>{hidden}", 1)
+    document = reports(spark, {"a": page(source)})
+    assert tuple(document.select("table_contents", "weight_kg").first()) == ([source], 5)
+    assert [row.value for row in report_tables.cells(document).collect()] == ["Weight", "5 kg", "Note", "1 Ω ≤ 2 ✓"]
+
+
+def test_letters_are_read_by_the_words_around_their_values(spark):
+    long_name = "The Very Old and Honourable Pump Works of Leeds, Ltd."
+    cases = [
+        ("Issued to Bsil Électrique for the pump.", "manufacturer", "Bsil Électrique"),
+        (f"Regards, {long_name}", "manufacturer", long_name),
+        ("We thank eDrive Systems for the sample.", "manufacturer", "eDrive Systems"),
+        ("For the distributor eDrive Systems, we saw a pump made by Nova Co.", "manufacturer", "Nova Co."),
+        ("It meets QSB 4410, NVX 88A and TVK Part 9, but not PLN 14.", "compliance_standards", "QSB 4410, NVX 88A, TVK Part 9"),
+        ("It may be stored at -50°C to 95°C, but works from minus 15 to 60 degrees.", "operating_temp_min_c", -15.0),
+        ("The air must be no warmer than 40 °C and no colder than -30 °C.", "operating_temp_max_c", 40.0),
+        ("It did not PASS all tests so our verdict is CONDITIONAL.", "certification_status", "CONDITIONAL"),
+        ("Certificate KA-2021-111 is superseded by this one, KA-2024-222.", "certification_id", "KA-2024-222"),
+        ("Packed it comes to 39.8 kg; the unit alone is 15.8 kilograms.", "weight_kg", 15.8),
+        ("IP65 was applied for.", "ip_rating", None),
+    ]
+    letters = {text: page(f"<p>{text}</p>") for text, _, _ in cases}
+    forms = {name: page(cover({"Manufacturer": name})) for name in (long_name, "eDrive Systems")}
+    found = {row["file_path"]: row for row in records(fields_by_corpus(reports(spark, letters | forms)))}
+    assert [(text, name, found[text][name]) for text, name, _ in cases] == cases
+
+
+def test_every_sample_letter_gets_the_manufacturer_it_is_issued_to(spark, large_data):
+    letters = landed_reports(spark, large_data).where("num_tables = 0")
+    named = letters.select("file_path", F.regexp_extract("document_text", "Issued to (.*?) for ", 1).alias("named"))
+    both = records(landed.free_text_field_extraction(spark, large_data).join(named, "file_path"))
+    assert len(both) > 40
+    assert [row["manufacturer"] for row in both] == [row["named"] for row in both]
