@@ -1,4 +1,4 @@
-"""The document assistant: find passages for questions, and answer them from the reports alone.
+"""Find passages for questions, and have a language model answer from those alone.
 
 ``documents`` carry a tree, its contents and the certificate fields throughout.
 """
@@ -7,29 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.models import TextModel
-from fleetfolio.functions.text import words
 from fleetfolio.functions.top_matches import Search
-from fleetfolio.operators.documents.contents import elements_of
-from fleetfolio.operators.documents.report_tables import CITATION, body_rows
-from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
+from fleetfolio.operators.documents.report_tables import CITATION
 from fleetfolio.operators.search.chunking import chunk_documents
 from fleetfolio.operators.search.embedding import HASHING, Embedder, with_embedding
 from fleetfolio.operators.search.similarity import nearest
-from fleetfolio.session import checkpointed
 
 NOT_FOUND = "No answer to this question was found in the reports."
-QUOTATION = "The report on the %s (%s) states: %s"
 INSTRUCTION = (
     "Use only the passages below. Repeat values as they are printed, name the certificate and model that "
     "each comes from, and say so if the passages do not settle the question."
 )
 
-# Words that shape a question but do not say what it is about.
-STOP_WORDS = """
-    a about an and any are at by did do does for from give has have how in is it its list me of on or report
-    say show tell that the their to was were what when where which who why with
-"""
-
 
 def cited_passages(
     documents: DataFrame, questions: DataFrame, k: int = 3, min_score: float = 0.2, embedder: Embedder = HASHING
@@ -42,77 +31,13 @@ def cited_passages(
 
 def written_answers(passages: DataFrame, questions: DataFrame, model: TextModel) -> DataFrame:
     """Have a language model answer each question from its ``cited_passages``. Without any, it is not asked."""
-    cited = F.struct("rank", F.format_string("[%s] %s", _source(), "passage").alias("text"))
+    cited = F.struct("rank", F.format_string("[%s] %s", citation(), "passage").alias("text"))
     contexts = passages.groupBy("question_id").agg(F.sort_array(F.collect_list(cited))["text"].alias("evidence"))
     prompt = F.concat(F.lit(f"{INSTRUCTION}\n\n"), F.array_join("evidence", "\n\n"), F.lit("\n\n"), "question")
-    return _answered(questions.join(contexts, "question_id", "left"), model(prompt))
-
-
-def quoted_answers(documents: DataFrame, questions: DataFrame) -> DataFrame:
-    """Answer each question without a model, by quoting table rows and sentences of one report.
-
-    A statement is evidence if it, together with the name of its report's equipment, has every term
-    of the question. Of the ``matching_reports``, the one with the greatest certification id is
-    quoted, but one that answers from a table comes before one that only has prose.
-    """
-    asked = questions.withColumn("topic", F.sort_array(F.array_except(_terms("question"), _terms(F.lit(STOP_WORDS)))))
-    evidence = _evidence(checkpointed(_statements(documents)), asked.select("topic").distinct())
-    reports = evidence.groupBy("topic", "file_path", *CITATION, "equipment").agg(
-        F.max("in_table").alias("from_table"),
-        F.sort_array(F.collect_list(F.struct("position", "text")))["text"].alias("evidence"),
-    )
-    best = F.max(F.struct("from_table", *CITATION, "file_path", "equipment", "evidence"))
-    chosen = reports.groupBy("topic").agg(best.alias("best"), F.count("*").alias("matching_reports"))
-    quote = F.format_string(QUOTATION, "equipment", _source(), F.array_join("evidence", " "))
-    found = lookup_join(asked, chosen.select("*", "best.*"), ["topic"])
-    return _answered(found, quote, "file_path", *CITATION, "matching_reports")
-
-
-def _statements(documents: DataFrame) -> DataFrame:
-    """Each table row, with its cells named by their headers, and each sentence, with its terms."""
-
-    def spelt_out(_table: Column, _row: Column, headers: Column, cells: Column) -> Column:
-        named = F.zip_with(headers, cells, lambda header, cell: F.when(cell != "", F.concat_ws(": ", header, cell)))
-        return statement(F.concat(F.array_join(named, "; "), F.lit(".")), in_table=True)
-
-    def statement(text: Column, in_table: bool) -> Column:
-        return F.struct(text.alias("text"), F.lit(in_table).alias("in_table"))
-
-    sentences = F.split(F.array_join(elements_of("text")["content"], "\n"), r"\n|(?<=[.!?]) (?=\p{Lu})")
-    listed = F.concat(body_rows(spelt_out), F.transform(sentences, lambda text: statement(text, in_table=False)))
-    named = documents.withColumn("equipment", F.concat_ws(" ", "manufacturer", "equipment_type"))
-    return (
-        computed_once(named, "identity_terms", _terms(F.concat_ws(" ", "equipment", *CITATION)))
-        .select("*", F.posexplode(listed).alias("position", "statement"))
-        .select("file_path", *CITATION, "equipment", "identity_terms", "position", "statement.*")
-        .withColumn("terms", F.array_union("identity_terms", _terms("text")))
-    )
-
-
-def _evidence(statements: DataFrame, topics: DataFrame) -> DataFrame:
-    """The statements that have all terms of a topic, at least one of them in their own text.
-
-    Such a statement has the topic's rarest term, so the topic is joined on that term alone.
-    """
-    sought = topics.withColumn("term", F.explode("topic"))
-    postings = statements.withColumn("term", F.explode("terms"))
-    weighed = lookup_join(sought, likely_in(postings, sought, "term").groupBy("term").count(), ["term"])
-    anchors = checkpointed(weighed.groupBy("topic").agg(F.min(F.struct("count", "term"))["term"].alias("term")))
-    return lookup_join(likely_in(postings, anchors, "term"), anchors, ["term"]).where(
-        "array_size(array_except(topic, terms)) = 0 AND array_size(array_except(topic, identity_terms)) > 0"
-    )
-
-
-def _terms(text: Column | str) -> Column:
-    """The words of a text without a plural or past-tense ending."""
-    return words(F.regexp_replace(text, r"(?i)(?=[es])(?<=\p{L}{3})(?:e?s|ed?)\b", ""))
+    found = F.isnotnull("evidence")
+    answer = F.when(found, model(prompt)).otherwise(NOT_FOUND).alias("answer")
+    return questions.join(contexts, "question_id", "left").select("question_id", found.alias("found"), answer, "evidence")
 
 
-def _source() -> Column:
+def citation() -> Column:
     return F.concat_ws(", ", F.coalesce("certification_id", "file_path"), F.concat(F.lit("model "), "model_number"))
-
-
-def _answered(questions: DataFrame, answer: Column, *carried: str) -> DataFrame:
-    found = F.isnotnull("evidence")
-    text = F.when(found, answer).otherwise(NOT_FOUND)
-    return questions.select("question_id", found.alias("found"), text.alias("answer"), *carried, "evidence")

@@ -2,12 +2,14 @@
 
 Cells come from residual quantization (Chen, Guan and Wang, 2010). A few codebooks of at most 256
 centres each name millions of cells, so the model that tasks carry stays small however large the
-index is. How many cells to visit is not guessed but measured, against an exact search for a few
-queries. Scores are always true cosines.
+index is. The centres are fitted on all vectors. How many cells to visit is not guessed but measured,
+against an exact search for a few queries, and is stored with the index. The method is the same at every
+size, and scores are always true cosines.
 """
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,19 +20,23 @@ from pyspark.sql import functions as F
 
 from fleetfolio.functions.top_matches import Search
 from fleetfolio.functions.vectors import from_matrix, squared_distances, to_matrix, unit_rows
-from fleetfolio.operators.relational import lookup_join
+from fleetfolio.operators.relational import lookup_join, union_all
 from fleetfolio.operators.search.clustering import fit_centres, least_draws, seed_vectors
+from fleetfolio.operators.search.matrix_sums import sum_matrices
 from fleetfolio.operators.search.similarity import nearest, nearest_within, usable
 from fleetfolio.session import checkpointed
 from fleetfolio.sources.folders import Location
 from fleetfolio.sources.warehouse import Warehouse
 
-# A group of at most this many vectors is one cell, and is searched exactly.
-CELL_ROWS = 4096
+# Cells grow with the square root of a group, up to about this many vectors.
+CELL_ROWS = 1024
+FITTING_PASSES = 2
 CODEBOOK_SIZE = 256
 SEEDS_PER_CENTRE = 64
-TRIAL_QUERIES = 128
-MIN_PROBES = 4
+TRIAL_QUERIES = 512
+# A trial keeps this many times the neighbours asked for, to know what would stand in for a missed one.
+TRIAL_DEPTH = 16
+MIN_PROBES = 2
 MAX_LISTED_CELLS = 1000
 NO_CELL = -1
 
@@ -43,14 +49,18 @@ class Quantizer:
 
     @classmethod
     def fit(cls, vectors: DataFrame, row_count: int, cells: int) -> "Quantizer":
-        levels = math.ceil(math.log(cells, CODEBOOK_SIZE))
+        """Start the centres from a few vectors chosen by hash, and move them by Lloyd's passes over all."""
+        levels = max(1, math.ceil(math.log(cells, CODEBOOK_SIZE)))
         size = math.ceil(cells ** (1 / levels))
         residuals = unit_rows(seed_vectors(vectors, size * SEEDS_PER_CENTRE, row_count)).astype(np.float32)
         codebooks = []
         for _ in range(levels):
             codebooks.append(fit_centres(residuals, size))
             residuals = residuals - codebooks[-1][squared_distances(residuals, codebooks[-1]).argmin(axis=1)]
-        return cls(tuple(codebooks))
+        quantizer = cls(tuple(codebooks))
+        for _ in range(FITTING_PASSES):
+            quantizer = quantizer._refined(vectors.select("embedding"))
+        return quantizer
 
     def nearest_cells(self, vectors: np.ndarray, cell_counts: np.ndarray, probes: int) -> np.ndarray:
         """Each vector's ``probes`` nearest cells among about ``cell_counts`` of them, padded with ``NO_CELL``."""
@@ -73,6 +83,24 @@ class Quantizer:
         cells = F.arrow_udf(route, "array<long>").asNondeterministic()("embedding", "cell_count")
         return F.array_remove(cells, NO_CELL)
 
+    def _refined(self, vectors: DataFrame) -> "Quantizer":
+        """Every centre moved to the mean of the residuals that it is nearest to, in one scan."""
+        centres = np.concatenate(self.codebooks)
+
+        def tally(batch: pa.RecordBatch) -> np.ndarray:
+            residuals, sums = unit_rows(to_matrix(batch["embedding"])), []
+            for codebook in self.codebooks:
+                own = squared_distances(residuals, codebook).argmin(axis=1)
+                members = (own == np.arange(len(codebook))[:, None]).astype(float)
+                sums.append(np.column_stack([members @ residuals, members.sum(axis=1)]))
+                residuals = residuals - codebook[own]
+            return np.concatenate(sums)
+
+        sums, sizes = np.hsplit(sum_matrices(vectors, tally, (len(centres), centres.shape[1] + 1)), [-1])
+        # Rounding hides the order in which the sums were taken.
+        moved = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres).round(5).astype(np.float32)
+        return Quantizer(tuple(np.split(moved, len(self.codebooks))))
+
     def _beam_search(self, vectors: np.ndarray, cell_count: int, probes: int) -> np.ndarray:
         """A group that needs fewer cells than the largest uses fewer codebooks, and part of the last."""
         residuals, cells = vectors[:, None, :], np.zeros((len(vectors), 1), np.int64)
@@ -99,28 +127,33 @@ class CellIndex:
     cell_count: int
     within: tuple[str, ...] = ()
     group_cells: DataFrame | None = None
+    probes: int = MIN_PROBES
 
     @classmethod
     def build(cls, candidates: DataFrame, within: tuple[str, ...] = (), cell_rows: int = CELL_ROWS) -> "CellIndex":
         """Sort candidates into cells. They must have a direction, and should be stored or checkpointed."""
         rows = F.count("*")
-        cells = F.when(rows > cell_rows, F.ceil(F.greatest(F.sqrt(rows) / 3, rows / cell_rows))).otherwise(1)
+        cells = F.ceil(F.greatest(F.sqrt(rows) / 3, rows / cell_rows))
         groups = candidates.groupBy(*within).agg(rows.alias("rows"), cells.alias("cell_count"))
         row_count, cell_count = groups.agg(F.sum("rows"), F.max("cell_count")).first()
-        unsplit = candidates.withColumn("cell", F.lit(0))
+        unsplit = candidates.withColumn("cell", F.lit(0).cast("long"))
         index = cls(unsplit, Quantizer(), cell_count or 1, within, groups.drop("rows") if within else None)
-        if index.cell_count == 1:
+        if not row_count:
             return index
         quantizer = Quantizer.fit(candidates, row_count, cell_count)
         placed = index._with_cell_count(candidates).withColumn("cell", quantizer.probed_cells(1)[0])
         return replace(index, candidates=checkpointed(placed.drop("cell_count")), quantizer=quantizer)
 
+    @staticmethod
+    def exists(warehouse: Warehouse, name: str) -> bool:
+        return _model_file(warehouse, name).exists()
+
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> "CellIndex":
         model = json.loads(_model_file(warehouse, name).read_text())
         quantizer = Quantizer(tuple(map(np.float32, model["codebooks"])))
         groups = warehouse.read(f"{name}_groups") if model["within"] else None
-        return cls(warehouse.read(name), quantizer, model["cell_count"], tuple(model["within"]), groups)
+        return cls(warehouse.read(name), quantizer, model["cell_count"], tuple(model["within"]), groups, model["probes"])
 
     def store(self, warehouse: Warehouse, name: str) -> None:
         """Keep the index for later searches, clustered by cell so that a few queries read only a few files."""
@@ -128,46 +161,58 @@ class CellIndex:
         if self.within:
             warehouse.replace(f"{name}_groups", self.group_cells)
         codebooks = [codebook.tolist() for codebook in self.quantizer.codebooks]
-        model = {"codebooks": codebooks, "cell_count": self.cell_count, "within": self.within}
-        _model_file(warehouse, name).write_text(json.dumps(model))
+        model = {"codebooks": codebooks, "cell_count": self.cell_count, "within": self.within, "probes": self.probes}
+        _model_file(warehouse, name).publish_text(json.dumps(model))
 
     def exact_search(self, queries: DataFrame, search: Search) -> DataFrame:
         if self.within:
             return nearest_within(queries, self.candidates, search, self.within)
         return nearest(queries, self.candidates, search)
 
-    def probes_for(self, queries: DataFrame, search: Search, recall: float) -> int:
-        """How many cells queries like these must visit to find the share ``recall`` of their true neighbours."""
-        if self.cell_count <= MIN_PROBES:
-            return MIN_PROBES
-        split = self._with_cell_count(usable(queries, *search.query_columns, *self.within)).where("cell_count > 1")
-        trials = least_draws(split.withColumn("draw", F.xxhash64(search.query_key)), TRIAL_QUERIES, queries.count())
-        answers = self.exact_search(queries.sparkSession.createDataFrame(trials), replace(search, carried=("cell",)))
-        true_cells = answers.select(search.query_key, "cell").collect()
+    def probes_for(self, queries: DataFrame, search: Search, recall: float, score_loss: float = 2) -> int:
+        """How many cells queries like these must visit to meet two goals.
+
+        They must find the share ``recall`` of their true neighbours, and lose at most ``score_loss`` of mean score.
+        """
+        asked = self._with_cell_count(usable(queries, *search.query_columns, *self.within))
+        trials = least_draws(asked.withColumn("draw", F.xxhash64(search.query_key)), TRIAL_QUERIES, queries.count())
+        deep = replace(search, k=search.k * (TRIAL_DEPTH if score_loss < 2 else 1), carried=("cell",))
+        answers = self.exact_search(queries.sparkSession.createDataFrame(trials), deep)
+        best_first = defaultdict(list)
+        for key, _, cell, score in sorted(answers.select(search.query_key, "rank", "cell", "score").collect()):
+            best_first[key].append((cell, score))
         vectors, counts = to_matrix(trials["embedding"]), trials["cell_count"].to_numpy()
+
+        def suffice(probes: int) -> bool:
+            hits, losses = [], []
+            for key, cells in zip(trials[search.query_key].to_pylist(), self.quantizer.nearest_cells(vectors, counts, probes)):
+                visited, true = set(cells.tolist()), best_first[key][: search.k]
+                found = [score for cell, score in best_first[key] if cell in visited] + [-1] * search.k
+                hits += [cell in visited for cell, _ in true]
+                losses += [score - stand_in for (_, score), stand_in in zip(true, found)]
+            return sum(hits) >= recall * len(hits) and sum(losses) <= score_loss * len(losses)
+
         probes = MIN_PROBES
-        while probes < self.cell_count:
-            cells = self.quantizer.nearest_cells(vectors, counts, probes)
-            visited = dict(zip(trials[search.query_key].to_pylist(), cells))
-            if sum(cell in visited[key] for key, cell in true_cells) >= recall * len(true_cells):
-                break
+        while not suffice(probes):
             probes = math.ceil(probes * 1.2)
         return probes
 
-    def search(self, queries: DataFrame, search: Search, probes: int) -> DataFrame:
-        """The best candidates in each query's nearest cells. A query that finds too few there is answered exactly."""
-        if self.cell_count <= probes:
-            return self.exact_search(queries, search)
+    def search(self, queries: DataFrame, search: Search, probes: int | None = None) -> DataFrame:
+        """The best candidates in each query's nearest cells. A query that finds too few there visits more."""
+        probes, answers = probes or self.probes, []
         asked = self._with_cell_count(usable(queries, *search.query_columns, *self.within))
-        routed = checkpointed(asked.withColumn("cells", self.quantizer.probed_cells(probes)))
-        visits = routed.withColumn("cell", F.explode("cells"))
-        visited = self._candidates_in(visits, probes)
-        found = checkpointed(nearest_within(visits, visited, search, [*self.within, "cell"]))
-        complete = found.where(F.col("rank") == search.k).select(search.query_key)
-        short = routed.join(complete, search.query_key, "left_anti")
-        if short.isEmpty():
-            return found
-        return found.join(complete, search.query_key, "left_semi").unionByName(self.exact_search(short, search))
+        while True:
+            routed = checkpointed(asked.withColumn("cells", self.quantizer.probed_cells(probes)))
+            visits = routed.withColumn("cell", F.explode("cells"))
+            found = nearest_within(visits, self._candidates_in(visits, probes), search, [*self.within, "cell"])
+            found = checkpointed(found)
+            complete = found.where(F.col("rank") == search.k).select(search.query_key)
+            # A query that was given fewer cells than it asked for has seen them all.
+            asked = routed.where(F.size("cells") == probes).join(complete, search.query_key, "left_anti")
+            if asked.isEmpty():
+                return union_all([*answers, found])
+            answers.append(found.join(asked.select(search.query_key), search.query_key, "left_anti"))
+            probes *= 4
 
     def _candidates_in(self, visits: DataFrame, probes: int) -> DataFrame:
         """If only a few of many cells are visited, name them in a filter that the scan can skip files by."""
@@ -182,18 +227,26 @@ class CellIndex:
         return rows.withColumn("cell_count", F.lit(self.cell_count))
 
 
-def approximate_nearest(
+def tuned_index(
     queries: DataFrame,
     candidates: DataFrame,
     search: Search,
     recall: float = 0.92,
     within: tuple[str, ...] = (),
     cell_rows: int = CELL_ROWS,
-) -> DataFrame:
-    """Build a cell index, tune it to find about the share ``recall`` of the true neighbours, and search it."""
+    score_loss: float = 2,
+) -> CellIndex:
+    """A cell index that meets the goals of ``CellIndex.probes_for`` for queries like these."""
+    if recall > 1 or score_loss < 0:
+        raise ValueError("recall must be at most 1 and score_loss at least 0")
     offered = usable(candidates, *search.candidate_columns, *within)
     index = CellIndex.build(checkpointed(without_surplus_copies(offered, search, within)), within, cell_rows)
-    return index.search(queries, search, index.probes_for(queries, search, recall))
+    return replace(index, probes=index.probes_for(queries, search, recall, score_loss))
+
+
+def approximate_nearest(queries: DataFrame, candidates: DataFrame, search: Search, *goals, **options) -> DataFrame:
+    """Build a ``tuned_index``, which takes the further arguments, and search it once."""
+    return tuned_index(queries, candidates, search, *goals, **options).search(queries, search)
 
 
 def without_surplus_copies(candidates: DataFrame, search: Search, within: tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetfolio.queries.feeds import costs, landing
 from fleetfolio.queries.fleet import audits, metrics, questions, streams, views
 from fleetfolio.queries.reports import archive, landed, specifications
-from fleetfolio.queries.search import chunks, index, retrieval
+from fleetfolio.queries.search import assistant, chunks, index, retrieval
 
 QUERY_MODULES = (
     landing,
@@ -24,6 +24,7 @@ QUERY_MODULES = (
     chunks,
     index,
     retrieval,
+    assistant,
 )
 
 

@@ -5,17 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetfolio.functions.models import TextModel
 from fleetfolio.functions.top_matches import Columns, Search
 from fleetfolio.operators.documents.extraction import with_fields
 from fleetfolio.operators.search import answers
-from fleetfolio.operators.search.approximate import approximate_nearest
+from fleetfolio.operators.search.approximate import CellIndex, approximate_nearest, tuned_index
 from fleetfolio.operators.search.embedding import with_embedding
 from fleetfolio.operators.search.similarity import nearest
 from fleetfolio.operators.text_classifier import route_questions
 from fleetfolio.queries.inputs import landed_reports, library_chunks
 from fleetfolio.session import checkpointed
 from fleetfolio.sources.tables import read_table
+from fleetfolio.sources.warehouse import Warehouse
 
 ROUTES_TRAINED_UNTIL = datetime(2026, 2, 7, tzinfo=UTC)
 HIT = ("question_id", "rank", "chunk_id", "score")
@@ -33,10 +33,19 @@ def filtered_similarity_search(spark: SparkSession, data_dir: str, *, k: int = 5
     return nearest(*_questions_and_chunks(spark, data_dir), search).select(*HIT, *search.carried)
 
 
-def approximate_similarity_search(spark: SparkSession, data_dir: str, *, k: int = 5, recall: float = 0.92) -> DataFrame:
-    """Most of the nearest chunks for every question, from only the index cells that are near it."""
-    search = Search("question_id", ("chunk_id",), k)
-    return approximate_nearest(*_questions_and_chunks(spark, data_dir), search, recall).select(*HIT)
+def approximate_similarity_search(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, k: int = 5, recall: float = 0.92
+) -> DataFrame:
+    """Most of the nearest chunks for every question, from only the cells of a stored index that are near it.
+
+    The first call on an ``output`` builds and tunes the index. Later ones read only it and the questions.
+    """
+    warehouse, search = Warehouse.at(spark, output), Search("question_id", ("chunk_id",), k)
+    name = f"chunk_cells_top_{k}_recall_{round(100 * recall)}"
+    if not CellIndex.exists(warehouse, name):
+        tuned_index(*_questions_and_chunks(spark, data_dir), search, recall).store(warehouse, name)
+    questions = with_embedding(read_table(spark, data_dir, "search_questions"), "question")
+    return CellIndex.load(warehouse, name).search(questions, search).select(*HIT)
 
 
 def related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3, recall: float = 0.92) -> DataFrame:
@@ -48,17 +57,17 @@ def related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3, recall: fl
 
 
 def dense_vector_neighbours(
-    spark: SparkSession, data_dir: str, *, k: int = 5, dimension: int = 64, recall: float = 0.6
+    spark: SparkSession, data_dir: str, *, k: int = 5, dimension: int = 64, recall: float = 0.92, score_loss: float = 0.02
 ) -> DataFrame:
     """For every supplied vector, its nearest others with the same label.
 
-    Dense neighbours lie close together, so one that is missed is replaced by one nearly as good.
+    The search is tuned to ``recall``, and to a mean score at most ``score_loss`` below that of an exact one.
     """
     complete = F.isnotnull("label") & (F.array_size("embedding") == dimension)
     vectors = read_table(spark, data_dir, "embeddings").where(complete)
     neighbours = vectors.withColumnRenamed("vec_id", "neighbor_id")
     search = Search("vec_id", ("neighbor_id",), k, other=Columns("vec_id", "neighbor_id"))
-    found = approximate_nearest(vectors, neighbours, search, recall, within=("label",))
+    found = approximate_nearest(vectors, neighbours, search, recall, within=("label",), score_loss=score_loss)
     return found.select("vec_id", "rank", "neighbor_id", "score")
 
 
@@ -68,15 +77,6 @@ def cited_passages(spark: SparkSession, data_dir: str, *, k: int = 3, min_score:
     return answers.cited_passages(reports, read_table(spark, data_dir, "search_questions"), k, min_score)
 
 
-def answer_questions(spark: SparkSession, data_dir: str, *, model: TextModel | None = None) -> DataFrame:
-    """A cited answer with the reports' exact values for every question, or a note that there is none."""
-    reports = with_fields(landed_reports(spark, data_dir))
-    questions = read_table(spark, data_dir, "search_questions")
-    if model:
-        return answers.written_answers(answers.cited_passages(reports, questions), questions, model)
-    return answers.quoted_answers(reports, questions)
-
-
 def question_routing(
     spark: SparkSession, data_dir: str, *, trained_until: datetime = ROUTES_TRAINED_UNTIL
 ) -> DataFrame:

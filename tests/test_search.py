@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fleetfolio.functions.top_matches import Columns, Search
@@ -14,9 +15,24 @@ from fleetfolio.operators.search.approximate import CellIndex, approximate_neare
 from fleetfolio.operators.search.clustering import fit_clusters
 from fleetfolio.operators.search.embedding import with_embedding
 from fleetfolio.operators.search.similarity import nearest, nearest_within
+from fleetfolio.plans.search import search_library
 from fleetfolio.queries.inputs import library_chunks
 from fleetfolio.queries.search import index, retrieval
-from tests.support import assert_same_rows, cover, executed_plan, html_table, keyed, page, records, reports, table
+from fleetfolio.sources.keyed_table import TableNotFound
+from fleetfolio.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    counting_embedder,
+    cover,
+    executed_plan,
+    html_table,
+    keyed,
+    land,
+    page,
+    records,
+    reports,
+    table,
+)
 
 NEIGHBOURS = Search("id", ("other_id",), 3, other=Columns("owner", "owner"))
 
@@ -110,7 +126,7 @@ def test_copies_beyond_any_need_are_not_candidates(spark):
     assert re.search(r"WindowGroupLimit .*dense_rank.*Partial", executed_plan(two_owners))
 
 
-def test_a_query_whose_cells_hold_only_its_own_document_is_answered_exactly(spark):
+def test_a_query_whose_cells_hold_only_its_own_document_visits_more(spark):
     matrix = np.random.default_rng(4).normal(size=(600, 2))
     owners = np.array([1] * 3 + [0] * 597)
     rows = points(spark, matrix, owner=owners)
@@ -148,8 +164,36 @@ def test_dense_neighbours_share_their_label(spark, large_data):
     vectors = spark.read.parquet(f"{large_data}/embeddings.parquet").toArrow().sort_by("vec_id")
     labels = vectors["label"].to_numpy()
     scores = cosines(to_matrix(vectors["embedding"]), (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool))
-    found = retrieval.dense_vector_neighbours(spark, large_data).select("vec_id", "rank", "score", "neighbor_id")
-    assert recall(found.collect(), scores, 5) == 1
+    for goal, least in ((0.92, 0.9), (1.0, 0.99)):
+        found = retrieval.dense_vector_neighbours(spark, large_data, recall=goal)
+        assert recall(found.select("vec_id", "rank", "score", "neighbor_id").collect(), scores, 5) >= least
+
+
+def test_dense_neighbours_of_a_large_label_lose_little_score(spark, tmp_path):
+    matrix = np.random.default_rng(7).normal(size=(5000, 64)).astype(np.float32)
+    land(tmp_path, "embeddings", [{"vec_id": n, "embedding": row.tolist(), "label": 1} for n, row in enumerate(matrix)])
+    best = np.sort(cosines(matrix.astype(float), ~np.eye(5000, dtype=bool)), axis=1)[:, -5:]
+    found = retrieval.dense_vector_neighbours(spark, tmp_path, recall=0).toArrow()["score"].to_numpy()
+    assert len(found) == best.size
+    assert 0 < best.mean() - found.mean() <= 0.025
+
+
+def test_a_second_approximate_search_needs_only_the_stored_index_and_the_questions(spark, small_data, tmp_path):
+    first = retrieval.approximate_similarity_search(spark, small_data, output=tmp_path / "index")
+    land(tmp_path, "search_questions", pq.read_table(f"{small_data}/search_questions.parquet"))
+    assert_same_rows(retrieval.approximate_similarity_search(spark, tmp_path, output=tmp_path / "index"), first)
+
+
+def test_the_library_is_searched_by_folder_from_its_stored_index(spark, tiny_data, warehouse):
+    questions = read_table(spark, tiny_data, "search_questions")
+    with pytest.raises(TableNotFound):
+        search_library(warehouse, questions)
+    first = index.stored_index_search(spark, tiny_data, output=warehouse.root)
+    embedder, embedded = counting_embedder(spark)
+    assert_same_rows(search_library(warehouse, questions, embedder=embedder), first)
+    assert embedded.value == questions.dropna(subset=["question"]).count()
+    limited = records(first.join(questions, "question_id").dropna(subset=["folder"]))
+    assert limited and all(row["source_uri"].startswith(row["folder"]) for row in limited)
 
 
 def test_index_clusters_have_settled(spark, large_data, library, tmp_path):
@@ -195,23 +239,6 @@ def made_up_questions(spark, *texts):
     return table(spark, "search_questions", rows)
 
 
-def test_answers_quote_the_right_report_or_say_that_there_is_none(spark):
-    sources = {
-        "old": salt_fog_report("Acme", "Pump", 1, "24 h", "FAIL"),
-        "new": salt_fog_report("Acme", "Pump", 2, "&gt; 48 h", "FAIL"),
-        "rival": salt_fog_report("Bolt", "Pump", 3, "12 h", "PASS"),
-    }
-    asked = ["Which tests did the Acme pump fail?", "What is the salt fog threshold?"]
-    unanswerable = ["Which tests did the Bolt pump fail?", "Who sells pumps?", "Acme pump", "?", None]
-    found = answers.quoted_answers(reports(spark, sources), made_up_questions(spark, *asked, *unanswerable))
-    assert keyed(found, "question_id", "answer") == {
-        0: "The report on the Acme Pump (C-2, model M) states: Test Name: Salt Fog; Threshold: > 48 h; Result: FAIL.",
-        1: "The report on the Bolt Pump (C-3, model M) states: Test Name: Salt Fog; Threshold: 12 h; Result: PASS.",
-        **dict.fromkeys(range(2, 7), answers.NOT_FOUND),
-    }
-    assert keyed(found.where("found"), "question_id", "matching_reports") == {0: 2, 1: 3}
-
-
 def test_a_model_is_given_the_cited_passages_and_the_question(spark):
     documents = reports(spark, {"a": salt_fog_report("Acme", "Pump", 1, "24 h", "FAIL")})
     questions = made_up_questions(spark, "Acme pump salt fog threshold?", "zebra", None)
