@@ -126,9 +126,12 @@ def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
         places = lines.selectExpr("node.*", "NULL AS later").union(later.select("node.*", "node.line_no"))
         firsts = F.array_except(F.collect_list("line_no"), F.collect_list("later")).alias("kept")
         kept = stored(places.groupBy("doc_order", "text_hash").agg(firsts), "lines")
-    rows = lookup_join(rows, kept, ["doc_order", "text_hash"]).withColumn("lines", F.split("row.text", "\n"))
+    # Hashing the short lists of line numbers spares sorting the texts.
+    rows = rows.join(kept.hint("shuffle_hash"), ["doc_order", "text_hash"], "left")
+    rows = rows.withColumn("lines", F.split("row.text", "\n"))
     wordless = F.transform("lines", lambda line, number: F.when(~line.rlike(f"[{WORD_CHARACTERS}]"), number))
-    return rows.withColumn("staying", F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless))))
+    staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless)))
+    return rows.withColumn("staying", F.when(F.array_size("kept") == F.array_size("lines"), F.col("kept")).otherwise(staying))
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:
@@ -164,8 +167,8 @@ def _similar_groups(lines: DataFrame, texts: DataFrame, similar: Similarity, scr
     member = "struct(node, n_words, fingerprint) AS member"
     members = scratch.store(with_heads(postings, followed).selectExpr("bucket", member, "nvl(head, node) AS group"))
     pairs = pairs_across_groups(members).where(similar.plausible())
-    remaining = links(with_line(pairs.selectExpr("one.node AS one_node", "other.node AS other_node").distinct(), "one"))
-    return connected_components(followed.union(remaining))
+    remaining = scratch.store(pairs.selectExpr("one.node AS one_node", "other.node AS other_node").distinct())
+    return connected_components(followed.union(links(with_line(broadcast_if_few(remaining), "one"))))
 
 
 def _shared_blocks(lines: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
@@ -173,7 +176,7 @@ def _shared_blocks(lines: DataFrame, similar: Similarity, scratch: Scratch) -> D
     postings = lines.withColumn("bucket", F.explode(block_keys(F.col("fingerprint"), similar.n_longs)))
     # Nearly all keys occur once. Counting the bare keys first spares shuffling the rest of their rows.
     shared = scratch.store(postings.groupBy("bucket").count().where("count > 1"))
-    postings = lookup_join(postings, broadcast_if_few(shared), ["bucket"], "inner")
+    postings = postings.join(broadcast_if_few(shared), "bucket")
 
     # Most of the others are shared by chance, by two lines whose fingerprints are far apart.
     twosome = Window.partitionBy("bucket", F.expr("IF(count = 2, 0, hash(node))"))
@@ -190,7 +193,8 @@ def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _rebuilt_text() -> Column:
-    return F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
+    rebuilt = F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
+    return F.when(_n_removed() > 0, rebuilt).otherwise(F.col("row.text"))
 
 
 def _n_removed() -> Column:
