@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fleetfolio.llm.batches import bounded_slices, byte_lengths, offsets_of
 from fleetfolio.llm.byte_gru import PAD, ByteGRU, train
 from fleetfolio.llm.rows import packed, unpacked, whole_text
+from fleetfolio.operators.relational import broadcast_if_few
+from fleetfolio.sources.scratch import stored
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -71,8 +73,11 @@ def learn_languages(
     language but ``max_rows`` in all, and of each row ``bytes_per_row`` bytes from a random place. Raise
     ``hidden`` and ``steps`` for more than a handful of languages. Without such rows it knows no language.
     """
-    labelled = docs.where(F.isnotnull("lang") & _has_letter())
-    drawn = labelled.select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    labelled = docs.where(F.isnotnull("lang"))
+    counts = broadcast_if_few(stored(labelled.groupBy("lang").count(), "languages"))
+    drawn = labelled.select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")).join(counts, "lang")
+    # Only the lowest draws, a few times as many as are wanted, go on to be ranked in their language's task.
+    drawn = drawn.where(((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 3 * rows_per_language) & _has_letter())
     start = F.pmod("draw", F.greatest(F.octet_length("text") - bytes_per_row, F.lit(0)) + 1).cast("int") + 1
     excerpts = drawn.select("lang", "draw", F.substring(F.col("text").cast("binary"), start, bytes_per_row).alias("text"))
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
