@@ -79,7 +79,7 @@ def _sections(turns: DataFrame, budget: Budget, section_turns: int) -> DataFrame
 
 
 def _with_context(sections: DataFrame, budget: Budget) -> DataFrame:
-    """Give each section the conversation's ``system`` turn, as an array of one or none, and its other turns as ``body``.
+    """Give each section the conversation's ``system`` turn, in an array if any, and its other turns as ``body``.
 
     The body starts with ``n_lead`` turns from the section before. ``offset`` counts all turns of earlier sections.
     """

@@ -62,7 +62,9 @@ KINDS = (
     Kind("login", IDENTIFIER, False, rf"(?i)(?:(?:user|account)_?(?:name|id)?|login|client_?id){ASSIGNED}([\w.@-]+)"),
     Kind("url_login", IDENTIFIER, False, r"://([^\s:/@]+):[^\s/@]+@"),
     Kind("url_password", SECRET, False, r"://[^\s:/@]*:([^\s/@]+)@"),
-    Kind("passcode", SECRET, False, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|[_-]key){ASSIGNED}([^\s"',;]{{4,}})"""),
+    Kind(
+        "passcode", SECRET, False, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|[_-]key){ASSIGNED}([^\s"',;]{{4,}})"""
+    ),
     Kind("random", SECRET, False, r"([\w+/-]{32,}={0,2})", looks_random),
     Kind("url_host", ENDPOINT, False, r"://(?:[^\s/@]+@)?([\w-]+(?:\.[\w-]+)*(?::\d+)?)"),
     Kind("host", ENDPOINT, False, rf"(?i)(?:host|hostname|server|endpoint){ASSIGNED}([\w-]+(?:\.[\w-]+)+(?::\d+)?)"),
@@ -83,7 +85,9 @@ def scan_credentials(docs: DataFrame, reach: int = 256, kinds: Sequence[Kind] =
         raise ValueError("reach must be at least 1")
     texts = docs.select(document_key().alias("key"), whole_text("text").alias("text"))
     parts = stored(_candidate_parts(texts, kinds), "credential-parts")
-    traits = {name: F.lit([getattr(kind, name) for kind in kinds])[F.col("rank")] for name in ("name", "role", "strong")}
+    traits = {
+        name: F.lit([getattr(kind, name) for kind in kinds])[F.col("rank")] for name in ("name", "role", "strong")
+    }
     reported = _with_links(parts.withColumns(traits), reach).where("strong OR size(linked) > 0")
 
     finding = F.struct("start", "rank", "end", F.col("name").alias("kind"), "role", "strong", "linked")
@@ -107,7 +111,9 @@ def _candidate_parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             row, *numbers = np.array(parts, np.int64).reshape(-1, len(fields)).T
             yield pa.record_batch([batch["key"].take(row), *numbers], fields)
 
-    return texts.mapInArrow(scan, "key struct<doc_id: long, text_hash: long>, scope long, start long, end long, rank long")
+    return texts.mapInArrow(
+        scan, "key struct<doc_id: long, text_hash: long>, scope long, start long, end long, rank long"
+    )
 
 
 def _parts_of(text: str, kinds: Iterator[tuple[int, Kind]]) -> Iterator[tuple[int, int, int, int]]:

@@ -12,7 +12,7 @@ from fleetfolio.sources.scratch import Scratch
 def contamination(
     index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES
 ) -> DataFrame:
-    """Per indexed row: ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``, for a benchmark of ``item_id`` and ``text``.
+    """Per indexed row: ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``, for items of ``item_id`` and ``text``.
 
     ``n_hit`` counts the words inside any match of ``PositionalIndex.search``, and ``item_ids`` lists the
     matching items once each, sorted as text. Null has no words. Every row of the corpus has a row here,

@@ -20,7 +20,8 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    footer form header hgroup hr li main menu nav ol p pre section summary table
+    tbody td tfoot th thead tr ul""".split()
 )
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())

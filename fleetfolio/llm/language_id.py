@@ -75,11 +75,14 @@ def learn_languages(
     """
     labelled = docs.where(F.isnotnull("lang"))
     counts = broadcast_if_few(stored(labelled.groupBy("lang").count(), "languages"))
-    drawn = labelled.select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")).join(counts, "lang")
+    drawn = labelled.select("lang", "text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
     # Only the lowest draws, a few times as many as are wanted, go on to be ranked in their language's task.
-    drawn = drawn.where(((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 3 * rows_per_language) & _has_letter())
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    drawn = drawn.join(counts, "lang").where((expected_rank <= 3 * rows_per_language) & _has_letter())
     start = F.pmod("draw", F.greatest(F.octet_length("text") - bytes_per_row, F.lit(0)) + 1).cast("int") + 1
-    excerpts = drawn.select("lang", "draw", F.substring(F.col("text").cast("binary"), start, bytes_per_row).alias("text"))
+    excerpts = drawn.select(
+        "lang", "draw", F.substring(F.col("text").cast("binary"), start, bytes_per_row).alias("text")
+    )
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     sample = ranked.where(F.col("rank") <= rows_per_language).orderBy("rank", "lang").limit(max_rows).collect()
 
@@ -94,7 +97,7 @@ def learn_languages(
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the most probable language of the whole ``text`` as ``lang_pred``, and its probability as ``score``.
+    """``docs`` with the likeliest language of the whole ``text`` as ``lang_pred``, and its probability as ``score``.
 
     Only the text is read. Ties go to the first language by code point. A text that is null or has no letter,
     and any text if the model knows no language, is ``und`` with a score of 0.
@@ -116,7 +119,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The label of every byte, as runs: ``doc_id``, ``start``, ``end`` (exclusive) and ``lang``. Empty texts have none."""
+    """The label of every byte, as runs: ``doc_id``, ``start``, ``end`` (exclusive) and ``lang``. Null has no bytes."""
     span = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 
     @F.arrow_udf("array<struct<start: long, end: long, lang: string>>")

@@ -131,7 +131,9 @@ def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     wordless = F.transform("lines", lambda line, number: F.when(~line.rlike(f"[{WORD_CHARACTERS}]"), number))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless)))
-    return rows.withColumn("staying", F.when(F.array_size("kept") == F.array_size("lines"), F.col("kept")).otherwise(staying))
+    return rows.withColumn(
+        "staying", F.when(F.array_size("kept") == F.array_size("lines"), F.col("kept")).otherwise(staying)
+    )
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:

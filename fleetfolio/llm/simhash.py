@@ -69,7 +69,9 @@ def _added_bitwise(rows: DataFrame, words: str, longs: range) -> tuple[DataFrame
     """
     addends = [f"seat_{seat}" for seat in range(WORDS_PER_ROW)]
     rows = rows.selectExpr("*", *[f"get({words}, first + {seat}) AS {name}" for seat, name in enumerate(addends)])
-    hashes = [f"IF({name} IS NULL, 0L, xxhash64({name} ^ {long})) AS {name}_{long}" for name in addends for long in longs]
+    hashes = [
+        f"IF({name} IS NULL, 0L, xxhash64({name} ^ {long})) AS {name}_{long}" for name in addends for long in longs
+    ]
     rows, digits = rows.selectExpr("*", *hashes).drop(*addends), []
     while addends:
         carries = []

@@ -33,7 +33,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.coalesce("list_name", F.lit("")).alias("list_name"),
         _pattern(_labels("pattern"), _segments("pattern")).alias("pattern"),
         _micros("effective_at", -FOREVER).alias("start"),
-        F.struct(_strength("action").alias("strength"), _micros("expires_at", FOREVER).alias("end"), "action").alias("entry"),
+        F.struct(
+            _strength("action").alias("strength"), _micros("expires_at", FOREVER).alias("end"), "action"
+        ).alias("entry"),
     ).where("entry.strength > 0 AND pattern NOT LIKE '/%'")
     changes = dated.groupBy("list_name", "pattern", "start").agg(F.max("entry").alias("entry"))
 
@@ -103,7 +105,9 @@ def _covering_patterns(max_labels: int, max_segments: int) -> Column:
     path_depths = F.slice(F.sequence(F.lit(0), F.size(segments)), 1, max_segments + 1)
 
     def under_host(count: Column) -> Column:
-        return F.transform(path_depths, lambda depth: _pattern(F.slice(labels, -count, count), F.slice(segments, 1, depth)))
+        return F.transform(
+            path_depths, lambda depth: _pattern(F.slice(labels, -count, count), F.slice(segments, 1, depth))
+        )
 
     return F.flatten(F.transform(host_depths, under_host))
 

@@ -16,7 +16,9 @@ from fleetfolio.sources import scratch
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own working columns.
-CLASHING = "row key node bucket block part range lines kept staying means known time rule section _place _own_shuffle".split()
+CLASHING = "row key node bucket block part range lines kept staying means known time rule section _place _own_shuffle".split(
+    
+)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:

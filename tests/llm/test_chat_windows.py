@@ -31,7 +31,9 @@ def greedy_windows(turns, section_turns):
     for place, turn in list(enumerate(turns))[len(system) :]:
         if place > len(system) and (place % section_turns == 0 or tokens([*windows[-1], turn]) > BUDGET.tokens):
             history = turns[len(system) : place][-BUDGET.history_turns :]
-            while history and (tokens(history) > BUDGET.history_tokens or tokens([*system, *history, turn]) > BUDGET.tokens):
+            while history and (
+                tokens(history) > BUDGET.history_tokens or tokens([*system, *history, turn]) > BUDGET.tokens
+            ):
                 history = history[1:]
             windows.append(system + history)
         windows[-1].append(turn)
@@ -40,14 +42,18 @@ def greedy_windows(turns, section_turns):
 
 def assert_round_trip(windows, turns):
     assert [tuple(turn) for window in windows for turn in window.turns[window.n_repeated :]] == turns
-    assert [text for window in windows for text in window.targets] == [text for role, text in turns if role == "assistant"]
+    assert [
+        text for window in windows for text in window.targets
+    ] == [text for role, text in turns if role == "assistant"]
 
 
 def test_windows_equal_a_greedy_walk_and_make_each_answer_a_target_once(spark):
     chance = random.Random(9)
 
     def turn():
-        return chance.choice(["system", "user", "assistant"]), "".join(chance.choices("aé😀", k=chance.choice([0, 3, 9, 20, 70])))
+        return chance.choice(["system", "user", "assistant"]), "".join(
+            chance.choices("aé😀", k=chance.choice([0, 3, 9, 20, 70]))
+        )
 
     conversations = [[turn() for _ in range(chance.randrange(1, 30))] for _ in range(80)] + [[("system", "alone")]]
     rows = [(conv_id, place, *turn) for conv_id, turns in enumerate(conversations) for place, turn in enumerate(turns)]
@@ -55,7 +61,9 @@ def test_windows_equal_a_greedy_walk_and_make_each_answer_a_target_once(spark):
     found = windows_by_conversation(spark, rows, budget=BUDGET, section_turns=8)
     for conv_id, turns in enumerate(conversations):
         expected = [(shown, tokens(shown), tokens(shown) > BUDGET.tokens) for shown in greedy_windows(turns, 8)]
-        assert [(list(map(tuple, window.turns)), window.n_tokens, window.over_budget) for window in found[conv_id]] == expected
+        assert [
+            (list(map(tuple, window.turns)), window.n_tokens, window.over_budget) for window in found[conv_id]
+        ] == expected
         assert_round_trip(found[conv_id], turns)
 
 
@@ -68,8 +76,15 @@ def test_no_text_can_forge_a_turn(spark):
 
 def test_odd_rows(spark):
     long = "word " * 200_000
-    rows = [(None, None, "user", "last"), (None, 2, "user", "tie"), (None, -1, None, None), (None, 10**12, "assistant", long)]
+    rows = [
+        (None, None, "user", "last"),
+        (None, 2, "user", "tie"),
+        (None, -1, None, None),
+        (None, 10**12, "assistant", long),
+    ]
     rows += [(None, 2, "assistant", "twice")] * 2
-    turns = [("", ""), ("assistant", "twice"), ("assistant", "twice"), ("user", "tie"), ("assistant", long), ("user", "last")]
+    turns = [
+        ("", ""), ("assistant", "twice"), ("assistant", "twice"), ("user", "tie"), ("assistant", long), ("user", "last")
+    ]
     assert_round_trip(windows_by_conversation(spark, rows)[None], turns)
     assert not windows_by_conversation(spark, [])

@@ -18,7 +18,10 @@ CASES = [
     (f"{ACCESS}\n[staging]\n{RANDOM}", [("access", ACCESS, [])]),
     (f"{ACCESS}{' ' * 256}{RANDOM}", [("access", ACCESS, ["secret"]), ("random", RANDOM, ["identifier"])]),
     (f"{ACCESS}{' ' * 257}{RANDOM}", [("access", ACCESS, [])]),
-    ("DB_HOST=db.example.org password: hunter22", [("host", "db.example.org", ["secret"]), ("assign", "hunter22", ["endpoint"])]),
+    (
+        "DB_HOST=db.example.org password: hunter22",
+        [("host", "db.example.org", ["secret"]), ("assign", "hunter22", ["endpoint"])],
+    ),
     (
         "postgres://bob:p!w@db.example.org:5432/app",
         [

@@ -10,7 +10,10 @@ SCHEMA = "text string, other string, pairs array<struct<a: int, b: int>>"
 def polynomial(text):
     sums = [0] * len(PRIMES)
     for character in reversed(text):
-        sums = [(total * int(base) + ord(character) + 1) % int(prime) for total, (base,), (prime,) in zip(sums, BASES, PRIMES)]
+        sums = [
+            (total * int(base) + ord(character) + 1) % int(prime)
+            for total, (base,), (prime,) in zip(sums, BASES, PRIMES)
+        ]
     return "".join(f"{total:08x}" for total in sums)
 
 
@@ -20,7 +23,9 @@ def test_spans_and_extensions_equal_brute_force(spark):
     def text():
         return "".join(chance.choices("a\0😀", [12, 1, 1], k=chance.randrange(30)))
 
-    rows = [(text(), text(), [(chance.randrange(-2, 33), chance.randrange(-2, 33)) for _ in range(6)]) for _ in range(200)]
+    rows = [
+        (text(), text(), [(chance.randrange(-2, 33), chance.randrange(-2, 33)) for _ in range(6)]) for _ in range(200)
+    ]
     rows += [(None, None, [(None, 3)]), ("a", "a", None), rows[0]]
     results = [fingerprint("text"), span_fingerprints("text", "pairs"), common_extensions("text", "other", "pairs")]
     for (one, other, pairs), found in zip(rows, spark.createDataFrame(rows, SCHEMA).select(*results).collect()):

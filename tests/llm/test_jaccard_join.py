@@ -59,7 +59,9 @@ def test_linked_sets_share_a_signature_within_reach(common, percent, seed):
     apart = common * 100 // percent - common
     tokens = np.sort(chance.integers(2**64, size=common + apart, dtype=np.uint64))
     owners = chance.permutation([0] * common + chance.choice(chance.choice([1, 2], 3), apart).tolist())
-    levels = np.where(owners, chance.choice([0, 3, 8, 14], len(owners)), chance.choice(chance.choice([3, 8, 14], 2), len(owners)))
+    levels = np.where(
+        owners, chance.choice([0, 3, 8, 14], len(owners)), chance.choice(chance.choice([3, 8, 14], 2), len(owners))
+    )
     sets = [owners != stranger for stranger in (1, 2)]
     one, other = (prefix_signatures(tokens[own], levels[own], Fraction(percent, 100)) for own in sets)
     assert any(one[key] >= sets[1].sum() and other[key] >= sets[0].sum() for key in one.keys() & other.keys())
@@ -67,7 +69,9 @@ def test_linked_sets_share_a_signature_within_reach(common, percent, seed):
 
 def test_rare_tokens_are_indexed_alone_and_frequent_ones_in_linearly_many_combinations():
     tokens = np.sort(np.random.default_rng(0).integers(2**63, size=20_000, dtype=np.uint64))
-    unique, rare, frequent = (prefix_signatures(tokens, np.full(20_000, level), Fraction(9, 10)) for level in (0, 2, 20))
+    unique, rare, frequent = (
+        prefix_signatures(tokens, np.full(20_000, level), Fraction(9, 10)) for level in (0, 2, 20)
+    )
     assert not unique
     assert list(rare) == tokens[:2001].tolist()
     assert 2001 <= len(frequent) < 20_000 and frequent.keys().isdisjoint(tokens.tolist())

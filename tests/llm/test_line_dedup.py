@@ -33,7 +33,9 @@ def test_simhash_is_the_majority_vote_at_every_lane_width(spark):
 
 def test_edit_limits_equal_brute_force(spark):
     chance = random.Random(2)
-    cases = [(*(random_words(chance, chance.randrange(1, 9), 3) for _ in range(2)), chance.randrange(4)) for _ in range(600)]
+    cases = [
+        (*(random_words(chance, chance.randrange(1, 9), 3) for _ in range(2)), chance.randrange(4)) for _ in range(600)
+    ]
     rows = spark.createDataFrame(cases, "one array<string>, other array<string>, limit int")
     found = rows.select(within_edits(rows.one, rows.other, rows["limit"])).collect()
     assert [row[0] for row in found] == [edit_distance(one, other) <= limit for one, other, limit in cases]
@@ -59,7 +61,9 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
     assert 36 < len(firsts) < 90
 
     def texts(numbers):
-        return {doc: "\n".join(" ".join(lines[n]) for n in range(3 * doc, 3 * doc + 3) if n in numbers) for doc in range(65)}
+        return {
+            doc: "\n".join(" ".join(lines[n]) for n in range(3 * doc, 3 * doc + 3) if n in numbers) for doc in range(65)
+        }
 
     assert keyed(dedup_lines(documents(spark, texts(range(len(lines))).items())), "doc_id", "text") == texts(firsts)
 

@@ -38,7 +38,9 @@ def test_the_article_is_found_in_many_layouts(page):
 
 def test_short_blocks_are_left_to_the_second_pass():
     judged = list(BlockRules().classify(Page(f"<div>Menu{MENU}</div><div><p>{PROSE}<p>So.<p>{PROSE}</div>")))
-    expected = [("ambiguous", False), ("bad", False), ("bad", False), ("good", True), ("ambiguous", True), ("good", True)]
+    expected = [
+        ("ambiguous", False), ("bad", False), ("bad", False), ("good", True), ("ambiguous", True), ("good", True)
+    ]
     assert [(first_pass, is_main) for _, _, first_pass, is_main in judged] == expected
 
 

@@ -19,7 +19,9 @@ def replayed(log, host, path, time):
     for start, _, end, action, name, listed_host, listed_path in sorted(log):
         if start <= time and f".{host}".endswith(f".{listed_host}") and f"{path}/".startswith(f"{listed_path}/"):
             state[listed_host.count("."), listed_path.count("/"), name] = action if time < end else "remove"
-    active = [(*depth, ACTIONS.index(action), name, action) for (*depth, name), action in state.items() if action != "remove"]
+    active = [
+        (*depth, ACTIONS.index(action), name, action) for (*depth, name), action in state.items() if action != "remove"
+    ]
     return max(active)[-2:] if active else (None, "unlisted")
 
 
@@ -42,14 +44,20 @@ def test_verdicts_equal_a_replay_of_the_log(spark):
 
 
 def test_spellings_of_a_url_and_odd_rows(spark):
-    entries = [(None, "*.Bad.test/a b", "block", None, None), ("x", None, "block", None, None), ("x", "ok.test", None, None, None)]
+    entries = [
+        (None, "*.Bad.test/a b", "block", None, None),
+        ("x", None, "block", None, None),
+        ("x", "ok.test", None, None, None),
+    ]
     blocked = [
         "HTTP://user:pw@WWW.BAD.TEST.:8080/a%20b/?q=1#top",
         " bad.test:80//c/../a b/./d",
         "//bad.test/a b" + "/deep" * 20_000,
         "https://" + "sub." * 5000 + "bad.test/a b",
     ]
-    unlisted = ["https://bad.test/A b", "https://bad.test@ok.test/a b", "https://ok.test/?u=bad.test/a b", "http://[::1]/%zz"]
+    unlisted = [
+        "https://bad.test/A b", "https://bad.test@ok.test/a b", "https://ok.test/?u=bad.test/a b", "http://[::1]/%zz"
+    ]
     cases = [(url, 1, "block") for url in blocked] + [(url, 1, "unlisted") for url in unlisted]
     cases += [(None, 1, "invalid"), ("", 1, "invalid"), ("file:///a b", 1, "invalid"), (blocked[0], None, "invalid")]
     cases += cases[:1]
