@@ -46,8 +46,12 @@ def data_answers(questions: DataFrame, model: MetricModel, views: Views) -> Data
     (of_nothing,) = assets.limit(0).agg(figures).first()
 
     answers = lookup_join(asked, groups, ["named", "dimension"]).where(f"figures IS NOT NULL OR dimension = '{TOTAL}'")
-    figures = F.coalesce("figures", _by_name({name: F.lit(figure).cast("double") for name, figure in of_nothing.items()}))
-    answers = answers.select("question", "measure", "dimension", "dimension_value", figures[F.col("measure")].alias("value"))
+    figures = F.coalesce(
+        "figures", _by_name({name: F.lit(figure).cast("double") for name, figure in of_nothing.items()})
+    )
+    answers = answers.select(
+        "question", "measure", "dimension", "dimension_value", figures[F.col("measure")].alias("value")
+    )
     return lookup_join(questions, answers, ["question"], "inner")
 
 
@@ -72,7 +76,9 @@ def mixed_answers(questions: DataFrame, views: FleetViews, reports: DataFrame) -
     return lookup_join(questions, lookup_join(asked, found, ["named"]), ["question"], "inner").select(
         "question_id",
         halves[0].alias("data_part"),
-        F.coalesce(F.get(halves, 1), F.concat(F.lit("their "), F.translate("finding", "_", " "))).alias("document_part"),
+        F.coalesce(
+            F.get(halves, 1), F.concat(F.lit("their "), F.translate("finding", "_", " "))
+        ).alias("document_part"),
         *cited,
         F.zeroifnull("assets").alias("total_assets"),
         F.coalesce(F.col("findings")[F.col("finding")], F.array()).alias("findings"),
@@ -87,9 +93,14 @@ def _stored_assets(assets: DataFrame) -> DataFrame:
 def _data_requests(asked: DataFrame, model: MetricModel) -> DataFrame:
     """The grouping is read first, then the measure from the words left, and then states from those left by that."""
     spoken = {field.name: f"{field.name.replace('_', ' ')}(?:e?s)?" for field in model.dimensions}
-    spoken = {name: words for name, words in (wording.DIMENSIONS | spoken | wording.DIMENSIONS).items() if name in spoken}
+    # Dimensions with words of their own are tried first, in their order: "site type" before "site".
+    spoken = {
+        name: wording.DIMENSIONS.get(name, spoken[name]) for name in wording.DIMENSIONS | spoken if name in spoken
+    }
     groupings = {name: rf"{wording.GROUPED_BY} (?:{words})\b" for name, words in spoken.items()}
-    measures = {name: words for name, words in wording.MEASURES.items() if name in {field.name for field in model.measures}}
+    measures = {
+        name: words for name, words in wording.MEASURES.items() if name in {field.name for field in model.measures}
+    }
 
     rest = F.col("rest")
     requests = asked.where(~F.col("skeleton").rlike(wording.ABOUT_REPORTS)).withColumn("rest", F.col("skeleton"))
@@ -105,7 +116,9 @@ def _selection(text: Column) -> Column:
     """``named`` with the states that the text asks for. An unknown name comes first, as one that nothing has."""
     states = [F.when(text.rlike(words), F.array(F.lit(f"{column}:{value}"))) for column, value, words in wording.STATES]
     unknown = text.rlike(wording.UNKNOWN_NAME) | (text.rlike(wording.UNKNOWN_OBJECT) & (F.size("named") == 0))
-    return F.array_compact(F.concat(F.array(F.when(unknown, F.array(F.lit("?")))), "named", F.array(*states))).alias("named")
+    return F.array_compact(
+        F.concat(F.array(F.when(unknown, F.array(F.lit("?")))), "named", F.array(*states))
+    ).alias("named")
 
 
 def _findings(reports: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def _phrases(asked: DataFrame, longest: int) -> DataFrame:
     return (
         asked.selectExpr("*", "posexplode(words) AS (start, first_word)")
         .selectExpr("*", f"explode(sequence(start, least(start + {longest}, size(words) - 1))) AS end")
-        .selectExpr("question", "start", "end", "first_word", "concat_ws('', slice(words, start + 1, end - start + 1)) AS form")
+        .selectExpr(
+            "question", "start", "end", "first_word", "concat_ws('', slice(words, start + 1, end - start + 1)) AS form"
+        )
         .where(F.length("form") <= longest)
     )
 

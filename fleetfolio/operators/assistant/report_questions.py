@@ -61,7 +61,8 @@ def conditional_explanations(reports: DataFrame, questions: DataFrame) -> DataFr
     why = questions.where(F.array_join(words("question"), " ").rlike(wording.WHY_CONDITIONAL))
     explained = _explanations(with_names(why, reports, NAMES, misspelt="manufacturer"), reports)
     shown = ["file_path", *PRODUCT_LINE, *CITATION, "failed_tests", "due_date", "page", "section", "explanation"]
-    return lookup_join(why, explained, ["question"]).select("question_id", *shown).fillna({"explanation": NONE_CONDITIONAL})
+    answers = lookup_join(why, explained, ["question"]).select("question_id", *shown)
+    return answers.fillna({"explanation": NONE_CONDITIONAL})
 
 
 def _stored_reports(reports: DataFrame) -> DataFrame:
@@ -101,19 +102,25 @@ def _explanations(asked: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _quotations(asked: DataFrame, reports: DataFrame, min_overlap: float, shown: list[str]) -> DataFrame:
     """Statements are scored once per different set of the questions' terms that they have, of which there are few."""
-    asked = stored(asked.select("question", "named", _topic(), F.col("skeleton").rlike(wording.LATEST).alias("latest")), "topics")
+    asked = stored(
+        asked.select("question", "named", _topic(), F.col("skeleton").rlike(wording.LATEST).alias("latest")), "topics"
+    )
     request = ["named", "topic", "latest"]
     requests = asked.select(*request).distinct()
-    buckets = [bucket for (bucket,) in asked.select(F.explode("topic").alias("term")).select(_bucket("term")).distinct().collect()]
+    sought = asked.select(F.explode("topic").alias("term")).select(_bucket("term")).distinct()
+    buckets = [bucket for (bucket,) in sought.collect()]
     statements = _statements(reports).withColumn("terms", F.filter("terms", lambda term: _bucket(term).isin(buckets)))
     statements = stored(statements, "statements").where(F.size("terms") > 0)
 
     evidence = selected_rows(_overlaps(requests, statements, min_overlap), statements, NAMES, on=["terms"])
     report = [*request, "file_path", *NAMES, "report_date"]
     statement = F.struct("element", "position", "text", "page", "section")
-    passages = evidence.groupBy(*report, "overlap", "in_table").agg(F.sort_array(F.collect_list(statement)).alias("said"))
-    quotes = passages.groupBy(*report).agg(F.max(F.struct("overlap", "in_table", "said")).alias("best")).select("*", "best.*")
-    quotes = quotes.selectExpr("*", "said.text AS evidence", "said[0].page AS page", "said[0].section AS section")
+    passages = evidence.groupBy(*report, "overlap", "in_table").agg(
+        F.sort_array(F.collect_list(statement)).alias("said")
+    )
+    quotes = passages.groupBy(*report).agg(F.max(F.struct("overlap", "in_table", "said")).alias("best"))
+    cited = ["said.text AS evidence", "said[0].page AS page", "said[0].section AS section"]
+    quotes = quotes.select("*", "best.*").selectExpr("*", *cited)
     quotes = quotes.withColumn("answer", F.concat_ws(" ", _subject(), F.lit("states:"), "evidence"))
     merit = [F.when(F.col("latest"), F.col("report_date")), "overlap", "in_table"]
     return lookup_join(asked, _best_report(quotes, request, merit, shown), request, "inner").drop(*request)
@@ -121,7 +128,9 @@ def _quotations(asked: DataFrame, reports: DataFrame, min_overlap: float, shown:
 
 def _overlaps(requests: DataFrame, statements: DataFrame, min_overlap: float) -> DataFrame:
     """Each request with the sets of ``terms`` that cover enough of its topic, and that ``overlap``."""
-    sets = stored(statements.groupBy("terms").agg(F.count("*").alias("count"), F.max("in_table").alias("in_table")), "terms")
+    sets = stored(
+        statements.groupBy("terms").agg(F.count("*").alias("count"), F.max("in_table").alias("in_table")), "terms"
+    )
     postings = sets.withColumn("term", F.explode("terms"))
     weight = F.log1p(statements.count() / F.sum("count")).alias("weight")
     rarities = postings.groupBy("term").agg(weight, F.max("in_table").alias("is_fact"))
@@ -179,7 +188,9 @@ def _best_report(answers: DataFrame, keys: list[str], merit: list, shown: list[s
 
 def _topic() -> Column:
     """The terms that a question asks about, apart from its names."""
-    left_out = "|".join([*wording.FUNCTION_WORDS, "reports?", "model", "unit", "certified as", "states?", r"certif\w+\z"])
+    left_out = "|".join(
+        [*wording.FUNCTION_WORDS, "reports?", "model", "unit", "certified as", "states?", r"certif\w+\z"]
+    )
     text = F.regexp_replace("skeleton", rf"<\w+>|{wording.LATEST}|\b(?:{left_out})\b", "")
     for word, printed in wording.SYNONYMS.items():
         text = F.regexp_replace(text, rf"\b{word}s?\b", printed)
@@ -199,4 +210,6 @@ def _bucket(term: Column | str) -> Column:
 
 def _subject() -> Column:
     place = [F.concat(F.lit(f"{name} "), F.col(name).cast("string")) for name in ("page", "section")]
-    return F.format_string("The report on the %s (%s)", F.concat_ws(" ", *PRODUCT_LINE), F.concat_ws(", ", citation(), *place))
+    return F.format_string(
+        "The report on the %s (%s)", F.concat_ws(" ", *PRODUCT_LINE), F.concat_ws(", ", citation(), *place)
+    )

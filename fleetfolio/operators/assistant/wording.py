@@ -24,7 +24,8 @@ _UNKNOWN_NUMBER = rf"(?:\b(?:model|number|certific\w+|report|as|is|of|did|does)|
 UNKNOWN_NAME = f"{_UNKNOWN_MAKER}|{_UNKNOWN_NUMBER}"
 UNKNOWN_OBJECT = rf"\b(?:of|for|from|at|in|come|did|does|has|is|was)(?: the)?(?: {_OTHER_WORD}){{2}}"
 
-WHY_CONDITIONAL = r"\A(?=.*\bconditional(?:ly)?\b).*\b(?:why|how come|reasons?|behind|explain|cause[ds]?|what made|led to)\b"
+_WHY = r"\b(?:why|how come|reasons?|behind|explain|cause[ds]?|what made|led to)\b"
+WHY_CONDITIONAL = rf"\A(?=.*\bconditional(?:ly)?\b).*{_WHY}"
 LATEST = r"\b(?:latest|newest|last|most recent)\b"
 INSTALLED = r"\b(?:assets|units|fleet|installed|manufacturers|sites|facilities|our equipment)\b"
 ABOUT_FLEET = rf"{INSTALLED}|\b(?:(?:count|sum) of|the number of|total|average|mean|pass rate)\b"
@@ -50,7 +51,7 @@ MEASURES = {
     "avg_labor_hours_per_work_order": rf"{MEAN}.* labou?r",
     "avg_maintenance_cost_per_asset_usd": rf"{MEAN}.* (?:maintenance|repair) cost",
     "total_parts_cost_usd": r"parts? (?:cost|spend)|(?:spent|spend|spending|cost) (?:on|of|for) (?:spare )?parts",
-    "total_maintenance_cost_usd": r"(?:maintenance|repair) (?:cost|spend)|(?:spent|spend|cost) (?:on|of) (?:maint|repair)",
+    "total_maintenance_cost_usd": r"(?:maintenance|repair) (?:cost|spend)|(?:spen[dt]|cost) o[nf] (?:maint|repair)",
     "total_purchase_value_usd": r"purchase (?:value|price|cost)",
     "total_contract_value_usd": r"contract value|value of (?:\w+ )?contracts",
     "total_labor_hours": r"labou?r hours|hours of labou?r|hours worked",

@@ -86,7 +86,9 @@ def reply_fields(reply: Column, field_set: FieldSet) -> Column:
 
     def decoded(text: Column, numeric_type: str, number: Callable[[Column, str], Column]) -> Column:
         def typed(found: Column) -> Column:
-            values = [(number(found[name], name) if name in numeric else found[name]).alias(name) for name in field_set.names]
+            values = [
+                (number(found[name], name) if name in numeric else found[name]).alias(name) for name in field_set.names
+            ]
             return F.when(found.isNotNull(), F.struct(*values))
 
         members = [f"`{name}`: {numeric_type if name in numeric else 'string'}" for name in field_set.names]
@@ -96,7 +98,9 @@ def reply_fields(reply: Column, field_set: FieldSet) -> Column:
         # A variant tells numbers from text in one pass, but refuses an object that repeats a key.
         in_one_pass = decoded(text, "variant", lambda value, _: json_number(value))
         numbers = json_numbers(text, numeric)
-        in_two = decoded(text, "string", lambda value, name: F.when(value.try_cast("double") == numbers[name], numbers[name]))
+        in_two = decoded(
+            text, "string", lambda value, name: F.when(value.try_cast("double") == numbers[name], numbers[name])
+        )
         return F.coalesce(in_one_pass, in_two) if numeric else in_one_pass
 
     return let(reply, either_way)

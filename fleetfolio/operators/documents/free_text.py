@@ -90,7 +90,10 @@ def _familiar_phrases(clauses: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def _worded_phrases(clauses: DataFrame, field_set: FieldSet) -> DataFrame:
     shapes = [(field.name, shape) for field in field_set.fields for shape in _rule(field).shapes]
-    found = [F.struct(F.lit(name).alias("field"), F.regexp_extract("text", shape, 1).alias("phrase")) for name, shape in shapes]
+    found = [
+        F.struct(F.lit(name).alias("field"), F.regexp_extract("text", shape, 1).alias("phrase"))
+        for name, shape in shapes
+    ]
     return clauses.select("*", F.inline(F.array(*found)), F.lit(False).alias("as_printed")).where("phrase != ''")
 
 

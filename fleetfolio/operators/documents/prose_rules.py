@@ -19,7 +19,8 @@ DENIAL = (
 
 _MODEL = r"\b[A-Z]{2,5}-\d{2,5}(?:-[A-Z]\w*)?\b(?!-\d)"
 _STANDARD = r"\b[A-Z]{2,5}\b(?!-)(?: (?:Part )?\d[\w-]*)?"
-_NAME = r"((?!(?:us|you|them|hand|the|an?|our)\b)\p{L}.*?)(?=,? (?:for|is|has|was|sent|who|which|in|on|under) | \(|,?\z)"
+_NAME_END = r"(?=,? (?:for|is|has|was|sent|who|which|in|on|under) | \(|,?\z)"
+_NAME = rf"((?!(?:us|you|them|hand|the|an?|our)\b)\p{{L}}.*?){_NAME_END}"
 _DEGREES = r" ?(?:°C|degrees(?: Celsius| C\b)?)"
 _TWO_TEMPERATURES = rf"(?<![\w.-])({NUMBER}(?:{_DEGREES})? \D*?{NUMBER}){_DEGREES}"
 
@@ -58,7 +59,9 @@ PROSE_RULES = {
     ),
     "safety_rating": ProseRule(r"safety|assessed", (r"\b([A-Z]{2,5} (?:Part )?\d[\w-]*)",), needs_cue=True),
     "material_type": ProseRule(
-        r"material|housing|shell|made of|built from", (r"(?i:made of|built from|shell is|housing:|material:) (\p{Lu}.*)",)
+        r"material|housing|shell|made of|built from", (
+            r"(?i:made of|built from|shell is|housing:|material:) (\p{Lu}.*)",
+        )
     ),
     "weight_kg": ProseRule(r"weigh|mass|\bnet\b|alone", (rf"({NUMBER}) ?(?:kg|kilo(?:gram)?s?)\b",)),
     "voltage_rating": ProseRule(r"volt|supply|rated|runs on", (r"\b(\d+ ?V ?[AD]C)\b",)),

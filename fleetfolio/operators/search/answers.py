@@ -36,7 +36,9 @@ def written_answers(passages: DataFrame, questions: DataFrame, model: TextModel)
     prompt = F.concat(F.lit(f"{INSTRUCTION}\n\n"), F.array_join("evidence", "\n\n"), F.lit("\n\n"), "question")
     found = F.isnotnull("evidence")
     answer = F.when(found, model(prompt)).otherwise(NOT_FOUND).alias("answer")
-    return questions.join(contexts, "question_id", "left").select("question_id", found.alias("found"), answer, "evidence")
+    return questions.join(contexts, "question_id", "left").select(
+        "question_id", found.alias("found"), answer, "evidence"
+    )
 
 
 def citation() -> Column:

@@ -153,7 +153,9 @@ class CellIndex:
         model = json.loads(_model_file(warehouse, name).read_text())
         quantizer = Quantizer(tuple(map(np.float32, model["codebooks"])))
         groups = warehouse.read(f"{name}_groups") if model["within"] else None
-        return cls(warehouse.read(name), quantizer, model["cell_count"], tuple(model["within"]), groups, model["probes"])
+        return cls(
+            warehouse.read(name), quantizer, model["cell_count"], tuple(model["within"]), groups, model["probes"]
+        )
 
     def store(self, warehouse: Warehouse, name: str) -> None:
         """Keep the index for later searches, clustered by cell so that a few queries read only a few files."""
@@ -184,8 +186,8 @@ class CellIndex:
         vectors, counts = to_matrix(trials["embedding"]), trials["cell_count"].to_numpy()
 
         def suffice(probes: int) -> bool:
-            hits, losses = [], []
-            for key, cells in zip(trials[search.query_key].to_pylist(), self.quantizer.nearest_cells(vectors, counts, probes)):
+            hits, losses, routes = [], [], self.quantizer.nearest_cells(vectors, counts, probes)
+            for key, cells in zip(trials[search.query_key].to_pylist(), routes):
                 visited, true = set(cells.tolist()), best_first[key][: search.k]
                 found = [score for cell, score in best_first[key] if cell in visited] + [-1] * search.k
                 hits += [cell in visited for cell, _ in true]

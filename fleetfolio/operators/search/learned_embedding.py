@@ -86,7 +86,9 @@ def _occupied_buckets(texts: DataFrame, n_buckets: int) -> tuple[np.ndarray, np.
             # One more bucket, before all others, counts every text.
             yield pa.record_batch({"bucket": np.append(-1, buckets), "texts": np.append(batch.num_rows, counts)})
 
-    counts = texts.mapInArrow(count_texts, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    counts = texts.mapInArrow(
+        count_texts, "bucket long, texts long"
+    ).groupBy("bucket").agg(F.sum("texts").alias("texts"))
     buckets, spread = (column.to_numpy() for column in counts.toArrow().sort_by("bucket").columns)
     return buckets[1:], np.log((1 + spread[:1]) / spread[1:])
 

@@ -41,7 +41,7 @@ def refresh_index(
 
 
 def search_library(warehouse: Warehouse, questions: DataFrame, k: int = 5, embedder: Embedder = HASHING) -> DataFrame:
-    """The nearest chunks in each question's ``folder``. Only the stored index is read, and a missing one is an error."""
+    """The nearest chunks in each question's ``folder``. Only the stored index is read; it must exist."""
     index = get_index(warehouse, CHUNK_TABLE + INDEX_SUFFIX, embedder)
     shown, folder = ("chunk_to_retrieve", "chunk_pages"), Columns("folder", "source_uri")
     search = Search("question_id", ("source_uri", "chunk_position"), k, shown, prefix=folder)

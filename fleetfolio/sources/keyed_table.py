@@ -118,7 +118,8 @@ class KeyedTable:
         return [self._write(self._current(state), state, version)]
 
     def _scan(self, state: dict, folders: list[dict], only: Column | None) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add(DELETED, "boolean").add(VERSION, "long").add(BUCKET, "integer")
+        schema = StructType.fromJson(state["schema"]).add(DELETED, "boolean").add(VERSION, "long")
+        schema = schema.add(BUCKET, "integer")
         rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder['name']}" for folder in folders])
         rows = rows if only is None else rows.where(only)
         # A limit of 0 tells the optimizer that the table is empty, so joins with it disappear.

@@ -94,7 +94,9 @@ class AwkwardTables(Random):
             "search_questions": [row | {"question": self.prose(3)} for row in self.rows("search_questions", 20)],
             "embeddings": [self.vector(number) for number in range(30)],
         }
-        asked = ["Why conditional?", "How many assets by site?", "Which tests did our assets fail?", "Count assets", "", None]
+        asked = [
+            "Why conditional?", "How many assets by site?", "Which tests did our assets fail?", "Count assets", "", None
+        ]
         tables["assistant_questions"] = [{"question_id": number, "question": text} for number, text in enumerate(asked)]
         tables["certificate_letters"] = tables["original_files"] = tables["library_files"]
         for name, rows in tables.items():

@@ -15,7 +15,9 @@ from tests.support import cover, html_table, keyed, records, reports, stated_res
 
 
 def report(number, maker, kind, status, day, threshold, result):
-    labels = {"Manufacturer": maker, "Equipment Type": kind, "Certification ID": f"C-{number}", "Weight": f"{number}.5 kg"}
+    labels = {
+        "Manufacturer": maker, "Equipment Type": kind, "Certification ID": f"C-{number}", "Weight": f"{number}.5 kg"
+    }
     labels |= {"Model Number": f"PX-{number}0", "Certification Status": status, "Report Date": day}
     labels |= {"Compliance Standards": f"PLN {number}"}
     tolerances = html_table(["Feature", "Tolerance Type", "Value"], ["Mounting Surface", "Flatness", f"±0.{number} mm"])
@@ -47,7 +49,9 @@ def test_answers_quote_the_right_report_or_say_that_there_is_none(spark, certifi
         "Morning, team! Kindly help: which tests did the ACME ELECTRIC pump fail? Cheers": [failure],
         "Which tests did the Bolt pump fail?": ["C-3", "No test is recorded as failed"],
         "What is the salt fog threshold?": ["C-4", "Threshold: 6 h"],
-        "Please, what are the GD&T tolerances for the mounting surfaces on model PX-10?": ["section Tolerances", "±0.1 mm"],
+        "Please, what are the GD&T tolerances for the mounting surfaces on model PX-10?": [
+            "section Tolerances", "±0.1 mm"
+        ],
         "Could the team help me find how heavy a Bolt fan is?": ["4.5 kg"],
         "What compliance standards does PX-30 need to meet?": ["PLN 3"],
         "Summarize the test results from the most recent pump certification": ["C-1", "Salt Fog", "Heat"],
@@ -92,7 +96,9 @@ def test_data_questions_get_the_figures_of_the_metric_model(spark, tiny_data):
             "total_maintenance_cost_usd", ["region"], maker
         ),
         "Which sites have the most overdue inspections?": ("overdue_inspections", ["facility_name"], None),
-        "Total downtime of decommissioned assets": ("total_downtime_hours", [], plain_form("operational_status") == "decommissioned"),
+        "Total downtime of decommissioned assets": (
+            "total_downtime_hours", [], plain_form("operational_status") == "decommissioned"
+        ),
         "How many Zenith Works units do we have?": ("total_assets", [], "false"),
         "Mean purchase price of Zenith Works equipment": ("avg_purchase_price_usd", [], "false"),
     }
@@ -100,7 +106,9 @@ def test_data_questions_get_the_figures_of_the_metric_model(spark, tiny_data):
     found = records(data_answers(asked(spark, [*requests, *others]), EQUIPMENT_METRICS, views))
     assert {row["question"] for row in found} == set(requests)
     for question, (measure, by, where) in requests.items():
-        expected = {row[0] if by else None: row[-1] for row in EQUIPMENT_METRICS.query(views, by, [measure], where).collect()}
+        expected = {
+            row[0] if by else None: row[-1] for row in EQUIPMENT_METRICS.query(views, by, [measure], where).collect()
+        }
         own = [row for row in found if row["question"] == question]
         assert {(row["measure"], row["dimension"]) for row in own} == {(measure, by[0] if by else "total")}
         assert {row["dimension_value"]: row["value"] for row in own} == expected
@@ -120,7 +128,9 @@ def test_mixed_questions_count_the_assets_and_quote_their_reports(spark, small_d
 
     lines = views.asset_model().where("certification_status = 'CONDITIONAL'")
     counts = keyed(lines.groupBy(F.concat("manufacturer", "equipment_type").alias("line")).count(), "line", "count")
-    failures = {row["file_path"]: row["failed_tests"] for row in stated_result("test_result_summary", small_data).to_pylist()}
+    failures = {
+        row["file_path"]: row["failed_tests"] for row in stated_result("test_result_summary", small_data).to_pylist()
+    }
     assert {row["manufacturer"] + row["equipment_type"]: row["total_assets"] for row in conditional} == counts
     assert all(row["findings"] == failures.get(row["file_path"], []) for row in conditional)
     assert conditional[0]["document_part"] == "what were the specific failures?"

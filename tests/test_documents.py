@@ -338,7 +338,9 @@ def test_an_ocr_engine_can_be_plugged_in_and_sees_each_scan_once(spark, name, co
 
 def test_tables_keep_hidden_markup_that_their_readers_skip(spark):
     hidden = "<!-- <tr><td>Weight</td><td>1 kg</td></tr> --><script>'<tr><td>x</td></tr>'</script>"
-    source = cover({"Weight": "5<!-- 0 --> kg", "Note": "1 &ohm; &leq; 2 &check;"}).replace("</tr>", f"</tr>{hidden}", 1)
+    source = cover(
+        {"Weight": "5<!-- 0 --> kg", "Note": "1 &ohm; &leq; 2 &check;"}
+    ).replace("</tr>", f"</tr>{hidden}", 1)
     document = reports(spark, {"a": page(source)})
     assert tuple(document.select("table_contents", "weight_kg").first()) == ([source], 5)
     assert [row.value for row in report_tables.cells(document).collect()] == ["Weight", "5 kg", "Note", "1 Ω ≤ 2 ✓"]
@@ -351,7 +353,11 @@ def test_letters_are_read_by_the_words_around_their_values(spark):
         (f"Regards, {long_name}", "manufacturer", long_name),
         ("We thank eDrive Systems for the sample.", "manufacturer", "eDrive Systems"),
         ("For the distributor eDrive Systems, we saw a pump made by Nova Co.", "manufacturer", "Nova Co."),
-        ("It meets QSB 4410, NVX 88A and TVK Part 9, but not PLN 14.", "compliance_standards", "QSB 4410, NVX 88A, TVK Part 9"),
+        (
+            "It meets QSB 4410, NVX 88A and TVK Part 9, but not PLN 14.",
+            "compliance_standards",
+            "QSB 4410, NVX 88A, TVK Part 9",
+        ),
         ("It may be stored at -50°C to 95°C, but works from minus 15 to 60 degrees.", "operating_temp_min_c", -15.0),
         ("The air must be no warmer than 40 °C and no colder than -30 °C.", "operating_temp_max_c", 40.0),
         ("It did not PASS all tests so our verdict is CONDITIONAL.", "certification_status", "CONDITIONAL"),

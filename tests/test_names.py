@@ -57,7 +57,9 @@ def test_suggestions_equal_brute_force(spark, monkeypatch, limit, crowd):
 
 
 def test_long_names_with_one_beginning_are_not_all_paired(spark):
-    forms = spark.range(2000).selectExpr("concat('internationalelectricalmachineryholdings', left(sha(string(id)), 14)) AS form")
+    forms = spark.range(2000).selectExpr(
+        "concat('internationalelectricalmachineryholdings', left(sha(string(id)), 14)) AS form"
+    )
     assert 2000 <= candidate_pairs(forms, forms, 1).count() < 2100
 
 

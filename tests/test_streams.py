@@ -132,13 +132,17 @@ def test_real_files_are_ingested_once_however_old(warehouse, tmp_path):
 
 def test_empty_and_hidden_files_are_ingested_once_too(warehouse, tmp_path):
     folder = tmp_path / "in é %"
-    contents = {"a.pdf": b"a", "empty.pdf": b"", "_draft.pdf": b"d", ".hid.pdf": b"h", "_old/b.pdf": b"b", "_k=v/c.pdf": b"c"}
+    contents = {
+        "a.pdf": b"a", "empty.pdf": b"", "_draft.pdf": b"d", ".hid.pdf": b"h", "_old/b.pdf": b"b", "_k=v/c.pdf": b"c"
+    }
     for name, content in (contents | {"_other.txt": b"x"}).items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     for _ in range(2):
         raw = ingest_files(warehouse, FileFolder(str(folder))).read().dropna()
-        assert keyed(raw, "file_path", "file_content") == {f"file:{folder}/{name}": data for name, data in contents.items()}
+        assert keyed(raw, "file_path", "file_content") == {
+            f"file:{folder}/{name}": data for name, data in contents.items()
+        }
 
 
 def test_an_unknown_feed_has_its_schema_discovered(spark, warehouse, tmp_path):
