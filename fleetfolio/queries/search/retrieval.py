@@ -57,7 +57,13 @@ def related_chunks(spark: SparkSession, data_dir: str, *, k: int = 3, recall: fl
 
 
 def dense_vector_neighbours(
-    spark: SparkSession, data_dir: str, *, k: int = 5, dimension: int = 64, recall: float = 0.92, score_loss: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    dimension: int = 64,
+    recall: float = 0.92,
+    score_loss: float = 0.02,
 ) -> DataFrame:
     """For every supplied vector, its nearest others with the same label.
 

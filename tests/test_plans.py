@@ -86,7 +86,8 @@ def test_documents_with_enough_splits_are_read_and_chunked_without_a_shuffle(spa
     read_table(spark, tiny_data, "report_files").repartition(cores).write.parquet(table_path(tmp_path, "report_files"))
     documents = with_test_summary(CERTIFICATE_JOB.read(read_table(spark, tmp_path, "report_files")))
     plan = executed_plan(chunk_documents(documents, "model_number", "pass_rate"))
-    assert not re.search("Exchange|Python|Arrow", plan)
+    # The plan lists the HTML entities, some of which are named after arrows.
+    assert not re.search("Exchange|Python|Arrow", re.sub(r"&\w+;", "", plan))
 
 
 @pytest.mark.parametrize("name", ["parse_failures", "test_result_summary", "chunk_reports", "embed_chunks"])
