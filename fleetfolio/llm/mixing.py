@@ -2,13 +2,15 @@
 
 A source's budget is so many whole epochs and a remainder. Its documents are put in the order of a hash, and
 the remainder is cut from the front of that order by prefix sums of their sizes. The order is split into
-ranges of the hash, each sorted and summed by itself, so a source of any size is spread over all tasks.
+ranges of the hash, so a source of any size is spread over all tasks. Prefix sums over the ranges settle all
+but the one in which the cut falls; its documents are sorted and summed, and no other text is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetfolio.llm.rows import packed, unpacked
+from fleetfolio.operators.relational import computed_once, lookup_join
 from fleetfolio.session import shuffle_partitions
 from fleetfolio.sources.scratch import stored
 
@@ -29,21 +31,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     if share < 0 or max_epochs < 1:
         raise ValueError("share must be at least 0 and max_epochs at least 1")
     range_bits = (RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
-    rows = packed(docs, size=word_count("text"), key=F.xxhash64(F.lit(seed), "doc_id", "text"), tie=F.col("doc_id"))
     # Sources are joined inside structs, where null equals null.
-    part = F.struct(F.struct("row.source").alias("origin"), F.shiftright("key", 64 - range_bits).alias("range"))
-    rows = rows.withColumn("part", part)
+    rows = packed(docs, origin=F.struct("source"), key=F.xxhash64(F.lit(seed), "doc_id", "text"))
+    rows = rows.withColumn("range", F.shiftright("key", 64 - range_bits))
+    size = word_count("row.text")
 
-    parts = stored(rows.groupBy("part").agg(F.sum("size").alias("part_size")), "mix").select("*", "part.origin")
-    sources = parts.groupBy("origin").agg(F.sum("part_size").alias("source_size"))
-    offset = _sum_before("part_size", Window.partitionBy("origin").orderBy("part.range"))
-    parts = parts.withColumn("offset", offset).join(_with_targets(sources, weights, share, max_epochs), "origin")
+    ranges = stored(rows.groupBy("origin", "range").agg(F.sum(size).alias("range_size")), "mix")
+    sources = ranges.groupBy("origin").agg(F.sum("range_size").alias("source_size"))
+    cuts = stored(_with_cuts(_with_targets(sources, weights, share, max_epochs), ranges), "cuts")
+    placed = lookup_join(rows, cuts, ["origin"], "inner")
 
-    before = F.col("offset") + _sum_before("size", Window.partitionBy("part").orderBy("key", "tie", "size"))
-    placed = rows.join(parts, "part").withColumns({"before": before, "budget": F.round("target").cast("long")})
-    whole_epochs = F.expr("size * (budget div greatest(source_size, 1))")
-    last_epoch = F.expr("least(size, greatest(budget % greatest(source_size, 1) - before, 0))")
-    return unpacked(placed, "size", "source_size", "target", taken=whole_epochs + last_epoch)
+    settled = computed_once(placed.where("range != cut.range"), "size", size)
+    settled = settled.withColumn("last_epoch", F.expr("IF(range < cut.range, size, 0)"))
+    order = Window.partitionBy("origin", "range").orderBy("key", "row.doc_id", "size")
+    left = F.col("remainder") - F.col("cut.offset") - _sum_before("size", order)
+    at_cut = computed_once(placed.where("range = cut.range"), "size", size)
+    at_cut = at_cut.withColumn("last_epoch", F.least("size", F.greatest(left, F.lit(0))))
+    return unpacked(settled.union(at_cut), "size", "source_size", "target", taken=F.expr("size * epochs + last_epoch"))
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
@@ -94,5 +98,14 @@ def _with_targets(sources: DataFrame, weights: DataFrame, share: float, max_epoc
         level, n_capped = (share * total - capped) / free_weight, n_full
 
 
+def _with_cuts(sources: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add the whole ``epochs`` of each target, its ``remainder``, and the range where that ends as ``cut``."""
+    budget, size = "bigint(round(target))", "greatest(source_size, 1)"
+    sources = sources.selectExpr("*", f"{budget} div {size} AS epochs", f"{budget} % {size} AS remainder")
+    offsets = ranges.withColumn("offset", _sum_before("range_size", Window.partitionBy("origin").orderBy("range")))
+    reached = offsets.join(sources, "origin").where("offset <= remainder")
+    return reached.groupBy(*sources.columns).agg(F.max(F.struct("range", "offset")).alias("cut"))
+
+
 def _sum_before(value: str, window: Window) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
