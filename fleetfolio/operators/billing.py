@@ -53,11 +53,12 @@ def price_periods(prices: DataFrame) -> DataFrame:
 def monthly_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Every workload's cost per month and SKU at the prices in force when the usage began.
 
-    Each usage row falls into exactly one price period, so none needs to be ranked or deduplicated.
+    A usage row falls into one price period at most, so none needs to be ranked or deduplicated. Usage
+    that falls into none, for want of a start time or a listed price, counts as unpriced.
     """
+    in_period = _during("usage_start_time", "valid_from", "valid_until")
     return (
-        lookup_join(usage, price_periods(prices), PRICED_ITEM)
-        .where(_during("usage_start_time", "valid_from", "valid_until"))
+        lookup_join(usage, price_periods(prices), PRICED_ITEM, condition=in_period)
         .groupBy(F.col(WORKLOAD).alias("workload_id"), F.trunc("usage_date", "month").alias("usage_month"), "sku_name")
         .agg(_total_quantity(), _total_cost().alias("cost_usd"), F.count_if(F.isnull("price")).alias("unpriced_rows"))
     )

@@ -11,17 +11,25 @@ FILTER_BUCKETS = 2**20
 BROADCAST_ROWS = 2**19
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise it splits oversized partitions,
     but only if both sides come straight from a shuffle and no later step relies on their layout. An
     aggregated lookup, or grouping by the join key afterwards, silently switches that off. Joining on
     one more, derived key gives the join shuffles of its own, so neither can.
+
+    A ``condition`` on the other columns is applied inside the join, so a left join keeps facts that fail it.
     """
     own_shuffle = F.hash(F.col(keys[0]).cast("string"))
     left, right = (side.withColumn("_own_shuffle", own_shuffle) for side in (facts, lookup))
-    return left.join(right, [*keys, "_own_shuffle"], how).drop("_own_shuffle")
+    if condition is None:
+        return left.join(right, [*keys, "_own_shuffle"], how).drop("_own_shuffle")
+    twins = {key: f"_lookup_{key}" for key in (*keys, "_own_shuffle")}
+    equal = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), [*equal, condition], how).drop("_own_shuffle", *twins.values())
 
 
 def likely_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

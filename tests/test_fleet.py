@@ -255,3 +255,10 @@ def test_dated_prices_with_gaps_and_overlaps(spark):
     found = billing.monthly_cost(usage, table(spark, "list_prices", prices))
     assert keyed(found, "workload_id", "cost_usd") == {str(number): cost for number, cost in expected.items()}
     assert found.where("(cost_usd = 0) != (unpriced_rows = 1)").isEmpty()
+
+
+def test_usage_without_a_start_time_or_a_listed_item_counts_as_unpriced(spark):
+    usage = table(spark, "billing_usage", [used(2), used(2) | {"usage_start_time": None}, used(2, sku="unlisted")])
+    found = billing.monthly_cost(usage, table(spark, "list_prices", [price(1, None, "3")]))
+    totals = {row.sku_name: (row.total_quantity, row.cost_usd, row.unpriced_rows) for row in found.collect()}
+    assert totals == {"S": (2, 3, 1), "unlisted": (1, 0, 1)}
