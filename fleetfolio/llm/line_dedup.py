@@ -103,10 +103,12 @@ def within_edits(one: Column, other: Column, limit: Column) -> Column:
             lambda start: F.transform(pair, lambda words: F.reverse(F.slice(words, start, F.size(words)))),
         )
 
+    def few_edits(pair: Column) -> Column:
+        all_replaceable = F.greatest(F.size(pair[0]), F.size(pair[1])) <= limit
+        return all_replaceable | (F.call_function("levenshtein", _symbols(pair[0]), _symbols(pair[1]), limit) >= 0)
+
     # What the two share at either end costs no edit, and would make up most of the quadratic work.
-    middles = let(let(F.array(one, other), without_common_start), without_common_start)
-    edits = let(middles, lambda pair: F.call_function("levenshtein", _symbols(pair[0]), _symbols(pair[1]), limit))
-    return edits >= 0
+    return let(let(let(F.array(one, other), without_common_start), without_common_start), few_edits)
 
 
 def _symbols(words: Column) -> Column:
@@ -123,17 +125,26 @@ def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession, "lines") as scratch:
         lines = scratch.store(_different_lines(texts, similar.n_longs))
         later = _similar_groups(lines, texts, similar, scratch)
-        places = lines.selectExpr("node.*", "NULL AS later").union(later.select("node.*", "node.line_no"))
-        firsts = F.array_except(F.collect_list("line_no"), F.collect_list("later")).alias("kept")
-        kept = stored(places.groupBy("doc_order", "text_hash").agg(firsts), "lines")
+        kept = stored(_first_occurrences(lines, later), "lines")
     # Hashing the short lists of line numbers spares sorting the texts.
     rows = rows.join(kept.hint("shuffle_hash"), ["doc_order", "text_hash"], "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
-    wordless = F.transform("lines", lambda line, number: F.when(~line.rlike(f"[{WORD_CHARACTERS}]"), number))
-    staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless)))
-    return rows.withColumn(
-        "staying", F.when(F.array_size("kept") == F.array_size("lines"), F.col("kept")).otherwise(staying)
+    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
+    others = F.array_except(numbers, F.coalesce("kept", F.array()))
+    going = F.filter(others, lambda number: F.col("lines")[number].rlike(f"[{WORD_CHARACTERS}]"))
+    return rows.withColumn("staying", F.array_except(numbers, going))
+
+
+def _first_occurrences(lines: DataFrame, later: DataFrame) -> DataFrame:
+    """For each text, the numbers ``kept``: those of its ``lines`` that are not among the ``later`` ones."""
+    # Bit masks are far cheaper to aggregate than lists. A line that comes from both tables cancels out.
+    places = lines.select("node.*").union(later.select("node.*"))
+    masks = places.groupBy("doc_order", "text_hash", F.expr("line_no - line_no % 64 AS first")).agg(
+        F.expr("bit_xor(shiftleft(1L, line_no % 64)) AS mask")
     )
+    bits = F.filter(F.sequence(F.lit(0), F.length(F.bin("mask")) - 1), lambda bit: F.getbit("mask", bit) == 1)
+    numbered = masks.where("mask != 0").withColumn("numbers", F.transform(bits, lambda bit: F.col("first") + bit))
+    return numbered.groupBy("doc_order", "text_hash").agg(F.flatten(F.collect_list("numbers")).alias("kept"))
 
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
     assert keyed(dedup_lines(documents(spark, texts(range(len(lines))).items())), "doc_id", "text") == texts(firsts)
 
 
+def test_lines_keep_their_order_in_a_text_with_hundreds_of_them(spark):
+    lines = [f"line{number}" for number in range(200)]
+    texts = {1: "\n".join(lines[::5]), 2: "\n".join(lines + lines)}
+    rest = [line for number, line in enumerate(lines) if number % 5]
+    assert keyed(dedup_lines(documents(spark, texts.items())), "doc_id", "text") == {1: texts[1], 2: "\n".join(rest)}
+
+
 def test_odd_rows(spark):
     long = random_words(random.Random(4), 50_000)
     cases = [
