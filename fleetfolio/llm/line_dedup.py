@@ -6,7 +6,6 @@ similarity bears that out. Of each connected group, the first occurrence stays.
 """
 
 import math
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +21,8 @@ from fleetfolio.operators.relational import broadcast_if_few, computed_once, loo
 from fleetfolio.sources.scratch import Scratch, stored
 
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+# The letters and digits of Latin-1. Listed one by one, they are matched by a table instead of by their categories.
+COMMON_CHARACTERS = "".join(filter(str.isalnum, map(chr, range(256))))
 LAST_ID = 2**63 - 1
 # Where a line occurs, in the order that decides which occurrence is the first.
 PLACE = ("doc_order", "text_hash", "line_no")
@@ -82,15 +83,13 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: in
     return unpacked(rows.where(F.isnotnull("kept") | ~has_words), text=_rebuilt_text())
 
 
-def normalised(line: Column | str) -> Column:
-    """The lower-cased runs of letters and digits of a line, with one space between them."""
-    # Matching phrases, with a short cut for plain letters, costs half of what matching single words does.
-    phrases = F.regexp_extract_all(F.lower(line), F.lit(f"(?:[{WORD_CHARACTERS}][{string.ascii_lowercase} ]*)++"), 0)
-
-    def tidy(text: Column) -> Column:
-        return F.rtrim(F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text))
-
-    return let(F.array_join(phrases, " "), tidy)
+def normalised(lines: DataFrame) -> DataFrame:
+    """Each ``line`` as its lower-cased runs of letters and digits with one space between them, if it has any."""
+    # Matching phrases, with a short cut for common letters, costs under half of what matching single words does.
+    phrases = F.regexp_extract_all(F.lower("line"), F.lit(f"(?:[{WORD_CHARACTERS}][{COMMON_CHARACTERS} ]*)++"), 0)
+    worded = computed_once(lines, "line", F.array_join(phrases, " ")).where("line != ''")
+    single_spaced = F.when(F.col("line").contains("  "), F.regexp_replace("line", "  +", " ")).otherwise(F.col("line"))
+    return worded.withColumn("line", F.rtrim(single_spaced))
 
 
 def within_edits(one: Column, other: Column, limit: Column) -> Column:
@@ -154,7 +153,7 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
 
 def _different_lines(texts: DataFrame, n_longs: int) -> DataFrame:
     """For each different normalised line: its first place as ``node``, ``n_words`` and ``fingerprint``."""
-    lines = computed_once(_numbered_lines(texts), "line", normalised("line")).where("line != ''")
+    lines = normalised(_numbered_lines(texts))
     digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
     firsts = lines.select(*digest, "node", "line").groupBy("digest_0", "digest_1")
     firsts = firsts.agg(F.min("node").alias("node"), F.split(F.first("line"), " ").alias("words"))
@@ -202,7 +201,7 @@ def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``words`` of each ``node``. Only the lines concerned are normalised again."""
     concerned = texts.join(broadcast_if_few(candidates.select("node.doc_order")), "doc_order", "left_semi")
     found = _numbered_lines(concerned).join(broadcast_if_few(candidates), "node")
-    return found.select(*candidates.columns, normalised("line").alias("words")).distinct()
+    return normalised(found).select(*candidates.columns, F.col("line").alias("words")).distinct()
 
 
 def _rebuilt_text() -> Column:

@@ -1,9 +1,10 @@
 import math
 import random
 
+import regex
 from pyspark.sql import functions as F
 
-from fleetfolio.llm.line_dedup import dedup_lines, within_edits
+from fleetfolio.llm.line_dedup import dedup_lines, normalised, within_edits
 from fleetfolio.llm.simhash import BITS, BLOCK_BITS, with_simhash
 from tests.llm.support import assert_untouched, documents, edited, least_reachable, plan_as_if, random_words
 from tests.support import keyed, records
@@ -24,6 +25,14 @@ def fingerprints(spark, lines, n_longs):
     return [sum(long << BITS * place for place, long in enumerate(found[number])) for number in range(len(lines))]
 
 
+def test_normalised_lines_are_their_lower_cased_words(spark):
+    chance, alphabet = random.Random(1), [*map(chr, range(256)), *"Жж語\u0301\u2003", *" " * 40]
+    lines = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(500)]
+    words = [regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()) for line in lines]
+    found = normalised(documents(spark, enumerate([*lines, None]), "number long, line string"))
+    assert keyed(found, "number", "line") == {number: " ".join(own) for number, own in enumerate(words) if own}
+
+
 def test_simhash_is_the_majority_vote_at_every_lane_width(spark):
     sizes = [0, 1, 2, 9, 127, 128, 16_383, 16_384, 40_000]
     ballots = spark.range(max(sizes)).select(F.xxhash64(F.xxhash64(F.col("id").cast("string")))).toArrow()[0].to_numpy()
