@@ -13,6 +13,7 @@ from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.queries.inputs import fleet_views
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.sources.tables import read_table, table_path
+from fleetfolio.sources.warehouse import Warehouse
 from tests.support import executed_plan
 
 QUERIES = named_queries()
@@ -102,3 +103,15 @@ def test_plain_and_distinct_measures_share_one_stored_source(spark, tiny_data, n
 
 def test_a_sync_is_reported_without_comparing_the_index_again(spark, tiny_data):
     assert "FullOuter" not in executed_plan(QUERIES["index_sync"](spark, tiny_data))
+
+
+def test_a_refresh_builds_the_maintenance_view_on_the_stored_asset_view(spark, tiny_data, monkeypatch):
+    published, replace_all = {}, Warehouse.replace_all
+
+    def recording(warehouse, tables):
+        published.update(tables)
+        return replace_all(warehouse, tables)
+
+    monkeypatch.setattr(Warehouse, "replace_all", recording)
+    QUERIES["equipment_refresh"](spark, tiny_data)
+    assert executed_plan(published["maintenance_view"]).count("FileScan") == 2
