@@ -20,10 +20,11 @@ from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.sources.files import FileFolder
+from fleetfolio.sources.keyed_table import KeyedTable
 from fleetfolio.sources.schemas import FEEDS, SCHEMAS
 from fleetfolio.sources.tables import read_table, stream_table, table_path
 from fleetfolio.streaming.documents import append_chunks
-from fleetfolio.streaming.fleet import high_risk_alerts
+from fleetfolio.streaming.fleet import high_risk_alerts, weekly_maintenance
 from fleetfolio.streaming.ingest import ingest_feed, ingest_files
 from fleetfolio.streaming.upserts import feed_index
 from tests.support import (
@@ -226,3 +227,20 @@ def test_a_running_alert_stream_picks_up_a_new_order(spark, warehouse, tmp_path)
     land(tmp_path, "work_orders", [{"work_order_id": "W", "asset_id": "A", "status": "Open"}] * 2)
     stop_when(query, lambda: alerts.read().count() > 0)
     assert keyed(alerts.read(), "work_order_id", "certification_id") == {"W": "C"}
+
+
+def test_the_batches_of_a_run_share_one_asset_lookup(spark, warehouse, tiny_data, monkeypatch):
+    inventory = read_table(spark, tiny_data, "equipment_inventory")
+    live = weekly_maintenance(warehouse, stream_table(spark, tiny_data, "work_orders"), inventory)
+    one_order = spark.createDataFrame([("AST-000000001", None, 1, 0, 0)], live.stream.schema)
+    created, create = [], KeyedTable.create
+
+    def recording(table, rows, keys):
+        created.append(keys)
+        return create(table, rows, keys)
+
+    monkeypatch.setattr(KeyedTable, "create", recording)
+    for batch in range(2):
+        live.write(one_order, batch)
+    assert created == [["asset_id"]]
+    assert [row.work_orders for row in live.read().collect()] == [2]
