@@ -1,23 +1,23 @@
 """Remove lines that repeat across a corpus, exactly or with small edits, using built-in functions only.
 
-Lines are normalised, and equal ones are reduced to their first occurrence before anything else. Each
-different line gets a SimHash. Lines that agree in one block of it are candidates, and link if their edit
-similarity bears that out. Of each connected group, the first occurrence stays.
+Lines are normalised, and equal ones are reduced to their first occurrence before anything else. Similar lines
+always share a segment of words, so only lines that do are candidates. These are first compared with the leaders of
+their SimHash blocks and segments, which gathers crowds of near copies cheaply, and then with every line of another
+group that shares a segment. Lines link by edit similarity alone. Of each connected group, the first occurrence stays.
 """
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.arrays import let
-from fleetfolio.llm.buckets import main_leaders, pairs_across_groups, with_heads, with_leaders
+from fleetfolio.llm.buckets import pairs_across_groups
 from fleetfolio.llm.rows import packed, unpacked
-from fleetfolio.llm.simhash import BITS, block_keys, with_simhash
+from fleetfolio.llm.simhash import block_keys, with_simhash
+from fleetfolio.llm.word_segments import aligned, allowed_edits, shared_segments
 from fleetfolio.operators.components import connected_components
-from fleetfolio.operators.relational import broadcast_if_few, computed_once, lookup_join
+from fleetfolio.operators.relational import broadcast_if_few, computed_once, likely_in, lookup_join
 from fleetfolio.sources.scratch import Scratch, stored
 
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
@@ -30,7 +30,7 @@ PLACE = ("doc_order", "text_hash", "line_no")
 
 @dataclass(frozen=True)
 class Similarity:
-    """When the lines ``one`` and ``other`` link, each a struct of ``n_words``, ``fingerprint`` and ``words``."""
+    """When the lines ``one`` and ``other`` link, each a struct of ``n_words`` and ``words``."""
 
     least: float
     blocks: int
@@ -43,30 +43,21 @@ class Similarity:
     def n_longs(self) -> int:
         return self.blocks // 2
 
-    def near(self, differing: Column | Sequence[Column]) -> Column:
-        """Whether no more bits differ than is expected of two word sets whose cosine is the least similarity."""
-        expected = BITS * self.n_longs * math.acos(self.least) / math.pi
-        return sum(F.bit_count(differing[long]) for long in range(self.n_longs)) <= expected
-
-    def plausible(self) -> Column:
-        """What can be told without the words."""
-        differing = [F.expr(f"one.fingerprint[{long}] ^ other.fingerprint[{long}]") for long in range(self.n_longs)]
-        return self.near(differing) & (F.expr("greatest(abs(one.n_words - other.n_words), 1)") <= self._edits())
-
     def within_edits(self) -> Column:
-        return within_edits(F.split("one.words", " "), F.split("other.words", " "), self._edits())
-
-    def _edits(self) -> Column:
-        return (F.greatest("one.n_words", "other.n_words") * (1 - self.least) + 1e-9).cast("int")
+        one, other = F.split("one.words", " "), F.split("other.words", " ")
+        edits = allowed_edits(F.greatest("one.n_words", "other.n_words"), self.least)
+        # Each surplus word takes an edit, and so does each that the other line lacks. Both are cheap to count.
+        possible = (F.expr("abs(one.n_words - other.n_words)") <= edits) & (F.size(F.array_except(one, other)) <= edits)
+        return possible & within_edits(one, other, edits)
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number as ``n_lines_removed``.
 
     Lines end at ``\\n`` and are compared as their lower-cased runs of letters and digits. Edit similarity is
-    one minus the share of the longer line's words that must be inserted, deleted or replaced. The SimHash
-    has an even number of ``blocks`` of 28 bits. Lines that differ in fewer bits than that are always
-    compared, and others if a block happens to agree; more blocks find more, at a proportional cost.
+    one minus the share of the longer line's words that must be inserted, deleted or replaced. All pairs with
+    ``min_similarity`` or more link. The SimHash has an even number of ``blocks`` of 28 bits; they decide
+    which pairs are tried first, and never the result.
 
     The first occurrence is the one with the least ``doc_id`` (null last), then the earliest in its text.
     Lines without a letter or digit always stay, a null text stays null, and a text that loses every line
@@ -122,8 +113,8 @@ def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
     rows = packed(docs, doc_order=doc_order, text_hash=F.xxhash64("text"))
     texts = rows.select("doc_order", "text_hash", "row.text")
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store(_different_lines(texts, similar.n_longs))
-        later = _similar_groups(lines, texts, similar, scratch)
+        lines = scratch.store(_different_lines(texts))
+        later = _later_places(lines, _similar_groups(lines.drop("place"), similar, scratch), scratch)
         kept = stored(_first_occurrences(lines, later), "lines")
     # Hashing the short lists of line numbers spares sorting the texts.
     rows = rows.join(kept.hint("shuffle_hash"), ["doc_order", "text_hash"], "left")
@@ -137,7 +128,7 @@ def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
 def _first_occurrences(lines: DataFrame, later: DataFrame) -> DataFrame:
     """For each text, the numbers ``kept``: those of its ``lines`` that are not among the ``later`` ones."""
     # Bit masks are far cheaper to aggregate than lists. A line that comes from both tables cancels out.
-    places = lines.select("node.*").union(later.select("node.*"))
+    places = lines.select("place.*").union(later.select("place.*"))
     masks = places.groupBy("doc_order", "text_hash", F.expr("line_no - line_no % 64 AS first")).agg(
         F.expr("bit_xor(shiftleft(1L, line_no % 64)) AS mask")
     )
@@ -148,60 +139,63 @@ def _first_occurrences(lines: DataFrame, later: DataFrame) -> DataFrame:
 
 def _numbered_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_order", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(F.struct(*PLACE).alias("node"), "line")
+    return lines.select(F.struct(*PLACE).alias("place"), "line")
 
 
-def _different_lines(texts: DataFrame, n_longs: int) -> DataFrame:
-    """For each different normalised line: its first place as ``node``, ``n_words`` and ``fingerprint``."""
+def _different_lines(texts: DataFrame) -> DataFrame:
+    """For each different normalised line: a number as ``node``, its first ``place``, ``words`` and ``n_words``."""
     lines = normalised(_numbered_lines(texts))
     digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
-    firsts = lines.select(*digest, "node", "line").groupBy("digest_0", "digest_1")
-    firsts = firsts.agg(F.min("node").alias("node"), F.split(F.first("line"), " ").alias("words"))
-    sized = firsts.select("digest_0", "digest_1", "node.*", F.size("words").alias("n_words"), "words")
-    return with_simhash(sized, "words", n_longs).select(F.struct(*PLACE).alias("node"), "n_words", "fingerprint")
-
+    firsts = lines.select(*digest, "place", "line").groupBy("digest_0", "digest_1")
+    firsts = firsts.agg(F.min("place").alias("place"), F.first("line").alias("words"))
+    n_words = F.size(F.split("words", " ")).alias("n_words")
+    return firsts.select(F.monotonically_increasing_id().alias("node"), "place", "words", n_words)
 
-def _similar_groups(lines: DataFrame, texts: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that is linked to an earlier line, with the first of its group as ``component``."""
-    postings = scratch.store(_shared_blocks(lines, similar, scratch))
-    led = scratch.store(main_leaders(with_leaders(postings), "n_words", "fingerprint"))
-    candidates = scratch.store(_with_words(led, texts))
 
-    def with_line(pairs: DataFrame, end: str) -> DataFrame:
-        whole = candidates.select(F.col("node").alias(f"{end}_node"), F.struct("*").alias(end))
-        return lookup_join(pairs, whole, [f"{end}_node"], "inner")
+def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that is linked to a lesser one, with the least of its group as ``component``."""
+    segments = shared_segments(lines, similar.least, scratch)
+    concerned = scratch.store(segments.select("node").distinct())
+    candidates = scratch.store(lines.join(broadcast_if_few(concerned), "node", "left_semi"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        verified = with_line(pairs, "other").where(similar.plausible() & similar.within_edits())
-        return scratch.store(verified.selectExpr("one.node AS one", "other_node AS other"))
-
-    followed = links(candidates.where("node != leader").selectExpr("struct(*) AS one", "leader AS other_node"))
-    member = "struct(node, n_words, fingerprint) AS member"
-    members = scratch.store(with_heads(postings, followed).selectExpr("bucket", member, "nvl(head, node) AS group"))
-    pairs = pairs_across_groups(members).where(similar.plausible())
-    remaining = scratch.store(pairs.selectExpr("one.node AS one_node", "other.node AS other_node").distinct())
-    return connected_components(followed.union(links(with_line(broadcast_if_few(remaining), "one"))))
-
-
-def _shared_blocks(lines: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
-    """A row for each block that a line has in common with others, as ``bucket``, with the line's ``typicality``."""
-    postings = lines.withColumn("bucket", F.explode(block_keys(F.col("fingerprint"), similar.n_longs)))
-    # Nearly all keys occur once. Counting the bare keys first spares shuffling the rest of their rows.
-    shared = scratch.store(postings.groupBy("bucket").count().where("count > 1"))
-    postings = postings.join(broadcast_if_few(shared), "bucket")
-
-    # Most of the others are shared by chance, by two lines whose fingerprints are far apart.
-    twosome = Window.partitionBy("bucket", F.expr("IF(count = 2, 0, hash(node))"))
-    apart = F.array(*[F.bit_xor(F.col("fingerprint")[long]).over(twosome) for long in range(similar.n_longs)])
-    postings = postings.withColumn("apart", apart).where((F.col("count") > 2) | similar.near(F.col("apart")))
-    return postings.withColumn("typicality", F.sum("count").over(Window.partitionBy("node"))).drop("apart", "count")
-
-
-def _with_words(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of each ``node``. Only the lines concerned are normalised again."""
-    concerned = texts.join(broadcast_if_few(candidates.select("node.doc_order")), "doc_order", "left_semi")
-    found = _numbered_lines(concerned).join(broadcast_if_few(candidates), "node")
-    return normalised(found).select(*candidates.columns, F.col("line").alias("words")).distinct()
+        pairs = scratch.store(pairs.toDF("one_node", "other_node").distinct())
+        worded = pairs
+        for end in ("one", "other"):
+            whole = candidates.select(F.col("node").alias(f"{end}_node"), F.struct("n_words", "words").alias(end))
+            worded = lookup_join(worded, likely_in(whole, pairs, f"{end}_node"), [f"{end}_node"], "inner")
+        return scratch.store(worded.where(similar.within_edits()).select("one_node", "other_node"))
+
+    blocks = scratch.store(_blocks(candidates, similar.n_longs))
+    groups = connected_components(links(_followers(blocks).union(_followers(segments))))
+    member = F.struct(*segments.drop("bucket").columns).alias("member")
+    members = segments.join(broadcast_if_few(groups), "node", "left")
+    members = members.select("bucket", member, F.expr("nvl(component, node) AS group"))
+    mixed = scratch.store(members.groupBy("bucket").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed"))
+    members = scratch.store(members.join(broadcast_if_few(mixed), "bucket", "left_semi"))
+    pairs = pairs_across_groups(members).where(aligned(similar.least))
+    return connected_components(groups.union(links(pairs.select("one.node", "other.node"))))
+
+
+def _blocks(lines: DataFrame, n_longs: int) -> DataFrame:
+    """A row for each ``node`` and each block of its SimHash, as ``bucket``."""
+    prints = with_simhash(lines.select("node", F.split("words", " ").alias("words")), "words", n_longs)
+    return prints.select("node", F.explode(block_keys(F.col("fingerprint"), n_longs)).alias("bucket"))
+
+
+def _followers(postings: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``leader`` of its largest ``bucket``, which is the least node there."""
+    buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+    led = lookup_join(postings.select("node", "bucket"), buckets.where("size > 1"), ["bucket"], "inner")
+    return led.where("node != leader").groupBy("node").agg(F.max_by("leader", "size").alias("leader"))
+
+
+def _later_places(lines: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``place`` of each line that is not the first of its group."""
+    members = scratch.store(groups.union(groups.select("component", "component").distinct()))
+    placed = scratch.store(lines.join(broadcast_if_few(members), "node").select("component", "place"))
+    firsts = placed.groupBy("component").agg(F.min("place").alias("first_place"))
+    return lookup_join(placed, firsts, ["component"], "inner").where("place != first_place").select("place")
 
 
 def _rebuilt_text() -> Column:

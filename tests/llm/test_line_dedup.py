@@ -1,11 +1,11 @@
-import math
 import random
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from fleetfolio.llm.line_dedup import dedup_lines, normalised, within_edits
-from fleetfolio.llm.simhash import BITS, BLOCK_BITS, with_simhash
+from fleetfolio.llm.simhash import BITS, with_simhash
 from tests.llm.support import assert_untouched, documents, edited, least_reachable, plan_as_if, random_words
 from tests.support import keyed, records
 
@@ -58,13 +58,9 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
     lines += [chain := edited(chance, chain, 1) for _ in range(40)]
     lines += [chance.sample(base, len(base)) for _ in range(5)] + [random_words(chance, 30) for _ in range(30)]
     chance.shuffle(lines)
-    prints = fingerprints(spark, lines, 3)
 
     def linked(one, other):
-        apart, longer = prints[one] ^ prints[other], max(len(lines[one]), len(lines[other]))
-        shares_block = any((apart >> start) % 2**BLOCK_BITS == 0 for start in range(0, 3 * BITS, BLOCK_BITS))
-        near = shares_block and apart.bit_count() <= 3 * BITS * math.acos(0.8) / math.pi
-        return near and 5 * edit_distance(lines[one], lines[other]) <= longer
+        return 5 * edit_distance(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
 
     firsts = set(least_reachable(range(len(lines)), linked).values())
     assert 36 < len(firsts) < 90
@@ -77,6 +73,27 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
     assert keyed(dedup_lines(documents(spark, texts(range(len(lines))).items())), "doc_id", "text") == texts(firsts)
 
 
+@pytest.mark.parametrize("percent", [40, 80, 90])
+def test_every_pair_at_the_least_similarity_links(spark, percent):
+    chance, lines = random.Random(percent), []
+    for length in [*range(1, 27), 30, 40, 55]:
+        for vocabulary in (4, 100_000):
+            base, limit = random_words(chance, length, vocabulary), length * (100 - percent) // 100
+            spread = {place * length // limit for place in range(limit)}
+            lines += [base, edited(chance, base, limit), edited(chance, base, limit + 1), base[limit:]]
+            lines.append([word for place, word in enumerate(base) if place not in spread])
+    lines = [line for line in chance.sample(lines, len(lines)) if line]
+
+    def linked(one, other):
+        longer = max(len(lines[one]), len(lines[other]))
+        overlap = not set(lines[one]).isdisjoint(lines[other])
+        return overlap and 100 * edit_distance(lines[one], lines[other]) <= (100 - percent) * longer
+
+    firsts = set(least_reachable(range(len(lines)), linked).values())
+    found = dedup_lines(documents(spark, enumerate(map(" ".join, lines))), percent / 100)
+    assert {doc_id for doc_id, text in keyed(found, "doc_id", "text").items() if text} == firsts
+
+
 def test_lines_keep_their_order_in_a_text_with_hundreds_of_them(spark):
     lines = [f"line{number}" for number in range(200)]
     texts = {1: "\n".join(lines[::5]), 2: "\n".join(lines + lines)}
