@@ -10,8 +10,8 @@ import corpus_pipeline
 from fleetfolio.llm import queries
 from fleetfolio.sources.scratch import stored
 from fleetfolio.sources.tables import table_path
-from tests.llm.support import assert_untouched, documents
-from tests.support import assert_same_rows, duckdb_over, land, records
+from tests.llm.support import assert_untouched, documents, random_words
+from tests.support import assert_same_rows, duckdb_over, keyed, land, records
 
 STATED = {
     queries.near_duplicate_groups: queries.NEAR_DUPLICATE_GROUPS_SQL,
@@ -64,3 +64,15 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tiny_data):
     assert sum(len(row["text"].split()) for row in mixed) == 9 * 120
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
     assert_untouched(mixed)
+
+
+def test_line_stage_removes_the_edited_lines_of_near_copies(spark, tiny_data):
+    chance, texts, expected = random.Random(12), {}, {}
+    for doc_id, step in enumerate([5, 7, 10, 20]):
+        # One word in every ``step`` is replaced, which gives similarities from 0.8 to 0.95.
+        lines = [random_words(chance, step * count) for count in (1, 2, 3, 4, 8, 20)]
+        copies = [[word if place % step else f"new{word}" for place, word in enumerate(line)] for line in lines]
+        texts[doc_id] = expected[doc_id] = "\n".join(map(" ".join, lines))
+        texts[10 + doc_id] = "\n".join(map(" ".join, [lines[0], *copies]))
+    found = corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts.items()), tiny_data)
+    assert keyed(found, "doc_id", "text") == expected
