@@ -3,7 +3,7 @@
 The first pass classifies each block by itself, from its length, link density and stop-word density. The second
 lets the blocks that this leaves ambiguous inherit from their nearest decided neighbours. What the markup says
 outright is used as well: blocks that it calls menus, adverts and the like are set aside, and the edges of an
-article count as good neighbours.
+article count as good neighbours. An article only speaks for the blocks inside it, never against the others.
 """
 
 import re
@@ -61,13 +61,19 @@ class BlockRules:
 
     def classify(self, page: Page) -> Iterator[tuple[Block, float, str, bool]]:
         """Each block with its stop-word density, its class after the first pass, and whether it is main text."""
-        aside, in_article = _set_aside(page)
+        furniture, article, article_leads = _markup_hints(page)
         densities = [self._stop_density(block.text) for block in page.blocks]
         classes = [
-            ASIDE if block.element in aside else self._first_pass(block, density, in_article)
+            ASIDE if block.element in furniture else self._first_pass(block, density, block.element in article)
             for block, density in zip(page.blocks, densities)
         ]
-        return zip(page.blocks, densities, classes, _second_pass(page.blocks, classes, in_article))
+        # Blocks inherit only from neighbours on their own side of an article's edge.
+        inside = [label if block.element in article else ASIDE for block, label in zip(page.blocks, classes)]
+        outside = [ASIDE if block.element in article else label for block, label in zip(page.blocks, classes)]
+        if not article_leads and GOOD not in outside:
+            outside = _with_seed(page.blocks, outside)
+        verdicts = zip(_second_pass(page.blocks, inside, True), _second_pass(page.blocks, outside, False))
+        return zip(page.blocks, densities, classes, map(any, verdicts))
 
     def _stop_density(self, text: str) -> float:
         words = text.lower().split()
@@ -86,8 +92,6 @@ class BlockRules:
 
 
 def _second_pass(blocks: list[Block], classes: list[str], in_article: bool) -> Iterator[bool]:
-    if not in_article and GOOD not in classes:
-        classes = _with_seed(blocks, classes)
     joints = [block.joint for block in blocks]
     before = _nearest_decided(zip(blocks, classes, joints), in_article)
     after = list(_nearest_decided(zip(blocks[::-1], classes[::-1], [0, *joints[::-1]]), in_article))[::-1]
@@ -129,8 +133,8 @@ def _inherits(block: Block, before: Neighbour, after: Neighbour, in_article: boo
     return in_same_container or (tag in HEADINGS and after.good and after.adjoining)
 
 
-def _set_aside(page: Page) -> tuple[set[Element], bool]:
-    """The elements that the markup rules out, and whether all the others lie in a marked article."""
+def _markup_hints(page: Page) -> tuple[set[Element], set[Element], bool]:
+    """The elements that the markup rules out, those in a marked article, and whether these have most of the rest."""
     prose = [0, *accumulate(len(block.text) * (1 - block.link_density) for block in page.blocks)]
     titles = [0, *accumulate(block.element.block_tag == "h1" for block in page.blocks)]
 
@@ -151,11 +155,15 @@ def _set_aside(page: Page) -> tuple[set[Element], bool]:
         if inherited or (_is_furniture(element) and not wraps_page(element)):
             furniture.add(element)
 
+    remaining = [block for block in page.blocks if block.element not in furniture]
+    weights = [len(block.text) * (1 - block.link_density) for block in remaining]
     for name in ("article", "main"):
         marked = [e for e in page.elements if e.end > e.first and e not in furniture and _is_named(e, name, whole=True)]
-        if len(marked) == 1 or any(has_title(element) or share(element) > 0.25 for element in marked):
-            return set(page.elements) - (_with_descendants(page, marked) - furniture), True
-    return furniture, False
+        inside = _with_descendants(page, marked) - furniture
+        held = sum(weight for block, weight in zip(remaining, weights) if block.element in inside) / (sum(weights) or 1)
+        if (len(marked) == 1 and held > 0.25) or any(has_title(e) or share(e) > 0.25 for e in marked):
+            return furniture, inside, held > 0.5
+    return furniture, set(), False
 
 
 def _with_descendants(page: Page, roots: list[Element]) -> set[Element]:

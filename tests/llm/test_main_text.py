@@ -36,6 +36,15 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_blocks(page) == EXPECTED
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_marked_teaser_does_not_displace_the_story(tag):
+    assert main_blocks(f"{MENU}<div>{STORY}</div><{tag}><p>Read on</p></{tag}>") == EXPECTED
+    titled = f"<{tag}><h1>Valves</h1><p>{CHATTER}</{tag}>"
+    assert main_blocks(f"{MENU}<div>{STORY}</div>{titled}") == [*EXPECTED, "Valves", CHATTER]
+    foreign = "泵已经修好了。" * 20
+    assert foreign in main_blocks(f"<div><p>{foreign}</div><{tag}><h1>Valves</h1></{tag}>")
+
+
 def test_short_blocks_are_left_to_the_second_pass():
     judged = list(BlockRules().classify(Page(f"<div>Menu{MENU}</div><div><p>{PROSE}<p>So.<p>{PROSE}</div>")))
     expected = [
