@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetfolio.llm.alignment import aligned_length
 from fleetfolio.llm.batches import bounded_slices, byte_lengths
 from fleetfolio.llm.prefix_hashes import PrefixHashes
 from fleetfolio.llm.rows import whole_text
@@ -66,8 +67,9 @@ def common_extensions(text: Column | str, other: Column | str, places: Column |
 def compare_texts(text: Column | str, other: Column | str) -> Column:
     """A struct of ``fingerprint``, ``other_fingerprint``, ``common_prefix``, ``common_suffix`` and ``likeness``.
 
-    The suffix is sought in what follows the prefix. Likeness is the share of the longer text that the two
-    make up: 1 just for equal texts, empty ones included, and 0 for texts that differ at both ends.
+    The suffix is sought in what follows the prefix. Likeness is the share of the longer text that the two make
+    up together with the common runs between them, where the comparison resumes after every difference. Such a run
+    has at least eight code points, or down to two in a narrow gap. It is 1 just for equal texts, empty ones included.
     """
 
     def compare(hashes: PrefixHashes) -> Iterator[tuple]:
@@ -75,7 +77,9 @@ def compare_texts(text: Column | str, other: Column | str) -> Column:
         shorter, longer = np.sort(ends - starts, axis=0)
         prefix = hashes.extensions(*starts, shorter)
         suffix = hashes.extensions(*ends, shorter - prefix, backward=True)
-        likeness = np.where(longer, (prefix + suffix) / np.maximum(longer, 1), 1.0)
+        middles = [map(range, first.tolist(), last.tolist()) for first, last in zip(starts + prefix, ends - suffix)]
+        between = [aligned_length(hashes, one, other) for one, other in zip(*middles)]
+        likeness = np.where(longer, (prefix + between + suffix) / np.maximum(longer, 1), 1.0)
         return zip(*map(hashes.fingerprints, starts, ends), prefix.tolist(), suffix.tolist(), likeness.tolist())
 
     return _over_hashes(compare, COMPARISON, [text, other])

@@ -35,6 +35,12 @@ class PrefixHashes:
         to_front = self._powers[:, -1 - starts] * self._lowest_power % PRIMES
         return (self._sums[:, ends] - self._sums[:, starts]) % PRIMES * to_front % PRIMES
 
+    def sliding(self, stretch: range, width: int) -> np.ndarray:
+        """A 32-bit hash of each span of ``width`` in the stretch, which can be compared among these texts only."""
+        sums = self._sums[0, stretch.start : stretch.stop + 1]
+        to_end = self._powers[0, ::-1][stretch.start : stretch.stop + 1 - width]
+        return (sums[width:] - sums[:-width]) % PRIMES[0] * to_end % PRIMES[0]
+
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> list[str]:
         """The hashes of each span as 24 hexadecimal digits."""
         return [column.tobytes().hex() for column in self.hashes(starts, ends).T.astype(">u4")]

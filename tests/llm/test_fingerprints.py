@@ -50,3 +50,19 @@ def test_comparisons(spark):
         assert [found.common_prefix, found.common_suffix, found.likeness] == expected
         assert (found.fingerprint == found.other_fingerprint) == (found.likeness == 1)
     assert pairs.limit(0).select(compare_texts("text", "other")).collect() == []
+
+
+def test_likeness_counts_what_lies_between_scattered_edits(spark):
+    chance = random.Random(8)
+    text, unrelated = ("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé😀 ", k=5000)) for _ in range(2))
+    cases = [
+        (f"X{text[1:-1]}X", 4998 / 5000),
+        ("".join(letter if place % 10 else "X" for place, letter in enumerate(text)), 0.9),
+        (f"X{text[:1000]}{'X' * 700}{text[1000:3000]}{text[3400:]}X", 4600 / 5302),
+        (f"{text[:100]}X{text[101:104]}X{text[105:]}", 4998 / 5000),
+        (text[2500:] + text[:2500], 0.5),
+        (f"X{unrelated}X", 0.0),
+    ]
+    pairs = spark.createDataFrame([(text, other) for other, _ in cases], "text string, other string")
+    found = pairs.select(compare_texts("text", "other")["likeness"], compare_texts("other", "text")["likeness"])
+    assert list(map(tuple, found.collect())) == [(likeness, likeness) for _, likeness in cases]
