@@ -11,15 +11,15 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetfolio.llm.batches import bounded_slices, byte_lengths, offsets_of, split_words
+from fleetfolio.llm.batches import Words, bounded_slices, byte_lengths, offsets_of, split_words
 from fleetfolio.llm.phrases import Phrases, PostingLists
 from fleetfolio.llm.rows import document_key, whole_text
-from fleetfolio.session import new_work_folder
-from fleetfolio.sources.scratch import stored_at
+from fleetfolio.operators.relational import lookup_join
+from fleetfolio.sources.scratch import Scratch, stored, stored_at
 
 # All ASCII characters but letters and digits separate words.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -36,6 +36,15 @@ POSTINGS = pa.schema(
         "documents": pa.list_(pa.struct({"key": KEY, "n_words": pa.int64()})),
     }
 )
+# The items of a search are indexed in the same way, in blocks.
+ITEM_POSTINGS = pa.schema(
+    {
+        "block": pa.int64(),
+        "term": pa.string(),
+        "item_positions": pa.list_(pa.int32()),
+        "items": pa.list_(pa.struct({"key": pa.string(), "n_words": pa.int64()})),
+    }
+)
 MATCHES = pa.schema({"key": KEY, "item_id": pa.string(), "start": pa.int64(), "end": pa.int64(), "exact": pa.bool_()})
 
 
@@ -55,7 +64,7 @@ class PositionalIndex:
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in bounded_slices(byte_lengths(batch["text"]), segment_bytes):
-                    yield from _segment_rows(batch[part])
+                    yield from _segment_rows(batch[part], POSTINGS)
 
         rows = docs.select(F.monotonically_increasing_id().alias("row_no"), document_key().alias("key"), "text")
         return cls(stored_at(rows.mapInArrow(segments, from_arrow_schema(POSTINGS)), path))
@@ -76,66 +85,59 @@ class PositionalIndex:
         The words must come in order, with at most ``slop`` others among them. Gives the document's ``key``,
         ``item_id`` as text, the word numbers ``start`` and ``end`` (exclusive), and whether the match is
         ``exact``, that is, without other words. Overlapping matches of one item and kind are merged.
-        Items without words match nothing. Any number of items is taken, ``block_bytes`` of them at a time.
+        Items without words match nothing. The executors index any number of items, in blocks of ``block_bytes``.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be at least 1 and slop at least 0")
-        spark = items.sparkSession
-        folder, paths = new_work_folder(spark, "matches"), []
-        for block in _item_blocks(items, block_bytes):
-            paths.append(f"{folder}/{len(paths)}")
-            self._store_matches(block, window, slop, paths[-1])
-        return spark.read.schema(from_arrow_schema(MATCHES)).parquet(*paths)
-
-    def _store_matches(self, block: list[Row], window: int, slop: int, path: str) -> None:
-        spark = self.postings.sparkSession
-        item_ids, texts = (pa.array(column, pa.string()) for column in zip(*block))
-        words = split_words(texts, SEPARATORS)
-        terms = pa.table({"term": words.vocabulary, "code": np.arange(len(words.vocabulary))})
-        shared = spark.sparkContext.broadcast((item_ids, *Phrases.of(words, window)))
-
-        def search_segment(rows: pa.Table) -> pa.Table:
-            names, *phrases = shared.value
-            return _matches(rows, names, Phrases(*phrases), slop)
-
-        known = self.postings.join(F.broadcast(spark.createDataFrame(terms)), "term", "left")
-        segments = known.where("code IS NOT NULL OR term IS NULL").drop("term").groupBy("segment")
-        stored_at(segments.applyInArrow(search_segment, from_arrow_schema(MATCHES)), path)
-        shared.destroy()
 
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in bounded_slices(batch["size"].to_numpy(), block_bytes):
+                    yield from _segment_rows(batch[part], ITEM_POSTINGS)
 
-def _segment_rows(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def search_segment(rows: pa.Table) -> pa.Table:
+            return _matches(rows, window, slop)
+
+        texts = items.select(F.col("item_id").cast("string").alias("key"), whole_text("text").alias("text"))
+        size = ROW_BYTES + F.zeroifnull(F.octet_length("key")) + F.octet_length("text")
+        with Scratch(items.sparkSession, "items") as scratch:
+            texts = scratch.store(texts.withColumn("size", size)).withColumn("row_no", F.monotonically_increasing_id())
+            # No word is empty, so the empty term brings each segment's documents and each block's items together.
+            wanted = texts.mapInArrow(blocks, from_arrow_schema(ITEM_POSTINGS)).fillna({"term": ""})
+            few = texts.agg(F.zeroifnull(F.sum("size"))).first()[0] <= block_bytes
+            postings = self.postings.fillna({"term": ""})
+            met = lookup_join(postings, F.broadcast(wanted) if few else wanted, ["term"], "inner")
+            groups = met.drop("term").groupBy("segment", "block")
+            return stored(groups.applyInArrow(search_segment, from_arrow_schema(MATCHES)), "matches")
+
+
+def _segment_rows(docs: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The postings of one segment, named by the number of its first row, and then its row of documents."""
     words = split_words(docs["text"], SEPARATORS)
     segment, n_terms = docs["row_no"][0], len(words.vocabulary)
     by_term = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes)))
     lists = pa.ListArray.from_arrays(offsets_of(np.bincount(words.codes)), by_term.astype(np.int32))
-    yield pa.record_batch([pa.repeat(segment, n_terms), words.vocabulary, lists, pa.nulls(n_terms)], schema=POSTINGS)
+    yield pa.record_batch([pa.repeat(segment, n_terms), words.vocabulary, lists, pa.nulls(n_terms)], schema=schema)
 
     documents = pa.StructArray.from_arrays([docs["key"], np.diff(words.starts)], ["key", "n_words"])
     listed = pa.ListArray.from_arrays([0, len(documents)], documents)
-    yield pa.record_batch([[segment], [None], [words.starts], listed], schema=POSTINGS)
-
-
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in lists that end with the item that takes them to ``block_bytes``."""
-    block, size = [], 0
-    for item in items.select(F.col("item_id").cast("string"), whole_text("text")).toLocalIterator():
-        block.append(item)
-        size += ROW_BYTES + sum(len((value or "").encode()) for value in item)
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _matches(rows: pa.Table, item_ids: pa.Array, phrases: Phrases, slop: int) -> pa.Table:
-    """Search one segment, given the lists of the items' terms and its row of documents."""
-    rows = rows.sort_by("code")
-    terms, directory = rows[:-1], rows[-1:]
-    starts = directory["positions"][0].values.to_numpy()
-    lists = PostingLists(terms["code"].to_numpy(), terms["positions"].combine_chunks(), phrases.n_terms, starts)
+    yield pa.record_batch([[segment], [None], [words.starts], listed], schema=schema)
+
+
+def _item_words(positions: pa.ListArray, starts: np.ndarray) -> Words:
+    """The items' words, coded by the number of their list of ``positions``. All those without one get a last code."""
+    codes = np.full(starts[-1], len(positions), np.int32)
+    codes[positions.flatten().to_numpy()] = np.repeat(np.arange(len(positions)), positions.value_lengths().to_numpy())
+    return Words(pa.nulls(len(positions) + 1), codes, starts)
+
+
+def _matches(rows: pa.Table, window: int, slop: int) -> pa.Table:
+    """Search one segment for one block, given the lists of their common terms and the row of documents and items."""
+    terms, directory = rows.filter(rows["documents"].is_null()), rows.filter(rows["documents"].is_valid())
+    starts, item_starts = (directory[name][0].values.to_numpy() for name in ("positions", "item_positions"))
+    item_ids = directory["items"][0].values.field("key")
+    phrases = Phrases.of(_item_words(terms["item_positions"].combine_chunks(), item_starts), window)
+    lists = PostingLists(np.arange(len(terms)), terms["positions"].combine_chunks(), phrases.n_terms, starts)
     item, exact, start, end = phrases.matches(lists, slop)
     document = lists.document_at(start)
     keys = directory["documents"][0].values.field("key").take(document)

@@ -60,6 +60,23 @@ def test_matches_tell_exact_from_near_and_never_cross_documents(spark, tmp_path)
     assert sorted(map(tuple, found)) == [(1, "9", 1, 5, True), (2, "9", 0, 4, False)]
 
 
+def test_more_blocks_of_items_take_no_more_jobs(spark, tmp_path):
+    rows = [(number, f"a{number} b{number} c") for number in range(30)]
+    index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"))
+    items, context = documents(spark, [*rows, (30, "never seen"), (31, None)], ITEMS), spark.sparkContext
+
+    def n_jobs(block_bytes):
+        context.setLocalProperty("spark.jobGroup.id", f"search-{block_bytes}")
+        try:
+            found = index.search(items, block_bytes=block_bytes).select("key.doc_id", "item_id").collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(map(tuple, found)) == [(number, str(number)) for number in range(30)]
+        return len(context.statusTracker().getJobIdsForGroup(f"search-{block_bytes}"))
+
+    assert n_jobs(block_bytes=1) <= n_jobs(block_bytes=1000) + 1
+
+
 @pytest.mark.parametrize(("items", "n_kept"), [([(1, "the answer")], 3), ([(1, None)], 5), ([], 5)])
 def test_each_row_is_dropped_for_its_own_text(spark, items, n_kept):
     rows = [(1, "The answer!"), (1, "clean"), (None, "so the answer is"), (None, "clean too"), (2, None)]
