@@ -1,4 +1,7 @@
+from hashlib import sha256
+
 from fleetfolio.llm.credentials import scan_credentials
+from fleetfolio.llm.queries import credential_report
 from tests.llm.support import documents
 
 # All credentials in this file are made up for the test.
@@ -45,3 +48,17 @@ def test_rows_are_judged_apart_whatever_their_ids(spark):
     rows = [(1, ACCESS), (1, f"{' ' * 30}{RANDOM}"), (2, HEX), (2, HEX), (None, HEX), (None, "clean")]
     found = [(doc_id, len(findings)) for doc_id, findings in scan_credentials(documents(spark, rows)).collect()]
     assert sorted(found, key=str) == [(1, 0), (1, 1), (2, 1), (2, 1), (None, 0), (None, 1)]
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        (f'😀 Token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        (f"{HEX}api_key:{ACCESS}", (1, 1, 1), "hex:0:33,assign:32:60,access:40:60", ""),
+        ("secret=abcdef user=al", (1, 0, 0), "assign:0:13", ",login:19:21"),
+    ]
+    documents(spark, enumerate(case[0] for case in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, credential_report(spark, str(tmp_path)).collect())) == [
+        (number, *counts, sha256(base.encode()).hexdigest(), base + added)
+        for number, (_, counts, base, added) in enumerate(cases)
+    ]
