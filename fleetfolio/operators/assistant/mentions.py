@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetfolio.functions.text import words
 from fleetfolio.operators.assistant.wording import ORDINARY_WORDS
 from fleetfolio.operators.fleet.names import close_forms, plain_form
-from fleetfolio.operators.relational import computed_once, lookup_join
+from fleetfolio.operators.relational import computed_once, likely_in, lookup_join
 from fleetfolio.sources.scratch import stored
 
 MAX_TYPOS = 2
@@ -55,6 +55,10 @@ def selected_rows(selections: DataFrame, rows: DataFrame, columns: Sequence[str]
     keys = F.array(F.lit(EVERYTHING), *[F.concat(F.lit(f"{column}:"), plain_form(column)) for column in columns])
     offered = computed_once(rows, "_keys", F.array_compact(keys)).withColumn("_key", F.explode("_keys"))
     wanted = selections.withColumn("_key", F.explode(F.coalesce(F.get("named", 0), F.array(F.lit(EVERYTHING)))))
+    if on:
+        # Few combinations of a name with further values are wanted, so most rows need not be shuffled.
+        offered, sought = (side.withColumn("_sought", F.xxhash64("_key", *on)) for side in (offered, wanted))
+        offered = likely_in(offered, sought, "_sought").drop("_sought")
     joined = lookup_join(offered, wanted, ["_key", *on], "inner")
     return joined.where(F.forall("named", lambda name: F.arrays_overlap(name, "_keys"))).drop("_key", "_keys")
 

@@ -101,18 +101,18 @@ def _explanations(asked: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _quotations(asked: DataFrame, reports: DataFrame, min_overlap: float, shown: list[str]) -> DataFrame:
-    """Statements are scored once per different set of the questions' terms that they have, of which there are few."""
+    """A question meets only the statements that are about what it names and have one of its rarest terms."""
     asked = stored(
         asked.select("question", "named", _topic(), F.col("skeleton").rlike(wording.LATEST).alias("latest")), "topics"
     )
-    request = ["named", "topic", "latest"]
-    requests = asked.select(*request).distinct()
     sought = asked.select(F.explode("topic").alias("term")).select(_bucket("term")).distinct()
     buckets = [bucket for (bucket,) in sought.collect()]
     statements = _statements(reports).withColumn("terms", F.filter("terms", lambda term: _bucket(term).isin(buckets)))
     statements = stored(statements, "statements").where(F.size("terms") > 0)
 
-    evidence = selected_rows(_overlaps(requests, statements, min_overlap), statements, NAMES, on=["terms"])
+    asked = stored(_with_weights(asked, statements), "weighed-topics")
+    request = ["named", "weights", "latest"]
+    evidence = _evidence(asked.select(*request).distinct(), statements, min_overlap)
     report = [*request, "file_path", *NAMES, "report_date"]
     statement = F.struct("element", "position", "text", "page", "section")
     passages = evidence.groupBy(*report, "overlap", "in_table").agg(
@@ -126,25 +126,41 @@ def _quotations(asked: DataFrame, reports: DataFrame, min_overlap: float, shown:
     return lookup_join(asked, _best_report(quotes, request, merit, shown), request, "inner").drop(*request)
 
 
-def _overlaps(requests: DataFrame, statements: DataFrame, min_overlap: float) -> DataFrame:
-    """Each request with the sets of ``terms`` that cover enough of its topic, and that ``overlap``."""
-    sets = stored(
-        statements.groupBy("terms").agg(F.count("*").alias("count"), F.max("in_table").alias("in_table")), "terms"
-    )
-    postings = sets.withColumn("term", F.explode("terms"))
-    weight = F.log1p(statements.count() / F.sum("count")).alias("weight")
+def _with_weights(asked: DataFrame, statements: DataFrame) -> DataFrame:
+    """Replace ``topic`` by ``weights``: each ``term`` that counts, with its ``weight``, the commonest first."""
+    weight = F.log1p(statements.count() / F.count("*")).alias("weight")
+    postings = statements.select(F.explode("terms").alias("term"), "in_table")
     rarities = postings.groupBy("term").agg(weight, F.max("in_table").alias("is_fact"))
 
     # Where equipment is named and a printed fact asked for, words that only some prose has are beside the point.
-    topics = requests.select("topic", (F.size("named") > 0).alias("has_name")).distinct()
-    own = Window.partitionBy("topic", "has_name")
-    sought = topics.withColumn("term", F.explode("topic")).join(rarities, "term")
-    sought = sought.withColumn("asks_fact", F.max("is_fact").over(own)).where("is_fact OR NOT (asks_fact AND has_name)")
-    sought = sought.withColumn("share", F.col("weight") / F.sum("weight").over(own))
-    scored = lookup_join(postings, sought, ["term"], "inner").groupBy("topic", "has_name", "terms")
-    scored = scored.agg(F.round(F.sum("share"), 6).alias("overlap"), F.count("*").alias("n_shared"))
-    enough = scored.where((F.col("overlap") >= min_overlap) & (F.col("has_name") | (F.col("n_shared") > 1)))
-    return requests.withColumn("has_name", F.size("named") > 0).join(enough, ["topic", "has_name"])
+    asked, topic = asked.withColumn("has_name", F.size("named") > 0), ["topic", "has_name"]
+    sought = asked.select(*topic).distinct().withColumn("term", F.explode("topic")).join(rarities, "term")
+    sought = sought.withColumn("asks_fact", F.max("is_fact").over(Window.partitionBy(*topic)))
+    counting = sought.where("is_fact OR NOT (asks_fact AND has_name)").groupBy(*topic)
+    weights = counting.agg(F.sort_array(F.collect_list(F.struct("weight", "term"))).alias("weights"))
+    return lookup_join(asked, weights, topic, "inner").drop(*topic)
+
+
+def _evidence(requests: DataFrame, statements: DataFrame, min_overlap: float) -> DataFrame:
+    """Each request with the statements on what it names that cover enough of its terms, and that ``overlap``.
+
+    The two meet under the rarest term that they share. A term cannot be that one if it falls short of
+    ``min_overlap`` even together with all the commoner ones, so common terms take no part in the join.
+    """
+
+    def total(terms: Column | str) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda weight, term: weight + term["weight"])
+
+    def share(terms: Column | str) -> Column:
+        return F.round(total(terms) / total("weights"), 6)
+
+    leads = requests.select("*", F.posexplode("weights.term").alias("rarity", "term"))
+    leads = leads.where(share(F.slice("weights", 1, F.col("rarity") + 1)) >= min_overlap).drop("rarity")
+    met = selected_rows(stored(leads, "leads"), statements.withColumn("term", F.explode("terms")), NAMES, on=["term"])
+    met = computed_once(met, "shared", F.filter("weights", lambda sought: F.array_contains("terms", sought["term"])))
+    scored = met.where(F.try_element_at("shared.term", F.lit(-1)) == F.col("term"))
+    scored = scored.where("size(named) > 0 OR size(shared) > 1").withColumn("overlap", share("shared"))
+    return scored.where(F.col("overlap") >= min_overlap)
 
 
 def _statements(reports: DataFrame) -> DataFrame:

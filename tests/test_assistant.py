@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fleetfolio.operators.assistant import mentions, report_questions
 from fleetfolio.operators.assistant.fleet_questions import data_answers, mixed_answers
 from fleetfolio.operators.assistant.report_questions import NONE_CONDITIONAL, conditional_explanations, quoted_answers
 from fleetfolio.operators.fleet.measures import EQUIPMENT_METRICS
@@ -66,6 +67,22 @@ def test_answers_quote_the_right_report_or_say_that_there_is_none(spark, certifi
     assert (found[0]["matching_reports"], found[3]["matching_reports"]) == (2, 4)
 
 
+def test_questions_do_not_multiply_with_the_wordings_of_other_reports(spark, monkeypatch):
+    sizes = []
+
+    def counting(selections, *arguments, **options):
+        sizes.append(selections.count())
+        return mentions.selected_rows(selections, *arguments, **options)
+
+    monkeypatch.setattr(report_questions, "selected_rows", counting)
+    numbers = range(101, 131)
+    sources = {f"r{n}": report(n, "Bolt", "Pump", "PASS", "2025-01-01", "12 h", "PASS") for n in numbers}
+    questions = [text for n in numbers for text in (f"What is the flatness of PX-{n}0?", f"Is any flatness {n}?")]
+    found = keyed(quoted_answers(reports(spark, sources), asked(spark, questions)), "question_id", "certification_id")
+    assert found == dict(enumerate(f"C-{n}" for n in numbers for _ in range(2)))
+    assert max(sizes) <= 2 * len(questions)
+
+
 def test_every_conditional_report_on_what_is_named_is_explained(spark, certificates):
     questions = [
         "What caused the conditional certs for Acme Eletric?",
