@@ -1,9 +1,10 @@
 """Remove lines that repeat across a corpus, exactly or with small edits, using built-in functions only.
 
 Lines are normalised, and equal ones are reduced to their first occurrence before anything else. Similar lines
-always share a segment of words, so only lines that do are candidates. These are first compared with the leaders of
-their SimHash blocks and segments, which gathers crowds of near copies cheaply, and then with every line of another
-group that shares a segment. Lines link by edit similarity alone. Of each connected group, the first occurrence stays.
+always share a segment of words, so only lines that do are candidates. Those that share many are first compared with
+the leaders of their SimHash blocks and segments, which gathers crowds of near copies cheaply. Then all candidate pairs
+that still lie in different groups are compared. Lines link by edit similarity alone. Of each connected group, the
+first occurrence stays.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.arrays import let
-from fleetfolio.llm.buckets import pairs_across_groups
 from fleetfolio.llm.rows import packed, unpacked
 from fleetfolio.llm.simhash import block_keys, with_simhash
-from fleetfolio.llm.word_segments import aligned, allowed_edits, shared_segments
+from fleetfolio.llm.word_segments import allowed_edits, segmented, shared_segments
 from fleetfolio.operators.components import connected_components
 from fleetfolio.operators.relational import broadcast_if_few, computed_once, likely_in, lookup_join
 from fleetfolio.sources.scratch import Scratch, stored
@@ -30,7 +30,7 @@ PLACE = ("doc_order", "text_hash", "line_no")
 
 @dataclass(frozen=True)
 class Similarity:
-    """When the lines ``one`` and ``other`` link, each a struct of ``n_words`` and ``words``."""
+    """When the lines ``one`` and ``other`` link, each a struct of ``n_words`` and the array ``words``."""
 
     least: float
     blocks: int
@@ -44,7 +44,7 @@ class Similarity:
         return self.blocks // 2
 
     def within_edits(self) -> Column:
-        one, other = F.split("one.words", " "), F.split("other.words", " ")
+        one, other = F.col("one.words"), F.col("other.words")
         edits = allowed_edits(F.greatest("one.n_words", "other.n_words"), self.least)
         # Each surplus word takes an edit, and so does each that the other line lacks. Both are cheap to count.
         possible = (F.expr("abs(one.n_words - other.n_words)") <= edits) & (F.size(F.array_except(one, other)) <= edits)
@@ -113,7 +113,7 @@ def _with_staying_lines(docs: DataFrame, similar: Similarity) -> DataFrame:
     rows = packed(docs, doc_order=doc_order, text_hash=F.xxhash64("text"))
     texts = rows.select("doc_order", "text_hash", "row.text")
     with Scratch(docs.sparkSession, "lines") as scratch:
-        lines = scratch.store(_different_lines(texts))
+        lines = scratch.store(segmented(_different_lines(texts), similar.least))
         later = _later_places(lines, _similar_groups(lines.drop("place"), similar, scratch), scratch)
         kept = stored(_first_occurrences(lines, later), "lines")
     # Hashing the short lists of line numbers spares sorting the texts.
@@ -143,43 +143,43 @@ def _numbered_lines(texts: DataFrame) -> DataFrame:
 
 
 def _different_lines(texts: DataFrame) -> DataFrame:
-    """For each different normalised line: a number as ``node``, its first ``place``, ``words`` and ``n_words``."""
+    """For each different normalised line: a number as ``node``, its first ``place``, and its ``words``."""
     lines = normalised(_numbered_lines(texts))
     digest = [F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in range(2)]
     firsts = lines.select(*digest, "place", "line").groupBy("digest_0", "digest_1")
     firsts = firsts.agg(F.min("place").alias("place"), F.first("line").alias("words"))
-    n_words = F.size(F.split("words", " ")).alias("n_words")
-    return firsts.select(F.monotonically_increasing_id().alias("node"), "place", "words", n_words)
+    return firsts.select(F.monotonically_increasing_id().alias("node"), "place", "words")
 
 
 def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
     """Each ``node`` that is linked to a lesser one, with the least of its group as ``component``."""
-    segments = shared_segments(lines, similar.least, scratch)
-    concerned = scratch.store(segments.select("node").distinct())
-    candidates = scratch.store(lines.join(broadcast_if_few(concerned), "node", "left_semi"))
+    matches = shared_segments(lines, similar.least, scratch)
 
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = scratch.store(pairs.toDF("one_node", "other_node").distinct())
-        worded = pairs
+    def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        return scratch.store(likely_in(rows, nodes, "node").join(broadcast_if_few(nodes), "node", "left_semi"))
+
+    def links(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+        worded = pairs.toDF("one_node", "other_node")
         for end in ("one", "other"):
             whole = candidates.select(F.col("node").alias(f"{end}_node"), F.struct("n_words", "words").alias(end))
-            worded = lookup_join(worded, likely_in(whole, pairs, f"{end}_node"), [f"{end}_node"], "inner")
+            worded = lookup_join(worded, whole, [f"{end}_node"], "inner")
         return scratch.store(worded.where(similar.within_edits()).select("one_node", "other_node"))
 
-    blocks = scratch.store(_blocks(candidates, similar.n_longs))
-    groups = connected_components(links(_followers(blocks).union(_followers(segments))))
-    member = F.struct(*segments.drop("bucket").columns).alias("member")
-    members = segments.join(broadcast_if_few(groups), "node", "left")
-    members = members.select("bucket", member, F.expr("nvl(component, node) AS group"))
-    mixed = scratch.store(members.groupBy("bucket").agg(F.expr("min(group) < max(group) AS mixed")).where("mixed"))
-    members = scratch.store(members.join(broadcast_if_few(mixed), "bucket", "left_semi"))
-    pairs = pairs_across_groups(members).where(aligned(similar.least))
-    return connected_components(groups.union(links(pairs.select("one.node", "other.node"))))
+    lines = lines.select("node", "n_words", "words")
+    likely = scratch.store(matches.likely_copies())
+    copies = among(lines, likely)
+    blocks = scratch.store(_blocks(copies, similar.n_longs))
+    followers = _followers(blocks).union(_followers(among(matches.segments.select("node", "bucket"), likely)))
+    groups = connected_components(links(scratch.store(followers.distinct()), copies))
+
+    pairs = scratch.store(matches.pairs_across(groups, scratch))
+    ends = scratch.store(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
+    return connected_components(groups.union(links(pairs, among(lines, ends))))
 
 
 def _blocks(lines: DataFrame, n_longs: int) -> DataFrame:
     """A row for each ``node`` and each block of its SimHash, as ``bucket``."""
-    prints = with_simhash(lines.select("node", F.split("words", " ").alias("words")), "words", n_longs)
+    prints = with_simhash(lines.select("node", "words"), "words", n_longs)
     return prints.select("node", F.explode(block_keys(F.col("fingerprint"), n_longs)).alias("bucket"))
 
 

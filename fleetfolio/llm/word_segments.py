@@ -1,20 +1,73 @@
 """Find every pair of lines that could be within some word edits, by the pigeonhole principle (Li et al., 2011).
 
-A line that allows ``k`` edits is cut into ``k + 1`` segments. An edit spoils one at most, so any similar line that
-is no longer has one of them among its windows of consecutive words, at nearly the same place.
+A line that allows ``k`` edits offers ``k + 1`` segments. An edit spoils one at most, so any similar line that is
+no longer has one of them among its windows of consecutive words, at nearly the same place.
+
+Pairs that share a common phrase by chance grow with the square of the corpus. Three rules hold them back, and none
+loses a similar pair. A line with segments to spare leaves out those of the shortest words, which are the commonest.
+A long line offers one segment more, so that two must be found. And lines meet only if their sketches are close.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.relational import lookup_join
+from fleetfolio.operators.relational import broadcast_if_few, computed_once, lookup_join, union_all
 from fleetfolio.sources.scratch import Scratch
 
 # Narrower segments lose no pair, and this many words are rare enough.
 WIDEST_SEGMENT = 8
-# Windows are counted and sifted by the front of their hash. A collision only lets a needless window through.
+# Windows are joined by the front of their hash. A collision only lets a needless window through.
 KEY_BITS = 39
-FILTER_MASKS = 2**20
+# The code of a word is its hash, followed by so many bits of its length.
+LENGTH_BITS = 4
+LONGEST_WORD = 2**LENGTH_BITS - 1
+# The windows take several times the space of their text, so those of a large corpus are shuffled a share at a time.
+MOST_PASSES = 4
+WORDS_PER_PASS = 2**21
+
+
+@dataclass(frozen=True)
+class Matches:
+    """The ``segments`` that a line within reach has as a window, and those ``windows``.
+
+    Each has a row per ``bucket`` of equal words and line: the line's ``node``, ``n_words`` and ``sketch``, and the
+    ``count`` of those words in it, with their ``first`` and ``last`` start.
+    """
+
+    segments: DataFrame
+    windows: DataFrame
+    least: float
+
+    def likely_copies(self) -> DataFrame:
+        """Each ``node`` of which about a third of the segments or more recur."""
+        counted = self.segments.groupBy("node", "n_words").agg(F.sum("count").alias("count"))
+        return counted.where(3 * F.col("count") > allowed_edits(F.col("n_words"), self.least)).select("node")
+
+    def pairs_across(self, groups: DataFrame, scratch: Scratch) -> DataFrame:
+        """Once each, the pairs of nodes that may be similar and do not have the same ``component`` in ``groups``.
+
+        The largest group of a bucket never meets itself in the join, so a crowd of near copies costs linear time.
+        """
+        groups = broadcast_if_few(groups)
+        segments, windows = (
+            side.join(groups, "node", "left").withColumn("group", F.nvl("component", "node")).drop("component")
+            for side in (self.segments, self.windows)
+        )
+        sizes = segments.groupBy("bucket", "group").count()
+        largest = scratch.store(sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest")))
+        segments, windows = (lookup_join(side, largest, ["bucket"], "inner") for side in (segments, windows))
+        longer = segments.selectExpr("bucket", "group = largest AS in_largest", "struct(*) AS longer")
+        visited = "explode(IF(group = largest, array(false), array(false, true))) AS in_largest"
+        shorter = windows.selectExpr("bucket", visited, "struct(*) AS shorter")
+
+        pairs = lookup_join(shorter, longer, ["bucket", "in_largest"], "inner")
+        pairs = pairs.where(F.expr("longer.group != shorter.group") & _within_reach(self.least, "first", "last"))
+        ends = [F.col(f"{end}.node").alias(end) for end in ("longer", "shorter")]
+        pairs = pairs.groupBy(*ends, _n_needed(F.col("longer.n_words"), self.least).alias("needed"))
+        return pairs.agg(F.sum("longer.count").alias("found")).where("found >= needed").select("longer", "shorter")
 
 
 def allowed_edits(n_words: Column, least: float) -> Column:
@@ -22,69 +75,128 @@ def allowed_edits(n_words: Column, least: float) -> Column:
     return (n_words * (1 - least) + 1e-9).cast("int")
 
 
-def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> DataFrame:
-    """A row for each ``node`` and each recurring segment, as ``bucket``, that its ``words`` contain.
+def segmented(lines: DataFrame, least: float) -> DataFrame:
+    """Replace the space-separated ``words`` by their codes, and add ``n_words`` and what ``shared_segments`` needs.
 
-    It has ``n_words``, and the first and last start of those words as a window and as a segment of this line.
+    That is the ``starts`` of a line's segments, the ``widths`` of its windows, and a ``sketch`` in which each word
+    flips one bit.
     """
-    windows = _windows(lines, least).withColumn("key", F.shiftrightunsigned("bucket", 64 - KEY_BITS))
-    # Nearly all windows occur once. Counting the bare keys first spares shuffling the rest of their rows.
-    key = F.shiftright("tagged", 1)
-    tagged = windows.selectExpr("2 * key + int(is_segment) AS tagged").repartition(key)
-    counted = tagged.groupBy(key.alias("key")).agg(F.expr("count(*) AS count"), F.expr("max(tagged & 1) AS tag"))
-    shared = scratch.store(counted.where("count > 1 AND tag = 1").select("key"))
-
-    found = lookup_join(_sifted(windows, shared), shared, ["key"], "inner")
-    places = found.groupBy("bucket", "node", "n_words").agg(
-        F.expr("min(start) AS first_window"),
-        F.expr("max(start) AS last_window"),
-        F.expr("min(IF(is_segment, start, NULL)) AS first_segment"),
-        F.expr("max(IF(is_segment, start, NULL)) AS last_segment"),
-    )
-    return scratch.store(places)
-
-
-def aligned(least: float) -> Column:
-    """Whether, of the rows ``one`` and ``other`` of a bucket, the longer has a segment within reach in the shorter."""
-
-    def reaches(longer: Column, shorter: Column) -> Column:
-        # Moving a segment by d words takes |d| edits before it and |surplus - d| after it.
-        edits, surplus = allowed_edits(longer["n_words"], least), longer["n_words"] - shorter["n_words"]
-        return (
-            surplus.between(0, edits)
-            & (2 * (longer["last_segment"] - shorter["first_window"]) >= surplus - edits)
-            & (2 * (longer["first_segment"] - shorter["last_window"]) <= surplus + edits)
-        )
 
-    return reaches(F.col("one"), F.col("other")) | reaches(F.col("other"), F.col("one"))
+    def code(word: Column) -> Column:
+        return F.shiftleft(F.hash(word), LENGTH_BITS).bitwiseOR(F.least(F.octet_length(word), F.lit(LONGEST_WORD)))
 
+    def flipped(sketch: Column, word: Column) -> Column:
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), F.shiftright(word, LENGTH_BITS)))
 
-def _windows(lines: DataFrame, least: float) -> DataFrame:
-    """Each line's windows, as wide as the segments of any line that it could be the shorter partner of."""
-    n_words, start, width = F.col("n_words"), F.col("start"), F.col("width")
+    coded = computed_once(lines, "words", F.transform(F.split("words", " "), code))
+    sketch = F.aggregate("words", F.expr("0L"), flipped)
+    counted = coded.withColumn("n_words", F.size("words"))
+    return counted.withColumns({"starts": _segment_starts(least), "widths": _window_widths(least), "sketch": sketch})
+
+
+def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches:
+    """Match the segments and windows of stored ``segmented`` lines. Semi-joins do so without listing any pairs."""
+    meet = F.expr("longer.bucket = shorter.bucket AND longer.node != shorter.node") & _within_reach(least)
+
+    def per_line(runs: DataFrame, is_segment: bool) -> DataFrame:
+        places = [F.count("*").alias("count"), F.min("start").alias("first"), F.max("start").alias("last")]
+        return runs.groupBy("bucket", "node", "n_words", "sketch").agg(*places, F.lit(is_segment).alias("is_segment"))
+
+    n_passes = min(math.ceil((lines.agg(F.sum("n_words")).first()[0] or 1) / WORDS_PER_PASS), MOST_PASSES)
+    sides, parts = (_segments(lines, least), _windows(lines, least)), []
+    for number in range(n_passes):
+        segments, windows = (side.where(F.col("bucket") % n_passes == number) for side in sides)
+        # Hashing the fewer rows spares sorting the others. Both joins read the same shuffle of the segments.
+        windows = windows.alias("shorter").join(segments.alias("longer").hint("shuffle_hash"), meet, "left_semi")
+        windows = windows.repartition("bucket")
+        segments = segments.alias("longer").join(windows.alias("shorter").hint("shuffle_hash"), meet, "left_semi")
+        parts.append(scratch.store(per_line(segments, True).union(per_line(windows, False))))
+    found = union_all(parts)
+    return Matches(found.where("is_segment"), found.where("NOT is_segment"), least)
+
+
+def _within_reach(least: float, first: str = "start", last: str = "start") -> Column:
+    """Whether the segment ``longer`` can be the window ``shorter`` after the edits that its line allows.
+
+    Each starts somewhere from its column ``first`` to its column ``last``, or anywhere if those are null.
+    """
+    edits, surplus = allowed_edits(F.col("longer.n_words"), least), F.expr("longer.n_words - shorter.n_words")
+    # Moving a segment by d words takes |d| edits before it and |surplus - d| after it.
+    most, fewest = F.expr(f"longer.{last} - shorter.{first}"), F.expr(f"longer.{first} - shorter.{last}")
+    aligned = F.coalesce((2 * most >= surplus - edits) & (2 * fewest <= surplus + edits), F.lit(True))
+    # Deleting a surplus word flips one bit of the sketch, and any other edit two at most.
+    alike = F.expr("bit_count(longer.sketch ^ shorter.sketch)") <= 2 * edits - surplus
+    return surplus.between(0, edits) & aligned & alike
 
-    def segment_width(length: Column) -> Column:
-        return F.least((length / (allowed_edits(length, least) + 1)).cast("int"), F.lit(WIDEST_SEGMENT))
 
+def _widest(least: float) -> int:
+    """The width of the segments of a long line."""
+    return max(width for width in range(1, WIDEST_SEGMENT + 1) if width == 1 or width * (1 - least) < 1 - 1e-6)
+
+
+def _segment_width(n_words: Column, least: float) -> Column:
+    return F.least((n_words / (allowed_edits(n_words, least) + 1)).cast("int"), F.lit(_widest(least)))
+
+
+def _n_pieces(n_words: Column, least: float) -> Column:
+    """Among how many segments a line can choose."""
+    return (n_words / _segment_width(n_words, least)).cast("int")
+
+
+def _n_needed(n_words: Column, least: float) -> Column:
+    """How many more segments a line offers than its edits can spoil."""
+    return F.when(_n_pieces(n_words, least) - allowed_edits(n_words, least) > 2, 2).otherwise(1)
+
+
+def _segment_starts(least: float) -> Column:
+    n_words = F.col("n_words")
+    edits, width = allowed_edits(n_words, least), _segment_width(n_words, least)
+
+    def ranked(start: Column) -> Column:
+        lengths = [F.get("words", start + offset).bitwiseAND(LONGEST_WORD) for offset in range(_widest(least))]
+        # With the start in its lower half, one number sorts far faster than a struct does.
+        return F.shiftleft(F.zeroifnull(sum(lengths[1:], lengths[0])).cast("long"), 32).bitwiseOR(start)
+
+    pieces = F.sort_array(F.transform(F.sequence(F.lit(0), n_words - width, width), ranked))
+    n_offered = edits + _n_needed(n_words, least)
+    starts = F.transform(F.slice(pieces, -n_offered, n_offered), lambda piece: piece.bitwiseAND(2**32 - 1).cast("int"))
+    return F.when(edits > 0, starts)
+
+
+def _window_widths(least: float) -> Column:
+    """The widths of the segments of any line that this one could be the shorter partner of."""
+    n_words, widest = F.col("n_words"), _widest(least)
     # A partner can be over twice as long only at similarities where all segments are single words.
     lengths = F.sequence(n_words, (n_words / max(least, 0.5)).cast("int") + 1)
     partners = F.filter(lengths, lambda length: allowed_edits(length, least) >= F.greatest(length - n_words, F.lit(1)))
-    widths = F.explode(F.array_distinct(F.transform(partners, segment_width)))
-    windows = lines.withColumn("words", F.split("words", " ")).withColumn("width", widths)
-    windows = windows.withColumn("start", F.explode(F.sequence(F.lit(0), n_words - width)))
-    on_grid = (start % width == 0) & (start <= allowed_edits(n_words, least) * width)
-    return windows.select(
-        "node",
-        "n_words",
-        "start",
-        F.xxhash64(F.slice("words", start + 1, width)).alias("bucket"),
-        (on_grid & (width == segment_width(n_words))).alias("is_segment"),
-    )
-
-
-def _sifted(windows: DataFrame, shared: DataFrame) -> DataFrame:
-    """All windows whose ``key`` is ``shared``, and some others, found by a broadcast bit set of bounded size."""
-    slot, bit = F.expr(f"shiftright(key, 6) % {FILTER_MASKS}"), "shiftleft(1L, int(key & 63))"
-    masks = shared.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bit}) AS mask"))
-    sifted = windows.withColumn("slot", slot).join(F.broadcast(masks), "slot").where(f"(mask & {bit}) != 0")
-    return sifted.drop("slot", "mask")
+    widths = F.array_distinct(F.transform(partners, lambda length: _segment_width(length, least)))
+    is_long = n_words * (1 - widest * (1 - least)) > widest + 1
+    return F.when(is_long, F.array(F.lit(widest))).otherwise(widths)
+
+
+def _segments(lines: DataFrame, least: float) -> DataFrame:
+    """Each line's segments, once for each band of lengths in which a shorter partner could lie."""
+    n_words = F.col("n_words")
+    bands = F.sequence(_band(n_words - allowed_edits(n_words, least)), _band(n_words))
+    runs = lines.withColumn("width", _segment_width(n_words, least)).withColumn("band", F.explode(bands))
+    return runs.withColumn("start", F.explode("starts")).select(_bucket(least), "start", "node", "n_words", "sketch")
+
+
+def _windows(lines: DataFrame, least: float) -> DataFrame:
+    """Each line's windows. Where one word is said over and over, one without a ``start`` stands for them all."""
+    runs = lines.withColumn("band", _band(F.col("n_words"))).withColumn("width", F.explode("widths"))
+    runs = runs.withColumn("start", F.expr("explode(sequence(0, n_words - width))"))
+    same = [f"({offset} >= width OR words[start + {offset}] = words[start])" for offset in range(1, _widest(least))]
+    one_word = F.expr(" AND ".join(["width > 1", *same]))
+    runs = runs.where(~(F.expr("get(words, start - 1) <=> words[start]") & one_word))
+    return runs.select(_bucket(least), F.when(~one_word, F.col("start")).alias("start"), "node", "n_words", "sketch")
+
+
+def _band(n_words: Column) -> Column:
+    """Lines whose lengths have as many binary digits are in one band."""
+    return F.length(F.bin(n_words))
+
+
+def _bucket(least: float) -> Column:
+    words = [F.expr(f"IF({offset} < width, words[start + {offset}], NULL)") for offset in range(_widest(least))]
+    return F.shiftrightunsigned(F.xxhash64("band", *words), 64 - KEY_BITS).alias("bucket")

@@ -1,11 +1,14 @@
 import random
+from itertools import product
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
+from fleetfolio.llm import word_segments
 from fleetfolio.llm.line_dedup import dedup_lines, normalised, within_edits
 from fleetfolio.llm.simhash import BITS, with_simhash
+from fleetfolio.sources.scratch import Scratch
 from tests.llm.support import assert_untouched, documents, edited, least_reachable, plan_as_if, random_words
 from tests.support import keyed, records
 
@@ -94,6 +97,39 @@ def test_every_pair_at_the_least_similarity_links(spark, percent):
     assert {doc_id for doc_id, text in keyed(found, "doc_id", "text").items() if text} == firsts
 
 
+def segment_matches(spark, lines, scratch):
+    rows = spark.createDataFrame(list(enumerate(map(" ".join, lines))), "node long, words string")
+    return word_segments.shared_segments(scratch.store(word_segments.segmented(rows, 0.8)), 0.8, scratch)
+
+
+def test_hardly_any_line_that_shares_only_a_common_phrase_is_stored(spark, monkeypatch):
+    monkeypatch.setattr(word_segments, "WORDS_PER_PASS", 1)
+    chance = random.Random(5)
+    lines = [["it", "is", "of", "a", *random_words(chance, length)] for length in (12, 76) for _ in range(100)]
+    lines += [[*lines[0][:-1], "changed"], [*lines[100][:-1], "changed"]]
+    with Scratch(spark, "test") as scratch:
+        matches = segment_matches(spark, lines, scratch)
+        nodes = {row.node for row in matches.segments.union(matches.windows).collect()}
+        # Of the 9,900 pairs that share only the phrase, one has close sketches by chance.
+        assert nodes >= {0, 100, 200, 201} and len(nodes) <= 6
+        assert len({file.rpartition("/")[0] for file in matches.windows.inputFiles()}) == word_segments.MOST_PASSES
+
+
+def test_long_and_stammering_lines_link_at_the_limit_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(word_segments, "WORDS_PER_PASS", 1)
+    chance, lines, expected = random.Random(6), [], set()
+    for length, longest_run, surplus in product([16, 35, 59, 60, 64, 70, 130, 300], [1, 12], [0, 1]):
+        for replacement in ([], ["changed"]):
+            base = [word for word in random_words(chance, length) for _ in range(chance.randint(1, longest_run))]
+            # No two edits fall among the same four words, so they spoil as many segments as they can.
+            spoilt = chance.sample(range(1, length, 4), length // 5 + surplus)
+            copy = [replacement if place in spoilt else [word] for place, word in enumerate(base[:length])]
+            expected |= {len(lines), len(lines) + surplus}
+            lines += [base[:length], [word for words in copy for word in words]]
+    found = dedup_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert {doc_id for doc_id, text in keyed(found, "doc_id", "text").items() if text} == expected
+
+
 def test_lines_keep_their_order_in_a_text_with_hundreds_of_them(spark):
     lines = [f"line{number}" for number in range(200)]
     texts = {1: "\n".join(lines[::5]), 2: "\n".join(lines + lines)}
