@@ -3,8 +3,8 @@
 Lines are normalised, and equal ones are reduced to their first occurrence before anything else. Similar lines
 always share a segment of words, so only lines that do are candidates. Those that share many are first compared with
 the leaders of their SimHash blocks and segments, which gathers crowds of near copies cheaply. Then all candidate pairs
-that still lie in different groups are compared. Lines link by edit similarity alone. Of each connected group, the
-first occurrence stays.
+that still lie in different groups are compared. Where many lines have one passage, a pair must share one of their
+rarest words too. Lines link by edit similarity alone. Of each connected group, the first occurrence stays.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetfolio.functions.arrays import let
+from fleetfolio.llm.rare_words import rare_word_followers, rare_word_pairs, rarest_words
 from fleetfolio.llm.rows import packed, unpacked
 from fleetfolio.llm.simhash import block_keys, with_simhash
 from fleetfolio.llm.word_segments import allowed_edits, segmented, shared_segments
@@ -170,9 +171,16 @@ def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) ->
     copies = among(lines, likely)
     blocks = scratch.store(_blocks(copies, similar.n_longs))
     followers = _followers(blocks).union(_followers(among(matches.segments.select("node", "bucket"), likely)))
-    groups = connected_components(links(scratch.store(followers.distinct()), copies))
+    followed = links(scratch.store(followers.distinct()), copies)
 
-    pairs = scratch.store(matches.pairs_across(groups, scratch))
+    offers = matches.offers(scratch)
+    crowd = among(lines, scratch.store(offers.crowded_lines()))
+    rarest = rarest_words(crowd, similar.least, scratch)
+    groups = connected_components(followed.union(links(rare_word_followers(rarest, similar.least), crowd)))
+
+    known = broadcast_if_few(groups)
+    pairs = offers.pairs_across(known).union(rare_word_pairs(rarest, known, similar.least, scratch))
+    pairs = scratch.store(pairs.distinct())
     ends = scratch.store(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
     return connected_components(groups.union(links(pairs, among(lines, ends))))
 

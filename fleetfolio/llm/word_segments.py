@@ -5,16 +5,17 @@ no longer has one of them among its windows of consecutive words, at nearly the
 
 Pairs that share a common phrase by chance grow with the square of the corpus. Three rules hold them back, and none
 loses a similar pair. A line with segments to spare leaves out those of the shortest words, which are the commonest.
-A long line offers one segment more, so that two must be found. And lines meet only if their sketches are close.
+It offers the other half of its spare ones, so that more must be found. And lines meet only if their sketches are close.
+A segment that many lines share all the same makes no pairs at all: those lines are left to ``rare_words``.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetfolio.operators.relational import broadcast_if_few, computed_once, lookup_join, union_all
+from fleetfolio.operators.relational import BROADCAST_ROWS, computed_once, lookup_join, union_all
 from fleetfolio.sources.scratch import Scratch
 
 # Narrower segments lose no pair, and this many words are rare enough.
@@ -27,6 +28,10 @@ LONGEST_WORD = 2**LENGTH_BITS - 1
 # The windows take several times the space of their text, so those of a large corpus are shuffled a share at a time.
 MOST_PASSES = 4
 WORDS_PER_PASS = 2**21
+# A segment that more lines offer is crowded, so no window is paired with more lines than this.
+CROWD = 8
+# A segment is common if it occurs so often in one of every so many lines. That changes the work, never the result.
+SAMPLE_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -46,28 +51,59 @@ class Matches:
         counted = self.segments.groupBy("node", "n_words").agg(F.sum("count").alias("count"))
         return counted.where(3 * F.col("count") > allowed_edits(F.col("n_words"), self.least)).select("node")
 
-    def pairs_across(self, groups: DataFrame, scratch: Scratch) -> DataFrame:
-        """Once each, the pairs of nodes that may be similar and do not have the same ``component`` in ``groups``.
-
-        The largest group of a bucket never meets itself in the join, so a crowd of near copies costs linear time.
-        """
-        groups = broadcast_if_few(groups)
-        segments, windows = (
-            side.join(groups, "node", "left").withColumn("group", F.nvl("component", "node")).drop("component")
-            for side in (self.segments, self.windows)
-        )
-        sizes = segments.groupBy("bucket", "group").count()
-        largest = scratch.store(sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest")))
-        segments, windows = (lookup_join(side, largest, ["bucket"], "inner") for side in (segments, windows))
-        longer = segments.selectExpr("bucket", "group = largest AS in_largest", "struct(*) AS longer")
-        visited = "explode(IF(group = largest, array(false), array(false, true))) AS in_largest"
-        shorter = windows.selectExpr("bucket", visited, "struct(*) AS shorter")
-
-        pairs = lookup_join(shorter, longer, ["bucket", "in_largest"], "inner")
+    def offers(self, scratch: Scratch) -> "Offers":
+        """Keep the lines of which enough segments recur, and tell their crowded segments from the others."""
+        sizes = self.segments.groupBy("bucket").agg((F.count("*") > CROWD).alias("crowded"))
+        segments = lookup_join(self.segments, sizes.where("crowded"), ["bucket"]).fillna({"crowded": False})
+        line, needed = Window.partitionBy("node"), _n_needed(F.col("n_words"), self.least)
+        in_crowds = F.sum(F.expr("IF(crowded, count, 0)")).over(line)
+        counted = segments.withColumns({"needed": needed, "in_crowds": in_crowds, "found": F.sum("count").over(line)})
+        return Offers(scratch.store(counted.where("found >= needed").drop("found")), self.windows, self.least)
+
+
+@dataclass(frozen=True)
+class Offers:
+    """``Matches`` whose segments say if they are ``crowded``, and how many their line has ``in_crowds`` and ``needed``.
+
+    Two similar lines are among the ``pairs_across``, or else both among the ``crowded_lines``.
+    """
+
+    segments: DataFrame
+    windows: DataFrame
+    least: float
+
+    def crowded_lines(self) -> DataFrame:
+        """Each ``node`` that may be similar to a line with which it shares only crowded segments."""
+        longer = self.segments.where("crowded AND in_crowds >= needed")
+        buckets = longer.groupBy("bucket").agg(F.min("needed").alias("needed"))
+        # A window without a start stands for any number of them.
+        enough = F.expr("sum(IF(first IS NULL, needed, count)) >= min(needed) AS enough")
+        shorter = lookup_join(self.windows, buckets, ["bucket"], "inner").groupBy("node").agg(enough)
+        return longer.select("node").union(shorter.where("enough").select("node")).distinct()
+
+    def pairs_across(self, groups: DataFrame) -> DataFrame:
+        """The pairs of nodes that may be similar, share a segment that is not crowded, and differ in ``groups``."""
+        longer = with_groups(self.segments.where("NOT crowded"), groups).alias("longer")
+        pairs = lookup_join(with_groups(self.windows, groups).alias("shorter"), longer, ["bucket"], "inner")
         pairs = pairs.where(F.expr("longer.group != shorter.group") & _within_reach(self.least, "first", "last"))
         ends = [F.col(f"{end}.node").alias(end) for end in ("longer", "shorter")]
-        pairs = pairs.groupBy(*ends, _n_needed(F.col("longer.n_words"), self.least).alias("needed"))
-        return pairs.agg(F.sum("longer.count").alias("found")).where("found >= needed").select("longer", "shorter")
+        pairs = pairs.groupBy(*ends, "needed", "in_crowds").agg(F.sum("longer.count").alias("found"))
+        return pairs.where("found + in_crowds >= needed").select("longer", "shorter")
+
+
+def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``group`` of each ``node``: its ``component`` in ``groups``, or else itself."""
+    return rows.join(groups, "node", "left").withColumn("group", F.nvl("component", "node")).drop("component")
+
+
+def length_band(n_words: Column) -> Column:
+    """Lines whose lengths have as many binary digits are in one band."""
+    return F.length(F.bin(n_words))
+
+
+def partner_bands(n_words: Column, least: float) -> Column:
+    """The bands in which a similar line that is no longer could lie."""
+    return F.sequence(length_band(n_words - allowed_edits(n_words, least)), length_band(n_words))
 
 
 def allowed_edits(n_words: Column, least: float) -> Column:
@@ -95,7 +131,10 @@ def segmented(lines: DataFrame, least: float) -> DataFrame:
 
 
 def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches:
-    """Match the segments and windows of stored ``segmented`` lines. Semi-joins do so without listing any pairs."""
+    """Match the segments and windows of stored ``segmented`` lines. Semi-joins do so without listing any pairs.
+
+    A row without a match would be tried against its whole bucket, so those of very common segments all stay untried.
+    """
     meet = F.expr("longer.bucket = shorter.bucket AND longer.node != shorter.node") & _within_reach(least)
 
     def per_line(runs: DataFrame, is_segment: bool) -> DataFrame:
@@ -103,16 +142,30 @@ def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches
         return runs.groupBy("bucket", "node", "n_words", "sketch").agg(*places, F.lit(is_segment).alias("is_segment"))
 
     n_passes = min(math.ceil((lines.agg(F.sum("n_words")).first()[0] or 1) / WORDS_PER_PASS), MOST_PASSES)
+    common = F.broadcast(scratch.store(_common_buckets(lines, least)))
     sides, parts = (_segments(lines, least), _windows(lines, least)), []
     for number in range(n_passes):
-        segments, windows = (side.where(F.col("bucket") % n_passes == number) for side in sides)
+        in_share = F.pmod(F.shiftright("word", LENGTH_BITS), n_passes) == number
+        segments, windows = (side.where(in_share).drop("word").join(common, "bucket", "left_anti") for side in sides)
         # Hashing the fewer rows spares sorting the others. Both joins read the same shuffle of the segments.
         windows = windows.alias("shorter").join(segments.alias("longer").hint("shuffle_hash"), meet, "left_semi")
-        windows = windows.repartition("bucket")
+        # The windows found are used twice. Behind a shuffle of their own, they are searched for once.
+        windows = windows.repartition("bucket", "node")
         segments = segments.alias("longer").join(windows.alias("shorter").hint("shuffle_hash"), meet, "left_semi")
-        parts.append(scratch.store(per_line(segments, True).union(per_line(windows, False))))
-    found = union_all(parts)
-    return Matches(found.where("is_segment"), found.where("NOT is_segment"), least)
+        found = [per_line(segments, True), per_line(windows, False)]
+        if number == 0:
+            segments, windows = (side.join(common, "bucket", "left_semi") for side in sides)
+            found += [per_line(segments, True), per_line(windows, False)]
+        parts.append(scratch.store(union_all(found)))
+    runs = union_all(parts)
+    return Matches(runs.where("is_segment"), runs.where("NOT is_segment"), least)
+
+
+def _common_buckets(lines: DataFrame, least: float) -> DataFrame:
+    """A bounded number of the fullest buckets, as a sample of the lines shows them."""
+    sample = _segments(lines.where(F.pmod(F.hash("node"), SAMPLE_STEP) == 0), least)
+    sizes = sample.groupBy("bucket").agg(F.count_distinct("node").alias("size")).where(F.col("size") >= SAMPLE_STEP)
+    return sizes.orderBy(F.desc("size"), "bucket").limit(BROADCAST_ROWS).select("bucket")
 
 
 def _within_reach(least: float, first: str = "start", last: str = "start") -> Column:
@@ -145,7 +198,7 @@ def _n_pieces(n_words: Column, least: float) -> Column:
 
 def _n_needed(n_words: Column, least: float) -> Column:
     """How many more segments a line offers than its edits can spoil."""
-    return F.when(_n_pieces(n_words, least) - allowed_edits(n_words, least) > 2, 2).otherwise(1)
+    return F.shiftright(_n_pieces(n_words, least) - allowed_edits(n_words, least) + 1, 1)
 
 
 def _segment_starts(least: float) -> Column:
@@ -177,26 +230,23 @@ def _window_widths(least: float) -> Column:
 def _segments(lines: DataFrame, least: float) -> DataFrame:
     """Each line's segments, once for each band of lengths in which a shorter partner could lie."""
     n_words = F.col("n_words")
-    bands = F.sequence(_band(n_words - allowed_edits(n_words, least)), _band(n_words))
-    runs = lines.withColumn("width", _segment_width(n_words, least)).withColumn("band", F.explode(bands))
-    return runs.withColumn("start", F.explode("starts")).select(_bucket(least), "start", "node", "n_words", "sketch")
+    runs = computed_once(lines, "width", _segment_width(n_words, least))
+    runs = runs.withColumn("band", F.explode(partner_bands(n_words, least))).withColumn("start", F.explode("starts"))
+    return _keyed(runs, F.col("start"), least)
 
 
 def _windows(lines: DataFrame, least: float) -> DataFrame:
     """Each line's windows. Where one word is said over and over, one without a ``start`` stands for them all."""
-    runs = lines.withColumn("band", _band(F.col("n_words"))).withColumn("width", F.explode("widths"))
+    runs = computed_once(lines, "band", length_band(F.col("n_words"))).withColumn("width", F.explode("widths"))
     runs = runs.withColumn("start", F.expr("explode(sequence(0, n_words - width))"))
     same = [f"({offset} >= width OR words[start + {offset}] = words[start])" for offset in range(1, _widest(least))]
     one_word = F.expr(" AND ".join(["width > 1", *same]))
     runs = runs.where(~(F.expr("get(words, start - 1) <=> words[start]") & one_word))
-    return runs.select(_bucket(least), F.when(~one_word, F.col("start")).alias("start"), "node", "n_words", "sketch")
-
-
-def _band(n_words: Column) -> Column:
-    """Lines whose lengths have as many binary digits are in one band."""
-    return F.length(F.bin(n_words))
+    return _keyed(runs, F.when(~one_word, F.col("start")), least)
 
 
-def _bucket(least: float) -> Column:
+def _keyed(runs: DataFrame, start: Column, least: float) -> DataFrame:
+    """Each run of words as its ``bucket`` and its first ``word``, with what the joins need to know of its line."""
     words = [F.expr(f"IF({offset} < width, words[start + {offset}], NULL)") for offset in range(_widest(least))]
-    return F.shiftrightunsigned(F.xxhash64("band", *words), 64 - KEY_BITS).alias("bucket")
+    bucket = F.shiftrightunsigned(F.xxhash64("band", *words), 64 - KEY_BITS).alias("bucket")
+    return runs.select(bucket, F.expr("words[start] AS word"), start.alias("start"), "node", "n_words", "sketch")

@@ -130,6 +130,49 @@ def test_long_and_stammering_lines_link_at_the_limit_in_several_passes(spark, mo
     assert {doc_id for doc_id, text in keyed(found, "doc_id", "text").items() if text} == expected
 
 
+def staying_lines(spark, lines):
+    found = dedup_lines(documents(spark, enumerate(map(" ".join, lines))))
+    return {doc_id for doc_id, text in keyed(found, "doc_id", "text").items() if text}
+
+
+def test_lines_around_a_common_passage_are_not_all_paired(spark, monkeypatch):
+    chance, n_pairs, store = random.Random(7), [], Scratch.store
+    passage = random_words(chance, 60)
+    lines = [random_words(chance, own) + passage + random_words(chance, own) for own in (15, 3) for _ in range(200)]
+    lines.append(edited(chance, lines[0], 10))
+
+    def counting(scratch, rows):
+        table = store(scratch, rows)
+        if table.columns == ["longer", "shorter"]:
+            n_pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    assert staying_lines(spark, lines) == set(range(201))
+    assert n_pairs and sum(n_pairs) < len(lines)
+
+
+@pytest.mark.parametrize("crowd, sample_step", [(0, 1), (8, 3)])
+def test_lines_with_crowded_segments_link_as_by_brute_force(spark, monkeypatch, crowd, sample_step):
+    monkeypatch.setattr(word_segments, "CROWD", crowd)
+    monkeypatch.setattr(word_segments, "SAMPLE_STEP", sample_step)
+    chance, lines = random.Random(8), []
+    passage = random_words(chance, 16)
+    for own, vocabulary, longest_run in product([1, 2, 3, 4, 6, 9], [5, 100_000], [1, 1, 12]):
+        ends = [word for word in random_words(chance, own, vocabulary) for _ in range(chance.randint(1, longest_run))]
+        cut = chance.randrange(len(ends))
+        base = ends[:cut] + passage + ends[cut:]
+        limit = len(base) // 5
+        lines += [base, edited(chance, base, limit), edited(chance, base, limit + 1), base[limit:]]
+        lines.append([word if word in passage or place % 4 else "changed" for place, word in enumerate(base)])
+    chance.shuffle(lines)
+
+    def linked(one, other):
+        return 5 * edit_distance(lines[one], lines[other]) <= max(len(lines[one]), len(lines[other]))
+
+    assert staying_lines(spark, lines) == set(least_reachable(range(len(lines)), linked).values())
+
+
 def test_lines_keep_their_order_in_a_text_with_hundreds_of_them(spark):
     lines = [f"line{number}" for number in range(200)]
     texts = {1: "\n".join(lines[::5]), 2: "\n".join(lines + lines)}
