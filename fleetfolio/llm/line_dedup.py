@@ -16,7 +16,7 @@ from fleetfolio.functions.arrays import let
 from fleetfolio.llm.rare_words import rare_word_followers, rare_word_pairs, rarest_words
 from fleetfolio.llm.rows import packed, unpacked
 from fleetfolio.llm.simhash import block_keys, with_simhash
-from fleetfolio.llm.word_segments import allowed_edits, segmented, shared_segments
+from fleetfolio.llm.word_segments import allowed_edits, segmented, shared_segments, word_numbers
 from fleetfolio.operators.components import connected_components
 from fleetfolio.operators.relational import broadcast_if_few, computed_once, likely_in, lookup_join
 from fleetfolio.sources.scratch import Scratch, stored
@@ -157,7 +157,10 @@ def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) ->
     matches = shared_segments(lines, similar.least, scratch)
 
     def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        return scratch.store(likely_in(rows, nodes, "node").join(broadcast_if_few(nodes), "node", "left_semi"))
+        return likely_in(rows, nodes, "node").join(broadcast_if_few(nodes), "node", "left_semi")
+
+    def lines_of(nodes: DataFrame) -> DataFrame:
+        return scratch.store(among(lines, nodes).select("node", "n_words", word_numbers(F.col("words")).alias("words")))
 
     def links(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
         worded = pairs.toDF("one_node", "other_node")
@@ -166,15 +169,14 @@ def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) ->
             worded = lookup_join(worded, whole, [f"{end}_node"], "inner")
         return scratch.store(worded.where(similar.within_edits()).select("one_node", "other_node"))
 
-    lines = lines.select("node", "n_words", "words")
     likely = scratch.store(matches.likely_copies())
-    copies = among(lines, likely)
+    copies = lines_of(likely)
     blocks = scratch.store(_blocks(copies, similar.n_longs))
-    followers = _followers(blocks).union(_followers(among(matches.segments.select("node", "bucket"), likely)))
-    followed = links(scratch.store(followers.distinct()), copies)
+    segments = scratch.store(among(matches.segments.select("node", "bucket"), likely))
+    followed = links(scratch.store(_followers(blocks).union(_followers(segments)).distinct()), copies)
 
     offers = matches.offers(scratch)
-    crowd = among(lines, scratch.store(offers.crowded_lines()))
+    crowd = lines_of(scratch.store(offers.crowded_lines()))
     rarest = rarest_words(crowd, similar.least, scratch)
     groups = connected_components(followed.union(links(rare_word_followers(rarest, similar.least), crowd)))
 
@@ -182,7 +184,7 @@ def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) ->
     pairs = offers.pairs_across(known).union(rare_word_pairs(rarest, known, similar.least, scratch))
     pairs = scratch.store(pairs.distinct())
     ends = scratch.store(pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct())
-    return connected_components(groups.union(links(pairs, among(lines, ends))))
+    return connected_components(groups.union(links(pairs, lines_of(ends))))
 
 
 def _blocks(lines: DataFrame, n_longs: int) -> DataFrame:

@@ -22,9 +22,13 @@ from fleetfolio.sources.scratch import Scratch
 WIDEST_SEGMENT = 8
 # Windows are joined by the front of their hash. A collision only lets a needless window through.
 KEY_BITS = 39
-# The code of a word is its hash, followed by so many bits of its length.
+# The code of a word is so many bits of its length, followed by its hash.
+CODE_BYTES = 4
 LENGTH_BITS = 4
+HASH_BITS = 8 * CODE_BYTES - LENGTH_BITS
 LONGEST_WORD = 2**LENGTH_BITS - 1
+# A line that allows more edits has no sketch, as most others would be close to it.
+SKETCHED_EDITS = 23
 # The windows take several times the space of their text, so those of a large corpus are shuffled a share at a time.
 MOST_PASSES = 4
 WORDS_PER_PASS = 2**21
@@ -115,19 +119,29 @@ def segmented(lines: DataFrame, least: float) -> DataFrame:
     """Replace the space-separated ``words`` by their codes, and add ``n_words`` and what ``shared_segments`` needs.
 
     That is the ``starts`` of a line's segments, the ``widths`` of its windows, and a ``sketch`` in which each word
-    flips one bit.
+    flips one bit. The codes of a line are one binary value, which is stored and read far faster than an array.
     """
 
     def code(word: Column) -> Column:
-        return F.shiftleft(F.hash(word), LENGTH_BITS).bitwiseOR(F.least(F.octet_length(word), F.lit(LONGEST_WORD)))
+        length = F.least(F.octet_length(word), F.lit(LONGEST_WORD))
+        return F.shiftleft(length, HASH_BITS).bitwiseOR(F.hash(word).bitwiseAND(2**HASH_BITS - 1))
 
     def flipped(sketch: Column, word: Column) -> Column:
-        return sketch.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), F.shiftright(word, LENGTH_BITS)))
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), word))
 
     coded = computed_once(lines, "words", F.transform(F.split("words", " "), code))
-    sketch = F.aggregate("words", F.expr("0L"), flipped)
-    counted = coded.withColumn("n_words", F.size("words"))
-    return counted.withColumns({"starts": _segment_starts(least), "widths": _window_widths(least), "sketch": sketch})
+    is_sketched = allowed_edits(F.col("n_words"), least) <= SKETCHED_EDITS
+    sketch = F.when(is_sketched, F.aggregate("words", F.expr("0L"), flipped))
+    # No word is empty, so no code begins with a zero that ``hex`` would leave out.
+    words = F.unhex(F.concat_ws("", F.transform("words", lambda word: F.hex(word.bitwiseAND(256**CODE_BYTES - 1)))))
+    added = {"starts": _segment_starts(least), "widths": _window_widths(least), "sketch": sketch}
+    return coded.withColumn("n_words", F.size("words")).withColumns(added).withColumn("words", words)
+
+
+def word_numbers(words: Column) -> Column:
+    """The ``segmented`` words as an array of integers. Hashing four bytes never gives two codes the same one."""
+    places = F.sequence(F.lit(1), F.length(words), F.lit(CODE_BYTES))
+    return F.transform(places, lambda place: F.hash(F.substring(words, place, CODE_BYTES)))
 
 
 def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches:
@@ -141,12 +155,14 @@ def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches
         places = [F.count("*").alias("count"), F.min("start").alias("first"), F.max("start").alias("last")]
         return runs.groupBy("bucket", "node", "n_words", "sketch").agg(*places, F.lit(is_segment).alias("is_segment"))
 
+    def sides(wanted: Column, how: str) -> list[DataFrame]:
+        both = (_segments(lines, least).where(wanted), _windows(lines, least, wanted))
+        return [side.join(common, F.expr("bucket = common"), how) for side in both]
+
+    common, parts = F.broadcast(scratch.store(_common_buckets(lines, least).toDF("common"))), []
     n_passes = min(math.ceil((lines.agg(F.sum("n_words")).first()[0] or 1) / WORDS_PER_PASS), MOST_PASSES)
-    common = F.broadcast(scratch.store(_common_buckets(lines, least)))
-    sides, parts = (_segments(lines, least), _windows(lines, least)), []
     for number in range(n_passes):
-        in_share = F.pmod(F.shiftright("word", LENGTH_BITS), n_passes) == number
-        segments, windows = (side.where(in_share).drop("word").join(common, "bucket", "left_anti") for side in sides)
+        segments, windows = sides(F.col("bucket") % n_passes == number, "left_anti")
         # Hashing the fewer rows spares sorting the others. Both joins read the same shuffle of the segments.
         windows = windows.alias("shorter").join(segments.alias("longer").hint("shuffle_hash"), meet, "left_semi")
         # The windows found are used twice. Behind a shuffle of their own, they are searched for once.
@@ -154,7 +170,7 @@ def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches
         segments = segments.alias("longer").join(windows.alias("shorter").hint("shuffle_hash"), meet, "left_semi")
         found = [per_line(segments, True), per_line(windows, False)]
         if number == 0:
-            segments, windows = (side.join(common, "bucket", "left_semi") for side in sides)
+            segments, windows = sides(F.lit(True), "left_semi")
             found += [per_line(segments, True), per_line(windows, False)]
         parts.append(scratch.store(union_all(found)))
     runs = union_all(parts)
@@ -178,7 +194,7 @@ def _within_reach(least: float, first: str = "start", last: str = "start") -> Co
     most, fewest = F.expr(f"longer.{last} - shorter.{first}"), F.expr(f"longer.{first} - shorter.{last}")
     aligned = F.coalesce((2 * most >= surplus - edits) & (2 * fewest <= surplus + edits), F.lit(True))
     # Deleting a surplus word flips one bit of the sketch, and any other edit two at most.
-    alike = F.expr("bit_count(longer.sketch ^ shorter.sketch)") <= 2 * edits - surplus
+    alike = F.expr("coalesce(bit_count(longer.sketch ^ shorter.sketch), 0)") <= 2 * edits - surplus
     return surplus.between(0, edits) & aligned & alike
 
 
@@ -206,7 +222,7 @@ def _segment_starts(least: float) -> Column:
     edits, width = allowed_edits(n_words, least), _segment_width(n_words, least)
 
     def ranked(start: Column) -> Column:
-        lengths = [F.get("words", start + offset).bitwiseAND(LONGEST_WORD) for offset in range(_widest(least))]
+        lengths = [F.shiftrightunsigned(F.get("words", start + offset), HASH_BITS) for offset in range(_widest(least))]
         # With the start in its lower half, one number sorts far faster than a struct does.
         return F.shiftleft(F.zeroifnull(sum(lengths[1:], lengths[0])).cast("long"), 32).bitwiseOR(start)
 
@@ -232,21 +248,30 @@ def _segments(lines: DataFrame, least: float) -> DataFrame:
     n_words = F.col("n_words")
     runs = computed_once(lines, "width", _segment_width(n_words, least))
     runs = runs.withColumn("band", F.explode(partner_bands(n_words, least))).withColumn("start", F.explode("starts"))
-    return _keyed(runs, F.col("start"), least)
+    return _located(runs, F.col("start"))
 
 
-def _windows(lines: DataFrame, least: float) -> DataFrame:
-    """Each line's windows. Where one word is said over and over, one without a ``start`` stands for them all."""
+def _windows(lines: DataFrame, least: float, wanted: Column) -> DataFrame:
+    """Each line's windows whose ``bucket`` is ``wanted``.
+
+    Where one word is said over and over, one without a ``start`` stands for them all.
+    """
     runs = computed_once(lines, "band", length_band(F.col("n_words"))).withColumn("width", F.explode("widths"))
     runs = runs.withColumn("start", F.expr("explode(sequence(0, n_words - width))"))
-    same = [f"({offset} >= width OR words[start + {offset}] = words[start])" for offset in range(1, _widest(least))]
-    one_word = F.expr(" AND ".join(["width > 1", *same]))
-    runs = runs.where(~(F.expr("get(words, start - 1) <=> words[start]") & one_word))
-    return _keyed(runs, F.when(~one_word, F.col("start")), least)
+    repeated = F.expr("width > 1 AND start > 0") & (_codes("start - 1", "width") == _codes("start", "width"))
+    runs = runs.withColumn("bucket", _bucket()).where(wanted & ~repeated)
+    one_word = F.expr("width > 1") & (_codes("start", "width - 1") == _codes("start + 1", "width - 1"))
+    return _located(runs, F.when(~one_word, F.col("start")))
+
+
+def _located(runs: DataFrame, start: Column) -> DataFrame:
+    """What the joins need to know of a run of words. With the small numbers side by side, it compresses better."""
+    return runs.select("sketch", "n_words", start.alias("start"), "node", _bucket().alias("bucket"))
+
+
+def _codes(start: str, count: str) -> Column:
+    return F.expr(f"substring(words, {CODE_BYTES} * ({start}) + 1, {CODE_BYTES} * ({count}))")
 
 
-def _keyed(runs: DataFrame, start: Column, least: float) -> DataFrame:
-    """Each run of words as its ``bucket`` and its first ``word``, with what the joins need to know of its line."""
-    words = [F.expr(f"IF({offset} < width, words[start + {offset}], NULL)") for offset in range(_widest(least))]
-    bucket = F.shiftrightunsigned(F.xxhash64("band", *words), 64 - KEY_BITS).alias("bucket")
-    return runs.select(bucket, F.expr("words[start] AS word"), start.alias("start"), "node", "n_words", "sketch")
+def _bucket() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("band", _codes("start", "width")), 64 - KEY_BITS)

@@ -102,6 +102,27 @@ def segment_matches(spark, lines, scratch):
     return word_segments.shared_segments(scratch.store(word_segments.segmented(rows, 0.8)), 0.8, scratch)
 
 
+def test_a_line_is_stored_as_four_bytes_a_word(spark):
+    words = ["a", "été", "x" * 8, "x" * 15, "x" * 16, "x" * 300, *random_words(random.Random(9), 3_000, 500)]
+    line = word_segments.segmented(spark.createDataFrame([(" ".join(words),)], "words string"), 0.8)
+    codes, numbers = line.select("words", word_segments.word_numbers(line.words)).first()
+    assert len(codes) == 4 * len(words)
+    assert list(map(numbers.index, numbers)) == list(map(words.index, words))
+
+
+def test_a_pass_searches_for_its_windows_once(spark, configure, monkeypatch, capsys):
+    plan_as_if(monkeypatch, large=True)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    store = Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: rows.explain() or store(scratch, rows))
+    with Scratch(spark, "test") as scratch:
+        segment_matches(spark, [random_words(random.Random(10), 30)], scratch)
+    plans = capsys.readouterr().out
+    assert plans.count("ShuffledHashJoin") == 2
+    # Segments are made for the sample, for the common buckets, and once for both joins.
+    assert plans.count("Generate explode(starts") == 3
+
+
 def test_hardly_any_line_that_shares_only_a_common_phrase_is_stored(spark, monkeypatch):
     monkeypatch.setattr(word_segments, "WORDS_PER_PASS", 1)
     chance = random.Random(5)
