@@ -176,7 +176,7 @@ def _similar_groups(lines: DataFrame, similar: Similarity, scratch: Scratch) ->
     followed = links(scratch.store(_followers(blocks).union(_followers(segments)).distinct()), copies)
 
     offers = matches.offers(scratch)
-    crowd = lines_of(scratch.store(offers.crowded_lines()))
+    crowd = lines_of(scratch.store(offers.crowded_lines(scratch)))
     rarest = rarest_words(crowd, similar.least, scratch)
     groups = connected_components(followed.union(links(rare_word_followers(rarest, similar.least), crowd)))
 

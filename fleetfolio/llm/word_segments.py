@@ -36,6 +36,8 @@ WORDS_PER_PASS = 2**21
 CROWD = 8
 # A segment is common if it occurs so often in one of every so many lines. That changes the work, never the result.
 SAMPLE_STEP = 16
+# Where more lines offer a crowded segment, a window is tried against each of their lengths instead of each sketch.
+SKETCHED_OFFERS = 2**10
 
 
 @dataclass(frozen=True)
@@ -76,14 +78,24 @@ class Offers:
     windows: DataFrame
     least: float
 
-    def crowded_lines(self) -> DataFrame:
-        """Each ``node`` that may be similar to a line with which it shares only crowded segments."""
-        longer = self.segments.where("crowded AND in_crowds >= needed")
-        buckets = longer.groupBy("bucket").agg(F.min("needed").alias("needed"))
-        # A window without a start stands for any number of them.
-        enough = F.expr("sum(IF(first IS NULL, needed, count)) >= min(needed) AS enough")
-        shorter = lookup_join(self.windows, buckets, ["bucket"], "inner").groupBy("node").agg(enough)
-        return longer.select("node").union(shorter.where("enough").select("node")).distinct()
+    def crowded_lines(self, scratch: Scratch) -> DataFrame:
+        """Each ``node`` that may be similar to a line with which it shares only crowded segments.
+
+        Ever more phrases are crowded as a corpus grows, until most lines have a few. So a shorter line must have
+        enough of those that one longer line within reach offers, and in windows that need not overlap.
+        """
+        offered = self.segments.where("crowded AND in_crowds >= needed")
+        buckets = offered.groupBy("bucket").agg(F.count("*").alias("n_offers"))
+        windows = scratch.store(lookup_join(self.windows, buckets, ["bucket"], "inner"))
+        longer = scratch.store(_rarest_segments(offered, windows))
+
+        # Each bit that only the shorter line sets stands for a window that the longer one does not offer.
+        enough = F.expr("n_windows - bit_count(shorter.mask & ~longer.mask) >= needed")
+        apart = F.col("span") >= (F.col("needed") - 1) * _segment_width(F.col("longer.n_words"), self.least)
+        fits = (enough & apart) | F.expr("(startless & longer.mask) != 0")
+        sides = _with_line_totals(windows).alias("shorter"), _pooled(longer).alias("longer")
+        shorter = lookup_join(*sides, ["bucket"], "left_semi", fits & _within_reach(self.least, "first", "last"))
+        return longer.select("node").union(shorter.select("node")).distinct()
 
     def pairs_across(self, groups: DataFrame) -> DataFrame:
         """The pairs of nodes that may be similar, share a segment that is not crowded, and differ in ``groups``."""
@@ -184,6 +196,44 @@ def _common_buckets(lines: DataFrame, least: float) -> DataFrame:
     return sizes.orderBy(F.desc("size"), "bucket").limit(BROADCAST_ROWS).select("bucket")
 
 
+def _rarest_segments(offered: DataFrame, windows: DataFrame) -> DataFrame:
+    """The segments that can be the rarest of the ``needed`` ones that a line shares with a partner in some band.
+
+    The ``mask`` has the bits of such a segment and of all the line's commoner ones.
+    """
+    bands = windows.groupBy("bucket", "n_offers", length_band(F.col("n_words")).alias("band"))
+    counted = lookup_join(offered, bands.agg(F.count("*").alias("n_lines")), ["bucket"], "inner")
+    order = Window.partitionBy("node", "band").orderBy(F.desc("n_lines"), "bucket")
+    ranked = counted.withColumns({"so_far": F.sum("count").over(order), "mask": F.bit_or(_bucket_bit()).over(order)})
+    return ranked.where("so_far >= needed")
+
+
+def _pooled(segments: DataFrame) -> DataFrame:
+    """One row for the ``segments`` of a bucket that agree in length and sketch. It reaches all that they do."""
+    sketch = F.when(F.col("n_offers") <= SKETCHED_OFFERS, F.col("sketch")).alias("sketch")
+    pools = segments.groupBy("bucket", "n_words", "needed", sketch)
+    return pools.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.bit_or("mask").alias("mask"))
+
+
+def _with_line_totals(windows: DataFrame) -> DataFrame:
+    """Add to each window its line's ``n_windows``, the ``span`` of their starts, and the ``mask`` of their bits.
+
+    A window without a start stands for any number of them. The bits of those are also in ``startless``.
+    """
+    line = Window.partitionBy("node")
+    totals = {
+        "n_windows": F.sum("count").over(line),
+        "span": F.max("last").over(line) - F.min("first").over(line),
+        "mask": F.bit_or(_bucket_bit()).over(line),
+        "startless": F.bit_or(F.when(F.isnull("first"), _bucket_bit()).otherwise(0)).over(line),
+    }
+    return windows.withColumns(totals)
+
+
+def _bucket_bit() -> Column:
+    return F.expr("shiftleft(1L, hash(bucket))")
+
+
 def _within_reach(least: float, first: str = "start", last: str = "start") -> Column:
     """Whether the segment ``longer`` can be the window ``shorter`` after the edits that its line allows.
 

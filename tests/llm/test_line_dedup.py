@@ -5,7 +5,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from fleetfolio.llm import word_segments
+from fleetfolio.llm import line_dedup, word_segments
 from fleetfolio.llm.line_dedup import dedup_lines, normalised, within_edits
 from fleetfolio.llm.simhash import BITS, with_simhash
 from fleetfolio.sources.scratch import Scratch
@@ -194,6 +194,41 @@ def test_lines_with_crowded_segments_link_as_by_brute_force(spark, monkeypatch,
     assert staying_lines(spark, lines) == set(least_reachable(range(len(lines)), linked).values())
 
 
+def test_lines_with_stray_common_phrases_are_not_split_into_words(spark, monkeypatch):
+    chance, n_split, rarest_words = random.Random(11), [], line_dedup.rarest_words
+    passages = [[f"passage{number}word{place}" for place in range(12)] for number in range(4)]
+    lines = [[*random_words(chance, 4), *passage, *random_words(chance, 76), *"abcdefgh"] for passage in passages * 10]
+    # An edit in each other segment leaves this copy only the passage to be found by.
+    copy = ["changed" if place in range(16, 92, 4) else word for place, word in enumerate(lines[0])][1:]
+    for _ in range(200):
+        one, two, three = chance.sample(passages, 3)
+        lines.append(random_words(chance, 5) + one[:4] + two[4:8] + three[8:] + random_words(chance, 83))
+
+    def counting(crowd, *rest):
+        n_split.append(crowd.count())
+        return rarest_words(crowd, *rest)
+
+    monkeypatch.setattr(line_dedup, "rarest_words", counting)
+    assert staying_lines(spark, [*lines, copy]) == set(range(len(lines)))
+    assert n_split == [41]
+
+
+def test_no_line_at_the_limit_is_left_out_of_the_crowd(spark, monkeypatch):
+    monkeypatch.setattr(word_segments, "CROWD", 0)
+    chance, lines = random.Random(12), []
+    for length, longest_run, replacement in product([16, 35, 60, 64, 70, 100, 130, 300], [1, 12], [[], ["changed"]]):
+        places = range(1, length, 4)
+        for spoilt in (places[: length // 5], places[-(length // 5) :], chance.sample(places, length // 5)):
+            base = [word for word in random_words(chance, length) for _ in range(chance.randint(1, longest_run))]
+            copy = [replacement if place in spoilt else [word] for place, word in enumerate(base[:length])]
+            lines += [base[:length], [word for words in copy for word in words]]
+    with Scratch(spark, "test") as scratch:
+        offers = segment_matches(spark, lines, scratch).offers(scratch)
+        for sketched_offers in (word_segments.SKETCHED_OFFERS, 0):
+            monkeypatch.setattr(word_segments, "SKETCHED_OFFERS", sketched_offers)
+            assert {row.node for row in offers.crowded_lines(scratch).collect()} == set(range(len(lines)))
+
+
 def test_lines_keep_their_order_in_a_text_with_hundreds_of_them(spark):
     lines = [f"line{number}" for number in range(200)]
     texts = {1: "\n".join(lines[::5]), 2: "\n".join(lines + lines)}
