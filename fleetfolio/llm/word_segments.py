@@ -88,12 +88,13 @@ class Offers:
         buckets = offered.groupBy("bucket").agg(F.count("*").alias("n_offers"))
         windows = scratch.store(lookup_join(self.windows, buckets, ["bucket"], "inner"))
         longer = scratch.store(_rarest_segments(offered, windows))
+        undecided = _with_line_totals(windows.join(longer.select("node").distinct(), "node", "left_anti"))
 
         # Each bit that only the shorter line sets stands for a window that the longer one does not offer.
         enough = F.expr("n_windows - bit_count(shorter.mask & ~longer.mask) >= needed")
         apart = F.col("span") >= (F.col("needed") - 1) * _segment_width(F.col("longer.n_words"), self.least)
         fits = (enough & apart) | F.expr("(startless & longer.mask) != 0")
-        sides = _with_line_totals(windows).alias("shorter"), _pooled(longer).alias("longer")
+        sides = undecided.alias("shorter"), _pooled(longer).alias("longer")
         shorter = lookup_join(*sides, ["bucket"], "left_semi", fits & _within_reach(self.least, "first", "last"))
         return longer.select("node").union(shorter.select("node")).distinct()
 

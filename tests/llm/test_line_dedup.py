@@ -229,6 +229,16 @@ def test_no_line_at_the_limit_is_left_out_of_the_crowd(spark, monkeypatch):
             assert {row.node for row in offers.crowded_lines(scratch).collect()} == set(range(len(lines)))
 
 
+def test_lines_that_offer_a_crowded_passage_are_not_tried_against_it(spark, monkeypatch):
+    chance, tried, with_line_totals = random.Random(13), [], word_segments._with_line_totals
+    passage = random_words(chance, 60)
+    lines = [passage + random_words(chance, 20) for _ in range(30)] + [["shifted", *passage, *random_words(chance, 10)]]
+    monkeypatch.setattr(word_segments, "_with_line_totals", lambda rows: tried.append(rows) or with_line_totals(rows))
+    with Scratch(spark, "test") as scratch:
+        assert segment_matches(spark, lines, scratch).offers(scratch).crowded_lines(scratch).count() == len(lines)
+        assert {row.node for row in tried[0].collect()} == {30}
+
+
 def test_lines_keep_their_order_in_a_text_with_hundreds_of_them(spark):
     lines = [f"line{number}" for number in range(200)]
     texts = {1: "\n".join(lines[::5]), 2: "\n".join(lines + lines)}
