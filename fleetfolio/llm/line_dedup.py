@@ -87,15 +87,19 @@ def normalised(lines: DataFrame) -> DataFrame:
 def within_edits(one: Column, other: Column, limit: Column) -> Column:
     """Whether at most ``limit`` insertions, deletions and replacements turn one array of words into the other."""
 
+    def equal_places(pair: Column) -> Column:
+        return F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b))
+
     def without_common_start(pair: Column) -> Column:
-        first_change = F.array_position(F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b)), False)
+        first_change = F.array_position(equal_places(pair), False)
         return let(
             F.greatest(first_change, F.lit(1)).cast("int"),
             lambda start: F.transform(pair, lambda words: F.reverse(F.slice(words, start, F.size(words)))),
         )
 
     def few_edits(pair: Column) -> Column:
-        all_replaceable = F.greatest(F.size(pair[0]), F.size(pair[1])) <= limit
+        # Replacing the words that differ is one way to edit, and is counted in linear time.
+        all_replaceable = F.size(F.array_remove(equal_places(pair), True)) <= limit
         return all_replaceable | (F.call_function("levenshtein", _symbols(pair[0]), _symbols(pair[1]), limit) >= 0)
 
     # What the two share at either end costs no edit, and would make up most of the quadratic work.

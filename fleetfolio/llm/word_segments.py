@@ -11,17 +11,20 @@ A segment that many lines share all the same makes no pairs at all: those lines
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetfolio.functions.arrays import let
 from fleetfolio.operators.relational import BROADCAST_ROWS, computed_once, lookup_join, union_all
 from fleetfolio.sources.scratch import Scratch
 
 # Narrower segments lose no pair, and this many words are rare enough.
 WIDEST_SEGMENT = 8
-# Windows are joined by the front of their hash. A collision only lets a needless window through.
+# Windows are joined by their band, followed by the front of their hash. A collision only lets a needless one through.
 KEY_BITS = 39
+ALL_BUCKETS = range(32 << KEY_BITS)
 # The code of a word is so many bits of its length, followed by its hash.
 CODE_BYTES = 4
 LENGTH_BITS = 4
@@ -154,7 +157,8 @@ def segmented(lines: DataFrame, least: float) -> DataFrame:
 def word_numbers(words: Column) -> Column:
     """The ``segmented`` words as an array of integers. Hashing four bytes never gives two codes the same one."""
     places = F.sequence(F.lit(1), F.length(words), F.lit(CODE_BYTES))
-    return F.transform(places, lambda place: F.hash(F.substring(words, place, CODE_BYTES)))
+    # Reading a binary column copies all of it, which a lambda would do for each word.
+    return let(words, lambda codes: F.transform(places, lambda place: F.hash(F.substring(codes, place, CODE_BYTES))))
 
 
 def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches:
@@ -168,14 +172,13 @@ def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches
         places = [F.count("*").alias("count"), F.min("start").alias("first"), F.max("start").alias("last")]
         return runs.groupBy("bucket", "node", "n_words", "sketch").agg(*places, F.lit(is_segment).alias("is_segment"))
 
-    def sides(wanted: Column, how: str) -> list[DataFrame]:
-        both = (_segments(lines, least).where(wanted), _windows(lines, least, wanted))
+    def sides(wanted: range, how: str) -> list[DataFrame]:
+        both = (_segments(lines, least, wanted), _windows(lines, wanted))
         return [side.join(common, F.expr("bucket = common"), how) for side in both]
 
     common, parts = F.broadcast(scratch.store(_common_buckets(lines, least).toDF("common"))), []
-    n_passes = min(math.ceil((lines.agg(F.sum("n_words")).first()[0] or 1) / WORDS_PER_PASS), MOST_PASSES)
-    for number in range(n_passes):
-        segments, windows = sides(F.col("bucket") % n_passes == number, "left_anti")
+    for number, wanted in enumerate(_passes(lines)):
+        segments, windows = sides(wanted, "left_anti")
         # Hashing the fewer rows spares sorting the others. Both joins read the same shuffle of the segments.
         windows = windows.alias("shorter").join(segments.alias("longer").hint("shuffle_hash"), meet, "left_semi")
         # The windows found are used twice. Behind a shuffle of their own, they are searched for once.
@@ -183,16 +186,30 @@ def shared_segments(lines: DataFrame, least: float, scratch: Scratch) -> Matches
         segments = segments.alias("longer").join(windows.alias("shorter").hint("shuffle_hash"), meet, "left_semi")
         found = [per_line(segments, True), per_line(windows, False)]
         if number == 0:
-            segments, windows = sides(F.lit(True), "left_semi")
+            segments, windows = sides(ALL_BUCKETS, "left_semi")
             found += [per_line(segments, True), per_line(windows, False)]
         parts.append(scratch.store(union_all(found)))
     runs = union_all(parts)
     return Matches(runs.where("is_segment"), runs.where("NOT is_segment"), least)
 
 
+def _passes(lines: DataFrame) -> list[range]:
+    """Cut the buckets into ranges whose windows take about equal space. A line is used only where its band lies."""
+    # A sketch does not compress, and so adds about half to a window.
+    space = F.sum(F.expr("n_words * IF(sketch IS NULL, 2L, 3L)")).alias("space")
+    bands = lines.groupBy(length_band(F.col("n_words"))).agg(F.sum("n_words").alias("n_words"), space).collect()
+    n_passes = min(math.ceil(sum(band.n_words for band in bands) / WORDS_PER_PASS), MOST_PASSES)
+    total, before, cuts = sum(band.space for band in bands), 0, []
+    for band, _, own in sorted(bands):
+        shares = [(total * number // n_passes - before) / own for number in range(1, n_passes)]
+        cuts += [int((band + share) * 2**KEY_BITS) for share in shares if 0 <= share < 1]
+        before += own
+    return list(starmap(range, pairwise([ALL_BUCKETS.start, *cuts, ALL_BUCKETS.stop])))
+
+
 def _common_buckets(lines: DataFrame, least: float) -> DataFrame:
     """A bounded number of the fullest buckets, as a sample of the lines shows them."""
-    sample = _segments(lines.where(F.pmod(F.hash("node"), SAMPLE_STEP) == 0), least)
+    sample = _segments(lines.where(F.pmod(F.hash("node"), SAMPLE_STEP) == 0), least, ALL_BUCKETS)
     sizes = sample.groupBy("bucket").agg(F.count_distinct("node").alias("size")).where(F.col("size") >= SAMPLE_STEP)
     return sizes.orderBy(F.desc("size"), "bucket").limit(BROADCAST_ROWS).select("bucket")
 
@@ -294,35 +311,38 @@ def _window_widths(least: float) -> Column:
     return F.when(is_long, F.array(F.lit(widest))).otherwise(widths)
 
 
-def _segments(lines: DataFrame, least: float) -> DataFrame:
-    """Each line's segments, once for each band of lengths in which a shorter partner could lie."""
+def _segments(lines: DataFrame, least: float, wanted: range) -> DataFrame:
+    """Each line's segments in the ``wanted`` buckets, once for each band in which a shorter partner could lie."""
     n_words = F.col("n_words")
-    runs = computed_once(lines, "width", _segment_width(n_words, least))
-    runs = runs.withColumn("band", F.explode(partner_bands(n_words, least))).withColumn("start", F.explode("starts"))
-    return _located(runs, F.col("start"))
+    runs = lines.withColumn("band", F.explode(partner_bands(n_words, least))).where(_band_reaches(wanted))
+    runs = computed_once(runs, "width", _segment_width(n_words, least)).withColumn("start", F.explode("starts"))
+    return _located(runs, F.col("start"), wanted)
 
 
-def _windows(lines: DataFrame, least: float, wanted: Column) -> DataFrame:
-    """Each line's windows whose ``bucket`` is ``wanted``.
+def _windows(lines: DataFrame, wanted: range) -> DataFrame:
+    """Each line's windows in the ``wanted`` buckets.
 
     Where one word is said over and over, one without a ``start`` stands for them all.
     """
-    runs = computed_once(lines, "band", length_band(F.col("n_words"))).withColumn("width", F.explode("widths"))
+    runs = computed_once(lines, "band", length_band(F.col("n_words"))).where(_band_reaches(wanted))
+    runs = runs.withColumn("width", F.explode("widths"))
     runs = runs.withColumn("start", F.expr("explode(sequence(0, n_words - width))"))
     repeated = F.expr("width > 1 AND start > 0") & (_codes("start - 1", "width") == _codes("start", "width"))
-    runs = runs.withColumn("bucket", _bucket()).where(wanted & ~repeated)
     one_word = F.expr("width > 1") & (_codes("start", "width - 1") == _codes("start + 1", "width - 1"))
-    return _located(runs, F.when(~one_word, F.col("start")))
+    return _located(runs.where(~repeated), F.when(~one_word, F.col("start")), wanted)
 
 
-def _located(runs: DataFrame, start: Column) -> DataFrame:
-    """What the joins need to know of a run of words. With the small numbers side by side, it compresses better."""
-    return runs.select("sketch", "n_words", start.alias("start"), "node", _bucket().alias("bucket"))
+def _band_reaches(wanted: range) -> Column:
+    return F.col("band").between(wanted[0] >> KEY_BITS, wanted[-1] >> KEY_BITS)
 
 
-def _codes(start: str, count: str) -> Column:
-    return F.expr(f"substring(words, {CODE_BYTES} * ({start}) + 1, {CODE_BYTES} * ({count}))")
+def _located(runs: DataFrame, start: Column, wanted: range) -> DataFrame:
+    """What the joins need to know of the runs in ``wanted`` buckets. Small numbers side by side compress better."""
+    keyed = computed_once(runs, "key", F.shiftrightunsigned(F.xxhash64(_codes("start", "width")), 64 - KEY_BITS))
+    bucket = F.shiftleft(F.zeroifnull("band").cast("long"), KEY_BITS).bitwiseOR(F.col("key"))
+    keyed = keyed.where(bucket.between(wanted[0], wanted[-1]))
+    return keyed.select("sketch", "n_words", start.alias("start"), "node", bucket.alias("bucket"))
 
 
-def _bucket() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("band", _codes("start", "width")), 64 - KEY_BITS)
+def _codes(start: str, count: str) -> Column:
+    return F.expr(f"substring(words, {CODE_BYTES} * ({start}) + 1, {CODE_BYTES} * ({count}))")

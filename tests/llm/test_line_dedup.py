@@ -1,4 +1,6 @@
 import random
+import time
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -136,6 +138,50 @@ def test_hardly_any_line_that_shares_only_a_common_phrase_is_stored(spark, monke
         assert len({file.rpartition("/")[0] for file in matches.windows.inputFiles()}) == word_segments.MOST_PASSES
 
 
+def windows_by_pass(spark, lines):
+    with Scratch(spark, "test") as scratch:
+        windows = segment_matches(spark, lines, scratch).windows
+        rows = windows.select(F.input_file_name(), "node", "first").collect()
+    return [(file.rpartition("/")[0], node, first) for file, node, first in rows]
+
+
+def test_a_line_is_cut_into_windows_only_in_the_passes_for_its_length(spark, monkeypatch):
+    chance = random.Random(14)
+    lines = 2 * [random_words(chance, length) for length in (50, 100, 200, 400) for _ in range(800 // length)]
+    at_once = windows_by_pass(spark, lines)
+    monkeypatch.setattr(word_segments, "WORDS_PER_PASS", 1)
+    found = windows_by_pass(spark, lines)
+    assert sorted(window[1:] for window in found) == sorted(window[1:] for window in at_once)
+    n_passes = Counter(node for _, node in {window[:2] for window in found})
+    assert len(n_passes) == len(lines) and max(n_passes.values()) == 2
+
+
+def test_lines_of_one_length_are_shared_evenly_by_the_passes(spark, monkeypatch):
+    monkeypatch.setattr(word_segments, "WORDS_PER_PASS", 1)
+    chance = random.Random(15)
+    found = windows_by_pass(spark, 2 * [random_words(chance, 100) for _ in range(50)])
+    even = [len(found) / word_segments.MOST_PASSES] * word_segments.MOST_PASSES
+    assert list(Counter(folder for folder, *_ in found).values()) == pytest.approx(even, rel=0.1)
+
+
+def test_a_very_long_line_is_not_read_again_for_each_word(spark):
+    line = spark.createDataFrame([(random.Random(16).randbytes(2_000_000),)], "words binary")
+    with Scratch(spark, "test") as scratch:
+        line, began = scratch.store(line), time.monotonic()
+        assert line.select(F.size(word_segments.word_numbers(line.words))).first()[0] == 500_000
+    # Copying the line for each word would move a terabyte.
+    assert time.monotonic() - began < 20
+
+
+def test_replaced_words_of_very_long_lines_are_counted_without_aligning_them(spark):
+    lines = spark.range(200_000, 200_001).select(F.sequence(F.lit(1), "id").alias("one"))
+    lines = lines.withColumn("other", F.transform("one", lambda word: F.when(word % 5 == 0, -word).otherwise(word)))
+    began = time.monotonic()
+    assert lines.select(within_edits(lines.one, lines.other, F.lit(40_000))).first()[0]
+    # An alignment would compare over ten billion pairs of words.
+    assert time.monotonic() - began < 20
+
+
 def test_long_and_stammering_lines_link_at_the_limit_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(word_segments, "WORDS_PER_PASS", 1)
     chance, lines, expected = random.Random(6), [], set()
