@@ -13,7 +13,7 @@ from fleetfolio.operators.fleet.measures import EQUIPMENT_METRICS
 from fleetfolio.operators.search.vector_index import INDEX_SUFFIX, get_index
 from fleetfolio.plans.equipment import refresh_equipment, refreshed_views
 from fleetfolio.plans.search import refresh_index
-from fleetfolio.plans.snapshots import row_counts
+from fleetfolio.plans.snapshots import row_counts, stored_row_counts
 from fleetfolio.queries.inputs import feed_paths
 from fleetfolio.queries.registry import named_queries
 from fleetfolio.session import local_session
@@ -56,7 +56,8 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _refresh_equipment(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Ingest new reports and feed files, rebuild the views, and show the size of each table."""
     warehouse, feeds = Warehouse.at(spark, arguments.warehouse), feed_paths(arguments.feeds)
-    return row_counts(refresh_equipment(warehouse, arguments.reports, feeds, arguments.as_of), "table")
+    stored = refresh_equipment(warehouse, arguments.reports, feeds, arguments.as_of)
+    return stored_row_counts(warehouse, stored, "table")
 
 
 def _query_metrics(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

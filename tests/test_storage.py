@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 
 from fleetfolio.operators.search.embedding import HASHING, with_embedding
 from fleetfolio.operators.search.vector_index import IndexSpec, drop_index, get_index, get_or_create_index
-from fleetfolio.plans.snapshots import export_feeds
+from fleetfolio.plans.snapshots import export_feeds, stored_row_counts
 from fleetfolio.queries.inputs import archived_reports
 from fleetfolio.queries.reports.archive import write_clustered_reports
 from fleetfolio.session import shared_folder
 from fleetfolio.sources.files import FileFolder, matching_files
 from fleetfolio.sources.keyed_table import MAX_FOLDERS, KeyedTable, TableNotFound
 from fleetfolio.sources.scratch import Scratch
-from tests.support import assert_same_rows, counting_embedder, failing_embedder, files, keyed, records, table
+from fleetfolio.sources.tables import table_path
+from fleetfolio.streaming.ingest import ingest_feed
+from tests.support import (
+    assert_same_rows,
+    counting_embedder,
+    executed_plan,
+    failing_embedder,
+    files,
+    keyed,
+    land,
+    records,
+    table,
+)
 
 
 def chunks(spark, *rows):
@@ -77,6 +89,27 @@ def test_a_failed_replacement_leaves_the_published_table(spark, warehouse):
     assert warehouse.read("numbers").count() == 3
 
 
+def test_stored_tables_are_counted_from_the_footers_of_their_committed_files(spark, warehouse, tmp_path):
+    orders = [{"work_order_id": "W"}, {"work_order_id": "W"}, {}]
+    land(tmp_path, "facilities", [])
+    Path(table_path(tmp_path, "manufacturer_contracts")).mkdir()
+    feeds = ("work_orders", "facilities", "manufacturer_contracts")
+    for run in (1, 2):
+        land(tmp_path, "work_orders", orders)
+        stored = {name: ingest_feed(warehouse, name, table_path(tmp_path, name)).read() for name in feeds}
+        stored |= warehouse.replace_all({"copy": stored["work_orders"], "nothing": spark.range(0)})
+        # What a stopped run leaves behind: a data file that was never committed.
+        part = next(Path(warehouse.path("work_orders")).glob("part-*"))
+        part.with_name(f"stopped-{run}.parquet").write_bytes(part.read_bytes())
+        settings = spark.conf.getAll
+        sizes = stored_row_counts(warehouse, stored, "table")
+        expected = dict.fromkeys(stored, 0) | {"work_orders": 3 * run, "copy": 3 * run}
+        assert keyed(sizes, "table", "row_count") == expected
+        plan = executed_plan(sizes)
+        assert "FileScan" not in plan and plan.count("PushedAggregation: [COUNT(*)]") == plan.count("BatchScan") > 0
+        assert sizes.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_scratch_tables_go_with_their_block(spark):
     with Scratch(spark, "numbers") as scratch:
         assert scratch.store(spark.range(3)).count() == 3
