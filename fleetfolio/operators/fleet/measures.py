equipment_metrics: cluster rows by manufacturer for distinct measures

Symptom: Evaluating all measures by all dimensions shuffled 276 MB for 0.06 GB of input.
Evidence: The distinct measures took 146 MB of it: 37 for a distinct() that dropped 4 % of the rows and scattered the rest, then 109 for 2,972,462 group-value pairs, mostly repeats between tasks.
Fix: A model can name a column to cluster by. by_each over all dimensions rebalances on it instead of dropping repeats, so few tasks send the same pair; a frequent manufacturer is still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 527 s, shuffle 2.94 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 541 -> 235 MB; at 6 GB of input CPU 3533 -> 1764 s, shuffle 15.44 -> 12.38 GB, spill 3.86 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 1183 -> 436 MB; with hot keys, at 1 GB of input CPU 639 -> 541 s, shuffle 2.67 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 474 -> 235 MB.

@@ -132,6 +132,8 @@ EQUIPMENT_METRICS = MetricModel(
     joined_view="asset_model",
     dimensions=ASSET_DIMENSIONS + MAINTENANCE_DIMENSIONS,
     measures=ASSET_MEASURES + WORK_ORDERS + COSTS + RISKS,
+    # An asset's contract and certificate are both looked up by its manufacturer.
+    cluster_by="manufacturer",
 )
 
 # The asset view alone, where an asset counts once per matching certificate and contract.

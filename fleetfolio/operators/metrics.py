@@ -40,6 +40,9 @@ class MetricModel:
 
     A field may be asked for by its name or as a title, such as "Average Weight (kg)". A filter is a
     predicate on the source's columns, or a mapping from dimensions to the wanted value or values.
+
+    ``cluster_by`` names the column that most of the distinct measures' values follow from. It changes no
+    result, and lets ``by_each`` over all dimensions shuffle less.
     """
 
     name: str
@@ -47,6 +50,7 @@ class MetricModel:
     dimensions: tuple[Field, ...]
     measures: tuple[Field, ...]
     joined_view: str | None = None
+    cluster_by: str | None = None
 
     def query(
         self, views: Views, by: Sequence[str] = (), measures: Sequence[str] | None = None, where: Filter = None
@@ -64,7 +68,9 @@ class MetricModel:
         total = ("'total'", "CAST(NULL AS STRING)")
         groups = [(repr(field.name), f"CAST({field.sql} AS STRING)") for field in dimensions]
         rows = self._rows(views, dimensions + chosen, where)
-        return _aggregate_groups(rows, ["dimension", "dimension_value"], total, groups, chosen)
+        # Many rows agree in a few dimensions and are best dropped as repeats, but hardly any agree in all.
+        cluster_by = self.cluster_by if set(dimensions) == set(self.dimensions) else None
+        return _aggregate_groups(rows, ["dimension", "dimension_value"], total, groups, chosen, cluster_by)
 
     def rollup(
         self, views: Views, by: Sequence[str], measures: Sequence[str] | None = None, where: Filter = None
@@ -108,28 +114,42 @@ class MetricModel:
 
 
 def _aggregate_groups(
-    rows: DataFrame, keys: list[str], total: Sequence[str], groups: Sequence[Sequence[str]], measures: list[Field]
+    rows: DataFrame,
+    keys: list[str],
+    total: Sequence[str],
+    groups: Sequence[Sequence[str]],
+    measures: list[Field],
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Count every row into the total and into each of ``groups``, all given as SQL for the ``keys``.
 
     Spark repeats the input of an aggregation once per distinct measure and runs all other measures
     on every repeat, so the two kinds are aggregated apart, from one stored copy of the columns they
-    need. Repeated rows mean nothing to distinct measures, and go before they are counted into groups.
-    A third part, the aggregate of no rows, supplies the total when the input is empty.
+    need. A third part, the aggregate of no rows, supplies the total when the input is empty.
+
+    For distinct measures, each task shuffles every pair of group and value that it meets. Bringing the
+    rows together by ``cluster_by`` lets few tasks meet the same pair; a very frequent value is still
+    split over several. Without such a column, repeated rows go before they are counted into groups.
     """
     as_keys = [[f"{sql} AS `{key}`" for key, sql in zip(keys, group)] for group in (total, *groups)]
     memberships = ", ".join(f"struct({', '.join(group)})" for group in as_keys)
 
     def narrowed(source: DataFrame, fields: list[Field]) -> DataFrame:
-        text = " ".join([memberships, *[field.sql for field in fields]]).lower()
+        text = " ".join([memberships, cluster_by or "", *[field.sql for field in fields]]).lower()
         return source.drop(*[name for name in source.columns if name.lower() not in text])
 
+    def for_distinct(source: DataFrame, fields: list[Field]) -> DataFrame:
+        if cluster_by is None:
+            return narrowed(source, fields).distinct()
+        # Spark splits a large partition only if no later step relies on the layout, and none groups by the hash.
+        return source.withColumn("_cluster", F.hash(cluster_by)).hint("rebalance", "_cluster")
+
     kinds = sorted({field.distinct for field in measures})
     rows = stored(narrowed(rows, measures), "metric-source") if len(kinds) > 1 else rows
     parts = [rows.limit(0).agg(*map(_column, measures)).selectExpr(*as_keys[0], "*")]
     for distinct in kinds:
         own = [field for field in measures if field.distinct == distinct]
-        source = narrowed(rows, own).distinct() if distinct else rows
+        source = for_distinct(rows, own) if distinct else rows
         members = source.withColumn("_group", F.expr(f"explode(array({memberships}))"))
         grouped = members.groupBy(*[F.col("_group")[key].alias(key) for key in keys])
         parts.append(grouped.agg(*map(_column, own), F.lit(distinct).alias("_distinct")))

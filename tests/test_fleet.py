@@ -16,7 +16,8 @@ from fleetfolio.operators.fleet.maintenance import current_orders, with_maintena
 from fleetfolio.operators.fleet.measures import ASSET_VIEW_METRICS, EQUIPMENT_METRICS
 from fleetfolio.operators.metrics import Field, MetricModel
 from fleetfolio.operators.quality import feed_problems
-from tests.support import certificates, keyed, records, table
+from fleetfolio.sources import scratch
+from tests.support import assert_same_rows, certificates, executed_plan, keyed, records, shuffled_rows, table
 
 TODAY = date(2026, 2, 17)
 LINE = {"manufacturer": "Acme", "equipment_type": "Pump"}
@@ -198,6 +199,30 @@ def test_rollup_tells_null_values_from_totals(spark):
     assert set(map(tuple, found.collect())) == {(0, None, 3, 1), (1, None, 1, 1), (1, "North", 2, 1)}
 
 
+@pytest.mark.parametrize("where", [None, "false"])
+def test_clustering_keeps_the_measures_of_null_repeated_and_no_rows(spark, where):
+    assets = [asset("A"), asset("A"), asset("B", manufacturer=None), asset("C", manufacturer="", facility_id="G")]
+    contracts = [{"manufacturer": name, "annual_value_usd": 7.5} for name in ("Acme", "", None)]
+    rows = maintained(view(spark, assets, contracts=contracts, governed=True), [{"asset_id": "A"}, {}])
+    found = EQUIPMENT_METRICS.by_each(lambda _: rows, where=where)
+    assert_same_rows(found, replace(EQUIPMENT_METRICS, cluster_by=None).by_each(lambda _: rows, where=where))
+    total = found.where("dimension = 'total'").first()
+    expected = (0, 0, None) if where else (4, 2, 7.5)
+    assert (total.total_assets, total.distinct_manufacturers, total.total_contract_value_usd) == expected
+
+
+def test_clustering_shuffles_fewer_distinct_values_and_splits_a_frequent_maker(spark, configure, monkeypatch):
+    monkeypatch.setattr(scratch, "ONE_TASK_BYTES", 0)
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = {field.name: F.pmod(F.hash("id", F.lit(field.name)), 2) for field in EQUIPMENT_METRICS.dimensions}
+    rows = spark.range(0, 12_000, 1, 8).withColumns(columns | {"manufacturer": F.expr("IF(id % 3 = 0, 0, id % 200)")})
+    found = EQUIPMENT_METRICS.by_each(lambda _: rows, measures=["total_assets", "distinct_manufacturers"])
+    pairs = sum(row.distinct_manufacturers for row in found.collect())
+    assert shuffled_rows(found) < rows.count() + 2 * pairs
+    assert "AQEShuffleRead skewed" in executed_plan(found)
+
+
 def test_the_furthest_delivery_of_an_order_wins(spark):
     rows = [("W1", "Open", "Z"), ("W1", "Completed", None), ("W1", "Cancelled", "Z"), ("W1", "completed", "Z")]
     rows += [("W2", None, "B"), ("W2", "On Hold", "A"), ("W2", "On Hold", None)]
