search_index_refresh: add new chunks without joining the index's vectors

Symptom: Every batch was handled as a possible update, so the stored vectors were shuffled to write it and again to read the index.
Evidence: On 0.01 GB, the second refresh shuffled 49 MB of stored texts and vectors and matched none; the read scanned the new rows twice and shuffled 28 MB for an anti-join that removed nothing.
Fix: Write a batch as a plain insert when the index is empty or a search of its keys finds none of them, and mark its folder so that readers skip the anti-join. Returning or null keys take the old path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 489 s, shuffle 1.81 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 1664 -> 1432 s, shuffle 10.73 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 21.45 -> 13.83 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 565 -> 506 s, shuffle 1.81 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -59,30 +59,49 @@ class VectorIndex:
         )
         return changes.select(key, action.alias("action"))
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[str], batch: int | None = None) -> None:
-        """Insert or update, never delete. Of a key's rows, stored or new, the greatest by ``precedence`` stays."""
+    def upsert(
+        self, rows: DataFrame, precedence: Sequence[str], batch: int | None = None, expect_new: bool = False
+    ) -> None:
+        """Insert or update, never delete. Of a key's rows, stored or new, the greatest by ``precedence`` stays.
+
+        Set ``expect_new`` where keys rarely come again. The result is the same, but the index is first searched by
+        its keys alone, and its texts and vectors are read only if one of them did.
+        """
         key = self.spec.key
         arrived = greatest_per_key(rows, [key], precedence).select(key, F.struct(*rows.drop(key).columns).alias("new"))
+        if not self.table.describe()["folders"]:
+            self._insert(arrived, batch)
+            return
         compared = dict.fromkeys([*precedence, self.spec.text_column, "embedding"])
         old, new = (F.struct(*[F.col(side)[name].alias(name) for name in precedence]) for side in ("old", "new"))
         with cached(arrived):
             nearby = self.table.read_near(arrived).select(key, F.struct(*compared).alias("old"))
             # An outer join cannot broadcast the side it keeps, so a semi-join first narrows the index to the batch.
             touched = nearby.join(arrived.select(key), key, "left_semi")
-            self._apply(arrived.join(touched, key, "left").where(F.isnull("old") | (new > old)), batch)
+            # A null key matches nothing in a join, yet it replaces a stored one.
+            returning = touched.select(key).union(arrived.select(key).where(F.isnull(key)))
+            if expect_new and returning.count() == 0:
+                self._insert(arrived, batch)
+            else:
+                self._apply(arrived.join(touched, key, "left").where(F.isnull("old") | (new > old)), batch)
 
     def _own_embedder(self) -> Embedder:
         if (self.embedder.name, self.embedder.dimension) != (self.spec.model, self.spec.dimension):
             raise ValueError(f"The index holds vectors of {self.spec.model}, not of {self.embedder.name}")
         return self.embedder
 
-    def _apply(self, changes: DataFrame, batch: int | None = None) -> None:
+    def _insert(self, arrived: DataFrame, batch: int | None) -> None:
+        """Write ``new`` rows whose keys the index does not hold."""
+        self._apply(arrived.withColumn("old", F.lit(None).cast(self.read().schema)), batch, only_new=True)
+
+    def _apply(self, changes: DataFrame, batch: int | None = None, only_new: bool = False) -> None:
         """Write changes given as ``old`` and ``new`` rows, embedding only the texts that differ."""
         old_text, new_text = (F.col(side)[self.spec.text_column] for side in ("old", "new"))
         same_text = old_text.eqNullSafe(new_text)
         embedded = changes.withColumn("fresh", self._own_embedder()(F.when(~same_text, new_text)))
         embedding = F.when(same_text, F.col("old.embedding")).otherwise(F.col("fresh")).alias("embedding")
-        self.table.upsert(embedded.select(self.spec.key, "new.*", embedding, F.isnull("new").alias(DELETED)), batch)
+        written = embedded.select(self.spec.key, "new.*", embedding, F.isnull("new").alias(DELETED))
+        self.table.upsert(written, batch, only_new)
 
 
 def get_or_create_index(

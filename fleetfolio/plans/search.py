@@ -36,7 +36,8 @@ def refresh_index(
     """``refresh_chunks``, then embed the new chunks into the index, which the first run creates."""
     chunks = refresh_chunks(warehouse, library, pattern, parser).stream()
     index = get_or_create_index(warehouse, CHUNK_TABLE, chunks, embedder=embedder)
-    feed_index(index, chunks, precedence=["file_modified_at"])
+    # A chunk's id comes again only if its file's path is delivered again.
+    feed_index(index, chunks, precedence=["file_modified_at"], expect_new=True)
     return index
 
 

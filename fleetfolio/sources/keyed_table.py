@@ -79,10 +79,13 @@ class KeyedTable:
         # Naming a large part of the buckets would skip nothing.
         return self._current(state, wanted if 4 * len(buckets) < N_BUCKETS else None)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once; a true ``_deleted`` removes the key."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, only_new: bool = False) -> None:
+        """Insert or replace ``rows``, which hold each key once; a true ``_deleted`` removes the key.
+
+        ``only_new`` promises that the table holds none of their keys, so readers need not look for rows they replace.
+        """
         version, state = self._existing()
-        state["folders"].append(self._write(rows, state, version + 1))
+        state["folders"].append(self._write(rows, state, version + 1, only_new))
         if len(state["folders"]) > MAX_FOLDERS:
             state["folders"] = self._compact(state, version + 1)
         self._publish(version + 1, state if batch is None else {**state, "batch": batch})
@@ -100,21 +103,22 @@ class KeyedTable:
     def _current(self, state: dict, only: Column | None = None) -> DataFrame:
         rows = self._scan(state, state["folders"][:1], only)
         if len(state["folders"]) > 1:
-            changes = self._changes(state, only)
-            rows = without_keys_in(rows, changes, state["keys"]).unionByName(changes)
+            replacing = self._scan(state, _replacing(state["folders"][1:]), only)
+            rows = without_keys_in(rows, replacing, state["keys"]).unionByName(self._changes(state, only))
         return rows.where(~F.col(DELETED)).drop(DELETED, VERSION, BUCKET)
 
     def _changes(self, state: dict, only: Column | None = None) -> DataFrame:
         """The newest row of each key that has been written since the first folder."""
         folders = state["folders"][1:]
         changes = self._scan(state, folders, only)
-        return greatest_per_key(changes, state["keys"], [VERSION]) if len(folders) > 1 else changes
+        keys_may_repeat = len(folders) > 1 and _replacing(folders)
+        return greatest_per_key(changes, state["keys"], [VERSION]) if keys_may_repeat else changes
 
     def _compact(self, state: dict, version: int) -> list[dict]:
         """Fold the changes together. The bulk of the table is rewritten only once they rival it in size."""
         bulk, *changes = state["folders"]
         if 2 * sum(folder["bytes"] for folder in changes) < bulk["bytes"]:
-            return [bulk, self._write(self._changes(state), state, version)]
+            return [bulk, self._write(self._changes(state), state, version, only_new=not _replacing(changes))]
         return [self._write(self._current(state), state, version)]
 
     def _scan(self, state: dict, folders: list[dict], only: Column | None) -> DataFrame:
@@ -125,14 +129,14 @@ class KeyedTable:
         # A limit of 0 tells the optimizer that the table is empty, so joins with it disappear.
         return rows if folders else rows.limit(0)
 
-    def _write(self, rows: DataFrame, state: dict, version: int) -> dict:
+    def _write(self, rows: DataFrame, state: dict, version: int, only_new: bool = False) -> dict:
         name = f"rows-{version}-{uuid.uuid4().hex}"
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(state["schema"])]
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         marked = rows.select(*columns, deleted.alias(DELETED), F.lit(version).cast("long").alias(VERSION))
         laid_out = marked.withColumn(BUCKET, _bucket(state)).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
         laid_out.write.parquet(f"{self.path}/{name}")
-        return {"name": name, "bytes": Location(self.spark, f"{self.path}/{name}").size_bytes()}
+        return {"name": name, "bytes": Location(self.spark, f"{self.path}/{name}").size_bytes(), "only_new": only_new}
 
     def _state_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{version}.json")
@@ -157,6 +161,11 @@ class KeyedTable:
         return version, state
 
 
+def _replacing(folders: list[dict]) -> list[dict]:
+    """The folders that may replace or delete rows of earlier ones."""
+    return [folder for folder in folders if not folder.get("only_new")]
+
+
 def _bucket(state: dict) -> Column:
     schema = StructType.fromJson(state["schema"])
     return F.pmod(F.hash(*[F.col(key).cast(schema[key].dataType) for key in state["keys"]]), N_BUCKETS)

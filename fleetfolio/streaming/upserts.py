@@ -63,6 +63,11 @@ def feed_index(
     precedence: Sequence[str],
     mode: Mode | str = Mode.TRIGGERED,
     interval: str = POLL_INTERVAL,
+    expect_new: bool = False,
 ) -> StreamingQuery | None:
     """Upsert a stream of chunks into an index. A late row never replaces one of greater ``precedence``."""
-    return feed_table(index.table, chunks, lambda rows, batch: index.upsert(rows, precedence, batch), mode, interval)
+
+    def write(rows: DataFrame, batch: int) -> None:
+        index.upsert(rows, precedence, batch, expect_new)
+
+    return feed_table(index.table, chunks, write, mode, interval)

@@ -200,6 +200,49 @@ def test_a_sync_embeds_only_changed_texts_and_survives_a_failure(spark, warehous
         assert embedded.value == 2
 
 
+def test_new_chunks_are_written_and_read_without_a_join_through_a_compaction(spark, warehouse, monkeypatch):
+    bulk = spark.range(2_000).selectExpr("string(id) AS chunk_id", "sha(string(id)) AS chunk_to_embed", "1 AS version")
+    index = get_or_create_index(warehouse, "notes", bulk)
+    plans, upsert = [], KeyedTable.upsert
+
+    def recording(stored, rows, *arguments):
+        plans.append(executed_plan(rows))
+        upsert(stored, rows, *arguments)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    added = [(f"new {step}", f"text {step}", 1) for step in range(MAX_FOLDERS)]
+    for row in added:
+        index.upsert(chunks(spark, row), ["version"], expect_new=True)
+        assert "Exchange" not in executed_plan(index.read().select("chunk_id"))
+    assert len(plans) == len(added) and "Join" not in "".join(plans)
+    assert len(index.table.describe()["folders"]) == 2
+    assert_same_rows(index.read(), with_embedding(bulk.union(chunks(spark, *added))))
+
+
+@pytest.mark.parametrize("expect_new", [False, True])
+def test_upserts_keep_one_row_for_null_repeated_and_returning_keys(spark, warehouse, expect_new):
+    embedder, embedded = counting_embedder(spark)
+    stream = spark.readStream.format("rate").load().selectExpr("'' AS chunk_id", "'' AS chunk_to_embed", "1 AS version")
+    index = get_or_create_index(warehouse, "notes", stream, embedder=embedder)
+
+    def deliver(rows, expected):
+        index.upsert(chunks(spark, *rows), ["version"], expect_new=expect_new)
+        assert_same_rows(index.read(), with_embedding(chunks(spark, *expected)))
+
+    first, textless = [("a", "x", 2), (None, "y", 2)], [("b", None, 1), ("c", "", 1)]
+    deliver([*first, *first, ("a", "older", 1)], first)
+    deliver([], first)
+    deliver(textless, first + textless)
+    # A null key matches no stored row, so the row that came last stays.
+    deliver([(None, "z", 1)], [("a", "x", 2), (None, "z", 1), *textless])
+    before = embedded.value
+    changed = [("b", "filled", 2), ("c", "", 2), ("d", "new", 1)]
+    deliver([("a", "late", 1), *changed], [("a", "x", 2), (None, "z", 1), *changed])
+    assert embedded.value - before == 2
+    index.table.upsert(index.read().where("chunk_id = 'a'").withColumn("_deleted", F.lit(True)))
+    deliver([("a", "back", 1)], [("a", "back", 1), (None, "z", 1), *changed])
+
+
 def test_an_index_refuses_vectors_of_another_model(spark, warehouse):
     rows = chunks(spark, ("a", "x", 1))
     get_or_create_index(warehouse, "notes", rows)

@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from fleetfolio.operators.search.vector_index import get_or_create_index
 from fleetfolio.plans.documents import CERTIFICATE_JOB
 from fleetfolio.plans.search import refresh_index
 from fleetfolio.queries.registry import named_queries
-from fleetfolio.sources.files import FileFolder
+from fleetfolio.sources.files import FileFolder, PackedFiles
 from fleetfolio.sources.keyed_table import KeyedTable
 from fleetfolio.sources.schemas import FEEDS, SCHEMAS
 from fleetfolio.sources.tables import read_table, stream_table, table_path
@@ -32,6 +33,7 @@ from tests.support import (
     certificates,
     counting_embedder,
     cover,
+    executed_plan,
     failing_embedder,
     keyed,
     land,
@@ -196,6 +198,17 @@ def test_the_search_job_resumes_and_embeds_each_chunk_once(spark, warehouse, tmp
         assert spark.read.parquet(warehouse.path(name)).count() == 3
 
 
+def test_the_search_index_is_read_without_a_join_until_a_path_comes_again(warehouse, tmp_path):
+    def deliver(path, day, text):
+        file = {"file_path": path, "file_modified_at": datetime(2026, 1, day, tzinfo=UTC)}
+        land(tmp_path, "library_files", [{**file, "file_content": page(f"<p>{text}</p>")}])
+        return refresh_index(warehouse, PackedFiles(table_path(tmp_path, "library_files"))).read()
+
+    deliver("a.pdf", 1, "first")
+    assert "Join" not in executed_plan(deliver("b.pdf", 1, "other"))
+    assert keyed(deliver("a.pdf", 2, "again"), "source_uri", "chunk_to_embed") == {"a.pdf": "again", "b.pdf": "other"}
+
+
 def test_dropped_chunks_are_counted_by_rule(spark, warehouse, tmp_path):
     land(tmp_path, "prepared_documents", [prepared("a", 1, ("good", " "), (None, "x"), (None, None))])
     stored = append_chunks(warehouse, prepared_entries(stream_table(spark, tmp_path, "prepared_documents")))
